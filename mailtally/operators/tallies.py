@@ -1,0 +1,31 @@
+"""Row counts and exact distinct counts, defined once for both batch jobs and streams."""
+
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+class Distinct(NamedTuple):
+    """The distinct combinations of ``columns`` among rows that meet ``where``. Null equals null."""
+
+    columns: Sequence[str]
+    where: Column
+
+
+class Tally(NamedTuple):
+    """Named counts per group: of the rows that meet a condition, and of distinct values."""
+
+    keys: Sequence[str]
+    rows: Mapping[str, Column]
+    distinct: Mapping[str, Distinct]
+
+    def of(self, frame: DataFrame) -> DataFrame:
+        """One row of counts per group, from a single scan. Distinct values are shuffled by value."""
+        row_counts = [F.count_if(where).alias(name) for name, where in self.rows.items()]
+        distinct_counts = [
+            F.count_distinct(F.when(where, F.struct(*columns))).alias(name)
+            for name, (columns, where) in self.distinct.items()
+        ]
+        return frame.groupBy(*self.keys).agg(*row_counts, *distinct_counts)

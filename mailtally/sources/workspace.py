@@ -1,0 +1,28 @@
+"""Where jobs keep checkpoints and intermediate tables."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all machines share, as the cluster names it in ``spark.checkpoint.dir``.
+
+    Only a session that runs on a single machine may do without the setting and use a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {_SETTING} to a folder that all executors can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="mailtally-"))
+    return context.getCheckpointDir()
+
+
+def new_workspace(spark: SparkSession, purpose: str) -> str:
+    """A location in the shared folder that no other run uses."""
+    return f"{shared_folder(spark).rstrip('/')}/mailtally/{purpose}-{uuid.uuid4().hex}"
