@@ -1,0 +1,169 @@
+"""What the incoming questions are about, and which earlier answers fit them. Inputs come from ``enrich``."""
+
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from mailtally.models.vocabulary import WORD, key_words, mail_text, word_counter, words
+from mailtally.operators.lookups import SkewedJoin
+from mailtally.operators.materialize import save
+from mailtally.operators.ranking import top_per_group
+from mailtally.operators.recent_matches import best_earlier_matches
+from mailtally.plans.service import exchanges
+from mailtally.plans.threads import THREAD
+
+# A word is subject matter if it makes the true area at least this much likelier, in nats per question.
+_MIN_GAIN_PER_QUESTION = 0.3
+_LEADING_PHRASES = 3
+_TYPICAL_PHRASES = 8
+_NO_TOPIC = 0
+
+
+def subject_words(messages: DataFrame) -> list[str]:
+    """The words of questions that point to an area.
+
+    A requester counts once per area and word. Otherwise the names under their mails would qualify.
+    """
+    mentions = messages.where("is_question").select(
+        F.col("area").alias("label"), F.xxhash64(F.lower("sender")).alias("author"), words(mail_text()).alias("words")
+    )
+    return key_words(mentions, min_gain_per_text=_MIN_GAIN_PER_QUESTION)
+
+
+def with_leading_phrases(mail: DataFrame, text: Column, vocabulary: list[str]) -> DataFrame:
+    """Add ``phrases``: the three most mentioned runs of subject words in a text, as ``(phrase, weight)``.
+
+    The weight is the number of mentions, and ties go to the phrase that comes first.
+    """
+    tokens = F.regexp_extract_all(text, F.lit(rf"{WORD}|[^\p{{L}} ]+"), 0)
+    masked = F.transform(tokens, lambda token: F.when(token.isin(vocabulary), token).otherwise("|"))
+    runs = F.regexp_extract_all(F.array_join(masked, " "), F.lit(r"[^| ](?:[^|]*[^| ])?"), 0)
+    ranked = (
+        "sort_array(transform(array_distinct(_runs), (phrase, position) ->"
+        " struct(size(array_remove(_runs, phrase)) - size(_runs) AS lack, position, phrase)))"
+    )
+    leading = f"transform(slice({ranked}, 1, {_LEADING_PHRASES}), p -> struct(p.phrase AS phrase, -p.lack AS weight))"
+    return mail.withColumn("_runs", runs).withColumn("phrases", F.expr(leading)).drop("_runs")
+
+
+def question_topics(messages: DataFrame, topics: int = 24, seed: int = 0) -> DataFrame:
+    """Recurring topics, numbered from the most asked, found by k-means on the questions' leading phrases.
+
+    Each has its ``typical_phrases``, its number of ``questions`` and their ``share`` of all, the
+    ``direct_share`` that the desk answered alone and the ``top_area``. Topic 0 collects the questions
+    without any subject word, such as automatic replies, so that the counts add up.
+    """
+    vocabulary = subject_words(messages)
+    kinds = save(
+        with_leading_phrases(messages.where("is_question"), mail_text(), vocabulary)
+        .groupBy("phrases", "area")
+        .agg(F.count("*").alias("questions"), F.count_if("is_direct_reply").alias("direct"))
+    ).frame
+    assigned = _cluster(kinds.where("size(phrases) > 0"), vocabulary, topics, seed).unionByName(
+        kinds.where("size(phrases) = 0").withColumn("cluster", F.lit(-1))
+    )
+
+    mentions = assigned.select("cluster", "questions", F.inline("phrases")).groupBy("cluster", "phrase")
+    by_mentions = [F.desc("mentions"), "phrase"]
+    typical = (
+        top_per_group(mentions.agg(F.expr("sum(questions * weight) AS mentions")), ["cluster"], by_mentions, _TYPICAL_PHRASES)
+        .groupBy("cluster")
+        .agg(F.expr("sort_array(collect_list(struct(place, phrase))).phrase AS typical_phrases"))
+    )
+    sizes = (
+        assigned.groupBy("cluster", "area")
+        .agg(F.sum("questions").alias("asked"), F.sum("direct").alias("direct"))
+        .groupBy("cluster")
+        .agg(
+            F.expr("sum(asked) AS questions"),
+            F.expr("sum(direct) / sum(asked) AS direct_share"),
+            F.expr("min_by(area, struct(-asked, area)) AS top_area"),
+        )
+    )
+
+    # There is one row per topic from here on, so they can be numbered inside one array.
+    in_order = "sort_array(collect_list(struct(cluster < 0, -questions, typical_phrases, questions, direct_share, top_area)))"
+    return (
+        sizes.join(typical, "cluster", "left")
+        .agg(F.expr(f"{in_order} AS topics"), F.sum("questions").alias("total"))
+        .select("total", F.posexplode("topics").alias("position", "found"))
+        .selectExpr(
+            f"nvl2(found.typical_phrases, position + 1, {_NO_TOPIC}) AS topic",
+            "coalesce(found.typical_phrases, array()) AS typical_phrases",
+            "found.questions",
+            "found.questions / total AS share",
+            "found.direct_share",
+            "found.top_area",
+        )
+    )
+
+
+def _cluster(kinds: DataFrame, vocabulary: list[str], clusters: int, seed: int) -> DataFrame:
+    """Add a ``cluster`` to distinct kinds of question, each weighted by how often it was asked."""
+    if kinds.isEmpty():
+        return kinds.withColumn("cluster", F.lit(0))
+    mentioned = "flatten(transform(phrases, p -> flatten(array_repeat(split(p.phrase, ' '), p.weight))))"
+    vectors = word_counter(vocabulary).transform(kinds.withColumn("words", F.expr(mentioned)))
+
+    # The starting centres are drawn by position, so a fixed order of rows makes the topics repeatable.
+    partitions = kinds.sparkSession.sparkContext.defaultParallelism
+    ordered = vectors.repartition(partitions, "phrases").sortWithinPartitions("phrases", "area")
+    means = KMeans(k=clusters, seed=seed, distanceMeasure="cosine", weightCol="questions", predictionCol="cluster", maxIter=12)
+    return means.fit(ordered).transform(vectors).select(*kinds.columns, "cluster")
+
+
+def inquiries(messages: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """One row per requester and thread: their first question's time and ``phrases``, and its answer.
+
+    The answer is the thread's first final reply to that requester, unless it came before the question.
+    Going by requester keeps apart the many people who share one thread through a web form.
+    """
+    addressees = F.transform(F.split(F.lower("recipients"), ";"), lambda address: F.trim(address))
+    parties = F.when(F.col("is_question"), F.array(F.trim(F.lower("sender")))).otherwise(F.array_distinct(addressees))
+    return (
+        with_leading_phrases(exchanges(messages), F.when(F.col("is_question"), mail_text()), vocabulary)
+        .withColumn("requester", F.explode(parties))
+        .groupBy(*THREAD, "requester")
+        .agg(
+            F.expr("min(struct(sent_at, area, subject, phrases)) FILTER (WHERE is_question) AS question"),
+            F.expr("min(struct(sent_at, body)) FILTER (WHERE is_final_reply AND body != '') AS reply"),
+        )
+        .where("question IS NOT NULL")
+        .selectExpr(
+            *THREAD,
+            "requester",
+            "question.sent_at AS asked_at",
+            "question.area",
+            "question.subject",
+            "question.phrases",
+            "if(reply.sent_at >= question.sent_at, reply.sent_at, NULL) AS answered_at",
+            "reply.body AS answer",
+        )
+    )
+
+
+def suggest_past_answers(messages: DataFrame, per_question: int = 3) -> DataFrame:
+    """For every new question, the best answers that the desk had already given when it arrived.
+
+    ``similarity`` is the share of the question's leading phrases, by weight, that the past question has
+    too. Among equally similar answers the most recent comes first, as it is the least likely to be out
+    of date. The ranking is exact. A question that shares no phrase with an earlier one has no row.
+    """
+    cases = inquiries(messages, subject_words(messages))
+    cases, _, case_bytes = save(cases.withColumn("id", F.struct(*THREAD, "requester")))
+    answered = cases.where("answered_at IS NOT NULL")
+    matches = best_earlier_matches(
+        cases.selectExpr("id", "asked_at AS at", "phrases"),
+        answered.selectExpr("id", "answered_at AS at", "phrases"),
+        per_question,
+    )
+
+    question_columns = [*THREAD, "requester", "asked_at", "area", "subject"]
+    past_columns = {name: f"past_{name}" for name in (*THREAD, "area", "subject", "answered_at", "answer")}
+    past = answered.select(F.col("id").alias("match_id"), *past_columns).withColumnsRenamed(past_columns)
+    return (
+        SkewedJoin(save(matches).frame, "match_id", ["id"])
+        .join(past, case_bytes)
+        .join(cases.select("id", *question_columns), "id")
+        .select(*question_columns, "place", "similarity", "shared_phrases", *past_columns.values())
+    )

@@ -4,18 +4,18 @@ Every lookup has two plans, and the table's measured size chooses between them.
 the tasks, and the large side does not move. Any other is joined by a shuffle with the hot keys salted.
 """
 
-import json
-import zlib
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailtally.functions.constants import constant_lookup
+
 BROADCAST_SETTING = "spark.mailtally.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 48 * 2**20
 _INLINE_BYTES = 8 * 2**20
 _TRACKED_KEYS = 10_000
-_ENTRIES_PER_BUCKET = 4
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -101,15 +101,6 @@ class ArrayLookup:
         values = F.transform(source, lambda _, position: F.try_element_at("_found", position))
         return rows.join(found, row_id, "left").withColumn(target, values).drop("_found")
 
-    def _inline_value(self, key: Column) -> Column:
-        bucket = (F.crc32(key.cast("binary")) % F.size(self._buckets)).cast("int")
-        return F.try_element_at(F.get(self._buckets, bucket), key)
-
     @cached_property
-    def _buckets(self) -> Column:
-        """The table as many short maps, because Spark searches a single map entry by entry."""
-        entries = self._table.collect()
-        buckets: list[dict[str, str]] = [{} for _ in range(len(entries) // _ENTRIES_PER_BUCKET + 1)]
-        for key, value in entries:
-            buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
-        return F.from_json(F.lit(json.dumps(buckets)), "array<map<string, string>>")
+    def _inline_value(self) -> Callable[[Column], Column]:
+        return constant_lookup(dict(self._table.collect()), "string")
