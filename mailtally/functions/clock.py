@@ -12,6 +12,9 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 WEEK = 7 * DAY
 
+# The calendar's first midnight, which is a Monday's.
+_CLOCK_START = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+
 
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end``."""
@@ -20,7 +23,7 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def clock_seconds(at: Column) -> Column:
     """Whole seconds since a fixed Monday midnight, for cutting time into weeks, days or slots."""
-    return seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-05 00:00:00'"), at)
+    return seconds_between(F.expr(_CLOCK_START), at)
 
 
 def plus_hours(at: Column, hours: int) -> Column:
@@ -30,7 +33,7 @@ def plus_hours(at: Column, hours: int) -> Column:
 
 def whole_second(at: Column) -> Column:
     """The time with any fraction of a second cut off."""
-    return at - F.make_dt_interval(secs=F.date_part(F.lit("SECOND"), at) % 1)
+    return F.expr(_CLOCK_START) + clock_seconds(at).cast("interval second")
 
 
 def whole_hour(at: Column) -> Column:

@@ -1,7 +1,7 @@
 """Literal, case-sensitive text operations. None of them trims or uses regular expressions."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column
@@ -33,7 +33,12 @@ MISSING_TOKENS = (
 
 def null_if_missing(text: Column) -> Column:
     """The text, or null if it is exactly one of the missing-value tokens."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    return F.when(~text.isin(_missing_literals()), text)
+
+
+@cache
+def _missing_literals() -> list[Column]:
+    return [F.lit(token) for token in MISSING_TOKENS]
 
 
 def contains_any(text: Column, markers: Sequence[str]) -> Column:

@@ -1,6 +1,7 @@
 """Jobs that publish the annual report as ``output/<table>/archive_year=N``."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +33,14 @@ def publish_report(
         replace_partitions(report.in_report_order(name, table), path, {"archive_year": years}, fmt, **options)
         return read_partitions(spark, path, table.schema, fmt, **options)
 
-    messages = enrich(message_table.where(F.col("archive_year").isin(years)), settings)
-    tables = report.build_report(messages, report.given_years(spark, years), settings)
-    stored = run_together(spark, (partial(publish, name, table) for name, table in tables.items()))
+    def cached(frame: DataFrame) -> DataFrame:
+        cleanup.callback(frame.unpersist)
+        return frame.persist()
+
+    with ExitStack() as cleanup:
+        messages = enrich(message_table.where(F.col("archive_year").isin(years)), settings)
+        tables = report.build_report(messages, report.given_years(spark, years), settings, share=cached)
+        stored = run_together(spark, (partial(publish, name, table) for name, table in tables.items()))
     return dict(zip(tables, stored, strict=True))
 
 

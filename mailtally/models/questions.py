@@ -4,6 +4,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailtally.functions.text import digest
 from mailtally.models.vocabulary import WORD, key_words, mail_text, word_counter, words
 from mailtally.operators.lookups import SkewedJoin
 from mailtally.operators.materialize import save
@@ -22,12 +23,16 @@ _NO_TOPIC = 0
 def subject_words(messages: DataFrame) -> list[str]:
     """The words of questions that point to an area.
 
-    A requester counts once per area and word. Otherwise the names under their mails would qualify.
+    They are learned from each requester's first question to each area. If every mail counted, the name under
+    a long exchange would point to its area too.
     """
-    mentions = messages.where("is_question").select(
-        F.col("area").alias("label"), F.xxhash64(F.lower("sender")).alias("author"), words(mail_text()).alias("words")
+    openings = (
+        messages.where("is_question")
+        .groupBy(F.col("area").alias("label"), F.lower("sender"))
+        .agg(F.min(F.struct("sent_at", "subject", "body")).alias("opening"))
+        .select("label", "opening.*")
     )
-    return key_words(mentions, min_gain_per_text=_MIN_GAIN_PER_QUESTION)
+    return key_words(openings.withColumn("words", words(mail_text())), min_gain_per_text=_MIN_GAIN_PER_QUESTION)
 
 
 def with_leading_phrases(mail: DataFrame, text: Column, vocabulary: list[str]) -> DataFrame:
@@ -149,9 +154,8 @@ def suggest_past_answers(messages: DataFrame, per_question: int = 3) -> DataFram
     too. Among equally similar answers the most recent comes first, as it is the least likely to be out
     of date. The ranking is exact. A question that shares no phrase with an earlier one has no row.
     """
-    cases = inquiries(messages, subject_words(messages))
-    cases, _, case_bytes = save(cases.withColumn("id", F.struct(*THREAD, "requester")))
-    answered = cases.where("answered_at IS NOT NULL")
+    saved = save(inquiries(messages, subject_words(messages)).withColumn("id", digest(*THREAD, "requester")))
+    cases, answered = saved.frame, saved.frame.where("answered_at IS NOT NULL")
     matches = best_earlier_matches(
         cases.selectExpr("id", "asked_at AS at", "phrases"),
         answered.selectExpr("id", "answered_at AS at", "phrases"),
@@ -163,7 +167,7 @@ def suggest_past_answers(messages: DataFrame, per_question: int = 3) -> DataFram
     past = answered.select(F.col("id").alias("match_id"), *past_columns).withColumnsRenamed(past_columns)
     return (
         SkewedJoin(save(matches).frame, "match_id", ["id"])
-        .join(past, case_bytes)
+        .join(past, saved.bytes)
         .join(cases.select("id", *question_columns), "id")
         .select(*question_columns, "place", "similarity", "shared_phrases", *past_columns.values())
     )

@@ -30,15 +30,13 @@ def key_words(texts: DataFrame, size: int = 4096, min_gain_per_text: float = 0.0
     """The ``words`` that best predict the ``label`` of the texts that contain them, best first.
 
     Each text's label is predicted from the other texts with the same word. Leaving the text itself out
-    means that a rare word gains nothing by chance. If there is a column ``author``, an author's texts with one
-    label count as a single text. The only window holds one row per label.
+    means that a rare word gains nothing by chance. The only window holds one row per label.
     """
-    count = F.count_distinct("author") if "author" in texts.columns else F.count("*")
     # The empty word stands for every text, so one aggregation also gives the overall label counts.
     counts = (
-        texts.selectExpr("*", "explode(array_union(words, array(''))) AS word")
+        texts.selectExpr("label", "explode(array_union(words, array(''))) AS word")
         .groupBy("word", "label")
-        .agg(count.alias("texts"))
+        .agg(F.count("*").alias("texts"))
         .withColumn("total", F.sum("texts").over(Window.partitionBy("word")))
         .persist()
     )

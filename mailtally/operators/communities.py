@@ -8,59 +8,66 @@ from mailtally.operators.lookups import SkewedJoin
 from mailtally.operators.materialize import Saved, save
 
 
-def modularity_groups(edges: DataFrame, max_merges: int = 20, refinements: int = 1) -> DataFrame:
+def modularity_groups(edges: DataFrame, max_merges: int = 20, tolerance: float = 0.005) -> DataFrame:
     """A group ``label`` for every ``node`` on an undirected ``source``-``target`` edge with a ``weight``.
 
     Every node starts as a group. In each step every group joins the neighbour that raises modularity
     most, provided that the neighbour is the larger one, which keeps two groups from swapping places.
-    The graph then shrinks to one node per group. At the end single nodes may move to a better group.
-    ``degree`` is the node's total edge weight. The result does not depend on the order of the edges.
+    The graph then shrinks to one node per group. Merging ends once a step gains less than ``tolerance``;
+    after that, single nodes may move to a better group.
+
+    ``degree`` is a node's total edge weight. With whole-number weights the order of edges does not matter.
     """
-    graph = save(both_directions(edges, "weight"))
-    total = graph.frame.agg(F.sum("weight")).first()[0]
-    members, links = _singletons(graph), graph
+    graph = save(both_directions(edges, "weight"), total=F.sum("weight").cast("double"))
+    members, links = _degrees(graph.frame).withColumn("label", F.col("node")), graph
+    total = graph.observed["total"]
+    if not total:
+        return members
 
     for _ in range(max_merges):
-        moves = save(_best_moves(links, _singletons(links).withColumn("volume", F.col("degree")), total))
-        if moves.rows == 0:
-            break
+        moves = save(_merges(links, total), gain=F.zeroifnull(F.sum("gain")))
         members = relabel(members, "label", "node", moves)
+        if 2 * moves.observed["gain"] / total < tolerance:
+            break
         merged = relabel(relabel(links.frame, "node", "neighbour", moves), "neighbour", "node", moves)
         links = save(merged.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
+    return _refined(graph.frame, save(members), total)
 
-    for _ in range(refinements):
-        members, _, size = save(members)
-        volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
-        moves = _best_moves(graph, SkewedJoin(members, "label", ["node"]).join(volumes, size), total)
-        moved = members.join(moves.withColumnRenamed("label", "better"), "node", "left")
-        members = moved.selectExpr("node", "degree", "coalesce(better, label) AS label")
-    return members
 
+def _degrees(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.sum("weight").alias("degree"))
 
-def _singletons(links: Saved) -> DataFrame:
-    return links.frame.groupBy("node").agg(F.sum("weight").alias("degree")).withColumn("label", F.col("node"))
+
+def _merges(links: Saved, total: float) -> DataFrame:
+    """The ``label`` of the larger neighbour that each ``node`` joins, if any, and the ``gain`` from it."""
+    degrees = _degrees(links.frame)
+    one_end = SkewedJoin(links.frame, "node", ["neighbour"]).join(degrees, links.bytes)
+    both_ends = SkewedJoin(one_end, "neighbour", ["node"]).join(degrees.toDF("neighbour", "volume"), links.bytes)
+    return (
+        both_ends.where("node != neighbour")
+        .groupBy("node", "degree")
+        .agg(F.expr(f"max(struct(weight - degree / {total}d * volume AS gain, volume, neighbour)) AS best"))
+        .where("best.gain > 0 AND (best.volume > degree OR (best.volume = degree AND best.neighbour > node))")
+        .selectExpr("node", "best.neighbour AS label", "best.gain")
+    )
 
 
-def _best_moves(links: Saved, members: DataFrame, total: float) -> DataFrame:
-    """The new ``label`` of each ``node`` that gains from leaving its group."""
-    member_bytes = 2 * links.bytes
-    neighbours = members.selectExpr("node AS neighbour", "label AS other", "volume AS other_volume")
+def _refined(links: DataFrame, members: Saved, total: float) -> DataFrame:
+    """Let every node move to the neighbouring group in which it adds most to modularity."""
+    volumes = members.frame.groupBy("label").agg(F.sum("degree").alias("volume"))
+    placed = save(SkewedJoin(members.frame, "label", ["node"]).join(volumes, members.bytes))
     pulls = (
-        SkewedJoin(links.frame.where("node != neighbour"), "neighbour", ["node"])
-        .join(neighbours, member_bytes)
+        SkewedJoin(links, "neighbour", ["node"])
+        .join(placed.frame.selectExpr("node AS neighbour", "label AS other", "volume AS other_volume"), placed.bytes)
         .groupBy("node", "other", "other_volume")
         .agg(F.sum("weight").alias("pull"))
     )
-    share = F.col("degree") / F.lit(total).cast("double")
-    is_own = F.col("other") == F.col("label")
-    staying = F.zeroifnull(F.max(F.when(is_own, F.col("pull")))) - share * F.expr("volume - degree")
-    joining = F.struct((F.col("pull") - share * F.col("other_volume")).alias("gain"), "other_volume", "other")
+    staying = f"zeroifnull(max(pull) FILTER (WHERE other = label)) - degree / {total}d * (volume - degree)"
+    joining = f"max(struct(pull - degree / {total}d * other_volume AS gain, other)) FILTER (WHERE other != label)"
     return (
         SkewedJoin(pulls, "node", ["other"])
-        .join(members, member_bytes)
-        .groupBy("node", "label", "degree", "volume")
-        .agg(staying.alias("staying"), F.max(F.when(~is_own, joining)).alias("best"))
-        .where("best.gain > staying")
-        .where("volume > degree OR best.other_volume > volume OR (best.other_volume = volume AND best.other > label)")
-        .selectExpr("node", "best.other AS label")
+        .join(placed.frame, placed.bytes)
+        .groupBy("node", "degree", "label", "volume")
+        .agg(F.expr(f"{staying} AS staying"), F.expr(f"{joining} AS best"))
+        .selectExpr("node", "degree", "if(best.gain > staying, best.other, label) AS label")
     )

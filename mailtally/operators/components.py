@@ -33,18 +33,18 @@ def connected_components(edges: DataFrame, edge_bytes: int) -> DataFrame:
     for step in count():
         steps.append(save(_merge_targets(edges, edge_bytes, step)))
         merged = relabel(relabel(edges, "source", "target", steps[-1]), "target", "source", steps[-1])
-        edges, remaining, edge_bytes = save(
+        remaining = save(
             merged.where("source != target")
             .selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
             .distinct()
         )
-        if remaining == 0:
+        if remaining.rows == 0:
             break
+        edges, edge_bytes = remaining.frame, remaining.bytes
 
     labels = steps.pop()
     for earlier in reversed(steps):
-        followed = relabel(earlier.frame, "label", "node", labels)
-        labels = save(followed)
+        labels = save(relabel(earlier.frame, "label", "node", labels))
     return labels.frame.select("node", F.col("label").alias("component"))
 
 

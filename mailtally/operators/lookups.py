@@ -4,6 +4,7 @@ Every lookup has two plans, and the table's measured size chooses between them.
 the tasks, and the large side does not move. Any other is joined by a shuffle with the hot keys salted.
 """
 
+import math
 from collections.abc import Callable
 from functools import cached_property
 
@@ -11,11 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailtally.functions.constants import constant_lookup
+from mailtally.operators.materialize import FIELD_BYTES, total_bytes
 
 BROADCAST_SETTING = "spark.mailtally.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 48 * 2**20
 _INLINE_BYTES = 8 * 2**20
 _TRACKED_KEYS = 10_000
+# Pieces land in partitions at random, so they even out only if each is a small part of one.
+_PIECES_PER_PARTITION = 8
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -23,6 +27,12 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
+def lookup_bytes(table: DataFrame) -> int:
+    """Measure a lookup table. Reading stops once it has shown more rows than could ever be broadcast."""
+    enough_rows = max(broadcast_limit(table.sparkSession), 0) // (FIELD_BYTES * len(table.columns)) + 1
+    return table.coalesce(1).limit(enough_rows).agg(total_bytes(table)).first()[0]
+
+
 class SkewedJoin:
     """The large side of a many-to-one join on ``key``.
 
@@ -49,30 +59,30 @@ class SkewedJoin:
         """Join a table of at most ``table_bytes``; ``how`` is ``inner``, ``left``, ``semi`` or ``anti``."""
         if table_bytes <= broadcast_limit(table.sparkSession):
             return self._facts.join(F.broadcast(table), self._key, how)
-        salts = F.when(self._is_hot, F.sequence(F.lit(0), F.lit(self._ways - 1))).otherwise(F.lit([0]))
-        copies = table.withColumn("_salt", F.explode(salts)).hint("merge")
+        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts - 1))).hint("merge")
         return self._salted_facts.join(copies, [self._key, "_salt"], how).drop("_salt")
 
     @cached_property
-    def _ways(self) -> int:
+    def _partitions(self) -> int:
         return int(self._facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     @cached_property
-    def _is_hot(self) -> Column:
-        """Whether a key would fill over half a shuffle partition, judged by a frequent-items sketch."""
-        key_hash = F.xxhash64(self._key)
+    def _salts(self) -> Column:
+        """Into how many pieces each key is cut: in proportion to its rows, by a frequent-items sketch."""
+        key_hash = F.xxhash64(self._key).cast("string")
         sketch = F.call_function("approx_top_k", key_hash, F.lit(_TRACKED_KEYS), F.lit(_TRACKED_KEYS))
         rows, frequent = self._facts.agg(F.count("*"), sketch).first()
-        return key_hash.isin([item for item, count in frequent if 2 * count * self._ways > rows])
+        pieces = {key: math.ceil(_PIECES_PER_PARTITION * self._partitions * count / rows) for key, count in frequent}
+        pieces_of = constant_lookup({key: count for key, count in pieces.items() if count > 1}, "int")
+        return F.coalesce(pieces_of(key_hash), F.lit(1))
 
     @cached_property
     def _salted_facts(self) -> DataFrame:
-        salt = F.when(self._is_hot, F.pmod(F.hash(*self._spread_by), F.lit(self._ways))).otherwise(0)
-        salted = self._facts.withColumn("_salt", salt)
+        salted = self._facts.withColumn("_salt", F.pmod(F.hash(*self._spread_by), self._salts))
         if not self._reused:
             return salted
         keys = [self._key, "_salt"]
-        return salted.repartition(self._ways, *keys).sortWithinPartitions(*keys).persist()
+        return salted.repartition(self._partitions, *keys).sortWithinPartitions(*keys).persist()
 
 
 class ArrayLookup:

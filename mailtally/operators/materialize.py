@@ -1,6 +1,7 @@
 """Measuring frames, and cutting their lineage in a way that survives the loss of executors."""
 
-from typing import NamedTuple
+from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -8,37 +9,39 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from mailtally.sources.workspace import shared_folder
 
-_FIELD_OVERHEAD = 16
+# What any field takes in a row, apart from the content of a text or a nested value.
+FIELD_BYTES = 16
 
 
-class Saved(NamedTuple):
-    """A checkpointed frame with upper bounds on its size. ``rows`` is 0 exactly if it is empty."""
+@dataclass(frozen=True)
+class Saved:
+    """A checkpointed frame, with its size and any other aggregates that were observed while writing it."""
 
     frame: DataFrame
     rows: int
     bytes: int
+    observed: dict[str, Any]
 
 
-def measure_bytes(frame: DataFrame) -> int:
-    """Scan a frame and return how many bytes its rows take in memory, uncompressed."""
-    return frame.agg(_total_bytes(frame)).first()[0]
-
-
-def save(frame: DataFrame) -> Saved:
-    """Checkpoint a frame to the cluster's shared folder, measuring it in the same pass."""
+def save(frame: DataFrame, **aggregates: Column) -> Saved:
+    """Checkpoint a frame to the cluster's shared folder, and measure it in the same pass."""
     context = frame.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(frame.sparkSession))
-    size = Observation()
-    saved = frame.observe(size, F.count("*").alias("rows"), _total_bytes(frame).alias("bytes")).checkpoint()
-    return Saved(saved, **size.get)
+
+    observation = Observation()
+    wanted = {"rows": F.count("*"), "bytes": total_bytes(frame), **aggregates}
+    saved = frame.observe(observation, *(value.alias(name) for name, value in wanted.items())).checkpoint()
+    observed = observation.get
+    return Saved(saved, observed.pop("rows"), observed.pop("bytes"), observed)
 
 
-def _total_bytes(frame: DataFrame) -> Column:
-    row = F.lit(_FIELD_OVERHEAD * len(frame.columns)).cast("bigint")
+def total_bytes(frame: DataFrame) -> Column:
+    """Aggregate: how many bytes the frame's rows take in memory, uncompressed."""
+    sizes = [f"{FIELD_BYTES * len(frame.columns)}L"]
     for field in frame.schema:
         if isinstance(field.dataType, StringType | BinaryType):
-            row += F.coalesce(F.octet_length(field.name), F.lit(0))
+            sizes.append(f"zeroifnull(octet_length(`{field.name}`))")
         elif not isinstance(field.dataType, AtomicType):
-            row += F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
-    return F.coalesce(F.sum(row), F.lit(0))
+            sizes.append(f"zeroifnull(octet_length(to_json(`{field.name}`)))")
+    return F.expr(f"zeroifnull(sum({' + '.join(sizes)}))")

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailtally.operators.lookups import SkewedJoin
-from mailtally.operators.materialize import Saved, save
+from mailtally.operators.materialize import FIELD_BYTES, Saved, save
 
-# Real nodes get a one-character prefix, which keeps the pool's empty name apart from all of theirs.
-_POOL = ""
-_PREFIX = "+"
-_ITERATIONS_PER_CHECKPOINT = 5
+# Nodes are numbered from 0 up; this number is left for the extra node that ``_links`` describes.
+_POOL = -1
+_ITERATIONS_PER_CHECKPOINT = 4
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -17,53 +16,54 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
 
     Scores start equal and always sum to 1. A node without outgoing edges shares its score among all nodes.
     """
-    named = edges.select(*(F.concat(F.lit(_PREFIX), end).alias(end) for end in ("source", "target")), "weight")
-    graph = save(named).frame
+    graph = save(edges).frame
     nodes = save(
         graph.selectExpr("stack(2, source, double(weight), target, 0d) AS (node, weight)")
         .groupBy("node")
         .agg(F.sum("weight").alias("outflow"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
     links = save(_links(graph, nodes)).frame
-    from_pool = F.col("source") == _POOL
+    score_bytes = (nodes.rows + 1) * 2 * FIELD_BYTES
 
-    # What the pool passes to a node is 1/N, so its links also give the start values and the random jumps.
+    # The pool passes 1/N to every node, so its links also give the start values and the random jumps.
+    from_pool = F.col("source") == _POOL
     scores = links.where(from_pool).selectExpr("target AS source", "share AS score")
     passed = F.col("share") * (damping * F.col("score") + F.when(from_pool, 1 - damping).otherwise(0))
+    receiver, received = F.col("target").alias("source"), F.sum(passed).alias("score")
     with SkewedJoin(links, "source", ["target"]) as outgoing:
         for iteration in range(1, iterations + 1):
-            received = outgoing.join(scores, nodes.bytes).groupBy("target").agg(F.sum(passed).alias("score"))
-            scores = received.withColumnRenamed("target", "source")
+            scores = outgoing.join(scores, score_bytes).groupBy(receiver).agg(received)
             if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
                 scores = save(scores).frame
-    return scores.where(~from_pool).selectExpr("substr(source, 2) AS node", "score")
+    return nodes.frame.join(scores.withColumnRenamed("source", "id"), "id").select("node", "score")
 
 
 def _links(edges: DataFrame, nodes: Saved) -> DataFrame:
-    """The ``share`` of its score that each ``source`` passes to each ``target``, with one extra node.
+    """The ``share`` of its score that each ``source`` passes to each ``target``, by number, with one extra node.
 
     That node, the pool, links to every node, and every link into a dead end is repeated into the pool.
     The pool thus always holds the dead ends' total and hands it out, and an iteration is one join and
     one sum, with no global total to wait for.
     """
 
-    def with_outflow(rows: DataFrame, end: str, other_end: str) -> DataFrame:
-        return SkewedJoin(rows, end, [other_end]).join(nodes.frame.withColumnRenamed("node", end), nodes.bytes)
+    def numbered(rows: DataFrame, end: str, other_end: str) -> DataFrame:
+        joined = SkewedJoin(rows, end, [other_end]).join(nodes.frame.withColumnRenamed("node", end), nodes.bytes)
+        return joined.drop(end).withColumnRenamed("id", end)
 
-    along_edges = with_outflow(edges, "source", "target").selectExpr("source", "target", "weight / outflow AS share")
+    along_edges = numbered(edges, "source", "target").selectExpr("source", "target", "weight / outflow AS share")
     from_pool = nodes.frame.select(
         F.lit(_POOL).alias("source"),
-        F.col("node").alias("target"),
-        (F.lit(1) / nodes.frame.agg(F.count("*")).scalar()).alias("share"),
+        F.col("id").alias("target"),
+        F.lit(1 / max(nodes.rows, 1)).alias("share"),
         "outflow",
     )
-    copies = f"stack(2, target, share, '{_POOL}', if(outflow = 0, share, 0)) AS (target, share)"
     return (
-        with_outflow(along_edges, "target", "source")
+        numbered(along_edges, "target", "source")
         .unionByName(from_pool)
-        .selectExpr("source", copies)
+        .selectExpr("source", f"stack(2, target, share, {_POOL}L, if(outflow = 0, share, 0)) AS (target, share)")
         # The pool's link to itself stays even at zero, so that the pool is there in every iteration.
-        .where((F.col("share") > 0) | (F.col("source") == _POOL))
+        .where(f"share > 0 OR source = {_POOL}")
         .groupBy("source", "target")
         .agg(F.sum("share").alias("share"))
     )

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailtally.functions.addresses import recipients_text, sender_by_rule, sender_rule
-from mailtally.operators.lookups import ArrayLookup, SkewedJoin
-from mailtally.operators.materialize import measure_bytes
+from mailtally.operators.lookups import ArrayLookup, SkewedJoin, lookup_bytes
 from mailtally.settings import Settings
 
 
@@ -23,7 +22,7 @@ class AddressBook:
 
     @cached_property
     def _bytes(self) -> int:
-        return measure_bytes(self._entries)
+        return lookup_bytes(self._entries)
 
     @cached_property
     def users(self) -> ArrayLookup:

@@ -4,7 +4,7 @@ With a folder list and an address book of ordinary size, extraction is one scan
 """
 
 from collections.abc import Sequence
-from functools import cached_property, reduce
+from functools import cache, cached_property, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +15,7 @@ from mailtally.functions import paths
 from mailtally.functions.clock import whole_second
 from mailtally.functions.subjects import clean_subject, is_bounce, parse_subject
 from mailtally.functions.text import null_if_missing, remove_each
-from mailtally.operators.lookups import SkewedJoin
-from mailtally.operators.materialize import measure_bytes
+from mailtally.operators.lookups import SkewedJoin, lookup_bytes
 from mailtally.plans.address_book import AddressBook
 from mailtally.plans.folders import select_archives, select_tree
 from mailtally.schemas import ITEM, MESSAGE
@@ -43,14 +42,7 @@ def mail_only(items: DataFrame, settings: Settings) -> DataFrame:
 
 def with_ticket(items: DataFrame, settings: Settings) -> DataFrame:
     """Add ``subject_stem``, ``ticket_id`` and ``is_crm``, which are null if the mark is ``malformed``."""
-    stem, ticket_id, is_crm, malformed = parse_subject(F.col("_cleaned"), settings)
-    parts = {"subject_stem": stem, "ticket_id": ticket_id, "is_crm": is_crm}
-    return (
-        items.withColumn("_cleaned", clean_subject(F.col("subject"), settings))
-        .withColumn("malformed", malformed)
-        .withColumns({name: F.when(~F.col("malformed"), part) for name, part in parts.items()})
-        .drop("_cleaned")
-    )
+    return reduce(DataFrame.withColumns, _ticket_steps(settings), items).drop("_cleaned")
 
 
 def with_classification(items: DataFrame, settings: Settings) -> DataFrame:
@@ -59,19 +51,7 @@ def with_classification(items: DataFrame, settings: Settings) -> DataFrame:
     A final reply is any mail from the desk to an outside address, not only a thread's last. Direct and
     media describe the folder, so they also hold for incoming mail, and both can hold at once.
     """
-    folder = F.col("folder_path")
-    goes_outside = F.coalesce(F.col("to_text").contains("@"), F.lit(False))
-    return items.withColumns(
-        {
-            "sent_at": whole_second(F.col("sent_on")),
-            "month": F.month("sent_on"),
-            "full_path": paths.display_path(folder),
-            "area": paths.area_of(paths.display_path(folder)),
-            "is_final_reply": F.col("sender").contains(settings.desk_marker) & goes_outside,
-            "is_direct_reply": folder.contains(settings.direct_marker),
-            "is_media": folder.contains(settings.media_marker),
-        }
-    )
+    return items.withColumns(_classification(settings))
 
 
 def monthly_summary(messages: DataFrame) -> DataFrame:
@@ -99,20 +79,8 @@ class Extractor:
 
     def examine(self, items: DataFrame) -> DataFrame:
         """Add every derived column and the ``outcome``: ``kept``, or the first reason to leave an item out."""
-        settings = self._settings
-        needs_to_line = F.col("sender").contains(settings.desk_marker) | (F.col("unresolved") > 0)
-        outcome = (
-            F.when(F.col("item_class") != settings.mail_class, "not_mail")
-            .when(is_bounce(F.col("subject"), settings), "bounce")
-            .when(F.isnull("subject"), "no_subject")
-            .when(F.isnull("body"), "no_body")
-            .when(F.isnull("sent_on"), "no_sent_on")
-            .when(F.isnull("to_text") & needs_to_line, "no_to_text")
-            .when(F.col("malformed"), "bad_ticket")
-            .otherwise("kept")
-        )
-        derived = with_classification(with_ticket(self._book.with_parties(items), settings), settings)
-        return derived.withColumn("outcome", outcome)
+        ticketed = with_ticket(self._book.with_parties(items), self._settings)
+        return with_classification(ticketed, self._settings).withColumn("outcome", _outcome(self._settings))
 
     def extract_tree(self, items: DataFrame, root: str, excluded: Sequence[str]) -> DataFrame:
         """Extract the subtree of any listed folder."""
@@ -129,7 +97,7 @@ class Extractor:
         """Extract all listed archives, or those of the given years, in one pass, with ``archive_year``."""
         settings = self._settings
         prefixes = [settings.archive_stem] if years is None else [settings.archive_root(y) for y in years]
-        return self._extract(items, prefixes, select_archives(self._folders, settings))
+        return self._extract(items, prefixes, self._archive_folders)
 
     def archive_years(self) -> list[int]:
         """The years of the listed archive roots, in ascending order."""
@@ -138,7 +106,7 @@ class Extractor:
     def reconcile(self, items: DataFrame) -> DataFrame:
         """Count the ``items`` of each ``folder_path`` by ``fate``: reported, or where they are lost."""
         settings, path = self._settings, F.col("folder_path")
-        selected = select_archives(self._folders, settings).select(path, F.lit(True).alias("selected"))
+        selected = self._archive_folders.select(path, F.lit(True).alias("selected"))
         fate = (
             F.when(F.isnull("root"), "outside_archive")
             .when(F.isnull("listed"), "unlisted_folder")
@@ -175,21 +143,70 @@ class Extractor:
         scanned = SkewedJoin(candidates, "folder_path", ["message_id"]).join(
             selected.drop("depth"), self._folder_bytes
         )
-
-        values = {name: F.col(name) for name in MESSAGE.names} | {
-            "subject": F.col("subject_stem"),
-            "recipients": null_if_missing(F.col("recipients")),
-            "body": remove_each(F.col("body"), ['"']),
-            "cc": F.col("cc_text"),
-            "conversation_id": null_if_missing(F.col("conversation_id")),
-        }
-        return self.examine(scanned).select(
-            "message_id",
-            *(name for name in selected.columns if name == "archive_year"),
-            *(value.alias(name) for name, value in values.items()),
-            rejection(F.nullif("outcome", F.lit("kept")), *ITEM.names),
-        )
+        year = [name for name in selected.columns if name == "archive_year"]
+        return self.examine(scanned).select("message_id", *year, *_screened_columns())
 
     @cached_property
     def _folder_bytes(self) -> int:
-        return measure_bytes(self._folders)
+        return lookup_bytes(self._folders)
+
+    @cached_property
+    def _archive_folders(self) -> DataFrame:
+        return select_archives(self._folders, self._settings)
+
+
+# The expressions below take thousands of calls into the JVM to build, so they are not built per batch.
+
+
+@cache
+def _ticket_steps(settings: Settings) -> list[dict[str, Column]]:
+    stem, ticket_id, is_crm, malformed = parse_subject(F.col("_cleaned"), settings)
+    parts = {"subject_stem": stem, "ticket_id": ticket_id, "is_crm": is_crm}
+    return [
+        {"_cleaned": clean_subject(F.col("subject"), settings)},
+        {"malformed": malformed},
+        {name: F.when(~F.col("malformed"), part) for name, part in parts.items()},
+    ]
+
+
+@cache
+def _classification(settings: Settings) -> dict[str, Column]:
+    folder = F.col("folder_path")
+    goes_outside = F.coalesce(F.col("to_text").contains("@"), F.lit(False))
+    return {
+        "sent_at": whole_second(F.col("sent_on")),
+        "month": F.month("sent_on"),
+        "full_path": paths.display_path(folder),
+        "area": paths.area_of(paths.display_path(folder)),
+        "is_final_reply": F.col("sender").contains(settings.desk_marker) & goes_outside,
+        "is_direct_reply": folder.contains(settings.direct_marker),
+        "is_media": folder.contains(settings.media_marker),
+    }
+
+
+@cache
+def _outcome(settings: Settings) -> Column:
+    needs_to_line = F.col("sender").contains(settings.desk_marker) | (F.col("unresolved") > 0)
+    return (
+        F.when(F.col("item_class") != settings.mail_class, "not_mail")
+        .when(is_bounce(F.col("subject"), settings), "bounce")
+        .when(F.isnull("subject"), "no_subject")
+        .when(F.isnull("body"), "no_body")
+        .when(F.isnull("sent_on"), "no_sent_on")
+        .when(F.isnull("to_text") & needs_to_line, "no_to_text")
+        .when(F.col("malformed"), "bad_ticket")
+        .otherwise("kept")
+    )
+
+
+@cache
+def _screened_columns() -> list[Column]:
+    values = {name: F.col(name) for name in MESSAGE.names} | {
+        "subject": F.col("subject_stem"),
+        "recipients": null_if_missing(F.col("recipients")),
+        "body": remove_each(F.col("body"), ['"']),
+        "cc": F.col("cc_text"),
+        "conversation_id": null_if_missing(F.col("conversation_id")),
+    }
+    reason = F.when(F.col("outcome") != "kept", F.col("outcome"))
+    return [*(value.alias(name) for name, value in values.items()), rejection(reason, *ITEM.names)]

@@ -4,6 +4,7 @@
 fixed shape have their rows for each of these years, even if it has no reportable mail.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -170,14 +171,14 @@ def mean_time_by_area(messages: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def reply_counts(messages: DataFrame, *keys: str) -> DataFrame:
-    """Final ``replies`` per year and keys, and how many were ``assisted``, ``direct`` or ``media``.
+def final_by_area(messages: DataFrame) -> DataFrame:
+    """Each area's final ``replies``, and how many were ``assisted``, ``direct`` or ``media``.
 
     Assisted replies are those that are neither of the others; a reply can be both direct and media.
     """
     return (
         messages.where("is_final_reply")
-        .groupBy("archive_year", *keys)
+        .groupBy(*AREA)
         .agg(
             F.expr("count(*) AS replies"),
             F.expr("count_if(NOT is_direct_reply AND NOT is_media) AS assisted"),
@@ -187,40 +188,63 @@ def reply_counts(messages: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def direct_replies(messages: DataFrame, key: str) -> DataFrame:
-    """The replies that the desk gave without help, per year and ``area`` or ``month`` that has any."""
-    return reply_counts(messages.where("is_direct_reply"), key).select("archive_year", key, "replies")
+def reply_counts(messages: DataFrame) -> DataFrame:
+    """One row per final reply in the columns of ``area_month_counts``. The next three tables take either."""
+    return messages.where("is_final_reply").selectExpr(
+        *AREA, "month", "1L AS replies", "if(is_direct_reply, 1L, 0L) AS direct_replies"
+    )
+
+
+def area_month_counts(counts: DataFrame) -> DataFrame:
+    """Final ``replies``, and the ``direct_replies`` among them, per year, area and month that has any."""
+    return counts.groupBy(*AREA, "month").agg(*(F.sum(name).alias(name) for name in ("replies", "direct_replies")))
 
 
-def area_month_replies(messages: DataFrame) -> DataFrame:
-    """Final replies, and the direct ones among them, per year, area and month that has any."""
-    counts = reply_counts(messages, "area", "month")
-    return counts.select(*AREA, "month", "replies", F.col("direct").alias("direct_replies"))
+def direct_replies(counts: DataFrame, key: str) -> DataFrame:
+    """The replies that the desk gave without help, per year and ``area`` or ``month`` that has any."""
+    direct = counts.where("direct_replies > 0")
+    return direct.groupBy("archive_year", key).agg(F.sum("direct_replies").alias("replies"))
 
 
-def area_month_pivot(messages: DataFrame) -> DataFrame:
+def area_month_pivot(counts: DataFrame) -> DataFrame:
     """Final replies per area in twelve columns ``m01`` to ``m12``. A month without any is null."""
-    months = [F.expr(f"nullif(count_if(month = {month}), 0) AS m{month:02d}") for month in range(1, 13)]
-    return messages.where("is_final_reply").groupBy(*AREA).agg(*months)
+    months = [F.expr(f"sum(replies) FILTER (WHERE month = {month}) AS m{month:02d}") for month in range(1, 13)]
+    return counts.groupBy(*AREA).agg(*months)
+
 
+def build_report(
+    messages: DataFrame,
+    years: DataFrame,
+    settings: Settings,
+    share: Callable[[DataFrame], DataFrame] = lambda frame: frame,
+) -> dict[str, DataFrame]:
+    """The seven tables by name. None reads a subject or a body.
 
-def build_report(messages: DataFrame, years: DataFrame, settings: Settings) -> dict[str, DataFrame]:
-    """The seven tables by name. Each scans only the few short columns that it needs."""
-    durations = media_durations(messages)
+    Five of them follow from two small intermediate results. These are passed through ``share``, where a
+    caller that computes all tables can cache them.
+    """
+    durations = share(media_durations(messages))
+    counts = share(area_month_counts(reply_counts(messages)))
     return {
         "general_statistics": general_statistics(messages, years, settings),
         "media_histogram": media_histogram(durations, years, settings),
         "media_durations": durations,
         "area_workload": area_workload(messages, settings),
-        "direct_by_area": direct_replies(messages, "area"),
-        "area_month_pivot": area_month_pivot(messages),
-        "direct_by_month": direct_replies(messages, "month"),
+        "direct_by_area": direct_replies(counts, "area"),
+        "area_month_pivot": area_month_pivot(counts),
+        "direct_by_month": direct_replies(counts, "month"),
     }
 
 
 def in_report_order(name: str, table: DataFrame) -> DataFrame:
-    """A report table sorted for publication: by its row key, the headline figures by position."""
-    return table.orderBy("archive_year", "position" if name == "general_statistics" else ROW_KEYS[name])
+    """A report table sorted for publication: by its row key, the headline figures by position.
+
+    Only the list of media threads grows with the mail. Each of the others becomes one file per year.
+    """
+    order = "archive_year", "position" if name == "general_statistics" else ROW_KEYS[name]
+    if name == "media_durations":
+        return table.orderBy(*order)
+    return table.repartition("archive_year").sortWithinPartitions(*order)
 
 
 def report_cells(tables: dict[str, DataFrame]) -> DataFrame:

@@ -1,6 +1,7 @@
 """The reported messages and the threads that they form. Every statistic starts here."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,12 @@ def enrich(messages: DataFrame, settings: Settings) -> DataFrame:
     - ``is_question``: mail from outside the organisation that is not a final reply.
     - ``counts_for_close_time``: false in the folders that the overall time to close leaves out.
     """
+    is_reported, tidied, derived = _enrichment(settings)
+    return messages.where(is_reported).withColumns(tidied).withColumns(derived)
+
+
+@cache
+def _enrichment(settings: Settings) -> tuple[Column, dict[str, Column], dict[str, Column]]:
     path = F.col("full_path")
     tidied = {name: null_if_missing(F.col(name)) for name in ("ticket_id", "recipients", "conversation_id")}
     from_outside = F.coalesce(is_outsider(F.col("sender"), settings), F.lit(False))
@@ -38,7 +45,7 @@ def enrich(messages: DataFrame, settings: Settings) -> DataFrame:
         "is_question": ~F.col("is_final_reply") & from_outside,
         "counts_for_close_time": ~contains_any(path, settings.close_time_exclusions),
     }
-    return messages.where(~paths.is_spam(path, settings)).withColumns(tidied).withColumns(derived)
+    return ~paths.is_spam(path, settings), tidied, derived
 
 
 def threaded(messages: DataFrame) -> DataFrame:
@@ -51,10 +58,15 @@ def spans(messages: DataFrame, keys: Sequence[str], *aggregates: Column) -> Data
     return (
         messages.groupBy(*keys)
         .agg(*aggregates, F.min("sent_at").alias("first_at"), F.max("sent_at").alias("last_at"))
-        .withColumn("duration_s", weekend_adjusted(F.col("first_at"), F.col("last_at")))
+        .withColumn("duration_s", _span_duration())
     )
 
 
+@cache
+def _span_duration() -> Column:
+    return weekend_adjusted(F.col("first_at"), F.col("last_at"))
+
+
 def closing_spans(messages: DataFrame, *aggregates: Column) -> DataFrame:
     """The threads behind the overall time to close."""
     return spans(threaded(messages).where("counts_for_close_time"), THREAD, *aggregates)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailtally.functions.clock import iso_weekday
-from mailtally.plans.report import reply_counts
+from mailtally.plans.report import final_by_area
 from mailtally.plans.threads import AREA, THREAD, threaded
 
 _AREA_MONTH = (*AREA, "month")
@@ -55,7 +55,7 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
 
 def area_year_over_year(messages: DataFrame) -> DataFrame:
     """Each area's replies in each year that has any, with its share, rank and growth over the year before."""
-    counts = reply_counts(messages, "area")
+    counts = final_by_area(messages)
     year_totals = counts.groupBy("archive_year").agg(F.sum("replies").alias("total"))
     by_year = F.expr("map_from_entries(collect_list(struct(archive_year, replies)))")
     total_by_year = year_totals.agg(F.expr("map_from_entries(collect_list(struct(archive_year, total)))"))

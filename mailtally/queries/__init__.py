@@ -7,18 +7,33 @@ Next to a query, a ``.sql`` file of the same name states its result in DuckDB's
 possible and with no regard for scale. The tests compare the two.
 """
 
-import sys
+import importlib
+import inspect
+import pkgutil
 from collections.abc import Callable
 from pathlib import Path
 from string import Template
 
+from pyspark.sql import DataFrame
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query of this package by name."""
+    topics = [found.name for found in pkgutil.iter_modules(__path__) if found.ispkg]
+    return {
+        name: function
+        for module in (importlib.import_module(f"{__name__}.{topic}") for topic in topics)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
 
 def plain_sql(query: Callable) -> str | None:
     """The DuckDB statement for a query over views named like the tables, or None if it has none.
 
     ``$name`` in a statement stands for the shared steps in this folder's ``name.sql``.
     """
-    statement = Path(sys.modules[query.__module__].__file__).with_name(f"{query.__name__}.sql")
+    statement = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
     return _expand(statement) if statement.exists() else None
 
 

@@ -57,17 +57,17 @@ def area_workload(spark: SparkSession, data_dir: str, settings: Settings = EXAMP
 
 def direct_by_area(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK) -> DataFrame:
     """Report table: the replies that the desk gave without help, per area."""
-    return report.direct_replies(inputs.messages(spark, data_dir, settings), "area")
+    return report.direct_replies(report.reply_counts(inputs.messages(spark, data_dir, settings)), "area")
 
 
 def area_month_pivot(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK) -> DataFrame:
     """Report table: final replies per area, with one column per month."""
-    return report.area_month_pivot(inputs.messages(spark, data_dir, settings))
+    return report.area_month_pivot(report.reply_counts(inputs.messages(spark, data_dir, settings)))
 
 
 def direct_by_month(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK) -> DataFrame:
     """Report table: the replies that the desk gave without help, per month."""
-    return report.direct_replies(inputs.messages(spark, data_dir, settings), "month")
+    return report.direct_replies(report.reply_counts(inputs.messages(spark, data_dir, settings)), "month")
 
 
 def headline_counts(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK) -> DataFrame:
@@ -88,7 +88,7 @@ def media_summary(spark: SparkSession, data_dir: str, settings: Settings = EXAMP
 
 def final_by_area(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK) -> DataFrame:
     """Each area's final replies, split into assisted, direct and media."""
-    return report.reply_counts(inputs.messages(spark, data_dir, settings), "area")
+    return report.final_by_area(inputs.messages(spark, data_dir, settings))
 
 
 def mean_time_by_area(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK) -> DataFrame:
@@ -98,4 +98,4 @@ def mean_time_by_area(spark: SparkSession, data_dir: str, settings: Settings = E
 
 def area_month_counts(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK) -> DataFrame:
     """Final and direct replies per area and month, one row each: the pivot's figures in a form to chart."""
-    return report.area_month_replies(inputs.messages(spark, data_dir, settings))
+    return report.area_month_counts(report.reply_counts(inputs.messages(spark, data_dir, settings)))

@@ -1,9 +1,9 @@
 """Unpacking exports that were shipped as tables, a file or a line per row, into files again."""
 
 import os
-import re
 import uuid
 from collections.abc import Iterator
+from itertools import groupby
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Row
@@ -13,41 +13,40 @@ from mailtally.sources.files import Location
 
 
 def unpack_csv_exports(exports: DataFrame, folder: str) -> None:
-    """Write each row's ``content`` as a CSV file below ``folder/archive_year=N``.
+    """Write each row's ``content`` as a CSV file below ``archive_year=N`` in a new folder.
 
     A CRLF is added to each file. It is a blank line after a complete record, and becomes part of a field
     whose quote was left open, so that a record that was cut off there cannot pass as valid.
     """
-    target = Location(exports.sparkSession, folder)
-    files = exports.select("archive_year", "file_name", "content")
-    mounted = target.mounted_path()
+    _write_texts(exports.select("archive_year", "file_name", "content"), folder, "csv", "\r\n")
+
+
+def unpack_json_lines(lines: DataFrame, folder: str) -> None:
+    """Write each export file's lines as JSON-lines files in a new folder, one part per task that has any."""
+    ordered = lines.where("line_text IS NOT NULL").sortWithinPartitions("file_name", "line_id")
+    _write_texts(ordered.select("file_name", "line_text"), folder, "jsonl", "\n")
+
+
+def _write_texts(texts: DataFrame, folder: str, extension: str, line_end: str) -> None:
+    """Write the last column to files named by ``file_name``, below folders for the columns before that."""
+    target = Location(texts.sparkSession, folder)
+    mounted, levels = target.mounted_path(), texts.columns[:-2]
     if mounted is None:
-        files.write.partitionBy("archive_year", "file_name").text(folder, lineSep="\r\n")
+        texts.write.partitionBy(*levels, "file_name").text(folder, lineSep=line_end)
         return
 
     # Spark's writer needs a folder for each file, which is slow to make and to list. On a mounted file
     # system the tasks write the files themselves; the rename makes a repeated task harmless.
     def write_files(rows: Iterator[Row]) -> None:
-        for year, name, content in rows:
-            is_plain = re.fullmatch(r"[A-Za-z0-9][\w .-]*\.csv", name, re.ASCII)
-            safe_name = name if is_plain else f"~{quote(name, safe='')}.csv"
-            parent = f"{mounted}/archive_year={year}"
+        for (part, *values, name), group in groupby(rows, key=lambda row: row[:-1]):
+            parent = os.path.join(mounted, *map("{}={}".format, levels, values))
             unfinished = f"{parent}/.{uuid.uuid4().hex}"
             os.makedirs(parent, exist_ok=True)
             with open(unfinished, "w", encoding="utf-8", newline="") as file:
-                file.write(content + "\r\n")
-            os.replace(unfinished, f"{parent}/{safe_name}")
+                file.writelines(row[-1] + line_end for row in group)
+            os.replace(unfinished, f"{parent}/part-{part:05d}-file_name={quote(name, safe='')}.{extension}")
 
     if target.exists():
         raise FileExistsError(f"{folder} already exists.")
     target.make_folder()
-    files.foreachPartition(write_files)
-
-
-def unpack_json_lines(lines: DataFrame, folder: str) -> None:
-    """Write the lines of each export file as JSON-lines files in ``folder/file_name=...``.
-
-    Every task writes its own share of a file, so a very long file does not go through one task.
-    """
-    ordered = lines.where(F.col("line_text").isNotNull()).sortWithinPartitions("file_name", "line_id")
-    ordered.select("file_name", "line_text").write.partitionBy("file_name").text(folder)
+    texts.select(F.spark_partition_id(), "*").foreachPartition(write_files)

@@ -1,5 +1,6 @@
 """The few file-system calls that Spark's readers and writers do not offer."""
 
+import copy
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,20 +9,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def source_file_name(scan: DataFrame) -> Column:
-    """The name of the file that each row of a scan came from, or of its ``file_name=...`` folder."""
-    path = F.url_decode(F.replace(scan.metadataColumn("_metadata").file_path, F.lit("+"), F.lit("%2B")))
-    folder = F.substring_index(F.substring_index(path, "/file_name=", -1), "/", 1)
-    return F.when(path.contains("/file_name="), folder).otherwise(F.substring_index(path, "/", -1))
-
-
 class Location:
-    """A file or folder on any file system that the session's Hadoop configuration can reach."""
+    """A file or folder on any file system that the session can reach. ``location / name`` is a child."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._text = path.rstrip("/")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def __str__(self) -> str:
+        return self._text
+
+    def __truediv__(self, name: str) -> "Location":
+        child = copy.copy(self)
+        child._text, child._path = f"{self._text}/{name}", self._path.suffix(f"/{name}")
+        return child
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._system.exists(self._path)
@@ -48,20 +51,32 @@ class Location:
         """Rename the file or folder to a location that does not exist yet."""
         self._system.mkdirs(target._path.getParent())
         if not self._system.rename(self._path, target._path):
-            raise OSError(f"Cannot move {self._path} to {target._path}.")
+            raise OSError(f"Cannot move {self} to {target}.")
 
     def mounted_path(self) -> str | None:
         """The operating system's path if this lies on a mounted file system, otherwise None."""
         uri = self._system.makeQualified(self._path).toUri()
         return uri.getPath() if uri.getScheme() == "file" else None
 
+    @contextmanager
+    def staging(self) -> Iterator["Location"]:
+        """A new subfolder that readers ignore, removed afterwards. The library deletes nothing else."""
+        folder = self / f"_staging-{uuid.uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            self._system.delete(folder._path, True)
+
+
+def source_file_name(scan: DataFrame) -> Column:
+    """The name of the file that each row of a scan came from.
+
+    If the file or its folder is named ``...file_name=<percent-encoded name>``, that name is given instead.
+    """
+
+    def decoded(text: Column) -> Column:
+        return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-@contextmanager
-def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new folder that readers of ``parent`` ignore, removed afterwards. Nothing else is ever deleted."""
-    folder = f"{parent}/_staging-{uuid.uuid4().hex}"
-    try:
-        yield folder
-    finally:
-        made = Location(spark, folder)
-        made._system.delete(made._path, True)
+    path = decoded(scan.metadataColumn("_metadata").file_path)
+    original = decoded(F.regexp_extract(path, r"file_name=([^/]*)(?:/[^/]*|\.\w+)\z", 1))
+    return F.coalesce(F.nullif(original, F.lit("")), F.substring_index(path, "/", -1))

@@ -8,7 +8,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from mailtally.sources.files import Location, staging_folder
+from mailtally.sources.files import Location
 
 
 def replace_partitions(
@@ -22,26 +22,26 @@ def replace_partitions(
     New files are written aside and moved in when all are complete. A replaced partition is not deleted
     but kept below ``path/_replaced``, which readers ignore, so a bad run can be undone.
     """
-    spark = rows.sparkSession
+    root = Location(rows.sparkSession, path)
     levels = [[f"{column}={value}" for value in values] for column, values in covered.items()]
     expected = {"/".join(names) for names in product(*levels)}
-    archive = f"{path}/_replaced/{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    archive = root / f"_replaced/{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
 
-    with staging_folder(spark, path) as staging:
-        rows.write.format(fmt).options(**options).partitionBy(*covered).save(staging)
-        written = _partitions(spark, staging, depth=len(covered))
+    with root.staging() as staging:
+        rows.write.save(str(staging), fmt, partitionBy=list(covered), **options)
+        written = _partitions(staging, depth=len(covered))
         for partition in expected - written:
             if options.get("header"):
-                rows.drop(*covered).limit(0).write.format(fmt).options(**options).save(f"{staging}/{partition}")
+                rows.drop(*covered).limit(0).write.save(str(staging / partition), fmt, **options)
             else:
-                Location(spark, f"{staging}/{partition}").make_folder()
+                (staging / partition).make_folder()
 
         for partition in sorted(expected | written):
-            target = Location(spark, f"{path}/{partition}")
+            target = root / partition
             if target.exists():
-                target.move_to(Location(spark, f"{archive}/{partition}"))
-            Location(spark, f"{staging}/{partition}").move_to(target)
-    spark.catalog.refreshByPath(path)
+                target.move_to(archive / partition)
+            (staging / partition).move_to(target)
+    rows.sparkSession.catalog.refreshByPath(path)
 
 
 def read_partitions(
@@ -51,8 +51,8 @@ def read_partitions(
     return spark.read.schema(schema).format(fmt).options(**options).load(path).select(*schema.names)
 
 
-def _partitions(spark: SparkSession, folder: str, depth: int) -> set[str]:
-    names = {name for name in Location(spark, folder).names() if "=" in name}
+def _partitions(folder: Location, depth: int) -> set[str]:
+    names = {name for name in folder.names() if "=" in name}
     if depth == 1:
         return names
-    return {f"{name}/{rest}" for name in names for rest in _partitions(spark, f"{folder}/{name}", depth - 1)}
+    return {f"{name}/{rest}" for name in names for rest in _partitions(folder / name, depth - 1)}

@@ -33,7 +33,7 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_upserts: int = 16):
         self._spark = spark
-        self._path = path
+        self._home = Location(spark, path)
         self._keys = list(keys)
         self._max_upserts = max_upserts
         self._schema: StructType | None = None
@@ -46,7 +46,7 @@ class VersionedTable:
         """The current rows, or the rows as they were before the given version."""
         versions = self._live_versions(before)
         if not versions:
-            raise FileNotFoundError(f"No table has been stored at {self._path}.")
+            raise FileNotFoundError(f"No table has been stored at {self._home}.")
         base, *upserts = (self._load(version) for version in versions)
         return self._merged(base, upserts)
 
@@ -71,8 +71,8 @@ class VersionedTable:
         if not current:
             return []
         oldest_needed = (self._live_versions(current[-1].number) or current)[0].number
-        folders = map(_parse, filter(_is_version, Location(self._spark, self._path).names()))
-        return [f"{self._path}/{old.folder}" for old in folders if old.number < oldest_needed]
+        folders = map(_parse, filter(_is_version, self._home.names()))
+        return [f"{self._home}/{old.folder}" for old in folders if old.number < oldest_needed]
 
     def _merged(self, base: DataFrame, upserts: list[DataFrame]) -> DataFrame:
         if not (upserts and self._keys):
@@ -88,13 +88,13 @@ class VersionedTable:
         if number is None:
             number = max((version.number + 1 for version in self._live_versions()), default=0)
         folder = f"{number:010d}-{kind}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._path}/{folder}")
-        Location(self._spark, f"{self._path}/_commits/{folder}").touch()
+        rows.write.parquet(f"{self._home}/{folder}")
+        (self._home / f"_commits/{folder}").touch()
         self._schema = rows.schema
 
     def _live_versions(self, before: int | None = None) -> list[_Version]:
         """The last full copy and the upserts after it; of a version written twice, either attempt."""
-        markers = filter(_is_version, Location(self._spark, f"{self._path}/_commits").names())
+        markers = filter(_is_version, (self._home / "_commits").names())
         live: list[_Version] = []
         for version in {version.number: version for version in map(_parse, markers)}.values():
             if before is None or version.number < before:
@@ -103,7 +103,7 @@ class VersionedTable:
 
     def _load(self, version: _Version) -> DataFrame:
         reader = self._spark.read if self._schema is None else self._spark.read.schema(self._schema)
-        rows = reader.parquet(f"{self._path}/{version.folder}")
+        rows = reader.parquet(f"{self._home}/{version.folder}")
         self._schema = rows.schema
         return rows
 

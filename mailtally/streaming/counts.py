@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mailtally.functions.clock import plus_hours, whole_hour
 from mailtally.operators.tallies import Distinct, Tally
 from mailtally.plans.extraction import mail_only
-from mailtally.plans.report import QUERY_FIGURES, area_month_replies, query_tally
+from mailtally.plans.report import QUERY_FIGURES, area_month_counts, query_tally, reply_counts
 from mailtally.plans.threads import AREA, enrich
 from mailtally.settings import Settings
 from mailtally.sources.versioned import VersionedTable
@@ -24,7 +24,7 @@ class AreaMonthReplies(LiveTable):
         self._settings = settings
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return area_month_replies(enrich(stream, self._settings))
+        return area_month_counts(reply_counts(enrich(stream, self._settings)))
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
         self.table.upsert(changed, batch_id)

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from mailtally.sources.files import Location
+
 # Mail can be filed months late, so there are no watermarks and state is kept for good. Unless the session
 # says otherwise it lives in RocksDB, off the heap, and a batch uploads only what it changed.
 _STATE_DEFAULTS = {
@@ -16,6 +18,13 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A mounted file system renames atomically by itself. Spark's usual manager starts a process per file there.
+_MOUNTED_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 class LiveTable(ABC):
     """A table at ``path`` that a stream updates after every batch.
@@ -33,8 +42,10 @@ class LiveTable(ABC):
         writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(self.store)
         if trigger:
             writer = writer.trigger(**trigger)
-        state = {name: self.spark.conf.get(name, None) or value for name, value in _STATE_DEFAULTS.items()}
-        with session_settings(self.spark, state):
+        is_mounted = Location(self.spark, self.path).mounted_path() is not None
+        defaults = _STATE_DEFAULTS | (_MOUNTED_DEFAULTS if is_mounted else {})
+        unset = {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
+        with session_settings(self.spark, unset):
             return writer.option("checkpointLocation", f"{self.path}/checkpoint").start()
 
     @abstractmethod

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailtally.functions.clock import clock_seconds
-from mailtally.sources.files import Location, staging_folder
+from mailtally.sources.files import Location
 from mailtally.sources.tables import stream_table
 from mailtally.streaming.live import LiveTable, session_settings
 
@@ -19,31 +19,34 @@ def replay(rows: DataFrame, name: str, live: LiveTable, batches: int = 3, order_
     With ``order_by`` the batches follow that time column; without it they are scattered. ``rows`` needs
     only the columns that the job reads. Later files can be put next to these, in ``<path>/arrivals``.
     """
-    spark, arrivals = rows.sparkSession, f"{live.path}/arrivals"
-    with staging_folder(spark, live.path) as staging:
-        rows.withColumn("delivery", _batch_number(rows, batches, order_by)).write.partitionBy("delivery").parquet(staging)
-        deliveries = [f"delivery={n}" for n in range(batches) if Location(spark, f"{staging}/delivery={n}").exists()]
+    spark = rows.sparkSession
+    home = Location(spark, live.path)
+    arrivals = home / "arrivals"
+    with home.staging() as staging:
+        numbered = rows.withColumn("delivery", _delivery_number(rows, batches, order_by))
+        numbered.write.partitionBy("delivery").parquet(str(staging))
+        deliveries = [number for number in range(batches) if (staging / f"delivery={number}").exists()]
         if deliveries:
-            Location(spark, arrivals).make_folder()
+            arrivals.make_folder()
         else:
-            rows.write.parquet(arrivals)
+            rows.write.parquet(str(arrivals))
 
         # Spark cannot merge the partitions of a stream's state, so a small input should start with few.
         setting = "spark.sql.shuffle.partitions"
-        needed = 1 + math.ceil(Location(spark, staging).total_bytes() / _INPUT_BYTES_PER_STATE_PARTITION)
+        needed = 1 + math.ceil(staging.total_bytes() / _INPUT_BYTES_PER_STATE_PARTITION)
         with session_settings(spark, {setting: str(min(needed, int(spark.conf.get(setting))))}):
-            query = live.start(stream_table(spark, arrivals, name))
+            query = live.start(stream_table(spark, str(arrivals), name))
         try:
-            query.processAllAvailable()
-            for delivery in deliveries:
-                Location(spark, f"{staging}/{delivery}").move_to(Location(spark, f"{arrivals}/{delivery.replace('=', '-')}"))
+            for number in deliveries:
+                (staging / f"delivery={number}").move_to(arrivals / f"replay-{number}")
                 query.processAllAvailable()
+            query.processAllAvailable()
         finally:
             query.stop()
     return live.read()
 
 
-def _batch_number(rows: DataFrame, batches: int, order_by: str | None) -> Column:
+def _delivery_number(rows: DataFrame, batches: int, order_by: str | None) -> Column:
     if order_by is None:
         return F.pmod(F.xxhash64(rows.columns[0]), F.lit(batches))
     time = clock_seconds(F.col(order_by))

@@ -1,16 +1,11 @@
 """Comparing Spark results with DuckDB's."""
 
-import importlib
-import inspect
 import math
-import pkgutil
-from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from mailtally import queries
 from mailtally.schemas import TABLES
 
 _DUCKDB_TYPES = {
@@ -25,18 +20,6 @@ _DUCKDB_TYPES = {
 }
 
 
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every ready-made query by name."""
-    topics = [found.name for found in pkgutil.iter_modules(queries.__path__) if found.ispkg]
-    modules = [importlib.import_module(f"{queries.__name__}.{topic}") for topic in topics]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each table of an export."""
     connection = duckdb.connect()
