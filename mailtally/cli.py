@@ -1,4 +1,4 @@
-"""The command line: ``python -m mailtally JOB ...``, or ``spark-submit mailtally/__main__.py JOB ...``."""
+"""The command line: ``python -m mailtally JOB SOURCE OUTPUT ...``."""
 
 import argparse
 import inspect

@@ -75,8 +75,9 @@ def _probabilities(training: DataFrame, scored: DataFrame) -> DataFrame:
 
     counter = word_counter(vocabulary, binary=True)
     features = counter.transform(training).selectExpr("features", "double(label) AS target").persist()
+    regression = LogisticRegression(labelCol="target", regParam=0.003, standardization=False, maxIter=20, tol=1e-4)
     try:
-        model = LogisticRegression(labelCol="target", regParam=0.003, standardization=False, maxIter=20, tol=1e-4).fit(features)
+        model = regression.fit(features)
     finally:
         features.unpersist()
 

@@ -8,6 +8,9 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailtally.operators.lookups import SkewedJoin
+from mailtally.operators.materialize import FIELD_BYTES, save
+
 WORD = r"\p{L}+"
 
 # A word's label shares are pulled towards the overall shares, as if by this many average texts.
@@ -33,27 +36,25 @@ def key_words(texts: DataFrame, size: int = 4096, min_gain_per_text: float = 0.0
     means that a rare word gains nothing by chance. The only window holds one row per label.
     """
     # The empty word stands for every text, so one aggregation also gives the overall label counts.
-    counts = (
+    counts = save(
         texts.selectExpr("label", "explode(array_union(words, array(''))) AS word")
         .groupBy("word", "label")
         .agg(F.count("*").alias("texts"))
         .withColumn("total", F.sum("texts").over(Window.partitionBy("word")))
-        .persist()
+        .where("total > 1"),
+        prior_bytes=F.expr(f"zeroifnull(sum(if(word = '', octet_length(string(label)) + {2 * FIELD_BYTES}, 0)))"),
+    )
+    priors = counts.frame.where("word = ''").selectExpr("label", "texts / total AS prior")
+    predicted = f"(texts - 1 + {_PRIOR_TEXTS} * prior) / (total - 1 + {_PRIOR_TEXTS})"
+    best = (
+        SkewedJoin(counts.frame.where("word != ''"), "label", ["word"])
+        .join(priors, counts.observed["prior_bytes"])
+        .groupBy("word", "total")
+        .agg(F.expr(f"bround(sum(texts * ln({predicted} / prior)), 6) AS gain"))
+        .where(F.col("gain") >= F.greatest(F.lit(_MIN_GAIN), F.col("total") * min_gain_per_text))
+        .orderBy(F.desc("gain"), "word")
     )
-    try:
-        priors = counts.where("word = ''").selectExpr("label", "texts / total AS prior")
-        predicted = f"(texts - 1 + {_PRIOR_TEXTS} * prior) / (total - 1 + {_PRIOR_TEXTS})"
-        best = (
-            counts.where("word != '' AND total > 1")
-            .join(priors, "label")
-            .groupBy("word", "total")
-            .agg(F.expr(f"bround(sum(texts * ln({predicted} / prior)), 6) AS gain"))
-            .where(F.col("gain") >= F.greatest(F.lit(_MIN_GAIN), F.col("total") * min_gain_per_text))
-            .orderBy(F.desc("gain"), "word")
-        )
-        return [row.word for row in best.take(size)]
-    finally:
-        counts.unpersist()
+    return [row.word for row in best.take(size)]
 
 
 def word_counter(vocabulary: list[str], binary: bool = False) -> CountVectorizerModel:

@@ -24,13 +24,13 @@ def modularity_groups(edges: DataFrame, max_merges: int = 20, tolerance: float =
     if not total:
         return members
 
-    for _ in range(max_merges):
+    for step in range(max_merges):
         moves = save(_merges(links, total), gain=F.zeroifnull(F.sum("gain")))
         members = relabel(members, "label", "node", moves)
         if 2 * moves.observed["gain"] / total < tolerance:
             break
         merged = relabel(relabel(links.frame, "node", "neighbour", moves), "neighbour", "node", moves)
-        links = save(merged.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
+        links = save(merged.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")), step)
     return _refined(graph.frame, save(members), total)
 
 

@@ -36,7 +36,8 @@ def connected_components(edges: DataFrame, edge_bytes: int) -> DataFrame:
         remaining = save(
             merged.where("source != target")
             .selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
-            .distinct()
+            .distinct(),
+            step,
         )
         if remaining.rows == 0:
             break

@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailtally.functions.constants import constant_lookup
+from mailtally.operators.frequent import MIN_SHARE, frequent_values
 from mailtally.operators.materialize import FIELD_BYTES, total_bytes
 
 BROADCAST_SETTING = "spark.mailtally.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 48 * 2**20
 _INLINE_BYTES = 8 * 2**20
-_TRACKED_KEYS = 10_000
 # Pieces land in partitions at random, so they even out only if each is a small part of one.
 _PIECES_PER_PARTITION = 8
 
@@ -70,10 +70,9 @@ class SkewedJoin:
     def _salts(self) -> Column:
         """Into how many pieces each key is cut: in proportion to its rows, by a frequent-items sketch."""
         key_hash = F.xxhash64(self._key).cast("string")
-        sketch = F.call_function("approx_top_k", key_hash, F.lit(_TRACKED_KEYS), F.lit(_TRACKED_KEYS))
-        rows, frequent = self._facts.agg(F.count("*"), sketch).first()
-        pieces = {key: math.ceil(_PIECES_PER_PARTITION * self._partitions * count / rows) for key, count in frequent}
-        pieces_of = constant_lookup({key: count for key, count in pieces.items() if count > 1}, "int")
+        piece = max(1 / (_PIECES_PER_PARTITION * self._partitions), MIN_SHARE)
+        hot = frequent_values(self._facts, key_hash, share=piece).collect()
+        pieces_of = constant_lookup({key: math.ceil(count / total / piece) for key, count, total in hot}, "int")
         return F.coalesce(pieces_of(key_hash), F.lit(1))
 
     @cached_property

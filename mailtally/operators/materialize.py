@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from mailtally.sources.workspace import shared_folder
+from mailtally.sources.workspace import new_workspace, shared_folder
 
 # What any field takes in a row, apart from the content of a text or a nested value.
 FIELD_BYTES = 16
+_STEPS_PER_TABLE = 5
 
 
 @dataclass(frozen=True)
@@ -23,15 +24,26 @@ class Saved:
     observed: dict[str, Any]
 
 
-def save(frame: DataFrame, **aggregates: Column) -> Saved:
-    """Checkpoint a frame to the cluster's shared folder, and measure it in the same pass."""
-    context = frame.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(frame.sparkSession))
+def save(frame: DataFrame, step: int = 0, **aggregates: Column) -> Saved:
+    """Checkpoint a frame to the cluster's shared folder, and measure it in the same pass.
 
-    observation = Observation()
+    A checkpoint inherits the optimizer's size estimate. In a loop that joins its own results, the number of
+    digits in that estimate multiplies with every step, until planning stalls. Such loops pass their ``step``,
+    and every few steps the frame is written as a table instead, which has its true size.
+    """
+    spark, observation = frame.sparkSession, Observation()
     wanted = {"rows": F.count("*"), "bytes": total_bytes(frame), **aggregates}
-    saved = frame.observe(observation, *(value.alias(name) for name, value in wanted.items())).checkpoint()
+    measured = frame.observe(observation, *(value.alias(name) for name, value in wanted.items()))
+
+    if (step + 1) % _STEPS_PER_TABLE == 0:
+        path = new_workspace(spark, "step")
+        measured.write.parquet(path)
+        saved = spark.read.schema(frame.schema).parquet(path)
+    else:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(shared_folder(spark))
+        saved = measured.checkpoint()
+
     observed = observation.get
     return Saved(saved, observed.pop("rows"), observed.pop("bytes"), observed)
 

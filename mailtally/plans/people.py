@@ -1,13 +1,12 @@
 """Who asks and who helps. ``messages`` come from ``threads.enrich``; ``items`` are mailbox items."""
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailtally.functions import paths
 from mailtally.functions.addresses import is_outsider
 from mailtally.functions.text import after_last
+from mailtally.operators.frequent import frequent_values
 from mailtally.operators.ranking import top_per_group
 from mailtally.plans.address_book import AddressBook
 from mailtally.plans.extraction import mail_only
@@ -81,17 +80,7 @@ def area_top_helpers(items: DataFrame, book: AddressBook, settings: Settings, pe
 def frequent_senders(items: DataFrame, settings: Settings, share: float = 0.001) -> DataFrame:
     """The outside senders with at least ``share`` of the outside mail, from one pass in fixed memory.
 
-    A frequent-items sketch that tracks m values is off by at most 3.5 / m of all rows. It is sized to be
-    off by under a quarter of ``share``, and the cut lies at three quarters. So no sender above ``share``
-    is missed and none below half of it is reported.
+    Senders with over half that share may be listed too. ``messages`` is off by under a quarter of it.
     """
-    reported, tracked = math.ceil(2 / share), math.ceil(16 / share)
-    sketch = F.call_function("approx_top_k", F.lower("sender_address"), F.lit(reported), F.lit(tracked))
-    return (
-        mail_only(items, settings)
-        .where(is_outsider(F.col("sender_address"), settings))
-        .agg(F.count("*").alias("total"), sketch.alias("frequent"))
-        .select("total", F.inline("frequent").alias("sender", "messages"))
-        .where(F.col("messages") >= 0.75 * share * F.col("total"))
-        .drop("total")
-    )
+    outside = mail_only(items, settings).where(is_outsider(F.col("sender_address"), settings))
+    return frequent_values(outside, F.lower("sender_address"), share).selectExpr("value AS sender", "count AS messages")

@@ -1,10 +1,10 @@
 """Checks on how messages fall into threads, and on what inflates the counts. Inputs come from ``enrich``."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailtally.functions.clock import clock_seconds, seconds_between
-from mailtally.functions.numbers import floor_div
+from mailtally.functions.numbers import div
 from mailtally.operators.components import connected_components
 from mailtally.operators.lookups import SkewedJoin
 from mailtally.operators.materialize import save
@@ -12,6 +12,8 @@ from mailtally.operators.ranking import top_per_group
 from mailtally.operators.timeline import with_neighbours
 from mailtally.plans.threads import AREA, AREA_THREAD, THREAD, threaded
 
+_SLOTS_PER_BLOCK = 720
+
 
 def followup_groups(messages: DataFrame) -> DataFrame:
     """The pairs of recipients and ticket that got more than one final reply: the report's follow-ups."""
@@ -78,42 +80,40 @@ def archive_year_spill(messages: DataFrame) -> DataFrame:
 def mail_bursts(messages: DataFrame, max_gap_s: int = 120, min_messages: int = 10) -> DataFrame:
     """Runs of at least ``min_messages`` in one thread with no pause over ``max_gap_s``, such as reply loops.
 
-    Time is cut into slots as long as the gap, so that a slot's messages always share a run. Runs are then
-    found among a thread's slots, whose number the calendar bounds. Senders are counted in a second pass
-    over only the slots that turned out to lie in a burst.
+    Time is cut into slots as long as the gap, so that a slot's messages always share a run. Slots are merged
+    into runs within blocks of about a day. Only the few runs that are long enough, or that reach the edge of
+    their block, go on to be merged across blocks. Senders are counted in a second pass over the bursts' slots.
     """
-    slotted = threaded(messages).withColumn("slot", floor_div(clock_seconds(F.col("sent_at")), max_gap_s))
+
+    def slot_of(time: str) -> Column:
+        return div(clock_seconds(F.col(time)), max_gap_s)
+
+    def merge_runs(parts: DataFrame, *keys: str) -> DataFrame:
+        in_order = Window.partitionBy(*keys).orderBy("started_at")
+        pause = seconds_between(F.lag("ended_at").over(in_order), F.col("started_at"))
+        run = F.count_if(F.col("pause_s") > max_gap_s).over(in_order)
+        return parts.withColumn("pause_s", pause).withColumn("run", run).groupBy(*keys, "run").agg(*totals)
+
+    figures = {"started_at": F.min, "ended_at": F.max, "messages": F.sum, "final_replies": F.sum}
+    totals = [merge(name).alias(name) for name, merge in figures.items()]
+    slotted = threaded(messages).withColumn("slot", slot_of("sent_at"))
     slots = slotted.groupBy(*THREAD, "slot").agg(
         F.expr("min(sent_at) AS started_at"),
         F.expr("max(sent_at) AS ended_at"),
         F.expr("count(*) AS messages"),
         F.expr("count_if(is_final_reply) AS final_replies"),
+        F.expr(f"slot div {_SLOTS_PER_BLOCK} AS block"),
     )
-    in_order = Window.partitionBy(*THREAD).orderBy("slot")
-    pause = seconds_between(F.lag("ended_at").over(in_order), F.col("started_at"))
-    bursts = (
-        slots.withColumn("pause_s", pause)
-        .withColumn("run", F.count_if(F.col("pause_s") > max_gap_s).over(in_order))
-        .groupBy(*THREAD, "run")
-        .agg(
-            F.expr("min(started_at) AS started_at"),
-            F.expr("max(ended_at) AS ended_at"),
-            F.expr("sum(messages) AS messages"),
-            F.expr("sum(final_replies) AS final_replies"),
-            F.expr("min(slot) AS first_slot"),
-            F.expr("max(slot) AS last_slot"),
-        )
-        .where(F.col("messages") >= min_messages)
-    )
 
-    figures = ["started_at", "ended_at", "messages", "final_replies"]
+    first_slot, last_slot, is_long = slot_of("started_at"), slot_of("ended_at"), F.col("messages") >= min_messages
+    at_edge = (first_slot % _SLOTS_PER_BLOCK == 0) | ((last_slot + 1) % _SLOTS_PER_BLOCK == 0)
+    bursts = merge_runs(merge_runs(slots, *THREAD, "block").where(is_long | at_edge), *THREAD).where(is_long)
+
     thread_slot = F.struct(*THREAD, "slot").alias("thread_slot")
-    burst_slots = save(
-        bursts.withColumn("slot", F.explode(F.sequence("first_slot", "last_slot"))).select(thread_slot, *figures)
-    )
-    senders = slotted.select(thread_slot, "sender").distinct()
+    covered = bursts.withColumn("slot", F.explode(F.sequence(first_slot, last_slot)))
+    burst_slots = save(covered.select(thread_slot, *figures))
     return (
-        SkewedJoin(senders, "thread_slot", ["sender"])
+        SkewedJoin(slotted.select(thread_slot, "sender").distinct(), "thread_slot", ["sender"])
         .join(burst_slots.frame, burst_slots.bytes)
         .groupBy("thread_slot.archive_year", "thread_slot.thread_key", *figures)
         .agg(F.count_distinct("sender").alias("senders"))
@@ -138,7 +138,11 @@ def linked_cases(messages: DataFrame) -> DataFrame:
         links.frame.selectExpr(ends, "first_at", "last_at")
         .where("node IS NOT NULL")
         .groupBy("node")
-        .agg(F.sum("messages").alias("messages"), F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+        .agg(
+            F.expr("sum(messages) AS messages"),
+            F.expr("min(first_at) AS first_at"),
+            F.expr("max(last_at) AS last_at"),
+        )
     )
     return (
         nodes.join(cases, "node", "left")

@@ -16,13 +16,17 @@ from mailtally.sources.workspace import new_workspace
 _DRAFTS, _ON_HOLD = "Drafts", "Hold/Review"
 
 
-def extract_archive_year(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK, year: int = 2024) -> DataFrame:
+def extract_archive_year(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK, year: int = 2024
+) -> DataFrame:
     """Extract one archive year, store it as Parquet and as CSV, and return its message table."""
     output = new_workspace(spark, "extraction")
     return jobs.extract_year(spark, data_dir, output, year, settings).accepted.drop("archive_year")
 
 
-def extract_folder_tree(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK, closed_year: int = 2023) -> DataFrame:
+def extract_folder_tree(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK, closed_year: int = 2023
+) -> DataFrame:
     """Append two subtrees to one CSV and return its records.
 
     The first is the inbox without unfinished work and without a closed archive; the second is ``Pending``.

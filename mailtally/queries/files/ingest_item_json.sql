@@ -18,5 +18,6 @@ WHERE json_type(j, 'message_id') IN ('BIGINT', 'UBIGINT')
     AND json_structure(json_extract(j, 'recipient_addresses'))::TEXT IN ('["VARCHAR"]', '["NULL"]')
     AND (
         (j ->> 'sent_on') IS NULL
-        OR sent_on IS NOT NULL AND regexp_full_match(j ->> 'sent_on', '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?')
+        OR sent_on IS NOT NULL
+            AND regexp_full_match(j ->> 'sent_on', '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?')
     )

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailtally.models import close_time, filing, forecast, questions
+from mailtally.models import close_time, filing, forecast, suggestions, topics
 from mailtally.queries import inputs
 from mailtally.settings import EXAMPLE_DESK, Settings
 
@@ -19,17 +19,23 @@ def detect_spam(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
     return filing.detect_spam(inputs.items(spark, data_dir), settings, year - 1, year)
 
 
-def predict_direct_reply(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK, year: int = 2024) -> DataFrame:
+def predict_direct_reply(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK, year: int = 2024
+) -> DataFrame:
     """How likely the desk is to answer each of a year's questions alone, learned from the year before."""
     return filing.predict_direct_reply(inputs.items(spark, data_dir), settings, year - 1, year)
 
 
-def predict_close_time(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK, year: int = 2021) -> DataFrame:
+def predict_close_time(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK, year: int = 2021
+) -> DataFrame:
     """How long each of a year's threads will take, from its first message and the years before."""
     return close_time.predict_close_time(inputs.messages(spark, data_dir, settings), settings, year)
 
 
-def forecast_daily_volume(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK, year: int = 2021) -> DataFrame:
+def forecast_daily_volume(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK, year: int = 2021
+) -> DataFrame:
     """Each area's daily mail in a year's last quarter, forecast from the eleven quarters before it."""
     messages = inputs.messages(spark, data_dir, settings)
     return forecast.forecast_daily_volume(messages, date(year - 2, 1, 1), date(year, 10, 1), date(year, 12, 31))
@@ -37,9 +43,9 @@ def forecast_daily_volume(spark: SparkSession, data_dir: str, settings: Settings
 
 def question_topics(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK) -> DataFrame:
     """The recurring topics of incoming questions, to show what the desk should publish answers for."""
-    return questions.question_topics(inputs.messages(spark, data_dir, settings))
+    return topics.question_topics(inputs.messages(spark, data_dir, settings))
 
 
 def suggest_past_answers(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK) -> DataFrame:
     """For each new question, the three earlier final replies that the desk could best reuse."""
-    return questions.suggest_past_answers(inputs.messages(spark, data_dir, settings))
+    return suggestions.suggest_past_answers(inputs.messages(spark, data_dir, settings))

@@ -18,7 +18,9 @@ def merge_item_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
-def refresh_extracted_messages(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK, year: int = 2024) -> DataFrame:
+def refresh_extracted_messages(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK, year: int = 2024
+) -> DataFrame:
     """Store one year's messages, extract the changed items again and return the updated table."""
     store = MessageStore(spark, new_workspace(spark, "messages"), inputs.extractor(spark, data_dir, settings), year)
     store.load(inputs.items(spark, data_dir))

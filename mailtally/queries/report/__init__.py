@@ -11,7 +11,9 @@ from mailtally.sources.tables import read_table
 from mailtally.sources.workspace import new_workspace
 
 
-def mailbox_to_report(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK, year: int = 2024) -> DataFrame:
+def mailbox_to_report(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK, year: int = 2024
+) -> DataFrame:
     """Extract one archive year, publish its seven tables and return them cell by cell."""
     output = new_workspace(spark, "report")
     return report.report_cells(reporting.mailbox_to_report(spark, data_dir, output, year, settings))
@@ -24,7 +26,9 @@ def csv_to_report(spark: SparkSession, data_dir: str, settings: Settings = EXAMP
     return report.report_cells(reporting.csv_to_report(spark, f"{output}/files", output, settings))
 
 
-def publish_report_tables(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK, revised_year: int = 2020) -> DataFrame:
+def publish_report_tables(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK, revised_year: int = 2020
+) -> DataFrame:
     """Publish all years of the message log, then one of them again; return the tables cell by cell."""
     output, log = new_workspace(spark, "report"), read_table(spark, data_dir, "message_log")
     years = report.list_years(log)
@@ -36,7 +40,8 @@ def publish_report_tables(spark: SparkSession, data_dir: str, settings: Settings
 
 def general_statistics(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK) -> DataFrame:
     """Report table: nine labelled headline figures per year."""
-    return report.general_statistics(inputs.messages(spark, data_dir, settings), inputs.years(spark, data_dir), settings)
+    messages = inputs.messages(spark, data_dir, settings)
+    return report.general_statistics(messages, inputs.years(spark, data_dir), settings)
 
 
 def media_histogram(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK) -> DataFrame:

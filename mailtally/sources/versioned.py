@@ -65,6 +65,10 @@ class VersionedTable:
         else:
             self._commit(rows, "upsert", version)
 
+    def compact(self) -> None:
+        """Write a full copy now, such as after a very large upsert. Not for a table that a stream writes."""
+        self.replace(self.read())
+
     def superseded(self) -> list[str]:
         """The folders that neither the current version nor the one before it needs."""
         current = self._live_versions()

@@ -74,7 +74,8 @@ class OverdueThreads(LiveTable):
         )
         watched = (
             first_answers(touched)
-            .select(*THREAD, "asked_at", plus_hours(F.col("asked_at"), self._due_after_hours).alias("due_at"), "answered_at")
+            .withColumn("due_at", plus_hours(F.col("asked_at"), self._due_after_hours))
+            .select(*THREAD, "asked_at", "due_at", "answered_at")
             .where("answered_at IS NULL OR answered_at > due_at")
         )
         if self.alerts.exists(before=batch_id):

@@ -28,8 +28,8 @@ _TEXTS = [
     "\n",
     "#hash",
     "tab\there",
-    "Données 🙂  ",
-    "﻿mark",
+    "Données 🙂 \u2028",
+    "\ufeffmark",
 ]
 _SUBJECT_PARTS = [
     *["RE:", "R", "E:", ",", "[EXT] ", "[EXT]: ", "Input needed: ", "Input needed: ", "EUR: ", "Rates 🙂 "],
@@ -54,6 +54,7 @@ _BOOK = [
 ]
 _OUTSIDERS = ["eve@example.net", "Eve@Example.NET", "eve@example.net ", "a@b@uni.example", "x@", "x@EXAMPLE.ORG"]
 _ADDRESSES = [entry[0] for entry in _BOOK] + _OUTSIDERS + [None, "", "desk@example.org", "/O=ORG/CN=ANN", "/gone"]
+_CSV_EDITS = [(0, "2024/02/30 10:00:00"), (0, "2024/2/3 10:00:00"), (7, ""), (9, "true"), (13, "1")]
 _STARTS = ["2024-03-31 01:59:30", "2024-10-27 02:30", "2023-12-29 16:00", "2024-01-07 23:59:30", "2024-03-29 02:30"]
 _STEPS = [0, 0, 1, 60, 120, 121, 3600, 86400, 2 * 86400, 58 * 3600, 9 * 86400, 21 * 86400, 42 * 86400, 56 * 86400]
 
@@ -120,16 +121,20 @@ def _item(draw: random.Random, message_id: int, paths: list[str]) -> dict:
 
 
 def _change(draw: random.Random, change_id: int, paths: list[str]) -> dict:
-    message_id, kind = draw.choice([7, draw.randrange(620, 700), draw.randrange(620, 700)]), draw.choice(["create", "update", "delete", "other"])
+    message_id = draw.choice([7, draw.randrange(620, 700), draw.randrange(620, 700)])
+    kind = draw.choice(["create", "update", "delete", "other"])
     fields = {} if kind == "delete" else {k: _rarely_none(draw, v) for k, v in _item(draw, 0, paths).items()}
-    return fields | {"change_id": change_id, "message_id": message_id, "change_kind": kind, "changed_at": at(draw.choice(_STARTS))}
+    changed_at = at(draw.choice(_STARTS))
+    return fields | {"change_id": change_id, "message_id": message_id, "change_kind": kind, "changed_at": changed_at}
 
 
 def _message(draw: random.Random) -> dict:
     is_hot = draw.random() < 1 / 3
     return {
         "sent_at": _time(draw),
-        "ticket_id": draw.choice([None, "NA", "nan", "7"] if is_hot else [None, "", "007", "7 ", "c1", f"t{draw.randrange(60)}"]),
+        "ticket_id": draw.choice(
+            [None, "NA", "nan", "7"] if is_hot else [None, "", "007", "7 ", "c1", f"t{draw.randrange(60)}"]
+        ),
         "subject": draw.choice(_TEXTS),
         "sender": draw.choice([None, "", "desk@example.org", *_OUTSIDERS]),
         "recipients": draw.choice([None, "N/A", "eve@example.net", "eve@example.net; "]),
@@ -155,7 +160,7 @@ def _csv_file(draw: random.Random, number: int, log: list[dict]) -> dict:
     records = []
     for row in draw.sample(log, draw.choice([0, 20, 20])):
         record = [row["sent_at"].strftime("%Y/%m/%d %H:%M:%S"), *list(row.values())[1:13], f"{row['month']:02d}"]
-        position, value = draw.choice([(0, "2024/02/30 10:00:00"), (0, "2024/2/3 10:00:00"), (7, ""), (9, "true"), (13, "1")])
+        position, value = draw.choice(_CSV_EDITS)
         edited = [*record[:position], value, *record[position + 1 :]]
         records.append(draw.choice([record[:-1], [*record, ""], edited, *[record] * 12]))
     content = csv_text(records)

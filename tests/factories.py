@@ -37,7 +37,9 @@ def item(message_id: int, folder: str = "Rates", **fields: object) -> dict:
     } | fields
 
 
-def change(change_id: int, message_id: int, kind: str, changed_at: str, folder: str = "Rates", **fields: object) -> dict:
+def change(
+    change_id: int, message_id: int, kind: str, changed_at: str, folder: str = "Rates", **fields: object
+) -> dict:
     """A row of the change feed."""
     after = {"message_id": message_id} if kind == "delete" else item(message_id, folder, **fields)
     return after | {"change_id": change_id, "change_kind": kind, "changed_at": at(changed_at)}

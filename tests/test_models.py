@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from mailtally import EXAMPLE_DESK
-from mailtally.models import close_time, filing, forecast, questions
+from mailtally.models import close_time, filing, forecast, suggestions
+from mailtally.models.topics import question_topics
 from mailtally.plans import network, threads
 from mailtally.plans.address_book import AddressBook
 from mailtally.queries import inputs, learning
@@ -77,7 +78,9 @@ def test_close_time_sees_only_the_first_message(spark):
         opening, fields = at(f"{year}-01-08 09:00"), {"ticket_id": ticket, "archive_year": year}
         return [message(opening, folder, **fields), message(opening + timedelta(hours=hours), last_folder, **fields)]
 
-    past = [row for n in range(5) for area, hours in [("A", 1), ("B", 9)] for row in thread(2020, f"{area}{n}", area, hours, area)]
+    past = []
+    for number in range(5):
+        past += thread(2020, f"a{number}", "A", 1, "A") + thread(2020, f"b{number}", "B", 9, "B")
     present = thread(2021, "quick", "A", 1, "A") + thread(2021, "slow", "A", 9, "B")
     predicted = close_time.predict_close_time(enriched(spark, past + present), EXAMPLE_DESK, 2021)
     quick, slow = (seconds for _, seconds in rows_of(predicted, "thread_key", "predicted_s"))
@@ -87,11 +90,12 @@ def test_close_time_sees_only_the_first_message(spark):
     assert rows_of(untrained) == [("quick", 3600, None), ("slow", 32_400, None)]
 
     one_example = close_time.predict_close_time(enriched(spark, past[:2] + present), EXAMPLE_DESK, 2021)
-    assert [seconds for seconds, in rows_of(one_example, "predicted_s")] == pytest.approx([3600, 3600])
+    assert [seconds for (seconds,) in rows_of(one_example, "predicted_s")] == pytest.approx([3600, 3600])
 
 
 def test_forecast_beats_each_areas_mean(spark, large_export):
-    past = inputs.messages(spark, large_export, EXAMPLE_DESK).where("date(sent_at) BETWEEN '2019-01-01' AND '2021-09-30'")
+    messages = inputs.messages(spark, large_export, EXAMPLE_DESK)
+    past = messages.where("date(sent_at) BETWEEN '2019-01-01' AND '2021-09-30'")
     result = learning.forecast_daily_volume(spark, large_export).toPandas()
     result["baseline"] = result.area.map(dict(past.groupBy("area").count().collect())) / 1004
 
@@ -121,12 +125,14 @@ def help_desk(spark):
         asked_at, common = at("2024-01-01") + timedelta(days=number), {"conversation_id": "form"}
         question = {"sender": asker.upper(), "subject": matter, "body": f"Dear desk, where is the {matter}?"}
         reply = {"sender": "desk@example.org", "recipients": asker, "body": f"On {matter}", "is_final_reply": True}
-        rows += [message(asked_at, area, **common, **question), message(asked_at + timedelta(hours=1), area, **common, **reply)]
+        rows.append(message(asked_at, area, **common, **question))
+        rows.append(message(asked_at + timedelta(hours=1), area, **common, **reply))
     return enriched(spark, rows)
 
 
 def test_topics_recover_the_subjects_and_account_for_every_question(help_desk):
-    topics = rows_of(questions.question_topics(help_desk, topics=4), "topic", "typical_phrases", "top_area", "questions")
+    found = question_topics(help_desk, topics=4)
+    topics = rows_of(found, "topic", "typical_phrases", "top_area", "questions")
     assert [topic for topic, *_ in topics] == [0, 1, 2, 3, 4]
     assert sorted(row[1:3] for row in topics[1:]) == sorted(
         ([matter], area) for area, matters in SUBJECT_MATTER.items() for matter in matters
@@ -142,7 +148,7 @@ def test_suggestions_are_the_latest_earlier_answers_on_the_same_subject(help_des
         latest = answer_times[matter][:-4:-1]
         expected += [(asked_at, place, answered_at, f"On {matter}") for place, answered_at in enumerate(latest, 1)]
         answer_times[matter].append(asked_at + timedelta(hours=1))
-    suggested = questions.suggest_past_answers(help_desk)
+    suggested = suggestions.suggest_past_answers(help_desk)
     assert rows_of(suggested, "asked_at", "place", "past_answered_at", "past_answer") == expected
 
 
