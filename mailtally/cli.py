@@ -5,8 +5,11 @@ import inspect
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from mailtally.errors import InvalidInput
+from mailtally.functions.paths import is_within
 from mailtally.jobs import extraction, loading, reporting
 from mailtally.jobs.maintenance import ItemStore, MessageStore, TicketRegister
 from mailtally.plans.report import list_years
@@ -35,7 +38,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     try:
         args.run(session_builder().getOrCreate(), args)
-    except (loading.InvalidExport, FileNotFoundError) as fault:
+    except (InvalidInput, FileNotFoundError) as fault:
+        raise SystemExit(f"mailtally: {fault}") from fault
+    except AnalysisException as fault:
+        if fault.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+            raise
         raise SystemExit(f"mailtally: {fault}") from fault
 
 
@@ -46,11 +53,13 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
     """Extract one archive year to Parquet and CSV."""
+    _require_folder(spark, args.source, args.settings.archive_root(args.year))
     _show_counts(extraction.extract_year(spark, args.source, args.output, args.year, args.settings))
 
 
 def _extract_tree(spark: SparkSession, args: Namespace) -> None:
     """Extract any folder's subtree and append it to a CSV data set."""
+    _require_folder(spark, args.source, args.root)
     excluded = [*args.settings.excluded_folders, *args.exclude]
     extraction.extract_tree(spark, args.source, args.output, args.root, excluded, args.settings)
 
@@ -62,12 +71,13 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Extract one archive year and publish its report."""
+    _require_folder(spark, args.source, args.settings.archive_root(args.year))
     _show_report(reporting.mailbox_to_report(spark, args.source, args.output, args.year, args.settings, args.format))
 
 
 def _report_csv(spark: SparkSession, args: Namespace) -> None:
-    """Publish the report of each year of message CSV files in SOURCE/archive_year=N."""
-    _show_report(reporting.csv_to_report(spark, args.source, args.output, args.settings, args.format))
+    """Publish the report from message CSV files in SOURCE/archive_year=N, or from the files of one --year."""
+    _show_report(reporting.csv_to_report(spark, args.source, args.output, args.settings, args.format, args.year))
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -77,8 +87,8 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load_csv(spark: SparkSession, args: Namespace) -> None:
-    """Load message CSV files from SOURCE/archive_year=N into a typed table."""
-    _show_counts(loading.load_csv(spark, args.source, args.output))
+    """Load message CSV files in SOURCE/archive_year=N, or the files of one --year, into a typed table."""
+    _show_counts(loading.load_csv(spark, args.source, args.output, args.year))
 
 
 def _export_csv(spark: SparkSession, args: Namespace) -> None:
@@ -115,7 +125,7 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
         kind, name = _LIVE_TABLES[args.table]
         live = kind(spark, args.output, args.settings)
     elif args.export is None:
-        raise SystemExit(f"mailtally: following {args.table} needs --export")
+        raise InvalidInput(f"following {args.table} needs --export")
     elif args.table == "messages":
         extractor = inputs.extractor(spark, args.export, args.settings)
         live, name = ExtractedMessages(spark, args.output, extractor), "raw_messages"
@@ -134,6 +144,13 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     spark.read.parquet(args.output).show()
 
 
+def _require_folder(spark: SparkSession, source: str, root: str) -> None:
+    """Stop at a mistyped year or root, which would otherwise give an empty result."""
+    folders = read_table(spark, source, "mail_folders")
+    if folders.where(is_within(folders.folder_path, root)).isEmpty():
+        raise InvalidInput(f"the mailbox has no folder {root}")
+
+
 def _show_counts(loaded: Loaded) -> None:
     print(f"Stored: {loaded.accepted.count()} rows. Quarantined: {loaded.rejected.count()} rows.")
 
@@ -171,9 +188,9 @@ def _parser() -> argparse.ArgumentParser:
     tree.add_argument("--exclude", action="append", default=[], metavar="NAME", help="skip folders of this name")
     job("backfill", _backfill).add_argument("--max-years", type=int, help="stop after so many years")
     job("report", _report, formats=True).add_argument("--year", type=int, required=True)
-    job("report-csv", _report_csv, formats=True)
+    job("report-csv", _report_csv, formats=True).add_argument("--year", type=int)
     job("publish", _publish, formats=True).add_argument("--years", type=int, nargs="+")
-    job("load-csv", _load_csv, settings=False)
+    job("load-csv", _load_csv, settings=False).add_argument("--year", type=int)
     job("export-csv", _export_csv, settings=False)
     job("load-json", _load_json, settings=False)
     job("merge-changes", _merge_changes).add_argument("--year", type=int)

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailtally.errors import InvalidInput
 from mailtally.functions.text import digest
 from mailtally.jobs.concurrency import run_together
 from mailtally.plans import export_quality
@@ -19,17 +20,20 @@ _UNIQUE_KEYS = {"raw_messages": "message_id", "mail_folders": "folder_path", "ad
 _EXAMPLES_SHOWN = 5
 
 
-class InvalidExport(ValueError):
-    """An export has a fault that would make extraction give wrong results."""
+def load_csv(spark: SparkSession, source: str, output: str, year: int | None = None) -> Loaded:
+    """Load message CSV files in place of their years of ``output/messages``, and return all stored years.
 
-
-def load_csv(spark: SparkSession, source: str, output: str) -> Loaded:
-    """Load the message CSV files in ``source/archive_year=N`` in place of those years of ``output/messages``.
-
-    Invalid records are quarantined with their file name and a reason. Returns all stored years.
+    The files lie in ``source/archive_year=N``; or ``source`` is a file or folder of one given ``year``.
+    Invalid records are quarantined with their file name and a reason.
     """
-    screened = message_csv.screen_records(message_csv.read_fields(spark, source))
-    return quarantine.store_years(screened, f"{output}/messages", message_csv.csv_years(spark, source))
+    fields = message_csv.read_fields(spark, source, by_year=year is None)
+    if year is None:
+        years = message_csv.csv_years(spark, source)
+        if not years and fields.inputFiles():
+            raise InvalidInput(f"{source} has no archive_year=N folders, so its year must be given")
+    else:
+        fields, years = fields.withColumn("archive_year", F.lit(year)), [year]
+    return quarantine.store_years(message_csv.screen_records(fields), f"{output}/messages", years)
 
 
 def ingest_json(spark: SparkSession, source: str, output: str) -> Loaded:
@@ -53,13 +57,13 @@ def validate_export(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Check an exported mailbox, store the findings in ``output/validation`` and return them.
 
     Raises:
-        InvalidExport: If a column is missing or has the wrong type, or if a key occurs twice.
+        InvalidInput: If a column is missing or has the wrong type, or if a key occurs twice.
     """
     mailbox = read_mailbox(spark, source)
     checks = (partial(_fatal_faults, source, name, table) for name, table in zip(MAILBOX_TABLES, mailbox, strict=True))
     faults = [fault for found in run_together(spark, checks) for fault in found]
     if faults:
-        raise InvalidExport("; ".join(faults))
+        raise InvalidInput("; ".join(faults))
 
     findings = VersionedTable(spark, f"{output}/validation", ["check_name"])
     findings.replace(export_quality.check_export(mailbox))

@@ -7,13 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailtally.errors import InvalidInput
 from mailtally.jobs.concurrency import run_together
 from mailtally.jobs.extraction import extract_year
 from mailtally.jobs.loading import load_csv
 from mailtally.plans import report, volumes
 from mailtally.plans.threads import enrich
 from mailtally.settings import Settings
-from mailtally.sources.message_csv import CSV_DIALECT
+from mailtally.sources.files import Location
+from mailtally.sources.message_csv import CSV_DIALECT, csv_years
 from mailtally.sources.partitions import read_partitions, replace_partitions
 
 
@@ -25,6 +27,7 @@ def publish_report(
     ``fmt`` is ``parquet``, ``orc``, ``json`` or ``csv``. Returns the stored tables, with all their years.
     """
     spark = message_table.sparkSession
+    _claim_format(Location(spark, output), fmt)
     years = report.list_years(message_table) if years is None else list(years)
     options = CSV_DIALECT if fmt == "csv" else {}
 
@@ -53,10 +56,12 @@ def mailbox_to_report(
 
 
 def csv_to_report(
-    spark: SparkSession, source: str, output: str, settings: Settings, fmt: str = "parquet"
+    spark: SparkSession, source: str, output: str, settings: Settings, fmt: str = "parquet", year: int | None = None
 ) -> dict[str, DataFrame]:
-    """Load message CSV files to ``output/messages`` and publish each year's report to ``output/report``."""
-    return publish_report(load_csv(spark, source, output).accepted, f"{output}/report", settings, fmt=fmt)
+    """Load message CSV files as ``load_csv`` does, and publish their years' reports to ``output/report``."""
+    messages = load_csv(spark, source, output, year).accepted
+    loaded = F.col("archive_year").isin(csv_years(spark, source) if year is None else [year])
+    return publish_report(messages.where(loaded), f"{output}/report", settings, fmt=fmt)
 
 
 def store_distinct_sketches(message_table: DataFrame, path: str, settings: Settings) -> DataFrame:
@@ -64,3 +69,12 @@ def store_distinct_sketches(message_table: DataFrame, path: str, settings: Setti
     sketches = volumes.distinct_sketches(enrich(message_table, settings))
     replace_partitions(sketches, path, {"archive_year": report.list_years(message_table)})
     return read_partitions(message_table.sparkSession, path, sketches.schema)
+
+
+def _claim_format(output: Location, fmt: str) -> None:
+    """Note a report's format, and refuse another one: a table with years in two formats cannot be read."""
+    published = (output / "_format").names()
+    if not published:
+        (output / f"_format/{fmt}").touch()
+    elif published != [fmt]:
+        raise InvalidInput(f"{output} holds a report in {published[0]}; publish {fmt} somewhere else")

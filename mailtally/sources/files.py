@@ -14,7 +14,8 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._text = path.rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._parse = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._parse(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __str__(self) -> str:
@@ -22,7 +23,8 @@ class Location:
 
     def __truediv__(self, name: str) -> "Location":
         child = copy.copy(self)
-        child._text, child._path = f"{self._text}/{name}", self._path.suffix(f"/{name}")
+        child._text = f"{self._text}/{name}"
+        child._path = self._parse(child._text)
         return child
 
     def exists(self) -> bool:

@@ -1,4 +1,7 @@
-"""Reading an export: a folder that holds each table as ``<name>.parquet``, ``<name>.orc`` or ``<name>.json``."""
+"""Reading an export: a folder that holds each table as ``<name>.parquet``, ``<name>.orc`` or ``<name>.json``.
+
+The output folder of a job that stores messages or items can be read like an export, too.
+"""
 
 from typing import NamedTuple
 
@@ -10,6 +13,7 @@ from mailtally.sources.files import Location
 
 MAILBOX_TABLES = ("raw_messages", "mail_folders", "address_book")
 _FORMATS = ("parquet", "orc", "json")
+_STORED_BY_JOBS = {"message_log": "messages/status=accepted", "raw_messages": "items/status=accepted"}
 
 
 class Mailbox(NamedTuple):
@@ -44,8 +48,10 @@ def stream_table(spark: SparkSession, folder: str, name: str, fmt: str = "parque
 
 
 def _locate(spark: SparkSession, source: str, name: str) -> tuple[str, str]:
-    for fmt in _FORMATS:
-        path = f"{source}/{name}.{fmt}"
+    candidates = [(f"{source}/{name}.{fmt}", fmt) for fmt in _FORMATS]
+    if name in _STORED_BY_JOBS:
+        candidates.append((f"{source}/{_STORED_BY_JOBS[name]}", "parquet"))
+    for path, fmt in candidates:
         if Location(spark, path).exists():
             return path, fmt
     raise FileNotFoundError(f"{source} has no table {name} in any of the formats {', '.join(_FORMATS)}.")

@@ -1,5 +1,7 @@
 """The command line, job by job."""
 
+import re
+import shutil
 from pathlib import Path
 
 import pytest
@@ -42,6 +44,30 @@ def test_extracted_csv_can_be_reported_on(spark, source, tmp_path, capsys):
     assert figures.read_text().splitlines()[:2] == ["position,metric,value", "1,emails,1"]
 
 
+def test_a_backfill_can_be_published_in_one_format_only(spark, source, tmp_path, capsys):
+    run("backfill", source, tmp_path / "out", *SETTINGS)
+    run("publish", tmp_path / "out", tmp_path / "report", *SETTINGS)
+    assert re.search(r"2024 .*emails *\|1 ", capsys.readouterr().out)
+    with pytest.raises(SystemExit, match="holds a report in parquet"):
+        run("publish", tmp_path / "out", tmp_path / "report", "--format", "csv", *SETTINGS)
+
+
+def test_a_single_csv_file_needs_its_year(spark, source, tmp_path, capsys):
+    run("export-csv", source, tmp_path / "csv")
+    [file] = tmp_path.glob("csv/*/*.csv")
+    copy = shutil.copy(file, tmp_path / "mail.csv")
+    with pytest.raises(SystemExit, match="its year must be given"):
+        run("load-csv", copy, tmp_path / "out")
+    run("load-csv", copy, tmp_path / "out", "--year", 2024)
+    assert "Stored: 2 rows." in capsys.readouterr().out
+
+
+def test_a_mistyped_year_is_refused(spark, source, tmp_path):
+    with pytest.raises(SystemExit, match="no folder .*2042"):
+        run("report", source, tmp_path / "out", "--year", 2042, *SETTINGS)
+    assert not (tmp_path / "out").exists()
+
+
 def test_stored_tables_are_maintained(spark, source, tmp_path):
     run("merge-changes", source, tmp_path / "items", *SETTINGS)
     assert rows_of(ItemStore(spark, str(tmp_path / "items")).read(), "message_id") == [(2,)]
@@ -63,6 +89,8 @@ def test_a_query_is_run_by_name(spark, source, tmp_path):
 def test_a_missing_export_gives_a_short_message(spark, tmp_path):
     with pytest.raises(SystemExit, match="has no table raw_messages"):
         run("validate", tmp_path, tmp_path / "out")
+    with pytest.raises(SystemExit, match="Path does not exist"):
+        run("load-json", tmp_path / "nowhere", tmp_path / "out")
 
 
 def test_incomplete_settings_are_refused(tmp_path, capsys):

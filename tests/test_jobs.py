@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from mailtally import EXAMPLE_DESK
+from mailtally.errors import InvalidInput
 from mailtally.jobs import extraction, loading, reporting
 from mailtally.jobs.maintenance import ItemStore, MessageStore, TicketRegister
 from mailtally.plans import report
@@ -134,7 +135,7 @@ def test_published_csv_is_in_key_order_and_has_the_same_cells(spark, small_expor
 def test_validation_names_repeated_keys_and_wrong_types(spark, tmp_path):
     source = write_export(tmp_path / "in", raw_messages=[item(7), item(7)], mail_folders=folders("A", "A", "A"))
     pq.write_table(pa.table({"address": ["a"], "kind": [1]}), f"{source}/address_book.parquet")
-    with pytest.raises(loading.InvalidExport) as raised:
+    with pytest.raises(InvalidInput) as raised:
         loading.validate_export(spark, source, str(tmp_path / "out"))
     assert str(raised.value).split("; ") == [
         "raw_messages.message_id must be unique but 7 occurs 2 times",
