@@ -18,7 +18,7 @@ from mailtally.session import session_builder
 from mailtally.settings import Settings
 from mailtally.sources.message_csv import replace_csv_years
 from mailtally.sources.quarantine import Loaded
-from mailtally.sources.tables import read_table, stream_table
+from mailtally.sources.tables import read_table, spread, stream_table
 from mailtally.streaming.counts import AreaMonthReplies, HeadlineCounts, HourlyArrivals
 from mailtally.streaming.mailbox import ExtractedMessages, ItemFolders
 from mailtally.streaming.threads import OverdueThreads, ThreadDurations
@@ -93,7 +93,7 @@ def _load_csv(spark: SparkSession, args: Namespace) -> None:
 
 def _export_csv(spark: SparkSession, args: Namespace) -> None:
     """Write the message log as one CSV data set per year."""
-    replace_csv_years(read_table(spark, args.source, "message_log"), args.output)
+    replace_csv_years(spread(read_table(spark, args.source, "message_log")), args.output)
 
 
 def _load_json(spark: SparkSession, args: Namespace) -> None:
@@ -108,7 +108,7 @@ def _merge_changes(spark: SparkSession, args: Namespace) -> None:
     else:
         store = MessageStore(spark, args.output, inputs.extractor(spark, args.source, args.settings), args.year)
     if not store.table.exists():
-        store.load(inputs.items(spark, args.source))
+        store.load(inputs.item_texts(spark, args.source))
     store.merge(read_table(spark, args.source, "item_changes"))
 
 

@@ -17,7 +17,7 @@ from mailtally.sources import quarantine
 from mailtally.sources.files import Location
 from mailtally.sources.message_csv import append_csv, replace_csv_years
 from mailtally.sources.quarantine import Loaded
-from mailtally.sources.tables import read_mailbox
+from mailtally.sources.tables import read_mailbox, spread
 from mailtally.sources.versioned import VersionedTable
 
 
@@ -31,7 +31,7 @@ def extract_year(
 ) -> Loaded:
     """Extract one archive year in place of any earlier run for it, and return what was stored."""
     items, folders, address_book = read_mailbox(spark, source)
-    screened = Extractor(folders, address_book, settings).extract_year(items, year)
+    screened = Extractor(folders, address_book, settings).extract_year(spread(items), year)
     stored = quarantine.store_years(screened, f"{output}/messages", [year])
     loaded = Loaded(*(part.where(F.col("archive_year") == year) for part in stored))
     if csv:
@@ -47,7 +47,7 @@ def extract_tree(
     Malformed items are appended to the Parquet table ``<csv_path>_rejects``.
     """
     items, folders, address_book = read_mailbox(spark, source)
-    screened = Extractor(folders, address_book, settings).extract_tree(items, root, excluded)
+    screened = Extractor(folders, address_book, settings).extract_tree(spread(items), root, excluded)
     messages, rejects = quarantine.split(screened)
     rejects_path = f"{csv_path.rstrip('/')}_rejects"
     run_together(spark, [lambda: append_csv(messages, csv_path), lambda: rejects.write.parquet(rejects_path, "append")])
@@ -69,7 +69,7 @@ def backfill(
 
     Location(spark, f"{output}/messages").make_folder()
     if pending:
-        quarantine.store_years(extractor.extract_archives(items, pending), f"{output}/messages", pending)
+        quarantine.store_years(extractor.extract_archives(spread(items), pending), f"{output}/messages", pending)
     for year in pending:
         Location(spark, f"{output}/finished_years/{year}").touch()
     return pending

@@ -9,26 +9,25 @@ from mailtally.models.vocabulary import mail_text, word_counter
 from mailtally.operators.materialize import Saved, save
 from mailtally.operators.ranking import top_per_group
 
-_TYPICAL_PHRASES = 8
+_COMMON_PHRASES = 4096
+_TYPICAL_PHRASES = 6
 _KINDS_PER_PARTITION = 20_000
 
 
-def question_topics(messages: DataFrame, topics: int = 24, seed: int = 0) -> DataFrame:
+def question_topics(messages: DataFrame, topics: int = 40, seed: int = 0) -> DataFrame:
     """Recurring topics, numbered from the most asked, found by k-means on the questions' leading phrases.
 
     Each has its ``typical_phrases``, its number of ``questions`` and their ``share`` of all, the
     ``direct_share`` that the desk answered alone and the ``top_area``. Topic 0 collects the questions
-    without any such phrase, like automatic replies, so that the counts add up. ``messages`` come from
+    without any common phrase, like automatic replies, so that the counts add up. ``messages`` come from
     ``threads.enrich``.
     """
-    vocabulary = subject_words(messages)
     kinds = save(
-        with_leading_phrases(messages.where("is_question"), mail_text(), vocabulary)
+        with_leading_phrases(messages.where("is_question"), mail_text(), subject_words(messages))
         .groupBy("phrases", "area")
-        .agg(F.count("*").alias("asked"), F.count_if("is_direct_reply").alias("direct")),
-        with_phrases=F.expr("count_if(size(phrases) > 0)"),
+        .agg(F.count("*").alias("asked"), F.count_if("is_direct_reply").alias("direct"))
     )
-    clustered = save(_cluster(kinds, vocabulary, topics, seed)).frame
+    clustered = save(_cluster(kinds, topics, seed)).frame
     sizes = (
         clustered.groupBy("cluster", "area")
         .agg(F.sum("asked").alias("asked"), F.sum("direct").alias("direct"))
@@ -42,14 +41,17 @@ def question_topics(messages: DataFrame, topics: int = 24, seed: int = 0) -> Dat
     return _numbered(sizes.join(_typical_phrases(clustered), "cluster", "left"))
 
 
-def _cluster(kinds: Saved, vocabulary: list[str], clusters: int, seed: int) -> DataFrame:
-    """Add a ``cluster`` to the distinct kinds of question; it is null for those without phrases."""
-    unclustered = kinds.frame.where("size(phrases) = 0").withColumn("cluster", F.lit(None).cast("int"))
-    if not kinds.observed["with_phrases"]:
+def _cluster(kinds: Saved, clusters: int, seed: int) -> DataFrame:
+    """Add a ``cluster`` to the distinct kinds of question; it is null for those without a common phrase."""
+    usage = kinds.frame.select("asked", F.inline("phrases")).groupBy("phrase").agg(F.sum("asked").alias("asked"))
+    common = [row.phrase for row in usage.orderBy(F.desc("asked"), "phrase").take(_COMMON_PHRASES)]
+    has_common = F.exists("phrases.phrase", lambda phrase: phrase.isin(common))
+    unclustered = kinds.frame.where(~has_common).withColumn("cluster", F.lit(None).cast("int"))
+    if not common:
         return unclustered
 
-    mentioned = F.expr("flatten(transform(phrases, p -> flatten(array_repeat(split(p.phrase, ' '), p.weight))))")
-    vectors = word_counter(vocabulary).transform(kinds.frame.where("size(phrases) > 0").withColumn("words", mentioned))
+    mentions = F.expr("flatten(transform(phrases, found -> array_repeat(found.phrase, found.weight)))")
+    vectors = word_counter(common).transform(kinds.frame.where(has_common).withColumn("words", mentions))
     # The starting centres are drawn by position, so a fixed order of rows makes the topics repeatable.
     partitions = kinds.rows // _KINDS_PER_PARTITION + 2
     ordered = vectors.repartition(partitions, "phrases", "area").sortWithinPartitions("phrases", "area")
@@ -59,7 +61,8 @@ def _cluster(kinds: Saved, vocabulary: list[str], clusters: int, seed: int) -> D
 
 def _typical_phrases(clustered: DataFrame) -> DataFrame:
     mentions = (
-        clustered.select("cluster", "asked", F.inline("phrases"))
+        clustered.where("cluster IS NOT NULL")
+        .select("cluster", "asked", F.inline("phrases"))
         .groupBy("cluster", "phrase")
         .agg(F.expr("sum(asked * weight) AS mentions"))
     )

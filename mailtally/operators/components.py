@@ -43,10 +43,10 @@ def connected_components(edges: DataFrame, edge_bytes: int) -> DataFrame:
             break
         edges, edge_bytes = remaining.frame, remaining.bytes
 
-    labels = steps.pop()
-    for earlier in reversed(steps):
-        labels = save(relabel(earlier.frame, "label", "node", labels))
-    return labels.frame.select("node", F.col("label").alias("component"))
+    labels = steps[-1].frame
+    for earlier in reversed(steps[:-1]):
+        labels = relabel(earlier.frame, "label", "node", save(labels))
+    return labels.select("node", F.col("label").alias("component"))
 
 
 def _merge_targets(edges: DataFrame, edge_bytes: int, step: int) -> DataFrame:

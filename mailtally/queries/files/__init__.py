@@ -9,7 +9,7 @@ from mailtally.settings import EXAMPLE_DESK, Settings
 from mailtally.sources import message_csv
 from mailtally.sources.bundles import unpack_csv_exports, unpack_json_lines
 from mailtally.sources.quarantine import Loaded
-from mailtally.sources.tables import read_table
+from mailtally.sources.tables import read_table, spread
 from mailtally.sources.workspace import new_workspace
 
 
@@ -27,7 +27,7 @@ def rejected_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_message_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the message log as one CSV data set per year, and return the fields as a CSV reader sees them."""
     path = new_workspace(spark, "csv-export")
-    message_csv.replace_csv_years(read_table(spark, data_dir, "message_log"), path)
+    message_csv.replace_csv_years(spread(read_table(spark, data_dir, "message_log")), path)
     return message_csv.read_fields(spark, path).select("archive_year", *message_csv.HEADERS).fillna("")
 
 

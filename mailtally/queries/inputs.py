@@ -7,7 +7,7 @@ from mailtally.plans.extraction import Extractor
 from mailtally.plans.report import years_of
 from mailtally.plans.threads import enrich
 from mailtally.settings import Settings
-from mailtally.sources.tables import read_table
+from mailtally.sources.tables import read_table, spread
 
 
 def items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +15,11 @@ def items(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_messages")
 
 
+def item_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``items`` for queries that work through every body, and so need all cores."""
+    return spread(items(spark, data_dir))
+
+
 def address_book(spark: SparkSession, data_dir: str, settings: Settings) -> AddressBook:
     """The address book, ready for lookups."""
     return AddressBook(read_table(spark, data_dir, "address_book"), settings)
@@ -31,6 +36,11 @@ def messages(spark: SparkSession, data_dir: str, settings: Settings) -> DataFram
     return enrich(read_table(spark, data_dir, "message_log"), settings)
 
 
+def message_texts(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """``messages`` for queries that work through every body, and so need all cores."""
+    return enrich(spread(read_table(spark, data_dir, "message_log")), settings)
+
+
 def years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive years of the message log, including any that has only spam."""
     return years_of(read_table(spark, data_dir, "message_log"))

@@ -11,19 +11,19 @@ from mailtally.settings import EXAMPLE_DESK, Settings
 
 def route_to_area(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK, year: int = 2024) -> DataFrame:
     """Which area should get each of a year's questions, learned from the filing of the year before."""
-    return filing.route_to_area(inputs.items(spark, data_dir), settings, year - 1, year)
+    return filing.route_to_area(inputs.item_texts(spark, data_dir), settings, year - 1, year)
 
 
 def detect_spam(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK, year: int = 2024) -> DataFrame:
     """A spam score for each of a year's outside mails, learned from the spam folders of the year before."""
-    return filing.detect_spam(inputs.items(spark, data_dir), settings, year - 1, year)
+    return filing.detect_spam(inputs.item_texts(spark, data_dir), settings, year - 1, year)
 
 
 def predict_direct_reply(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK, year: int = 2024
 ) -> DataFrame:
     """How likely the desk is to answer each of a year's questions alone, learned from the year before."""
-    return filing.predict_direct_reply(inputs.items(spark, data_dir), settings, year - 1, year)
+    return filing.predict_direct_reply(inputs.item_texts(spark, data_dir), settings, year - 1, year)
 
 
 def predict_close_time(
@@ -43,9 +43,9 @@ def forecast_daily_volume(
 
 def question_topics(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK) -> DataFrame:
     """The recurring topics of incoming questions, to show what the desk should publish answers for."""
-    return topics.question_topics(inputs.messages(spark, data_dir, settings))
+    return topics.question_topics(inputs.message_texts(spark, data_dir, settings))
 
 
 def suggest_past_answers(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK) -> DataFrame:
     """For each new question, the three earlier final replies that the desk could best reuse."""
-    return suggestions.suggest_past_answers(inputs.messages(spark, data_dir, settings))
+    return suggestions.suggest_past_answers(inputs.message_texts(spark, data_dir, settings))

@@ -13,7 +13,7 @@ from mailtally.sources.workspace import new_workspace
 def merge_item_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mailbox's items, merge the change feed into them and return the items that remain."""
     store = ItemStore(spark, new_workspace(spark, "items"))
-    store.load(inputs.items(spark, data_dir))
+    store.load(inputs.item_texts(spark, data_dir))
     store.merge(read_table(spark, data_dir, "item_changes"))
     return store.read()
 
@@ -23,7 +23,7 @@ def refresh_extracted_messages(
 ) -> DataFrame:
     """Store one year's messages, extract the changed items again and return the updated table."""
     store = MessageStore(spark, new_workspace(spark, "messages"), inputs.extractor(spark, data_dir, settings), year)
-    store.load(inputs.items(spark, data_dir))
+    store.load(inputs.item_texts(spark, data_dir))
     store.merge(read_table(spark, data_dir, "item_changes"))
     return store.read().accepted.drop("archive_year")
 

@@ -18,7 +18,7 @@ def stream_extract_messages(spark: SparkSession, data_dir: str, settings: Settin
     """Extract all archives as their items arrive, storing each message exactly once."""
     extractor = inputs.extractor(spark, data_dir, settings)
     live = ExtractedMessages(spark, new_workspace(spark, "live-messages"), extractor)
-    return replay(inputs.items(spark, data_dir), "raw_messages", live)
+    return replay(inputs.item_texts(spark, data_dir), "raw_messages", live)
 
 
 def stream_hourly_arrivals(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK) -> DataFrame:

@@ -4,8 +4,10 @@ The output folder of a job that stores messages or items can be read like an exp
 """
 
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mailtally.schemas import TABLES
@@ -13,6 +15,7 @@ from mailtally.sources.files import Location
 
 MAILBOX_TABLES = ("raw_messages", "mail_folders", "address_book")
 _FORMATS = ("parquet", "orc", "json")
+_TINY_BYTES = 8 * 2**20
 _STORED_BY_JOBS = {"message_log": "messages/status=accepted", "raw_messages": "items/status=accepted"}
 
 
@@ -35,6 +38,20 @@ def read_mailbox(spark: SparkSession, source: str) -> Mailbox:
     return Mailbox(*(read_table(spark, source, name) for name in MAILBOX_TABLES))
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """Hand a freshly read table to all cores if its files would leave most of them idle.
+
+    Export tools often write one file with one row group, and only one task can read that. Call this before
+    work that is heavy per row. A table that is tiny, or that splits well, is returned as it is.
+    """
+    spark, files = table.sparkSession, table.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if 2 * len(files) >= cores or sum(Location(spark, unquote(file)).total_bytes() for file in files) < _TINY_BYTES:
+        return table
+    busy_cores = table.select(F.spark_partition_id()).distinct().count()
+    return table if 2 * busy_cores >= cores else table.repartition(cores)
+
+
 def stored_schema(spark: SparkSession, source: str, name: str) -> StructType:
     """The schema that a table's files carry. JSON files carry none, and stand for the declared one."""
     path, fmt = _locate(spark, source, name)

@@ -21,6 +21,9 @@ def spark() -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Europe/Berlin")
         .config("spark.sql.ui.retainedExecutions", "20")
+        .config("spark.driver.memory", "3g")
+        # Thousands of tiny jobs finish before the optimizing compiler pays off.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

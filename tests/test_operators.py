@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from mailtally.operators.communities import modularity_groups
 from mailtally.operators.components import connected_components
 from mailtally.operators.lookups import BROADCAST_SETTING, ArrayLookup, SkewedJoin, lookup_bytes
+from mailtally.operators.materialize import save
 from mailtally.operators.pagerank import pagerank
 from mailtally.operators.quantiles import exact_quantiles
 from mailtally.operators.ranking import top_per_group
@@ -62,6 +63,15 @@ def test_measuring_a_huge_table_stops_early_and_says_it_is_too_large(spark):
         assert lookup_bytes(spark.range(10)) < 1000
 
 
+def test_size_estimates_stay_small_in_a_loop_that_joins_its_own_result(spark, capsys):
+    rows = spark.range(3)
+    for step in range(10):
+        rows = save(rows.join(rows.select("id"), "id"), step).frame
+    rows.explain("cost")
+    assert "E+" not in capsys.readouterr().out
+    assert rows_of(rows) == [(0,), (1,), (2,)]
+
+
 def test_array_lookup_keeps_order_repeats_and_misses(spark, either_join):
     table = spark.createDataFrame([("a", "A"), ("b", "")], "key string, value string")
     rows = spark.createDataFrame([(1, ["b", "x", "a", None, "a"]), (2, []), (3, ["x"])], "id int, keys array<string>")
@@ -109,7 +119,7 @@ def test_top_rows_per_group(spark, k):
 
 
 def test_components_of_a_long_chain_a_star_and_pairs(spark, either_join):
-    chain, leaves = [f"chain{n:04d}" for n in range(500)], [f"leaf{n}" for n in range(300)]
+    chain, leaves = [f"chain{n:04d}" for n in range(2000)], [f"leaf{n}" for n in range(300)]
     edges = [*pairwise(chain), *(("hub", leaf) for leaf in leaves), ("a", "b"), ("b", "a"), ("self", "self")]
     table = spark.createDataFrame(edges, "source string, target string")
     found = groups_of(connected_components(table, 10**6).collect())

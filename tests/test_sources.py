@@ -2,6 +2,7 @@
 
 import csv
 import json
+import random
 from types import SimpleNamespace
 
 import pytest
@@ -13,10 +14,10 @@ from mailtally.sources import message_csv
 from mailtally.sources.bundles import unpack_csv_exports
 from mailtally.sources.files import Location
 from mailtally.sources.partitions import replace_partitions
-from mailtally.sources.tables import read_table
+from mailtally.sources.tables import read_table, spread
 from mailtally.sources.versioned import VersionedTable
 from mailtally.sources.workspace import new_workspace, shared_folder
-from tests.factories import at, csv_text, frame, item, message, rows_of
+from tests.factories import at, csv_text, frame, item, message, rows_of, write_export
 
 HARD_TEXTS = [" edge ", 'a "b", c', '"', "back\\", '\\"', "x\r\ny\nz\r", "\r", "\n", "#", "é🙂", "NA", "nul\0"]
 RECORD = ["2018/01/08 09:00:00", "007", "s", "a@x", "b@x", "b", "", "top", "c", "True", "False", "False", "False", "01"]
@@ -128,6 +129,18 @@ def test_an_export_can_be_in_other_formats(spark, tmp_path, fmt):
     assert rows_of(read_table(spark, str(tmp_path), "raw_messages")) == rows_of(items)
 
 
+def test_a_large_file_with_one_row_group_is_spread_over_the_cores(spark, tmp_path, small_export):
+    noise = random.Random(0)
+    items = [item(number, body=noise.randbytes(50_000).hex()) for number in range(200)]
+    table = spread(read_table(spark, write_export(tmp_path / "one group", raw_messages=items), "raw_messages"))
+    tasks = rows_of(table.groupBy(F.spark_partition_id()).count())
+    assert 2 * len(tasks) >= spark.sparkContext.defaultParallelism
+    assert sum(rows for _, rows in tasks) == 200
+
+    tiny = read_table(spark, small_export, "raw_messages")
+    assert spread(tiny) is tiny
+
+
 def test_replacing_partitions_empties_covered_ones_and_keeps_the_old_files(spark, tmp_path):
     def write(rows, years):
         replace_partitions(spark.createDataFrame(rows, "value string, year int"), str(tmp_path), {"year": years})
@@ -165,6 +178,10 @@ def test_upserts_survive_compaction_and_repeated_versions(spark, tmp_path):
     assert len(table.superseded()) == 6
     assert not any(folder in needed for folder in table.superseded())
 
+    table.compact()
+    assert all("-full-" in file for file in table.read().inputFiles())
+    assert rows_of(table.read()) == sorted(expected.items())
+
 
 def test_workspaces_lie_in_the_shared_folder(spark):
     first, second = new_workspace(spark, "test"), new_workspace(spark, "test")
