@@ -2,7 +2,8 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +26,8 @@ _MOUNTED_DEFAULTS = {
     ),
 }
 
+_SETTINGS_LOCK = RLock()
+
 
 class LiveTable(ABC):
     """A table at ``path`` that a stream updates after every batch.
@@ -44,8 +47,7 @@ class LiveTable(ABC):
             writer = writer.trigger(**trigger)
         is_mounted = Location(self.spark, self.path).mounted_path() is not None
         defaults = _STATE_DEFAULTS | (_MOUNTED_DEFAULTS if is_mounted else {})
-        unset = {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
-        with session_settings(self.spark, unset):
+        with session_settings(self.spark, defaults, override=False):
             return writer.option("checkpointLocation", f"{self.path}/checkpoint").start()
 
     @abstractmethod
@@ -62,16 +64,18 @@ class LiveTable(ABC):
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a moment. A stream keeps those that it was started with."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
+def session_settings(spark: SparkSession, settings: Mapping[str, str], override: bool = True) -> Iterator[None]:
+    """Change session settings for a moment, one thread at a time. A stream keeps those it was started with.
+
+    Without ``override``, settings that the session already has are left as they are.
+    """
+    with _SETTINGS_LOCK, ExitStack() as restore:
         for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
+            earlier = spark.conf.get(name, None)
+            if earlier is None:
+                restore.callback(spark.conf.unset, name)
+                spark.conf.set(name, value)
+            elif override:
+                restore.callback(spark.conf.set, name, earlier)
                 spark.conf.set(name, value)
+        yield

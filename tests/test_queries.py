@@ -1,5 +1,8 @@
 """Every query with an exact result against its plain SQL statement."""
 
+import math
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from mailtally.queries import all_queries, plain_sql
@@ -19,24 +22,33 @@ WITH_LOOKUPS = [
 ]
 
 
-def check(spark, name: str, data_dir: str) -> None:
+def check(spark, data_dir: str, name: str) -> None:
     assert_matches_sql(QUERIES[name](spark, data_dir), plain_sql(QUERIES[name]), data_dir)
 
 
-@pytest.mark.parametrize("export", ["small_export", "awkward_export", "empty_export"])
+@pytest.fixture(scope="module", params=["small_export", "awkward_export", "empty_export"])
+def comparisons(request, spark) -> dict[str, Future]:
+    """The outcome of each selected comparison on one export. They run side by side in one session."""
+    cases = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+    data_dir = request.getfixturevalue(request.param)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(check, spark, data_dir, name) for name in names}
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_sql(spark, request, name, export):
-    check(spark, name, request.getfixturevalue(export))
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", WITH_LOOKUPS)
 def test_result_is_the_same_when_no_table_can_be_broadcast(spark, no_broadcasts, awkward_export, name):
-    check(spark, name, awkward_export)
+    check(spark, awkward_export, name)
 
 
 @pytest.mark.parametrize("name", INEXACT)
 def test_estimates_and_models_cope_with_odd_and_empty_input(spark, awkward_export, empty_export, name):
     odd, empty = QUERIES[name](spark, awkward_export), QUERIES[name](spark, empty_export)
-    assert all(value == value for row in odd.collect() for value in row), "NaN in the result"
+    assert not any(isinstance(value, float) and math.isnan(value) for row in odd.collect() for value in row)
     assert empty.collect() == []
     assert empty.dtypes == odd.dtypes
