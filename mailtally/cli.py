@@ -110,6 +110,8 @@ def _merge_changes(spark: SparkSession, args: Namespace) -> None:
     if not store.table.exists():
         store.load(inputs.item_texts(spark, args.source))
     store.merge(read_table(spark, args.source, "item_changes"))
+    if args.compact:
+        store.table.compact()
 
 
 def _register_tickets(spark: SparkSession, args: Namespace) -> None:
@@ -193,7 +195,9 @@ def _parser() -> argparse.ArgumentParser:
     job("load-csv", _load_csv, settings=False).add_argument("--year", type=int)
     job("export-csv", _export_csv, settings=False)
     job("load-json", _load_json, settings=False)
-    job("merge-changes", _merge_changes).add_argument("--year", type=int)
+    merge = job("merge-changes", _merge_changes)
+    merge.add_argument("--year", type=int)
+    merge.add_argument("--compact", action="store_true", help="then write a full copy, so that reads need no merge")
     job("register-tickets", _register_tickets).add_argument("--years", type=int, nargs="+")
     follow = job("follow", _follow)
     follow.add_argument("--table", choices=[*_LIVE_TABLES, "messages", "folders"], required=True)

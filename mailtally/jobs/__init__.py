@@ -1 +1 @@
-"""Batch jobs that read their input, apply a plan and store the result. All can be run again safely."""
+"""Batch jobs that read their input, apply a plan and store the result."""

@@ -18,7 +18,6 @@ from mailtally.sources.files import Location
 from mailtally.sources.message_csv import append_csv, replace_csv_years
 from mailtally.sources.quarantine import Loaded
 from mailtally.sources.tables import read_mailbox, spread
-from mailtally.sources.versioned import VersionedTable
 
 
 def read_extracted(spark: SparkSession, output: str) -> Loaded:
@@ -32,7 +31,7 @@ def extract_year(
     """Extract one archive year in place of any earlier run for it, and return what was stored."""
     items, folders, address_book = read_mailbox(spark, source)
     screened = Extractor(folders, address_book, settings).extract_year(spread(items), year)
-    stored = quarantine.store_years(screened, f"{output}/messages", [year])
+    stored = quarantine.store(screened, f"{output}/messages", archive_year=[year])
     loaded = Loaded(*(part.where(F.col("archive_year") == year) for part in stored))
     if csv:
         replace_csv_years(loaded.accepted, f"{output}/messages_csv", [year])
@@ -69,17 +68,20 @@ def backfill(
 
     Location(spark, f"{output}/messages").make_folder()
     if pending:
-        quarantine.store_years(extractor.extract_archives(spread(items), pending), f"{output}/messages", pending)
+        screened = extractor.extract_archives(spread(items), pending)
+        quarantine.store(screened, f"{output}/messages", archive_year=pending)
     for year in pending:
         Location(spark, f"{output}/finished_years/{year}").touch()
     return pending
 
 
-def screen(spark: SparkSession, source: str, output: str, settings: Settings) -> DataFrame:
-    """Return every item's ``outcome``, whatever its folder, and store the malformed ones in ``output/rejects``."""
+def screen(spark: SparkSession, source: str, output: str, settings: Settings) -> Loaded:
+    """Store what extraction would do with every item, whatever its folder, in ``output/screening``.
+
+    Malformed items are quarantined whole. Of the others, ``message_id`` and ``outcome`` are kept.
+    """
     items, folders, address_book = read_mailbox(spark, source)
-    examined = Extractor(folders, address_book, settings).examine(items)
     outcome = F.col("outcome")
-    rejects = examined.where(outcome.isin(*MALFORMED)).select(outcome.alias("reason"), *items.columns)
-    VersionedTable(spark, f"{output}/rejects", ["message_id"]).replace(rejects)
-    return examined.select("message_id", "outcome")
+    malformed = quarantine.rejection(F.when(outcome.isin(*MALFORMED), outcome), *items.columns)
+    screened = Extractor(folders, address_book, settings).examine(items).select("message_id", outcome, malformed)
+    return quarantine.store(screened, f"{output}/screening")

@@ -33,7 +33,7 @@ def load_csv(spark: SparkSession, source: str, output: str, year: int | None = N
             raise InvalidInput(f"{source} has no archive_year=N folders, so its year must be given")
     else:
         fields, years = fields.withColumn("archive_year", F.lit(year)), [year]
-    return quarantine.store_years(message_csv.screen_records(fields), f"{output}/messages", years)
+    return quarantine.store(message_csv.screen_records(fields), f"{output}/messages", archive_year=years)
 
 
 def ingest_json(spark: SparkSession, source: str, output: str) -> Loaded:

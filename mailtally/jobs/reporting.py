@@ -1,7 +1,6 @@
 """Jobs that publish the annual report as ``output/<table>/archive_year=N``."""
 
 from collections.abc import Sequence
-from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +10,7 @@ from mailtally.errors import InvalidInput
 from mailtally.jobs.concurrency import run_together
 from mailtally.jobs.extraction import extract_year
 from mailtally.jobs.loading import load_csv
+from mailtally.operators.materialize import save
 from mailtally.plans import report, volumes
 from mailtally.plans.threads import enrich
 from mailtally.settings import Settings
@@ -36,14 +36,12 @@ def publish_report(
         replace_partitions(report.in_report_order(name, table), path, {"archive_year": years}, fmt, **options)
         return read_partitions(spark, path, table.schema, fmt, **options)
 
-    def cached(frame: DataFrame) -> DataFrame:
-        cleanup.callback(frame.unpersist)
-        return frame.persist()
+    def checkpointed(frames: list[DataFrame]) -> list[DataFrame]:
+        return [saved.frame for saved in run_together(spark, (partial(save, frame) for frame in frames))]
 
-    with ExitStack() as cleanup:
-        messages = enrich(message_table.where(F.col("archive_year").isin(years)), settings)
-        tables = report.build_report(messages, report.given_years(spark, years), settings, share=cached)
-        stored = run_together(spark, (partial(publish, name, table) for name, table in tables.items()))
+    messages = enrich(message_table.where(F.col("archive_year").isin(years)), settings)
+    tables = report.build_report(messages, report.given_years(spark, years), settings, share=checkpointed)
+    stored = run_together(spark, (partial(publish, name, table) for name, table in tables.items()))
     return dict(zip(tables, stored, strict=True))
 
 

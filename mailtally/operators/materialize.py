@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from mailtally.sources.workspace import new_workspace, shared_folder
+from mailtally.workspace import new_workspace, shared_folder
 
 # What any field takes in a row, apart from the content of a text or a nested value.
 FIELD_BYTES = 16

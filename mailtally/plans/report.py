@@ -216,15 +216,14 @@ def build_report(
     messages: DataFrame,
     years: DataFrame,
     settings: Settings,
-    share: Callable[[DataFrame], DataFrame] = lambda frame: frame,
+    share: Callable[[list[DataFrame]], list[DataFrame]] = list,
 ) -> dict[str, DataFrame]:
     """The seven tables by name. None reads a subject or a body.
 
     Five of them follow from two small intermediate results. These are passed through ``share``, where a
-    caller that computes all tables can cache them.
+    caller that computes all tables can checkpoint them.
     """
-    durations = share(media_durations(messages))
-    counts = share(area_month_counts(reply_counts(messages)))
+    durations, counts = share([media_durations(messages), area_month_counts(reply_counts(messages))])
     return {
         "general_statistics": general_statistics(messages, years, settings),
         "media_histogram": media_histogram(durations, years, settings),

@@ -10,7 +10,7 @@ from mailtally.queries import inputs
 from mailtally.settings import EXAMPLE_DESK, Settings
 from mailtally.sources import message_csv, quarantine
 from mailtally.sources.tables import read_table
-from mailtally.sources.workspace import new_workspace
+from mailtally.workspace import new_workspace
 
 # Folders in which the desk keeps unfinished work.
 _DRAFTS, _ON_HOLD = "Drafts", "Hold/Review"
@@ -56,7 +56,8 @@ def select_archive_folders(spark: SparkSession, data_dir: str, settings: Setting
 
 def screen_items(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK) -> DataFrame:
     """Whether extraction keeps each item, and why not. Malformed items are also stored as rejects."""
-    return jobs.screen(spark, data_dir, new_workspace(spark, "screening"), settings)
+    well_formed, malformed = jobs.screen(spark, data_dir, new_workspace(spark, "screening"), settings)
+    return well_formed.union(malformed.select("message_id", "reason"))
 
 
 def resolve_senders(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK) -> DataFrame:

@@ -10,7 +10,7 @@ from mailtally.sources import message_csv
 from mailtally.sources.bundles import unpack_csv_exports, unpack_json_lines
 from mailtally.sources.quarantine import Loaded
 from mailtally.sources.tables import read_table, spread
-from mailtally.sources.workspace import new_workspace
+from mailtally.workspace import new_workspace
 
 
 def load_message_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from mailtally.plans.report import list_years
 from mailtally.queries import inputs
 from mailtally.settings import EXAMPLE_DESK, Settings
 from mailtally.sources.tables import read_table
-from mailtally.sources.workspace import new_workspace
+from mailtally.workspace import new_workspace
 
 
 def merge_item_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from mailtally.queries import inputs
 from mailtally.settings import EXAMPLE_DESK, Settings
 from mailtally.sources.bundles import unpack_csv_exports
 from mailtally.sources.tables import read_table
-from mailtally.sources.workspace import new_workspace
+from mailtally.workspace import new_workspace
 
 
 def mailbox_to_report(

@@ -6,12 +6,12 @@ from mailtally.plans.changes import folder_movements
 from mailtally.queries import inputs
 from mailtally.settings import EXAMPLE_DESK, Settings
 from mailtally.sources.tables import read_table
-from mailtally.sources.workspace import new_workspace
 from mailtally.streaming.counts import AreaMonthReplies, HeadlineCounts, HourlyArrivals
 from mailtally.streaming.live import LiveTable
 from mailtally.streaming.mailbox import ExtractedMessages, ItemFolders
 from mailtally.streaming.replay import replay
 from mailtally.streaming.threads import OverdueThreads, ThreadDurations
+from mailtally.workspace import new_workspace
 
 
 def stream_extract_messages(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK) -> DataFrame:

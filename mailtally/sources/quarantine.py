@@ -44,10 +44,12 @@ def split(screened: DataFrame) -> Loaded:
     )
 
 
-def store_years(screened: DataFrame, path: str, years: Iterable[int]) -> Loaded:
-    """Replace the given years of both parts at ``path/status=.../archive_year=N``; return all stored years."""
-    covered = {"status": [_ACCEPTED, _REJECTED], "archive_year": years}
-    replace_partitions(with_status(screened), path, covered)
+def store(screened: DataFrame, path: str, **covered: Iterable) -> Loaded:
+    """Store both parts below ``path/status=...`` in place of earlier runs, and return all that is there.
+
+    Keywords such as ``archive_year=[2024]`` divide the parts further, and only those partitions are replaced.
+    """
+    replace_partitions(with_status(screened), path, {"status": [_ACCEPTED, _REJECTED], **covered})
     return read_screened(screened.sparkSession, path, screened.schema)
 
 

@@ -69,7 +69,7 @@ def test_a_mistyped_year_is_refused(spark, source, tmp_path):
 
 
 def test_stored_tables_are_maintained(spark, source, tmp_path):
-    run("merge-changes", source, tmp_path / "items", *SETTINGS)
+    run("merge-changes", source, tmp_path / "items", "--compact", *SETTINGS)
     assert rows_of(ItemStore(spark, str(tmp_path / "items")).read(), "message_id") == [(2,)]
     run("register-tickets", source, tmp_path / "tickets", *SETTINGS)
     assert rows_of(TicketRegister(spark, str(tmp_path / "tickets"), EXAMPLE_DESK).read(), "messages") == [(2,)]

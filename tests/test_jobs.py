@@ -59,6 +59,14 @@ def test_extraction_quarantines_malformed_items_and_a_rerun_replaces_the_year(sp
     assert only_file.read_text().splitlines() == [",".join(message_csv.HEADERS.values())]
 
 
+def test_screening_stores_malformed_items_unchanged(spark, tmp_path):
+    items = [item(1), item(2, subject="Undeliverable: (#"), item(3, to_text=None, body='"Hi"')]
+    source = write_export(tmp_path / "in", raw_messages=items)
+    screened = extraction.screen(spark, source, str(tmp_path / "out"), EXAMPLE_DESK)
+    assert rows_of(screened.accepted) == [(1, "kept"), (2, "bounce")]
+    assert [row.asDict() for row in screened.rejected.collect()] == [items[2] | {"reason": "no_to_text"}]
+
+
 def test_another_desk_has_its_own_settings(spark, tmp_path):
     desk = replace(EXAMPLE_DESK, inbox="Box", archive_prefix="Y", desk_marker="ann@", excluded_folders=("Old",))
     paths = [r"Box\Y2024\Rates", r"Box\Y2024\Old"]

@@ -72,6 +72,12 @@ def test_size_estimates_stay_small_in_a_loop_that_joins_its_own_result(spark, ca
     assert rows_of(rows) == [(0,), (1,), (2,)]
 
 
+@pytest.mark.parametrize("step", [0, 4])
+def test_a_result_that_turns_out_empty_is_measured_as_such(spark, step):
+    saved = save(spark.range(9).selectExpr("string(id % 2) AS key").where("key = '2'").distinct(), step)
+    assert (saved.rows, saved.bytes, saved.frame.count()) == (0, 0, 0)
+
+
 def test_array_lookup_keeps_order_repeats_and_misses(spark, either_join):
     table = spark.createDataFrame([("a", "A"), ("b", "")], "key string, value string")
     rows = spark.createDataFrame([(1, ["b", "x", "a", None, "a"]), (2, []), (3, ["x"])], "id int, keys array<string>")

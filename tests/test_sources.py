@@ -16,7 +16,7 @@ from mailtally.sources.files import Location
 from mailtally.sources.partitions import replace_partitions
 from mailtally.sources.tables import read_table, spread
 from mailtally.sources.versioned import VersionedTable
-from mailtally.sources.workspace import new_workspace, shared_folder
+from mailtally.workspace import new_workspace, shared_folder
 from tests.factories import at, csv_text, frame, item, message, rows_of, write_export
 
 HARD_TEXTS = [" edge ", 'a "b", c', '"', "back\\", '\\"', "x\r\ny\nz\r", "\r", "\n", "#", "é🙂", "NA", "nul\0"]
