@@ -18,6 +18,7 @@ from mailtally.sources.versioned import VersionedTable
 
 _UNIQUE_KEYS = {"raw_messages": "message_id", "mail_folders": "folder_path", "address_book": "address"}
 _EXAMPLES_SHOWN = 5
+_CSV_BYTES_PER_TASK = 64 * 2**20
 
 
 def load_csv(spark: SparkSession, source: str, output: str, year: int | None = None) -> Loaded:
@@ -33,7 +34,11 @@ def load_csv(spark: SparkSession, source: str, output: str, year: int | None = N
             raise InvalidInput(f"{source} has no archive_year=N folders, so its year must be given")
     else:
         fields, years = fields.withColumn("archive_year", F.lit(year)), [year]
-    return quarantine.store(message_csv.screen_records(fields), f"{output}/messages", archive_year=years)
+
+    # Spark gives a task only a few dozen small files, and every task would write small files of its own.
+    tasks = max(Location(spark, source).total_bytes() // _CSV_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    screened = message_csv.screen_records(fields).coalesce(tasks)
+    return quarantine.store(screened, f"{output}/messages", archive_year=years)
 
 
 def ingest_json(spark: SparkSession, source: str, output: str) -> Loaded:

@@ -21,7 +21,8 @@ from mailtally.settings import Settings
 def route_to_area(items: DataFrame, settings: Settings, train_year: int, score_year: int) -> DataFrame:
     """Each question's true ``area``, the one that naive Bayes predicts, and the ``confidence`` of that.
 
-    The last two are null if there is nothing to train on.
+    The last two are null if there is nothing to train on. Naive Bayes is too sure of itself, so use the
+    confidence to rank predictions and not as the chance of being right.
     """
     area = paths.area_of(paths.display_path(F.col("folder_path")))
     training, scored = (_examples(_questions(items, settings), area, y, settings) for y in (train_year, score_year))
@@ -81,6 +82,7 @@ def _probabilities(training: DataFrame, scored: DataFrame) -> DataFrame:
     finally:
         features.unpersist()
 
+    # The fitted model carries its training summary, which cannot always be sent to tasks; its weights can.
     weight_of = constant_lookup(dict(zip(vocabulary, model.coefficients.toArray().tolist(), strict=True)), "double")
     log_odds = F.aggregate(
         F.array_distinct("words"), F.lit(model.intercept), lambda total, word: total + F.zeroifnull(weight_of(word))

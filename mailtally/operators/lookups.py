@@ -16,7 +16,7 @@ from mailtally.operators.frequent import MIN_SHARE, frequent_values
 from mailtally.operators.materialize import FIELD_BYTES, total_bytes
 
 BROADCAST_SETTING = "spark.mailtally.broadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 48 * 2**20
+_DEFAULT_BROADCAST_BYTES = 32 * 2**20
 _INLINE_BYTES = 8 * 2**20
 # Pieces land in partitions at random, so they even out only if each is a small part of one.
 _PIECES_PER_PARTITION = 8

@@ -3,8 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailtally.operators.materialize import save
 from mailtally.operators.ranking import top_per_group
 
+# A subset is kept as one text, which sorts and joins faster than an array. Phrases must not contain this.
+_SEPARATOR = "\n"
+
 
 def best_earlier_matches(probes: DataFrame, documents: DataFrame, k: int) -> DataFrame:
     """For each probe, the ``k`` most similar documents from before its time; the latest wins a tie.
@@ -19,9 +23,9 @@ def best_earlier_matches(probes: DataFrame, documents: DataFrame, k: int) -> Dat
     subsets. Nothing is missed, and the work is linear however common a phrase is.
     """
     events = _subsets(probes, is_document=False).unionByName(_subsets(documents, is_document=True))
-    numbered = _count_documents_so_far(events)
+    numbered = save(_count_documents_so_far(events).where("number > 0")).frame
     wanted = (
-        numbered.where("NOT is_document AND number > 0")
+        numbered.where("NOT is_document")
         .withColumn("number", F.explode(F.sequence(F.greatest(F.col("number") - k + 1, F.lit(1)), "number")))
         .select("id", "subset", "similarity", "number")
     )
@@ -33,7 +37,8 @@ def best_earlier_matches(probes: DataFrame, documents: DataFrame, k: int) -> Dat
         .agg(F.max("similarity").alias("similarity"), F.max_by("subset", "similarity").alias("shared_phrases"))
     )
     best_first = [F.desc("similarity"), F.desc("match_at"), F.desc("match_id")]
-    return top_per_group(candidates, ["id"], best_first, k).drop("match_at")
+    best = top_per_group(candidates, ["id"], best_first, k).drop("match_at")
+    return best.withColumn("shared_phrases", F.split("shared_phrases", _SEPARATOR))
 
 
 def _subsets(rows: DataFrame, is_document: bool) -> DataFrame:
@@ -46,7 +51,7 @@ def _subsets(rows: DataFrame, is_document: bool) -> DataFrame:
             "id",
             "at",
             F.lit(is_document).alias("is_document"),
-            F.sort_array("chosen.phrase").alias("subset"),
+            F.array_join(F.sort_array("chosen.phrase"), _SEPARATOR).alias("subset"),
             (_weight("chosen") / _weight("phrases")).alias("similarity"),
         )
     )
@@ -68,4 +73,4 @@ def _count_documents_so_far(events: DataFrame) -> DataFrame:
     # Probes sort before the documents of the same time, which are therefore not earlier than they are.
     that_day = Window.partitionBy("subset", "day").orderBy("at", "is_document", "id")
     so_far = F.count_if("is_document").over(that_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return dated.join(offsets, ["subset", "day"]).withColumn("number", F.col("offset") + so_far)
+    return dated.join(offsets, ["subset", "day"]).withColumn("number", F.col("offset") + so_far).drop("day", "offset")

@@ -1,16 +1,21 @@
 """Streams that are stopped at the worst moment: after a batch is stored, before Spark has noted that."""
 
+from itertools import pairwise
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from mailtally import EXAMPLE_DESK
 from mailtally.plans.changes import folder_movements
+from mailtally.plans.threads import THREAD
 from mailtally.queries import inputs, plain_sql, streams
 from mailtally.sources.tables import read_table, stream_table
+from mailtally.sources.versioned import VersionedTable
 from mailtally.streaming.counts import AreaMonthReplies, HeadlineCounts, HourlyArrivals
 from mailtally.streaming.live import LiveTable
 from mailtally.streaming.mailbox import ExtractedMessages, ItemFolders
+from mailtally.streaming.replay import replay
 from mailtally.streaming.threads import OverdueThreads, ThreadDurations
 from tests.factories import at, frame, message, rows_of
 from tests.oracle import assert_matches_sql
@@ -91,6 +96,22 @@ def test_alerts_are_raised_by_the_clock_and_corrected_by_late_mail(spark, tmp_pa
     assert alerts_after("2024-01-01 09:00", ticket_id="1") == [(at("2024-01-03 09:00"), at("2024-01-05 09:00"))]
 
 
+def test_a_stream_compacts_its_table_as_it_goes(spark, awkward_export, tmp_path):
+    live = ThreadDurations(spark, str(tmp_path / "live table"), EXAMPLE_DESK)
+    live.table = VersionedTable(spark, str(tmp_path / "threads"), THREAD, max_upserts=2)
+    result = replay(read_table(spark, awkward_export, "message_log"), "message_log", live, batches=6)
+    assert len(list(tmp_path.glob("threads/*-full-*"))) == 2
+    assert_matches_sql(result, plain_sql(streams.stream_thread_durations), awkward_export)
+
+
+def test_an_ordered_replay_delivers_its_batches_in_time_order(spark, awkward_export, tmp_path):
+    live = HourlyArrivals(spark, str(tmp_path), EXAMPLE_DESK)
+    replay(inputs.items(spark, awkward_export), "raw_messages", live, order_by="filed_at")
+    batches = [rows_of(spark.read.parquet(str(folder)), "filed_at") for folder in sorted(tmp_path.glob("arrivals/*"))]
+    assert len(batches) == len(list(tmp_path.glob("counts/*-full-*"))) == 3
+    assert all(earlier[-1] < later[0] for earlier, later in pairwise(batches))
+
+
 def test_streams_leave_the_session_as_it_was(spark, awkward_export):
     before = spark.conf.getAll
     streams.stream_area_month_replies(spark, awkward_export)
