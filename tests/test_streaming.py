@@ -100,7 +100,8 @@ def test_a_stream_compacts_its_table_as_it_goes(spark, awkward_export, tmp_path)
     live = ThreadDurations(spark, str(tmp_path / "live table"), EXAMPLE_DESK)
     live.table = VersionedTable(spark, str(tmp_path / "threads"), THREAD, max_upserts=2)
     result = replay(read_table(spark, awkward_export, "message_log"), "message_log", live, batches=6)
-    assert len(list(tmp_path.glob("threads/*-full-*"))) == 2
+    kinds = [folder.name.split("-")[1] for folder in sorted(tmp_path.glob("threads/0*"))]
+    assert kinds == ["upsert", "upsert", "upsert", "full", "upsert", "upsert"]
     assert_matches_sql(result, plain_sql(streams.stream_thread_durations), awkward_export)
 
 
