@@ -5,7 +5,7 @@ comparison and reach no model.
 """
 
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import StringIndexer
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from mailtally.functions import paths
 from mailtally.functions.addresses import is_outsider
 from mailtally.functions.constants import constant_lookup
-from mailtally.models.vocabulary import key_words, mail_text, word_counter, words
+from mailtally.models.vocabulary import evidence_per_text, key_words, mail_text, word_counter, words
 from mailtally.plans.extraction import mail_only
 from mailtally.settings import Settings
 
@@ -28,15 +28,17 @@ def route_to_area(items: DataFrame, settings: Settings, train_year: int, score_y
     training, scored = (_examples(_questions(items, settings), area, y, settings) for y in (train_year, score_year))
     identity = F.col("message_id"), F.col("label").alias("area")
 
-    areas = StringIndexer(inputCol="label", outputCol="area_index", stringOrderType="alphabetAsc").fit(training)
-    if not areas.labels:
+    sizes = dict(training.groupBy("label").count().collect())
+    if not sizes:
         return scored.select(*identity, F.expr("string(NULL) AS predicted_area"), F.expr("double(NULL) AS confidence"))
 
-    counter = word_counter(key_words(training))
-    model = NaiveBayes(labelCol="area_index").fit(areas.transform(counter.transform(training)))
+    areas, counter = sorted(sizes), word_counter(key_words(training))
+    numbered = StringIndexerModel.from_labels(areas, "label", "area_index").transform(training)
+    bayes = NaiveBayes(labelCol="area_index", smoothing=1 / evidence_per_text(sum(sizes.values())))
+    model = bayes.fit(counter.transform(numbered))
     return model.transform(counter.transform(scored)).select(
         *identity,
-        F.get(F.lit(areas.labels), F.col("prediction").cast("int")).alias("predicted_area"),
+        F.get(F.lit(areas), F.col("prediction").cast("int")).alias("predicted_area"),
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
     )
 

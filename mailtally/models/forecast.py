@@ -4,11 +4,14 @@ from collections.abc import Callable, Iterable
 from datetime import date, timedelta
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailtally.operators.materialize import save
 
+# A day with a mail loop is learned from as if it had this many times the mail of the area's median busy day.
+_FLOOD_FACTOR = 5
+
 
 def forecast_daily_volume(
     messages: DataFrame, train_from: date, first_day: date, last_day: date, half_life_days: float = 365
@@ -22,14 +25,16 @@ def forecast_daily_volume(
     """
     day = F.col("day")
     is_past = day < F.lit(first_day)
+    usual = F.median(F.when(is_past, F.col("emails"))).over(Window.partitionBy("area"))
     counts = save(
         messages.groupBy("area", F.col("sent_at").cast("date").alias("day"))
         .agg(F.count("*").alias("emails"))
         .where(day.between(train_from, last_day))
+        .withColumn("regular", F.least("emails", _FLOOD_FACTOR * usual))
     ).frame
 
     quiet_days = {train_from + timedelta(n): 0 for n in range((first_day - train_from).days)}
-    totals = quiet_days | dict(counts.where(is_past).groupBy("day").sum("emails").collect())
+    totals = quiet_days | dict(counts.where(is_past).groupBy("day").sum("regular").collect())
     by_weekday = _factors(totals, date.weekday, range(7))
     by_month = _factors(totals, lambda past: past.month, range(1, 13))
     decay = 0.5 ** (1 / half_life_days)
@@ -37,7 +42,7 @@ def forecast_daily_volume(
         decay ** (first_day - past).days * by_weekday[past.weekday()] * by_month[past.month - 1] for past in totals
     )
 
-    level = F.sum(F.col("emails") * F.pow(decay, F.datediff(F.lit(first_day), day))) / exposure
+    level = F.sum(F.col("regular") * F.pow(decay, F.datediff(F.lit(first_day), day))) / exposure
     pattern = F.get(F.lit(by_weekday), F.weekday(day)) * F.get(F.lit(by_month), F.month(day) - 1)
     return (
         counts.where(is_past)

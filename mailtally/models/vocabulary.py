@@ -17,6 +17,7 @@ WORD = r"\p{L}+"
 _PRIOR_TEXTS = 10
 # The least total gain in log-likelihood, in nats, for which a word is kept.
 _MIN_GAIN = 2.0
+_INDEPENDENT_TEXTS = 5000
 
 
 def mail_text() -> Column:
@@ -29,6 +30,15 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def evidence_per_text(texts: int) -> float:
+    """How much one of so many texts counts as evidence: all of them together count for a few thousand.
+
+    Mail repeats itself through quotes, copies and forms. If every text counted in full, a name under one
+    much repeated mail would look like solid evidence for the folder that the mail lies in.
+    """
+    return _INDEPENDENT_TEXTS / max(texts, _INDEPENDENT_TEXTS)
+
+
 def key_words(texts: DataFrame, size: int = 4096, min_gain_per_text: float = 0.0) -> list[str]:
     """The ``words`` that best predict the ``label`` of the texts that contain them, best first.
 
@@ -42,16 +52,19 @@ def key_words(texts: DataFrame, size: int = 4096, min_gain_per_text: float = 0.0
         .agg(F.count("*").alias("texts"))
         .withColumn("total", F.sum("texts").over(Window.partitionBy("word")))
         .where("total > 1"),
+        texts=F.zeroifnull(F.max("total")),
         prior_bytes=F.expr(f"zeroifnull(sum(if(word = '', octet_length(string(label)) + {2 * FIELD_BYTES}, 0)))"),
     )
     priors = counts.frame.where("word = ''").selectExpr("label", "texts / total AS prior")
-    predicted = f"(texts - 1 + {_PRIOR_TEXTS} * prior) / (total - 1 + {_PRIOR_TEXTS})"
+    with_label, with_word = (F.col(name) * evidence_per_text(counts.observed["texts"]) for name in ("texts", "total"))
+    prior = F.col("prior")
+    predicted = (F.greatest(with_label - 1, F.lit(0)) + _PRIOR_TEXTS * prior) / (with_word - 1 + _PRIOR_TEXTS)
     best = (
         SkewedJoin(counts.frame.where("word != ''"), "label", ["word"])
         .join(priors, counts.observed["prior_bytes"])
         .groupBy("word", "total")
-        .agg(F.expr(f"bround(sum(texts * ln({predicted} / prior)), 6) AS gain"))
-        .where(F.col("gain") >= F.greatest(F.lit(_MIN_GAIN), F.col("total") * min_gain_per_text))
+        .agg(F.bround(F.sum(with_label * F.ln(predicted / prior)), 6).alias("gain"))
+        .where(F.col("gain") >= F.greatest(F.lit(_MIN_GAIN), with_word * min_gain_per_text))
         .orderBy(F.desc("gain"), "word")
     )
     return [row.word for row in best.take(size)]

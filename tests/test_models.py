@@ -31,6 +31,14 @@ def test_routing_accuracy(spark, large_export):
     assert result.confidence.between(0, 1).all()
 
 
+def test_routing_does_not_memorise_mail_that_is_repeated(spark, large_export):
+    items = inputs.items(spark, large_export)
+    copies = F.when(F.col("folder_path").startswith(ROOT), 1).otherwise(10)
+    repeated = items.repartition(8).withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+    result = filing.route_to_area(repeated, EXAMPLE_DESK, 2023, 2024).toPandas()
+    assert (result.area == result.predicted_area).mean() > 0.65
+
+
 def test_spam_scores_rank_spam_first(spark, large_export):
     result = learning.detect_spam(spark, large_export).toPandas()
     assert area_under_curve(result.filed_as_spam, result.spam_score) > 0.9
@@ -115,6 +123,13 @@ def test_forecast_learns_the_weekly_pattern_from_the_past_alone(spark):
     assert rows_of(result) == [("Rates", days[1], 0, pytest.approx(3)), ("Rates", days[2], 50, 0)]
 
 
+def test_a_mail_loop_does_not_swamp_the_forecast(spark):
+    steady = [message(at("2024-01-01 09:00") + timedelta(days)) for days in range(28)]
+    days = date(2024, 1, 1), date(2024, 1, 29), date(2024, 1, 29)
+    [result] = forecast.forecast_daily_volume(enriched(spark, steady + steady[:1] * 1000), *days).collect()
+    assert result.forecast == pytest.approx(2, abs=0.1)
+
+
 @pytest.fixture(scope="module")
 def help_desk(spark):
     """Made-up questions on four subjects, each answered an hour later, all through one web form."""
