@@ -43,6 +43,7 @@ def connected_components(edges: DataFrame, edge_bytes: int) -> DataFrame:
             break
         edges, edge_bytes = remaining.frame, remaining.bytes
 
+    # Follow the merges back from the smallest graph to the original nodes.
     labels = steps[-1].frame
     for earlier in reversed(steps[:-1]):
         labels = relabel(earlier.frame, "label", "node", save(labels))

@@ -27,6 +27,7 @@ def shortest_hops(edges: DataFrame, starts: DataFrame) -> DataFrame:
                 levels = [visited]
             senders = frontier.frame.selectExpr("node AS source", "hops + 1 AS hops")
             reached = outgoing.join(senders, frontier.bytes).selectExpr("target AS node", "hops", "source AS via")
+            # Visited nodes join in with a null ``via``, so one aggregation both merges and drops repeats.
             frontier = save(
                 reached.unionByName(visited.select("node"), allowMissingColumns=True)
                 .groupBy("node")

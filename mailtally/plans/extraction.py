@@ -15,7 +15,8 @@ from mailtally.functions import paths
 from mailtally.functions.clock import whole_second
 from mailtally.functions.subjects import clean_subject, is_bounce, parse_subject
 from mailtally.functions.text import null_if_missing, remove_each
-from mailtally.operators.lookups import SkewedJoin, lookup_bytes
+from mailtally.operators.lookups import SkewedJoin
+from mailtally.operators.materialize import Saved, save
 from mailtally.plans.address_book import AddressBook
 from mailtally.plans.folders import select_archives, select_tree
 from mailtally.schemas import ITEM, MESSAGE
@@ -84,14 +85,13 @@ class Extractor:
 
     def extract_tree(self, items: DataFrame, root: str, excluded: Sequence[str]) -> DataFrame:
         """Extract the subtree of any listed folder."""
-        selected = select_tree(self._folders, root, excluded)
-        return self._extract(items, [root], selected)
+        return self._extract(items, [root], save(select_tree(self._folders, root, excluded)))
 
     def extract_year(self, items: DataFrame, year: int) -> DataFrame:
         """Extract one archive, with ``archive_year``. The year is a folder; send times are not filtered."""
         root = self._settings.archive_root(year)
         selected = select_tree(self._folders, root, self._settings.excluded_folders, listed_root=False)
-        return self._extract(items, [root], selected.withColumn("archive_year", F.lit(year)))
+        return self._extract(items, [root], save(selected.withColumn("archive_year", F.lit(year))))
 
     def extract_archives(self, items: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
         """Extract all listed archives, or those of the given years, in one pass, with ``archive_year``."""
@@ -106,7 +106,7 @@ class Extractor:
     def reconcile(self, items: DataFrame) -> DataFrame:
         """Count the ``items`` of each ``folder_path`` by ``fate``: reported, or where they are lost."""
         settings, path = self._settings, F.col("folder_path")
-        selected = self._archive_folders.select(path, F.lit(True).alias("selected"))
+        selected = select_archives(self._folders, settings).select(path, F.lit(True).alias("selected"))
         fate = (
             F.when(F.isnull("root"), "outside_archive")
             .when(F.isnull("listed"), "unlisted_folder")
@@ -135,24 +135,18 @@ class Extractor:
         year = paths.archive_year_of(path, self._settings)
         return roots.select(year.alias("archive_year"), path.alias("root")).dropna()
 
-    def _extract(self, items: DataFrame, prefixes: Sequence[str], selected: DataFrame) -> DataFrame:
+    def _extract(self, items: DataFrame, prefixes: Sequence[str], selected: Saved) -> DataFrame:
         # The prefix test repeats what the join does, but in a form that lets the scan skip row groups.
         has_prefix = reduce(or_, map(F.col("folder_path").startswith, prefixes), F.lit(False))
         is_wanted = F.isnull("subject") | ~is_bounce(F.col("subject"), self._settings)
         candidates = mail_only(items, self._settings).where(has_prefix & is_wanted).select(*ITEM.names)
-        scanned = SkewedJoin(candidates, "folder_path", ["message_id"]).join(
-            selected.drop("depth"), self._folder_bytes
-        )
-        year = [name for name in selected.columns if name == "archive_year"]
+        scanned = SkewedJoin(candidates, "folder_path", ["message_id"]).join(selected.frame, selected.bytes)
+        year = [name for name in scanned.columns if name == "archive_year"]
         return self.examine(scanned).select("message_id", *year, *_screened_columns())
 
     @cached_property
-    def _folder_bytes(self) -> int:
-        return lookup_bytes(self._folders)
-
-    @cached_property
-    def _archive_folders(self) -> DataFrame:
-        return select_archives(self._folders, self._settings)
+    def _archive_folders(self) -> Saved:
+        return save(select_archives(self._folders, self._settings))
 
 
 # The expressions below take thousands of calls into the JVM to build, so they are not built per batch.

@@ -74,7 +74,9 @@ def read_fields(spark: SparkSession, path: str, by_year: bool = True) -> DataFra
     ``misshapen`` holds the text of a record that has another number of fields. With ``by_year`` the
     files lie in ``archive_year=N`` folders, and that column is added.
     """
-    columns = [f"{name} string" for name in [*HEADERS, "misshapen"]] + ["archive_year int"] * by_year
+    columns = [f"{name} string" for name in [*HEADERS, "misshapen"]]
+    if by_year:
+        columns.append("archive_year int")
     reader = spark.read.schema(", ".join(columns)).options(**CSV_DIALECT)
     records = reader.csv(path, mode="PERMISSIVE", columnNameOfCorruptRecord="misshapen")
 

@@ -31,10 +31,10 @@ def test_analyses_stay_in_the_jvm_avoid_cross_joins_and_skip_bodies(spark, small
     assert not re.search(r"ReadSchema: .*\bbody:", plan)
 
 
-def test_extraction_does_not_shuffle_items_and_filters_at_the_scan(spark, small_export, plan_of):
+def test_extraction_does_not_shuffle_and_filters_at_the_scan(spark, small_export, plan_of):
     extractor = inputs.extractor(spark, small_export, EXAMPLE_DESK)
     plan = plan_of(extractor.extract_year(inputs.items(spark, small_export), 2024))
-    assert not re.search(r"\) Exchange\nInput .*message_id", plan)
+    assert ") Exchange" not in plan
     assert re.search(r"PushedFilters: .*EqualTo\(item_class,43\).*StringStartsWith\(folder_path", plan)
 
 

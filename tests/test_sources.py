@@ -90,6 +90,19 @@ def test_an_open_quote_spoils_only_its_own_record(spark, tmp_path, monkeypatch,
     assert rows_of(loaded.rejected, "file_name") == [("../_cut 100%.csv",)]
 
 
+def test_a_file_cut_at_any_point_keeps_exactly_its_complete_records(spark, tmp_path):
+    record = [*RECORD[:5], 'a,""\r\n"b', *RECORD[6:]]
+    first, whole = csv_text([record]), csv_text([record, record])
+    cuts = range(len(first), len(whole) + 1)
+    # Each cut gets a year of its own, to tell the files apart in the result.
+    exports = [{"file_name": f"{cut}.csv", "archive_year": cut, "content": whole[:cut]} for cut in cuts]
+    unpack_csv_exports(frame(spark, "csv_exports", exports), str(tmp_path / "files"))
+
+    records = message_csv.screen_records(message_csv.read_fields(spark, str(tmp_path / "files")))
+    complete = sorted([*cuts, len(whole) - 2, len(whole)])
+    assert rows_of(records.where("rejected IS NULL"), "archive_year", "body") == [(cut, record[5]) for cut in complete]
+
+
 def test_json_lines_are_checked_strictly_and_loaded_once(spark, tmp_path):
     full = LINE | {"message_id": 2**62, "recipient_addresses": [None, "é"], "subject": "", "other": [1]}
     good = [LINE, dict(reversed(LINE.items())), LINE | {"body": None}, full | {"sent_on": "2024-03-31T02:30:00.25"}]
