@@ -1,7 +1,9 @@
 """The command line, job by job."""
 
+import json
 import re
 import shutil
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -9,6 +11,8 @@ import pytest
 from mailtally import EXAMPLE_DESK, Settings
 from mailtally.cli import main
 from mailtally.jobs.maintenance import ItemStore, TicketRegister
+from mailtally.sources.message_csv import read_fields
+from mailtally.streaming.mailbox import ItemFolders
 from mailtally.streaming.threads import ThreadDurations
 from tests.factories import ROOT, change, folders, frame, item, message, rows_of, write_export
 
@@ -81,6 +85,32 @@ def test_following_a_folder_until_caught_up(spark, tmp_path):
     assert rows_of(ThreadDurations(spark, str(tmp_path / "live"), EXAMPLE_DESK).read(), "duration_s") == [(18_000,)]
 
 
+def test_following_changes_starts_from_an_export(spark, source, tmp_path):
+    moved = frame(spark, "item_changes", [change(1, 1, "update", "2024-02-01", "Prices")])
+    moved.write.parquet(str(tmp_path / "arrivals"))
+    command = "follow", tmp_path / "arrivals", tmp_path / "live", "--table", "folders", *SETTINGS
+    with pytest.raises(SystemExit, match="needs --export"):
+        run(*command)
+    run(*command, "--export", source)
+    assert rows_of(ItemFolders(spark, str(tmp_path / "live")).read()) == [(1, rf"{ROOT}\Prices"), (2, rf"{ROOT}\Rates")]
+
+
+def test_a_subtree_is_extracted_unless_it_is_excluded(spark, source, tmp_path):
+    run("extract-tree", source, tmp_path / "mail", "--root", ROOT, "--exclude", "Rates", *SETTINGS)
+    assert read_fields(spark, str(tmp_path / "mail"), by_year=False).count() == 0
+    run("extract-tree", source, tmp_path / "mail", "--root", ROOT, *SETTINGS)
+    assert read_fields(spark, str(tmp_path / "mail"), by_year=False).count() == 1
+
+
+def test_items_loaded_from_json_can_be_reported_on(spark, source, tmp_path, capsys):
+    (tmp_path / "items.jsonl").write_text(json.dumps(item(1), default=datetime.isoformat))
+    run("load-json", tmp_path / "items.jsonl", tmp_path / "loaded")
+    for name in "mail_folders", "address_book":
+        shutil.copy(f"{source}/{name}.parquet", tmp_path / "loaded")
+    run("report", tmp_path / "loaded", tmp_path / "out", "--year", 2024, "--format", "orc", *SETTINGS)
+    assert re.search(r"2024 .*emails *\|1 ", capsys.readouterr().out)
+
+
 def test_a_query_is_run_by_name(spark, source, tmp_path):
     run("query", source, tmp_path / "result", "--name", "mean_close_time", *SETTINGS)
     assert rows_of(spark.read.parquet(str(tmp_path / "result")), "label") == [("0 days 05 hours",)]
