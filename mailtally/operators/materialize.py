@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from mailtally.workspace import new_workspace, shared_folder
+from mailtally.workspace import new_workspace, use_shared_checkpoints
 
 # What any field takes in a row, apart from the content of a text or a nested value.
 FIELD_BYTES = 16
@@ -40,8 +40,7 @@ def save(frame: DataFrame, step: int = 0, **aggregates: Column) -> Saved:
         measured.write.parquet(path)
         saved = spark.read.schema(frame.schema).parquet(path)
     else:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(shared_folder(spark))
+        use_shared_checkpoints(spark)
         saved = measured.checkpoint()
 
     observed = observation.get

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def use_shared_checkpoints(spark: SparkSession) -> None:
+    """Make checkpoints go to the shared folder, also if the session named it after Spark had started."""
+    folder, current = shared_folder(spark), spark.sparkContext.getCheckpointDir()
+    if current is None or f"{urlparse(folder).path.rstrip('/')}/" not in f"{current}/":
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """A location in the shared folder that no other run uses."""
     return f"{shared_folder(spark).rstrip('/')}/mailtally/{purpose}-{uuid.uuid4().hex}"

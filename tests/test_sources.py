@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mailtally.jobs.loading import ingest_json, load_csv
+from mailtally.operators.materialize import save
 from mailtally.schemas import MESSAGE
 from mailtally.sources import message_csv
 from mailtally.sources.bundles import unpack_csv_exports
@@ -202,6 +203,14 @@ def test_workspaces_lie_in_the_shared_folder(spark):
     assert first.startswith(shared_folder(spark))
 
 
+def test_checkpoints_follow_the_sessions_setting(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    assert save(session.range(3)).frame.count() == 3
+    assert list(tmp_path.glob("*/rdd-*/part-*"))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
