@@ -1,16 +1,42 @@
-"""A Spark session for the command line. The library itself works with any session, in any time zone."""
+"""Session settings. The library itself works with any session, in any time zone."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
+    # Let Spark drop a checkpoint once no frame needs it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Iterative and streaming jobs run the same plans many times; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTINGS_LOCK = RLock()
+
 
 def session_builder(app_name: str = "mailtally") -> SparkSession.Builder:
     """A builder with the jobs' preferred settings. Master, memory and partitions are left to the cluster."""
     return SparkSession.builder.appName(app_name).config(map=_SETTINGS)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str], override: bool = True) -> Iterator[None]:
+    """Change session settings for a moment, one thread at a time. A stream keeps those it was started with.
+
+    Without ``override``, settings that the session already has are left as they are.
+    """
+    with _SETTINGS_LOCK, ExitStack() as restore:
+        for name, value in settings.items():
+            earlier = spark.conf.get(name, None)
+            if earlier is None:
+                restore.callback(spark.conf.unset, name)
+                spark.conf.set(name, value)
+            elif override:
+                restore.callback(spark.conf.set, name, earlier)
+                spark.conf.set(name, value)
+        yield

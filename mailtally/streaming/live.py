@@ -1,13 +1,11 @@
 """What all streaming jobs share: a checkpoint, a stored table and a write that is safe to repeat."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, contextmanager
-from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from mailtally.session import session_settings
 from mailtally.sources.files import Location
 
 # Mail can be filed months late, so there are no watermarks and state is kept for good. Unless the session
@@ -26,8 +24,6 @@ _MOUNTED_DEFAULTS = {
     ),
 }
 
-_SETTINGS_LOCK = RLock()
-
 
 class LiveTable(ABC):
     """A table at ``path`` that a stream updates after every batch.
@@ -61,21 +57,3 @@ class LiveTable(ABC):
     @abstractmethod
     def read(self) -> DataFrame:
         """The stored table after the last finished batch."""
-
-
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str], override: bool = True) -> Iterator[None]:
-    """Change session settings for a moment, one thread at a time. A stream keeps those it was started with.
-
-    Without ``override``, settings that the session already has are left as they are.
-    """
-    with _SETTINGS_LOCK, ExitStack() as restore:
-        for name, value in settings.items():
-            earlier = spark.conf.get(name, None)
-            if earlier is None:
-                restore.callback(spark.conf.unset, name)
-                spark.conf.set(name, value)
-            elif override:
-                restore.callback(spark.conf.set, name, earlier)
-                spark.conf.set(name, value)
-        yield

@@ -5,8 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from mailtally.operators.lookups import BROADCAST_SETTING
-from mailtally.session import session_builder
-from mailtally.streaming.live import session_settings
+from mailtally.session import session_builder, session_settings
 from tests.awkward import awkward_tables
 from tests.factories import write_export
 
@@ -45,13 +44,20 @@ def either_join(request) -> None:
 
 
 @pytest.fixture(scope="session")
-def small_export() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def sample_exports() -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample exports sf0.01 and sf0.1.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_export() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def small_export(sample_exports) -> str:
+    return os.path.join(sample_exports, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_export(sample_exports) -> str:
+    return os.path.join(sample_exports, "sf0.1")
 
 
 @pytest.fixture(scope="session")
