@@ -9,7 +9,7 @@ times its size, so the suffixes are partitioned in a way that keeps equal window
 3. A task gathers them into blocks of bounded size and builds each block's suffix array with a difference cover.
    Windows repeat exactly where neighbours in the array agree.
 4. An anchor that is too frequent for one block is split over several. Each reports its distinct windows once,
-   and those that several blocks report repeat as well.
+   and these go through the same steps again, with anchors from longer substrings.
 
 Exact copies are counted first and then stand as one text.
 """
@@ -21,7 +21,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailtally.llm.arrays import (
@@ -54,6 +54,8 @@ _FINDINGS = "digest binary, start long, end long, reported binary"
 _REMOVAL = "removed array<struct<start long, end long>>, kept binary"
 _WINDOWS_AT_ONCE = 2**16
 _LONG_RUN = 2**10
+# An anchor is split so that a block has room for this many keys.
+_KEYS_PER_BLOCK = 4
 
 
 @dataclass(frozen=True)
@@ -64,8 +66,8 @@ class RepeatSettings:
     block_bytes: int = 2**20
 
     def __post_init__(self) -> None:
-        if self.length < 8:
-            raise ValueError("A repeat must have at least 8 bytes.")
+        if self.length < 8 or self.block_bytes < 3 * _KEYS_PER_BLOCK * self.length:
+            raise ValueError("A repeat must have at least 8 bytes, and a block must hold a dozen repeats.")
 
 
 def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
@@ -75,62 +77,66 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     also starts anywhere else, in the same text or overlapping itself too, and every occurrence goes. Repeated rows
     are copies like any other. A text that is null, empty or shorter than a window loses nothing.
     """
-    runs = map_texts(lambda: partial(_anchor_runs, settings.length), _RUNS)
+    width = max(settings.length // 4, 8)
+    size = F.length(text_bytes()).cast("long").alias("end")
     texts = (
-        docs.select(text_digest().alias("digest"), F.length(text_bytes()).cast("long").alias("end"), runs.alias("runs"))
+        docs.select(text_digest().alias("digest"), size, _runs(settings.length, width))
         .where(F.col("end") >= settings.length)
         .groupBy("digest", "end")
         .agg(F.count("*").alias("copies"), F.first("runs").alias("runs"))
     )
     texts = stored(texts, "runs")
-
-    pieces = distinct_texts(docs).join(_cuts(texts, settings), "digest")
-    findings = (
-        pieces.mapInArrow(partial(_cut_pieces, settings.length), _PIECES)
-        .repartition(shuffle_partitions(docs), "key")
-        .sortWithinPartitions("key")
-        .mapInArrow(partial(_search_blocks, settings), _FINDINGS)
-    )
-    findings, name = stored(findings, "findings"), unused_name()
-    spans = (
-        findings.where("reported IS NULL")
-        .drop("reported")
-        .unionByName(_reported_twice(findings, settings.length))
-        .unionByName(texts.where("copies > 1").selectExpr("digest", "0L AS start", "end"))
-        .groupBy("digest")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(name))
-    )
+    repeated = texts.where("copies > 1").selectExpr("digest", "0L AS start", "end")
+
+    passages, runs = distinct_texts(docs), texts.select("digest", "runs")
+    while True:
+        findings = _search(passages, runs, settings)
+        repeated = repeated.unionByName(findings.where("reported IS NULL").drop("reported"))
+        passages = findings.where("reported IS NOT NULL").selectExpr("digest", "start AS origin", "reported AS text")
+        if passages.isEmpty():
+            break
+        width = settings.length - (settings.length - width) // 8
+        runs = stored(passages.select("digest", "origin", _runs(settings.length, width)), "runs")
+
+    name = unused_name()
+    spans = repeated.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(name))
     marked = with_text_results(docs, stored(spans, "spans"))
     return with_fields(marked, map_texts(lambda: _remove_spans, _REMOVAL, F.col(name))).drop(name)
 
 
-def _cuts(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
-    """For each text, its runs whose anchor occurs again, each with the ``key`` that decides on its block."""
-    runs = texts.select("digest", F.inline("runs"))
-    parts = F.ceil(F.sum(F.col("windows") + settings.length) / settings.block_bytes)
+def _runs(length: int, width: int) -> Column:
+    return map_texts(lambda: partial(_anchor_runs, length, width), _RUNS).alias("runs")
+
+
+def _search(passages: DataFrame, passage_runs: DataFrame, settings: RepeatSettings) -> DataFrame:
+    """Cut out the runs whose anchor occurs again, and search them block by block.
+
+    A passage is a whole text, known by its ``digest``, or the part of one that starts at an ``origin``.
+    """
+    passage = passages.drop("text").columns
+    runs = passage_runs.select(*passage, F.inline("runs"))
+    parts = F.ceil(F.sum(F.col("windows") + settings.length) * _KEYS_PER_BLOCK / settings.block_bytes)
     shared = runs.groupBy("anchor").agg(F.sum("occurrences").alias("total"), parts.alias("parts")).where("total > 1")
-    key = F.xxhash64("anchor", F.pmod(F.xxhash64("digest", "start"), "parts"))
+
+    key = F.xxhash64("anchor", F.pmod(F.xxhash64(*passage, "start"), "parts"))
     cut = F.struct("start", "windows", key.alias("key"), (F.col("parts") > 1).alias("is_split"))
     candidates = runs.join(stored(shared.drop("total"), "anchors"), "anchor")
-    return stored(candidates.groupBy("digest").agg(F.collect_list(cut).alias("cuts")), "cuts")
-
+    cuts = stored(candidates.groupBy(passage).agg(F.collect_list(cut).alias("cuts")), "cuts")
 
-def _reported_twice(findings: DataFrame, length: int) -> DataFrame:
-    """The windows that more than one block has reported."""
-    window = F.substring("reported", F.col("offset") + 1, F.lit(length))
-    reports = (
-        findings.where("reported IS NOT NULL")
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.length("reported") - length)))
-        .select("digest", (F.col("start") + F.col("offset")).alias("start"), text_digest(window).alias("window"))
+    findings = (
+        passages.join(cuts, passage)
+        .mapInArrow(partial(_cut_pieces, settings.length), _PIECES)
+        .repartition(shuffle_partitions(passages), "key")
+        .sortWithinPartitions("key")
+        .mapInArrow(partial(_search_blocks, settings), _FINDINGS)
     )
-    repeated = stored(reports.groupBy("window").count().where("count > 1"), "windows")
-    return reports.join(repeated, "window", "semi").select("digest", "start", (F.col("start") + length).alias("end"))
+    return stored(findings, "findings")
 
 
-def window_anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The anchor of each window of the data, and whether it is the hash of the window's first substring."""
+def window_anchors(data: bytes, length: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each window's smallest hash of ``width`` bytes, and whether that is the hash of its first bytes."""
     hashes = eight_bytes(data)[: len(data) - 7] * GOLDEN
-    covered, width = 8, max(length // 4, 8)
+    covered = 8
     while covered < width:
         step = min(covered, width - covered)
         hashes, covered = ((hashes[:-step] ^ hashes[:-step] >> 29) + hashes[step:]) * GOLDEN, covered + step
@@ -142,13 +148,13 @@ def window_anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
     return smallest.view(np.int64), smallest == hashes[: len(smallest)]
 
 
-def _anchor_runs(length: int, texts: pa.Array) -> pa.Array:
+def _anchor_runs(length: int, width: int, texts: pa.Array) -> pa.Array:
     """Each text's runs of windows with one anchor, and how many occurrences of the anchor each run leans on."""
     data, bounds = Texts.of(texts, ending=b"")
     breaks = np.concatenate([bounds, bounds - length + 1])
     found = [np.zeros((4, 0), np.int64)]
     for origin in range(0, len(data) - length + 1, _WINDOWS_AT_ONCE):
-        anchors, at_front = window_anchors(data[origin : origin + _WINDOWS_AT_ONCE + length - 1], length)
+        anchors, at_front = window_anchors(data[origin : origin + _WINDOWS_AT_ONCE + length - 1], length, width)
         begins = run_starts(anchors)
         begins[breaks[(breaks >= origin) & (breaks < origin + len(anchors))] - origin] = True
         begins[::_LONG_RUN] |= ~run_starts(anchors[::_LONG_RUN])
@@ -172,6 +178,8 @@ def _cut_pieces(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         starts, windows, keys, is_split = batch["cuts"].flatten().flatten()
         firsts = bounds[owners] + starts
         pieces = [data[first:end] for first, end in zip(firsts.tolist(), (firsts + windows + length - 1).tolist())]
+        if "origin" in batch.schema.names:
+            starts = pc.add(starts, batch["origin"].take(owners))
         columns = [batch["digest"].take(owners), starts, keys, is_split, pa.array(pieces, pa.binary())]
         yield pa.record_batch(columns, names=["digest", "start", "key", "is_split", "text"])
 
