@@ -1,11 +1,12 @@
 """The DataFrame steps that the corpus operators share."""
 
 import uuid
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailtally.streaming.live import session_settings
+from mailtally.session import session_settings
 from mailtally.workspace import new_workspace
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -49,15 +50,19 @@ def with_text_results(docs: DataFrame, results: DataFrame) -> DataFrame:
     return with_fields(joined, F.col(value)).drop(key, value)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Within this, Spark drops a query's shuffle files when it ends, so a job needs disk for its largest step only."""
+    return session_settings(spark, _FREE_SHUFFLES, override=False)
+
+
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a step's result to the cluster's shared folder and read it back.
 
-    Later steps then survive the loss of executors without repeating this one, and are planned with its true
-    size. The step's shuffle files are freed at once, so a job needs disk for its largest step, not for all.
+    Later steps then survive the loss of executors without repeating this one, and are planned with its true size.
     """
     spark = frame.sparkSession
     path = new_workspace(spark, purpose)
-    with session_settings(spark, _FREE_SHUFFLES, override=False):
+    with freeing_shuffles(spark):
         frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 

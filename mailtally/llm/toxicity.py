@@ -6,7 +6,7 @@ full 64-bit hashes, so a long harmless text does not run into an insult's slot,
 not zero are small enough to send to every task. Scoring is one scan without a shuffle.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -17,11 +17,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailtally.llm.arrays import HashIndex, group_sets, group_sums, mix, run_starts
+from mailtally.llm.arrays import HashIndex, group_filter, group_sets, group_sums, run_starts
+from mailtally.llm.frames import freeing_shuffles, stored
 from mailtally.llm.training import labelled_sample, sigmoid
-from mailtally.llm.words import Texts, map_texts, ngrams, sliced
+from mailtally.llm.words import Texts, Words, map_texts, ngrams
 
 _INTERCEPT = np.uint64(0)
+_INDEXED_SHARD = "keys binary, features binary, bounds array<long>, labels array<double>"
 
 
 @dataclass(frozen=True)
@@ -30,14 +32,14 @@ class ToxicitySettings:
 
     # Word offsets of each kind of feature: words, bigrams, and pairs that skip one or two words.
     patterns: tuple[tuple[int, ...], ...] = ((0,), (0, 1), (0, 2), (0, 3))
-    # A word's first bytes are a feature too, which its inflected forms share.
-    stem_bytes: int = 4
+    # A word's first bytes, at these lengths, are features too, which its inflected forms share.
+    stem_bytes: tuple[int, ...] = (4, 6)
     alpha: float = 4.0
     beta: float = 0.1
     l1: float = 8.0
     l2: float = 0.0
-    passes: int = 6
-    averagings: int = 2
+    passes: int = 3
+    averagings: int = 4
     # The model is fitted on at most this many labelled documents, in shards of about ``shard_bytes``.
     max_examples: int = 50_000
     shard_bytes: int = 16 * 2**20
@@ -70,7 +72,8 @@ class ToxicityModel:
             index = HashIndex(keys)
 
             def probabilities(texts: pa.Array) -> pa.Array:
-                present, bounds = _present_features(texts, index, settings)
+                kinds = ((bounds, *index.find(hashes)) for hashes, bounds in _features(texts, settings))
+                present, bounds = _by_text(kinds, len(texts))
                 return pa.array(sigmoid(group_sums(weights[present], bounds)))
 
             return probabilities
@@ -84,17 +87,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     ``labelled_sample`` says how null and repeated labels count.
     """
     shards = labelled_sample(docs, labels, settings.max_examples, settings.shard_bytes)
+    indexed = stored(shards.train(partial(_index_shard, settings), _INDEXED_SHARD), "indexed-shards")
     state = _State(np.array([_INTERCEPT]), np.zeros(1), np.zeros(1))
     for _ in range(settings.averagings):
         shared = docs.sparkSession.sparkContext.broadcast(tuple(state))
         averaged = (
-            shards.train(partial(_learn, shared, settings), "key long, z double, squares double")
+            indexed.mapInArrow(partial(_learn, shared, settings), "key long, z double, squares double")
             .groupBy("key")
             .agg(F.avg("z").alias("z"), F.avg("squares").alias("squares"))
             .orderBy(F.abs("z").desc(), "key")
             .limit(settings.max_features)
-            .toArrow()
         )
+        with freeing_shuffles(docs.sparkSession):
+            averaged = averaged.toArrow()
         shared.destroy()
         keys = averaged["key"].to_numpy().view(np.uint64)
         order = np.argsort(keys)
@@ -110,26 +115,44 @@ def proximal_weights(z: np.ndarray, squares: np.ndarray, settings: ToxicitySetti
     return -excess / ((settings.beta + np.sqrt(squares)) / settings.alpha + settings.l2)
 
 
-def _learn(start: Broadcast, settings: ToxicitySettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Run FTRL-proximal over one shard, example by example, from the state that all shards share."""
-    earlier, parts = _State(*start.value), list(sliced(batches, 4 * 2**20))
-    keys = np.unique(np.concatenate([earlier.keys, *(_recurring_features(part["text"], settings) for part in parts)]))
-    z, squares = np.zeros(len(keys)), np.zeros(len(keys))
-    known = np.searchsorted(keys, earlier.keys)
-    z[known], squares[known] = earlier.z, earlier.squares
-
-    index, examples = HashIndex(keys), []
-    for part in sliced(iter(parts)):
-        present, bounds = _present_features(part["text"], index, settings)
-        examples += zip(np.split(present, bounds[1:-1]), part["label"].to_pylist())
-
-    for present, label in examples * settings.passes:
-        before = squares[present]
-        weights = proximal_weights(z[present], before, settings)
-        gradient = sigmoid(weights.sum()) - label
-        squares[present] = after = before + gradient**2
-        z[present] += gradient - (np.sqrt(after) - np.sqrt(before)) / settings.alpha * weights
-    if examples:
+def _index_shard(settings: ToxicitySettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash a shard once for all passes. Its row lists the features' keys, and each text's places in that list.
+
+    Only features of more than one text are listed: most occur once, and could not pass the penalty.
+    """
+    if not (parts := list(batches)):
+        return
+    shard, keys = pa.concat_batches(parts), []
+
+    def listed(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+        hashes, bounds = group_sets(hashes, bounds)
+        in_order, offset = np.sort(hashes), sum(map(len, keys))
+        repeats = in_order[~run_starts(in_order)]
+        keys.append(repeats[run_starts(repeats)])
+        found, places = HashIndex(keys[-1]).find(hashes)
+        return bounds, found, offset + places
+
+    features, bounds = _by_text((listed(*kind) for kind in _features(shard["text"], settings)), len(shard))
+    row = [np.concatenate(keys).tobytes(), features.astype(np.int32).tobytes(), bounds, shard["label"].to_numpy()]
+    yield pa.record_batch([[value] for value in row], names=["keys", "features", "bounds", "labels"])
+
+
+def _learn(start: Broadcast, settings: ToxicitySettings, shards: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Run FTRL-proximal over each shard, example by example, from the state that all shards share."""
+    earlier = _State(*start.value)
+    for shard in (row.as_py() for batch in shards for row in batch.to_struct_array()):
+        keys = np.frombuffer(shard["keys"], np.uint64)
+        z, squares = np.zeros(len(keys)), np.zeros(len(keys))
+        known, places = HashIndex(earlier.keys).find(keys)
+        z[known], squares[known] = earlier.z[places], earlier.squares[places]
+
+        texts = np.split(np.frombuffer(shard["features"], np.int32).astype(np.intp), shard["bounds"][1:-1])
+        for present, label in list(zip(texts, shard["labels"])) * settings.passes:
+            before = squares[present]
+            weights = proximal_weights(z[present], before, settings)
+            gradient = sigmoid(weights.sum()) - label
+            squares[present] = after = before + gradient**2
+            z[present] += gradient - (np.sqrt(after) - np.sqrt(before)) / settings.alpha * weights
         yield pa.record_batch({"key": keys.view(np.int64), "z": z, "squares": squares})
 
 
@@ -138,9 +161,10 @@ def _features(texts: pa.Array, settings: ToxicitySettings) -> Iterator[tuple[np.
     lowered = Texts.of(texts).lower()
     words = lowered.runs(lowered.letters_and_digits())
     hashes = words.hashes()
-    stems = words._replace(ends=np.minimum(words.ends, words.starts + settings.stem_bytes))
     yield np.full(len(texts), _INTERCEPT), np.arange(len(texts) + 1)
-    yield mix(~stems.hashes()), words.bounds
+    for size in settings.stem_bytes:
+        starts, bounds = group_filter(words.starts, words.bounds, words.ends - words.starts >= size)
+        yield ~Words(words.data, starts, starts + size, bounds).hashes(), bounds
     for offsets in settings.patterns:
         yield ngrams(hashes, words.bounds, offsets)
 
@@ -151,13 +175,11 @@ def _recurring_features(texts: pa.Array, settings: ToxicitySettings) -> np.ndarr
     return np.concatenate([np.unique(hashes[~run_starts(hashes)]) for hashes in kinds])
 
 
-def _present_features(texts: pa.Array, index: HashIndex, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
-    """The places in the index of each text's features, each once, and where those of each text start."""
-    pairs = []
-    for hashes, bounds in _features(texts, settings):
-        found, places = index.find(hashes)
-        owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(found, bounds)))
-        pairs.append(owners << 32 | places)
-    pairs = np.sort(np.concatenate(pairs))
+def _by_text(kinds: Iterable[tuple[np.ndarray, ...]], texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct places and where they start, from every kind's bounds, found features and their places."""
+    pairs = np.concatenate(
+        [np.repeat(np.arange(texts), np.diff(np.searchsorted(found, bounds))) << 32 | at for bounds, found, at in kinds]
+    )
+    pairs.sort()
     pairs = pairs[run_starts(pairs)]
-    return pairs & 0xFFFFFFFF, np.searchsorted(pairs, np.arange(len(texts) + 1) << 32)
+    return pairs & 0xFFFFFFFF, np.searchsorted(pairs, np.arange(texts + 1) << 32)
