@@ -10,6 +10,7 @@ from mailtally.functions.text import digest
 from mailtally.jobs.concurrency import run_together
 from mailtally.plans import export_quality
 from mailtally.schemas import ITEM, TABLES
+from mailtally.session import session_settings
 from mailtally.sources import item_json, message_csv, quarantine
 from mailtally.sources.files import Location
 from mailtally.sources.quarantine import Loaded
@@ -48,13 +49,13 @@ def ingest_json(spark: SparkSession, source: str, output: str) -> Loaded:
     ``fingerprint`` of its content and is added only if that is new, so a load can be repeated or resumed.
     """
     path = f"{output}/items"
-    screened = item_json.screen_lines(item_json.read_lines(spark, source))
-    rows = screened.withColumn("fingerprint", digest(*ITEM.names, "rejected"))
-
     Location(spark, path).make_folder()
     known = spark.read.schema("fingerprint binary").parquet(path).select("fingerprint")
-    new = rows.dropDuplicates(["fingerprint"]).join(known, "fingerprint", "anti")
-    quarantine.with_status(new).write.partitionBy("status").mode("append").parquet(path)
+    with session_settings(spark, item_json.PARSER_SETTINGS):
+        screened = item_json.screen_lines(item_json.read_lines(spark, source))
+        rows = screened.withColumn("fingerprint", digest(*ITEM.names, "rejected"))
+        new = rows.dropDuplicates(["fingerprint"]).join(known, "fingerprint", "anti")
+        quarantine.with_status(new).write.partitionBy("status").mode("append").parquet(path)
     return quarantine.read_screened(spark, path, screened.schema)
 
 

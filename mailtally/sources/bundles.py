@@ -1,52 +1,27 @@
-"""Unpacking exports that were shipped as tables, a file or a line per row, into files again."""
+"""Unpacking exports that were shipped as tables, a file or a line per row, into files again.
 
-import os
-import uuid
-from collections.abc import Iterator
-from itertools import groupby
-from urllib.parse import quote
+Spark's writer chooses the file names, so the original name travels in a label that the readers take off.
+"""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailtally.sources.files import Location
+from mailtally.sources.files import name_label
 
 
 def unpack_csv_exports(exports: DataFrame, folder: str) -> None:
     """Write each row's ``content`` as a CSV file below ``archive_year=N`` in a new folder.
 
-    A CRLF is added to each file. It is a blank line after a complete record, and becomes part of a field
-    whose quote was left open, so that a record that was cut off there cannot pass as valid.
+    The label is a comment line before the header. A last record without a line end gets one, which means the same.
     """
-    _write_texts(exports.select("archive_year", "file_name", "content"), folder, "csv", "\r\n")
+    content, cores = F.col("content"), exports.sparkSession.sparkContext.defaultParallelism
+    up_to_line_feed = F.when(content.endswith("\n"), F.left(content, F.length(content) - 1))
+    text = F.concat(name_label("\n"), up_to_line_feed.otherwise(F.concat(content, F.lit("\r"))))
+    # Making a file takes longer than filling it, so even a small table needs all cores.
+    rows = exports.repartition(cores, "file_name") if len(exports.inputFiles()) < cores else exports
+    rows.select("archive_year", text).write.partitionBy("archive_year").option("maxRecordsPerFile", 1).text(folder)
 
 
 def unpack_json_lines(lines: DataFrame, folder: str) -> None:
-    """Write each export file's lines as JSON-lines files in a new folder, one part per task that has any."""
-    ordered = lines.where("line_text IS NOT NULL").sortWithinPartitions("file_name", "line_id")
-    _write_texts(ordered.select("file_name", "line_text"), folder, "jsonl", "\n")
-
-
-def _write_texts(texts: DataFrame, folder: str, extension: str, line_end: str) -> None:
-    """Write the last column to files named by ``file_name``, below folders for the columns before that."""
-    target = Location(texts.sparkSession, folder)
-    mounted, levels = target.mounted_path(), texts.columns[:-2]
-    if mounted is None:
-        texts.write.partitionBy(*levels, "file_name").text(folder, lineSep=line_end)
-        return
-
-    # Spark's writer needs a folder for each file, which is slow to make and to list. On a mounted file
-    # system the tasks write the files themselves; the rename makes a repeated task harmless.
-    def write_files(rows: Iterator[Row]) -> None:
-        for (part, *values, name), group in groupby(rows, key=lambda row: row[:-1]):
-            parent = os.path.join(mounted, *map("{}={}".format, levels, values))
-            unfinished = f"{parent}/.{uuid.uuid4().hex}"
-            os.makedirs(parent, exist_ok=True)
-            with open(unfinished, "w", encoding="utf-8", newline="") as file:
-                file.writelines(row[-1] + line_end for row in group)
-            os.replace(unfinished, f"{parent}/part-{part:05d}-file_name={quote(name, safe='')}.{extension}")
-
-    if target.exists():
-        raise FileExistsError(f"{folder} already exists.")
-    target.make_folder()
-    texts.select(F.spark_partition_id(), "*").foreachPartition(write_files)
+    """Write the lines, each after its label and a tab, to one file per task in a new folder."""
+    lines.where("line_text IS NOT NULL").select(F.concat(name_label("\t"), "line_text")).write.text(folder)

@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+NAME_LABEL = "#file_name="
+
 
 class Location:
     """A file or folder on any file system that the session can reach. ``location / name`` is a child."""
@@ -71,14 +73,16 @@ class Location:
 
 
 def source_file_name(scan: DataFrame) -> Column:
-    """The name of the file that each row of a scan came from.
+    """The name of the file that each row of a scan came from."""
+    return F.try_url_decode(F.replace(scan.metadataColumn("_metadata").file_name, F.lit("+"), F.lit("%2B")))
+
 
-    If the file or its folder is named ``...file_name=<percent-encoded name>``, that name is given instead.
-    """
+def name_label(ending: str) -> Column:
+    """A label that keeps the ``file_name`` column at the start of a text. It ends in a tab or a line feed."""
+    return F.concat(F.lit(NAME_LABEL), F.url_encode("file_name"), F.lit(ending))
 
-    def decoded(text: Column) -> Column:
-        return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    path = decoded(scan.metadataColumn("_metadata").file_path)
-    original = decoded(F.regexp_extract(path, r"file_name=([^/]*)(?:/[^/]*|\.\w+)\z", 1))
-    return F.coalesce(F.nullif(original, F.lit("")), F.substring_index(path, "/", -1))
+def original_name(text: Column, otherwise: Column) -> Column:
+    """The file name in the text's label, if it starts with one."""
+    name = F.try_url_decode(F.regexp_extract(F.substring_index(text, "\n", 1), rf"\A{NAME_LABEL}([^\t]*)", 1))
+    return F.when(text.startswith(NAME_LABEL), name).otherwise(otherwise)

@@ -10,16 +10,22 @@ from pyspark.sql.types import ArrayType, IntegralType, StructField, TimestampNTZ
 
 from mailtally.functions.clock import parse_iso_time
 from mailtally.schemas import ITEM
-from mailtally.sources.files import source_file_name
+from mailtally.sources.files import NAME_LABEL, original_name, source_file_name
 from mailtally.sources.quarantine import rejection
 
+# The session setting under which lines must be screened: a repeated key is no error, and its last value counts.
+PARSER_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 _REQUIRED = ("message_id", "folder_path", "item_class", "recipient_addresses")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_name`` and ``line_text`` of every line that is not blank."""
     files = spark.read.text(path, lineSep="\n")
-    lines = files.select(source_file_name(files).alias("file_name"), F.col("value").alias("line_text"))
+    lines = files.select(
+        original_name(F.col("value"), source_file_name(files)).alias("file_name"),
+        F.regexp_replace("value", rf"\A{NAME_LABEL}[^\t]*\t", "").alias("line_text"),
+    )
     return lines.where(F.col("line_text").rlike(r"\S"))
 
 

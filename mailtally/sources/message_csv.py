@@ -2,7 +2,7 @@
 
 Files are UTF-8 with a header, quote fields where needed and double the quotes inside. The reader takes
 records that end in CRLF or LF; the writer ends them in LF. Line breaks inside fields survive exactly.
-A file with multi-line fields cannot be split, so large tables should be many files, or Parquet.
+One file's records are put together by one task, so large tables should be many files, or Parquet.
 """
 
 from collections.abc import Iterable
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from mailtally.functions.clock import format_time, parse_time
 from mailtally.functions.text import null_if_missing
-from mailtally.sources.files import Location, source_file_name
+from mailtally.sources.csv_records import read_records, split_fields, unquoted
+from mailtally.sources.files import Location
 from mailtally.sources.partitions import replace_partitions
 from mailtally.sources.quarantine import rejection
 
@@ -37,6 +38,8 @@ HEADERS = {
 }
 _FLAGS = ("is_final_reply", "is_direct_reply", "is_media", "is_crm")
 _NO_TICKET = "NA"
+# Written files stay small enough to be read back without a shuffle.
+_FILE_SIZE = {"maxRecordsPerFile": 10_000}
 
 # By default Spark escapes with backslashes, trims spaces and rewrites line breaks inside fields.
 CSV_DIALECT = {
@@ -45,6 +48,7 @@ CSV_DIALECT = {
     "encoding": "UTF-8",
     "lineSep": "\n",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -53,13 +57,13 @@ CSV_DIALECT = {
 
 def append_csv(messages: DataFrame, path: str) -> None:
     """Add messages to a CSV data set as new files, creating it with a header if it does not exist."""
-    _as_fields(messages).write.options(**CSV_DIALECT).mode("append").csv(path)
+    _as_fields(messages).write.options(**CSV_DIALECT, **_FILE_SIZE).mode("append").csv(path)
 
 
 def replace_csv_years(messages: DataFrame, path: str, years: Iterable[int] = ()) -> None:
     """Write one CSV data set per ``archive_year``, in place of that year's earlier files."""
     fields = _as_fields(messages, "archive_year")
-    replace_partitions(fields, path, {"archive_year": years}, "csv", **CSV_DIALECT)
+    replace_partitions(fields, path, {"archive_year": years}, "csv", **CSV_DIALECT, **_FILE_SIZE)
 
 
 def csv_years(spark: SparkSession, path: str) -> list[int]:
@@ -74,17 +78,17 @@ def read_fields(spark: SparkSession, path: str, by_year: bool = True) -> DataFra
     ``misshapen`` holds the text of a record that has another number of fields. With ``by_year`` the
     files lie in ``archive_year=N`` folders, and that column is added.
     """
-    columns = [f"{name} string" for name in [*HEADERS, "misshapen"]]
-    if by_year:
-        columns.append("archive_year int")
-    reader = spark.read.schema(", ".join(columns)).options(**CSV_DIALECT)
-    records = reader.csv(path, mode="PERMISSIVE", columnNameOfCorruptRecord="misshapen")
-
-    # Records are split at LF, so the CR of a CRLF ending is still on the last field, or alone on a blank line.
-    is_blank = F.col("misshapen").rlike(r"\A\r?\n?\z") & (F.col("sent_at") == "\r")
-    month = F.nullif(F.regexp_replace("month", r"\r\z", ""), F.lit(""))
-    fields = records.withColumns({"month": month, "file_name": source_file_name(records)})
-    return fields.where(~_holds(is_blank))
+    records = read_records(spark, path, "archive_year int" if by_year else "")
+    texts = {name: unquoted(F.col(name)) for name in HEADERS}
+    return (
+        records.withColumn("written", split_fields(F.col("record")))
+        .withColumns({name: F.get("written", place) for place, name in enumerate(HEADERS)})
+        .select(
+            *(F.when(~F.col(name).isin("", '""'), text).alias(name) for name, text in texts.items()),
+            F.when(F.size("written") != len(HEADERS), F.col("record")).alias("misshapen"),
+            *records.drop("record").columns,
+        )
+    )
 
 
 def screen_records(fields: DataFrame) -> DataFrame:
