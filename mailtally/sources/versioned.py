@@ -12,31 +12,51 @@ from pyspark.sql.types import StructType
 from mailtally.operators.ranking import latest_per_key
 from mailtally.sources.files import Location
 
+_SINCE = "since"
+
 
 class _Version(NamedTuple):
     number: int
     kind: str
     folder: str
 
+    @property
+    def since(self) -> int:
+        """The number of the earliest version that this one includes."""
+        if self.kind.startswith(_SINCE):
+            return int(self.kind.removeprefix(_SINCE))
+        return 0 if self.kind == "full" else self.number
+
 
 class VersionedTable:
     """A full copy of a table plus the rows that were upserted since, merged when it is read.
 
     Each write goes to a new folder and counts only once its marker is in ``_commits``. A run that stops
     halfway therefore leaves the table as it was, and an upsert costs the changed rows, not the table.
-    After ``max_upserts`` upserts the next one writes a full copy again, which keeps reads cheap.
+    After ``max_upserts`` upserts the next one is merged with the latest versions, as far back as they are no
+    larger than all later ones together. That keeps reads cheap and rewrites a large table only as it doubles.
 
-    A table without ``keys`` only grows: its upserts append.
+    A table without ``keys`` only grows: its upserts append. One that is divided into folders by ``partition_by``
+    needs its ``schema``, with those columns last.
 
     One writer at a time is supported. Nothing is ever deleted; ``superseded`` lists what may be.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_upserts: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        max_upserts: int = 16,
+        partition_by: Sequence[str] = (),
+        schema: StructType | None = None,
+    ):
         self._spark = spark
         self._home = Location(spark, path)
         self._keys = list(keys)
         self._max_upserts = max_upserts
-        self._schema: StructType | None = None
+        self._partition_by = list(partition_by)
+        self._schema = schema
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any version, or any numbered below ``before``, is committed."""
@@ -59,11 +79,18 @@ class VersionedTable:
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert rows, at most one per non-null key, in place of the stored rows with their keys."""
-        if len(self._live_versions(version)) > self._max_upserts:
-            self.replace(self._merged(self.read(version), [rows.persist()]), version)
-            rows.unpersist()
-        else:
+        live = self._live_versions(version)
+        if len(live) <= self._max_upserts:
             self._commit(rows, "upsert", version)
+            return
+
+        sizes = [(self._home / each.folder).total_bytes() for each in live]
+        first = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(live) - 1)
+        oldest, *later = map(self._load, live[first:])
+        kind = f"{_SINCE}{live[first].since}" if first else "full"
+        merged = self._merged(oldest, [*later, rows.persist()])
+        self._commit(merged.hint("rebalance", *self._partition_by), kind, version)
+        rows.unpersist()
 
     def compact(self) -> None:
         """Write a full copy now, such as after a very large upsert. Not for a table that a stream writes."""
@@ -74,9 +101,10 @@ class VersionedTable:
         current = self._live_versions()
         if not current:
             return []
-        oldest_needed = (self._live_versions(current[-1].number) or current)[0].number
+        latest = current[-1].number
+        needed = {version.number for version in current + self._live_versions(latest)}
         folders = map(_parse, filter(_is_version, self._home.names()))
-        return [f"{self._home}/{old.folder}" for old in folders if old.number < oldest_needed]
+        return [f"{self._home}/{old.folder}" for old in folders if old.number < latest and old.number not in needed]
 
     def _merged(self, base: DataFrame, upserts: list[DataFrame]) -> DataFrame:
         if not (upserts and self._keys):
@@ -92,17 +120,17 @@ class VersionedTable:
         if number is None:
             number = max((version.number + 1 for version in self._live_versions()), default=0)
         folder = f"{number:010d}-{kind}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._home}/{folder}")
+        rows.write.parquet(f"{self._home}/{folder}", partitionBy=self._partition_by)
         (self._home / f"_commits/{folder}").touch()
         self._schema = rows.schema
 
     def _live_versions(self, before: int | None = None) -> list[_Version]:
-        """The last full copy and the upserts after it; of a version written twice, either attempt."""
+        """The versions that no later one includes; of a version written twice, either attempt."""
         markers = filter(_is_version, (self._home / "_commits").names())
         live: list[_Version] = []
         for version in {version.number: version for version in map(_parse, markers)}.values():
             if before is None or version.number < before:
-                live = [version] if version.kind == "full" else [*live, version]
+                live = [*(earlier for earlier in live if earlier.number < version.since), version]
         return live
 
     def _load(self, version: _Version) -> DataFrame:

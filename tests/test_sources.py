@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from mailtally.jobs.loading import ingest_json, load_csv
 from mailtally.operators.materialize import save
 from mailtally.schemas import MESSAGE
+from mailtally.session import session_settings
 from mailtally.sources import message_csv
-from mailtally.sources.bundles import unpack_csv_exports
+from mailtally.sources.bundles import unpack_csv_exports, unpack_json_lines
+from mailtally.sources.csv_records import read_records
 from mailtally.sources.files import Location
 from mailtally.sources.partitions import replace_partitions
 from mailtally.sources.tables import read_table, spread
@@ -20,13 +22,13 @@ from mailtally.sources.versioned import VersionedTable
 from mailtally.workspace import new_workspace, shared_folder
 from tests.factories import at, csv_text, frame, item, message, rows_of, write_export
 
-HARD_TEXTS = [" edge ", 'a "b", c', '"', "back\\", '\\"', "x\r\ny\nz\r", "\r", "\n", "#", "é🙂", "NA", "nul\0"]
+HARD_TEXTS = [" edge ", 'a "b", c', '"', "back\\", '\\"', "x\r\ny\nz\r", "\r", "\n", "#", "é🙂", "NA", 'nul\0"b\0']
 RECORD = ["2018/01/08 09:00:00", "007", "s", "a@x", "b@x", "b", "", "top", "c", "True", "False", "False", "False", "01"]
 LINE = {"message_id": 1, "folder_path": "top", "item_class": 43, "recipient_addresses": []}
 
 
-def write_csv_file(tmp_path, content: str) -> str:
-    folder = tmp_path / "files" / "archive_year=2018"
+def write_csv_file(tmp_path, content: str, year: int = 2018) -> str:
+    folder = tmp_path / "files" / f"archive_year={year}"
     folder.mkdir(parents=True, exist_ok=True)
     (folder / "mail 1+.csv").write_bytes(content.encode())
     return str(folder.parent)
@@ -67,9 +69,11 @@ def test_invalid_records_are_quarantined_until_the_file_is_corrected(spark, tmp_
         [*RECORD[:7], "", *RECORD[8:]],
         [*RECORD[:9], "?", *RECORD[10:]],
         [*RECORD[:-1], "13"],
+        [*RECORD[:-1], "01\r"],
+        ["word"] * 21_000,
     ]
     loaded = load_csv(spark, write_csv_file(tmp_path, csv_text([RECORD, *damaged, RECORD])), str(tmp_path / "out"))
-    reasons = ["bad_flag", "bad_month", "bad_time", "field_count", "field_count", "no_path"]
+    reasons = ["bad_flag", *["bad_month"] * 2, "bad_time", *["field_count"] * 3, "no_path"]
     assert rows_of(loaded.rejected, "reason", "file_name") == [(reason, "mail 1+.csv") for reason in reasons]
     assert loaded.accepted.count() == 2
 
@@ -77,33 +81,64 @@ def test_invalid_records_are_quarantined_until_the_file_is_corrected(spark, tmp_
     assert (corrected.accepted.count(), corrected.rejected.count()) == (1, 0)
 
 
-@pytest.mark.parametrize("mounted", [True, False])
-def test_an_open_quote_spoils_only_its_own_record(spark, tmp_path, monkeypatch, mounted):
-    if not mounted:
-        monkeypatch.setattr(Location, "mounted_path", lambda self: None)
-    cut_off = csv_text([RECORD]) + ",".join(RECORD[:-1]) + ',"01'
-    files = {"../_cut 100%.csv": cut_off, "whole.csv": csv_text([RECORD]).rstrip(), "header.csv": csv_text([])}
-    exports = [{"file_name": name, "archive_year": 2018, "content": content} for name, content in files.items()]
-    unpack_csv_exports(frame(spark, "csv_exports", exports), str(tmp_path / "files"))
-
-    loaded = load_csv(spark, str(tmp_path / "files"), str(tmp_path / "out"))
-    assert loaded.accepted.count() == 2
-    assert rows_of(loaded.rejected, "file_name") == [("../_cut 100%.csv",)]
+def test_an_open_quote_spoils_only_its_own_record(spark, tmp_path):
+    stray_quote = ",".join([*RECORD[:5], 'a 5" disk', *RECORD[6:]])
+    cut_off = f'{csv_text([RECORD])}{stray_quote}\r\n{",".join(RECORD[:-1])},"01'
+    loaded = load_csv(spark, write_csv_file(tmp_path, cut_off), str(tmp_path / "out"))
+    assert rows_of(loaded.accepted, "body") == [('a 5" disk',), ("b",)]
+    assert rows_of(loaded.rejected, "month") == [('"01',)]
 
 
-def test_a_file_cut_at_any_point_keeps_exactly_its_complete_records(spark, tmp_path):
+@pytest.mark.parametrize("shipped_as_table", [False, True])
+def test_a_file_cut_at_any_point_keeps_exactly_its_complete_records(spark, tmp_path, shipped_as_table):
     record = [*RECORD[:5], 'a,""\r\n"b', *RECORD[6:]]
-    first, whole = csv_text([record]), csv_text([record, record])
+    first, whole = (csv_text([record] * count, quoting=csv.QUOTE_ALL) for count in (1, 2))
     cuts = range(len(first), len(whole) + 1)
     # Each cut gets a year of its own, to tell the files apart in the result.
-    exports = [{"file_name": f"{cut}.csv", "archive_year": cut, "content": whole[:cut]} for cut in cuts]
-    unpack_csv_exports(frame(spark, "csv_exports", exports), str(tmp_path / "files"))
+    if shipped_as_table:
+        exports = [{"file_name": f"{cut}.csv", "archive_year": cut, "content": whole[:cut]} for cut in cuts]
+        unpack_csv_exports(frame(spark, "csv_exports", exports), str(tmp_path / "files"))
+    else:
+        for cut in cuts:
+            write_csv_file(tmp_path, whole[:cut], year=cut)
 
     records = message_csv.screen_records(message_csv.read_fields(spark, str(tmp_path / "files")))
     complete = sorted([*cuts, len(whole) - 2, len(whole)])
     assert rows_of(records.where("rejected IS NULL"), "archive_year", "body") == [(cut, record[5]) for cut in complete]
 
 
+def test_files_too_large_for_memory_give_the_same_records(spark, tmp_path):
+    draw, pieces = random.Random(0), ['"', '""', ",", ',"', '",', "\n", "\r\n", "\r", "é"]
+    for number in range(40):
+        label = "#file_name=first+name\n" * (number % 2)
+        folder = write_csv_file(tmp_path, label + "".join(draw.choices(pieces, k=10 * number)), year=number)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        whole, by_lines = (read_records(spark, folder, "archive_year int", limit) for limit in (10**6, 0))
+        assert rows_of(by_lines, *whole.columns) == rows_of(whole) != []
+
+
+def test_unpacked_files_keep_any_name_in_a_bounded_number_of_folders(spark, tmp_path):
+    names = ["../_cut 100%+.csv", "отчёт\t" * 60]
+    files = {**dict.fromkeys(names, csv_text([RECORD, RECORD[1:]])), "header.csv": csv_text([]), "empty.csv": ""}
+    exports = [{"file_name": name, "archive_year": 2018, "content": content} for name, content in files.items()]
+    unpack_csv_exports(frame(spark, "csv_exports", exports), str(tmp_path / "csv"))
+    lines = [{"line_id": 1, "file_name": name, "line_text": text} for name in names for text in ("{", " ", None)]
+    unpack_json_lines(frame(spark, "item_json", lines), str(tmp_path / "json"))
+    assert [path.name for path in tmp_path.glob("*/*") if path.is_dir()] == ["archive_year=2018"]
+
+    loaded = load_csv(spark, str(tmp_path / "csv"), str(tmp_path / "out"))
+    assert (loaded.accepted.count(), rows_of(loaded.rejected, "file_name")) == (2, [(name,) for name in names])
+    rejected = ingest_json(spark, str(tmp_path / "json"), str(tmp_path / "out")).rejected
+    assert rows_of(rejected, "file_name", "line_text") == [(name, "{") for name in names]
+
+
+def test_a_repeated_json_key_is_no_error(spark, tmp_path):
+    line = json.dumps(LINE)[:-1] + ', "hdr": {"Received": "a", "Received": "b"}, "subject": "old", "subject": "new"}'
+    (tmp_path / "items.jsonl").write_text(line)
+    loaded = ingest_json(spark, str(tmp_path / "items.jsonl"), str(tmp_path / "out"))
+    assert rows_of(loaded.accepted, "message_id", "subject") == [(1, "new")]
+
+
 def test_json_lines_are_checked_strictly_and_loaded_once(spark, tmp_path):
     full = LINE | {"message_id": 2**62, "recipient_addresses": [None, "é"], "subject": "", "other": [1]}
     good = [LINE, dict(reversed(LINE.items())), LINE | {"body": None}, full | {"sent_on": "2024-03-31T02:30:00.25"}]
@@ -197,6 +232,20 @@ def test_upserts_survive_compaction_and_repeated_versions(spark, tmp_path):
     assert rows_of(table.read()) == sorted(expected.items())
 
 
+@pytest.mark.parametrize("keys", [["id"], []])
+def test_small_upserts_are_merged_without_rewriting_a_large_table(spark, tmp_path, keys):
+    table = VersionedTable(spark, str(tmp_path), keys, max_upserts=3)
+    table.replace(spark.range(0, 50_000, 1, 1).selectExpr("id", "-1 AS value"))
+    for value in range(8):
+        table.upsert(spark.range(value % 3, value % 3 + 1, 1, 1).selectExpr("id", f"{value} AS value"))
+
+    assert len(list(tmp_path.glob("*-full-*"))) == 1 and len(table.read().inputFiles()) <= 4
+    assert rows_of(table.read().where("value >= 0"), "value") == [(value,) for value in range(5 if keys else 0, 8)]
+    assert table.read().count() == (50_000 if keys else 50_008)
+    needed = " ".join(table.read().inputFiles() + table.read(before=8).inputFiles())
+    assert table.superseded() and not any(folder in needed for folder in table.superseded())
+
+
 def test_workspaces_lie_in_the_shared_folder(spark):
     first, second = new_workspace(spark, "test"), new_workspace(spark, "test")
     assert first != second
