@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailtally.jobs.concurrency import run_together
+from mailtally.operators.materialize import save
 from mailtally.plans.extraction import EXTRACTED, MALFORMED, Extractor
 from mailtally.settings import Settings
 from mailtally.sources import quarantine
@@ -43,13 +44,20 @@ def extract_tree(
 ) -> None:
     """Extract any folder's subtree and append it to a CSV data set; running it twice appends it twice.
 
-    Malformed items are appended to the Parquet table ``<csv_path>_rejects``.
+    Malformed items are appended to the Parquet table ``<csv_path>_rejects``. The items are read once, and files
+    are moved in only when both outputs are complete, so a run that fails to write either adds nothing.
     """
     items, folders, address_book = read_mailbox(spark, source)
     screened = Extractor(folders, address_book, settings).extract_tree(spread(items), root, excluded)
-    messages, rejects = quarantine.split(screened)
-    rejects_path = f"{csv_path.rstrip('/')}_rejects"
-    run_together(spark, [lambda: append_csv(messages, csv_path), lambda: rejects.write.parquet(rejects_path, "append")])
+    messages, rejects = quarantine.split(save(screened).frame)
+    csv_home, rejects_home = Location(spark, csv_path), Location(spark, f"{csv_path.rstrip('/')}_rejects")
+    with csv_home.staging() as new_csv, rejects_home.staging() as new_rejects:
+        writes = [lambda: append_csv(messages, str(new_csv)), lambda: rejects.write.parquet(str(new_rejects))]
+        run_together(spark, writes)
+        for new, home in ((new_rejects, rejects_home), (new_csv, csv_home)):
+            for name in new.names():
+                if name.startswith("part-"):
+                    (new / name).move_to(home / name)
 
 
 def backfill(

@@ -90,6 +90,19 @@ def test_extracting_a_tree_appends_without_touching_earlier_files(spark, tmp_pat
     assert rows_of(spark.read.parquet(f"{target}_rejects"), "reason") == [("no_sent_on",)] * 2
 
 
+def test_a_tree_extraction_that_fails_adds_nothing(spark, tmp_path, monkeypatch):
+    source = write_export(tmp_path / "in", raw_messages=[item(1), item(2, sent_on=None)], mail_folders=TREE)
+
+    def fail(messages, path):
+        assert not any("raw_messages" in file for file in messages.inputFiles()), "the items would be read again"
+        raise OSError("made-up failure")
+
+    monkeypatch.setattr(extraction, "append_csv", fail)
+    with pytest.raises(OSError, match="made-up failure"):
+        extraction.extract_tree(spark, source, str(tmp_path / "mail"), ROOT, [], EXAMPLE_DESK)
+    assert not list(tmp_path.glob("mail*/*"))
+
+
 def test_backfill_skips_finished_years_and_redoes_unfinished_ones(spark, tmp_path, monkeypatch):
     roots = [EXAMPLE_DESK.archive_root(year) for year in (2022, 2023, 2024)]
     items = [item(number, folder_path=root) for number, root in enumerate(roots)]
