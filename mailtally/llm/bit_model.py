@@ -17,7 +17,7 @@ from mailtally.llm.training import sigmoid
 from mailtally.llm.words import NOT_SPACE, Texts
 
 # The contexts are the last bytes at these orders, the word so far, and that together with the word before it.
-ORDERS = (2, 4, 6)
+ORDERS = (2, 4)
 CONTEXTS = len(ORDERS) + 2
 # The gate that selects the weights: which half of the byte, how far into the word, and how well two contexts are known.
 _DEPTHS = np.array([0, 1, 2, 3, 4, 4, 5, 5, 6], np.uint8)
@@ -36,7 +36,8 @@ _COST_UNIT = 2**16
 
 _BYTE_AT_DEPTH = mix(np.arange(1, 16 * 256 + 1, dtype=np.uint64)).astype(np.uint32)
 _ODD = np.uint32(0x9E3779B1)
-_STEP_BYTES = 2**16
+_STEP_BYTES = 2**17
+_CURVATURE_BITS = 1024
 
 
 class Step(NamedTuple):
@@ -94,8 +95,10 @@ class Mixer:
             errors = _ERROR.take(levels)
             self.tally[gate] += np.bincount(levels, minlength=LEVELS)
             gradients[gate, :, 0] = logits @ errors / _LOGIT_UNIT
-            bend = (logits * (errors - errors**2)) @ logits.T / _LOGIT_UNIT**2
-            self.curvature[gate] = 0.9 * self.curvature[gate] + bend
+            # The curvature only sizes the step, so an estimate from the first bits will do.
+            some, their_errors = logits[:, :_CURVATURE_BITS], errors[:_CURVATURE_BITS]
+            bend = (some * (their_errors - their_errors**2)) @ some.T * (len(errors) / len(their_errors))
+            self.curvature[gate] = 0.9 * self.curvature[gate] + bend / _LOGIT_UNIT**2
         change = np.linalg.solve(self.curvature + 20 * np.eye(CONTEXTS), gradients)[..., 0]
         self.weights = np.clip(self.weights + np.clip(change, -0.25, 0.25), -4, 4).astype(np.float32)
 
@@ -164,7 +167,5 @@ def steps(stream: Texts, table_bits: int) -> Iterator[Step]:
 
 
 def _levels(weights: np.ndarray, logits: np.ndarray) -> np.ndarray:
-    mixed = weights @ logits
-    np.rint(mixed, out=mixed).clip(-_MAX_LEVEL, _MAX_LEVEL, out=mixed)
-    mixed += _MAX_LEVEL
-    return mixed.astype(np.intp)
+    levels = np.rint(weights @ logits).astype(np.int16) + _MAX_LEVEL
+    return np.minimum(np.maximum(levels, 0), LEVELS - 1).astype(np.intp)

@@ -42,7 +42,7 @@ from mailtally.llm.words import map_texts, sliced
 class ContextSettings:
     """Each context has ``2 ** table_bits`` buckets of 64 bytes in every task. Larger corpora gain from more."""
 
-    table_bits: int = 17
+    table_bits: int = 18
     shard_bytes: int = 16 * 2**20
 
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailtally.llm.frames import shuffle_partitions, stored, text_bytes
+from mailtally.llm.frames import freeing_shuffles, shuffle_partitions, stored, text_bytes
 
 ARRAY_PIECES = "piece int, values binary"
 _PIECE_LENGTH = 2**15
@@ -79,8 +79,10 @@ def sum_arrays(pieces: DataFrame, length: int, dtype: type) -> np.ndarray:
     partitions = shuffle_partitions(pieces)
     grouped = pieces.withColumn("group", F.floor(F.spark_partition_id() / _SUMMED_AT_ONCE))
     partial = grouped.repartition(partitions, "piece", "group").mapInArrow(add, ARRAY_PIECES)
+    with freeing_shuffles(pieces.sparkSession):
+        summed = partial.repartition("piece").mapInArrow(add, ARRAY_PIECES).collect()
     total = np.zeros(length, dtype)
-    for piece, values in partial.repartition("piece").mapInArrow(add, ARRAY_PIECES).collect():
+    for piece, values in summed:
         total[piece * _PIECE_LENGTH : (piece + 1) * _PIECE_LENGTH] = np.frombuffer(values, dtype)
     return total
 
