@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from mailtally.functions.clock import HOUR
 from mailtally.functions.durations import duration_label, duration_text, in_band
 from mailtally.functions.numbers import div, floor_mean, percent, percent_label
-from mailtally.operators.tallies import Distinct, Tally
 from mailtally.plans.threads import AREA, AREA_THREAD, THREAD, area_spans, closing_spans, media_spans, spans
 from mailtally.settings import Settings
 
@@ -28,6 +27,10 @@ ROW_KEYS = {
     "direct_by_month": "month",
 }
 
+ADDRESSED_REPLY = "is_final_reply AND recipients IS NOT NULL"
+CRM_REPLY = "is_final_reply AND is_crm"
+QUERY_FIGURES = ("emails", "distinct_queries", "crm_queries", "addressed_replies - first_replies AS followups")
+
 
 def years_of(message_table: DataFrame) -> DataFrame:
     """The years of a message table. Take them before ``enrich`` to keep a year that has only spam."""
@@ -45,40 +48,45 @@ def given_years(spark: SparkSession, years: list[int]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(listed).alias("archive_year"))
 
 
-def query_tally() -> Tally:
-    """The counts behind the figures on mail, queries and follow-ups.
+def headline_counts(messages: DataFrame, years: DataFrame | None = None) -> DataFrame:
+    """The yearly counts and the share of replies given directly, from one scan.
 
-    All messages without a ticket count as one more ticket. Follow-ups are ``addressed_replies`` less
-    ``first_replies``, so ticketless replies to the same recipients count as follow-ups of each other.
+    All messages without a ticket count as one more ticket, and such replies to the same recipients as follow-ups
+    of each other. ``final_replies`` adds every media thread to the replies, so an answered one counts twice.
+    Without ``years``, the messages come from ``enrich_with_spam`` and every year among them gets a row.
     """
-    every_row, addressed_reply = F.lit(True), F.expr("is_final_reply AND recipients IS NOT NULL")
-    return Tally(
-        keys=["archive_year"],
-        rows={"emails": every_row, "addressed_replies": addressed_reply},
-        distinct={
-            "distinct_queries": Distinct(["ticket_id"], every_row),
-            "crm_queries": Distinct(["ticket_id"], F.expr("is_final_reply AND is_crm")),
-            "first_replies": Distinct(["recipients", "ticket_id"], addressed_reply),
-        },
+    # Tickets and media threads are counted under one kind of key, so a row is needed twice only if the two differ.
+    counted = "NOT is_spam AND key <=> ticket_id"
+    sums = {
+        "emails": counted,
+        "replies": f"{counted} AND is_final_reply",
+        "direct": f"{counted} AND is_final_reply AND is_direct_reply",
+        "crm_replies": f"{counted} AND {CRM_REPLY}",
+        "addressed_replies": f"{counted} AND {ADDRESSED_REPLY}",
+        "media_mail": "NOT is_spam AND is_media AND key = thread_key",
+    }
+    keys = "if(is_media AND NOT thread_key <=> ticket_id, array(ticket_id, thread_key), array(ticket_id))"
+    addressees = F.expr(f"if({sums['addressed_replies']}, unhex(sha2(recipients, 256)), NULL)")
+    per_key = (
+        (messages if years is None else messages.withColumn("is_spam", F.lit(False)))
+        .selectExpr("*", f"explode({keys}) AS key")
+        .groupBy("archive_year", "key", addressees)
+        .agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in sums.items()))
+        .groupBy("archive_year", "key")
+        .agg(*(F.sum(name).alias(name) for name in sums), F.expr("count_if(addressed_replies > 0) AS first_replies"))
     )
+    if years is not None:
+        per_key = per_key.unionByName(years, allowMissingColumns=True)
 
-
-QUERY_FIGURES = ("emails", "distinct_queries", "crm_queries", "addressed_replies - first_replies AS followups")
-
-
-def headline_counts(messages: DataFrame, years: DataFrame) -> DataFrame:
-    """The yearly counts and the share of replies given directly.
-
-    ``final_replies`` adds every media thread to the replies, so an answered media thread counts twice.
-    """
-    queries = query_tally()
-    replies = {"replies": F.col("is_final_reply"), "direct": F.expr("is_final_reply AND is_direct_reply")}
-    media = {"media_queries": Distinct(["thread_key"], F.expr("is_media AND thread_key IS NOT NULL"))}
-    counts = Tally(queries.keys, {**queries.rows, **replies}, {**queries.distinct, **media}).of(messages)
     final_replies = F.expr("replies + media_queries")
     return (
-        years.join(counts, "archive_year", "left")
-        .fillna(0)
+        per_key.groupBy("archive_year")
+        .agg(
+            *(F.expr(f"zeroifnull(sum({name})) AS {name}") for name in [*sums, "first_replies"]),
+            F.expr("count_if(emails > 0) AS distinct_queries"),
+            F.expr("count_if(crm_replies > 0) AS crm_queries"),
+            F.expr("count_if(media_mail > 0) AS media_queries"),
+        )
         .select(
             "archive_year",
             *map(F.expr, QUERY_FIGURES),
@@ -90,20 +98,27 @@ def headline_counts(messages: DataFrame, years: DataFrame) -> DataFrame:
     )
 
 
-def mean_close_time(messages: DataFrame, years: DataFrame, settings: Settings) -> DataFrame:
-    """The mean duration of the threads that are neither instant nor over the cap, and its label."""
-    duration = F.col("duration_s")
-    kept = closing_spans(messages).where(in_band(duration, settings.close_cap_days))
+def mean_close_time(messages: DataFrame, years: DataFrame | None, settings: Settings) -> DataFrame:
+    """The mean duration of the threads that are neither instant nor over the cap, and its label.
+
+    ``years`` may be left out as for ``headline_counts``.
+    """
+    if years is None:
+        timed_key = F.expr("if(counts_for_close_time AND NOT is_spam, thread_key, NULL)")
+        threads = spans(messages.withColumn("thread_key", timed_key), THREAD)
+    else:
+        threads = closing_spans(messages).unionByName(years, allowMissingColumns=True)
+    is_kept = F.isnotnull("thread_key") & in_band(F.col("duration_s"), settings.close_cap_days)
+    duration = F.when(is_kept, F.col("duration_s"))
     return (
-        kept.unionByName(years, allowMissingColumns=True)
-        .groupBy("archive_year")
+        threads.groupBy("archive_year")
         .agg(F.count(duration).alias("threads"), floor_mean(duration).alias("mean_s"))
         .withColumn("label", duration_label(F.col("mean_s")))
     )
 
 
-def general_statistics(messages: DataFrame, years: DataFrame, settings: Settings) -> DataFrame:
-    """The nine headline figures of each year as text, one per row."""
+def general_statistics(messages: DataFrame, years: DataFrame | None, settings: Settings) -> DataFrame:
+    """The nine headline figures of each year as text, one per row. ``years`` is as for ``headline_counts``."""
     counts = ("emails", "distinct_queries", "crm_queries", "followups", "final_replies", "direct_replies")
     figures = {name: F.col(name).cast("string") for name in counts} | {
         "direct_pct": percent_label(F.col("direct_pct")),

@@ -34,6 +34,12 @@ def enrich(messages: DataFrame, settings: Settings) -> DataFrame:
     return messages.where(is_reported).withColumns(tidied).withColumns(derived)
 
 
+def enrich_with_spam(messages: DataFrame, settings: Settings) -> DataFrame:
+    """As ``enrich``, but spam stays and is marked ``is_spam``, so that a year with nothing else is still seen."""
+    is_reported, tidied, derived = _enrichment(settings)
+    return messages.withColumns(tidied).withColumns(derived | {"is_spam": ~is_reported})
+
+
 @cache
 def _enrichment(settings: Settings) -> tuple[Column, dict[str, Column], dict[str, Column]]:
     path = F.col("full_path")

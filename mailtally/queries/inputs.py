@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mailtally.plans.address_book import AddressBook
 from mailtally.plans.extraction import Extractor
 from mailtally.plans.report import years_of
-from mailtally.plans.threads import enrich
+from mailtally.plans.threads import enrich, enrich_with_spam
 from mailtally.settings import Settings
 from mailtally.sources.tables import read_table, spread
 
@@ -36,6 +36,11 @@ def messages(spark: SparkSession, data_dir: str, settings: Settings) -> DataFram
     return enrich(read_table(spark, data_dir, "message_log"), settings)
 
 
+def messages_with_spam(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """``messages`` with the spam only marked, for figures that list every year without a scan for that."""
+    return enrich_with_spam(read_table(spark, data_dir, "message_log"), settings)
+
+
 def message_texts(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """``messages`` for queries that work through every body, and so need all cores."""
     return enrich(spread(read_table(spark, data_dir, "message_log")), settings)

@@ -40,8 +40,7 @@ def publish_report_tables(
 
 def general_statistics(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK) -> DataFrame:
     """Report table: nine labelled headline figures per year."""
-    messages = inputs.messages(spark, data_dir, settings)
-    return report.general_statistics(messages, inputs.years(spark, data_dir), settings)
+    return report.general_statistics(inputs.messages_with_spam(spark, data_dir, settings), None, settings)
 
 
 def media_histogram(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK) -> DataFrame:
@@ -77,12 +76,12 @@ def direct_by_month(spark: SparkSession, data_dir: str, settings: Settings = EXA
 
 def headline_counts(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK) -> DataFrame:
     """The yearly counts of mail, queries, follow-ups and replies as numbers."""
-    return report.headline_counts(inputs.messages(spark, data_dir, settings), inputs.years(spark, data_dir))
+    return report.headline_counts(inputs.messages_with_spam(spark, data_dir, settings))
 
 
 def mean_close_time(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK) -> DataFrame:
     """The mean weekend-adjusted time to close a query, per year."""
-    return report.mean_close_time(inputs.messages(spark, data_dir, settings), inputs.years(spark, data_dir), settings)
+    return report.mean_close_time(inputs.messages_with_spam(spark, data_dir, settings), None, settings)
 
 
 def media_summary(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_DESK) -> DataFrame:

@@ -1,19 +1,39 @@
 """Exact running counts, distinct counts included."""
 
 from abc import abstractmethod
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailtally.functions.clock import plus_hours, whole_hour
-from mailtally.operators.tallies import Distinct, Tally
+from mailtally.functions.text import digest
+from mailtally.operators.materialize import save
 from mailtally.plans.extraction import mail_only
-from mailtally.plans.report import QUERY_FIGURES, area_month_counts, query_tally, reply_counts
+from mailtally.plans.report import ADDRESSED_REPLY, CRM_REPLY, QUERY_FIGURES, area_month_counts, reply_counts
 from mailtally.plans.threads import AREA, enrich
 from mailtally.settings import Settings
 from mailtally.sources.versioned import VersionedTable
 from mailtally.streaming.live import LiveTable
 
+_PARTS_OF_A_VALUE = 1024
+
+
+class Distinct(NamedTuple):
+    """The distinct combinations of ``columns`` among rows that meet ``where``. Null equals null."""
+
+    columns: Sequence[str]
+    where: Column
+
+
+class Tally(NamedTuple):
+    """Named counts per group: of the rows that meet a condition, and of distinct values."""
+
+    keys: Sequence[str]
+    rows: Mapping[str, Column]
+    distinct: Mapping[str, Distinct]
+
 
 class AreaMonthReplies(LiveTable):
     """Final and direct replies per year, area and month, from a stream of messages."""
@@ -36,16 +56,15 @@ class AreaMonthReplies(LiveTable):
 class LiveTally(LiveTable):
     """A ``Tally`` of a stream, although Spark cannot count distinct values in one.
 
-    The state has an entry for every distinct value, with the times of the first and the last batch that
-    held it. A value is new exactly when the two are equal, and the stored count grows by the new ones.
-    Unlike ``dropDuplicates``, this merges the rows of a hot value before the shuffle. One more entry per
-    group holds the running row counts.
+    The state lets each value pass once, and a batch adds its rows and new values to the groups that it touches.
+    A hot value is first thinned out in several parts, by the column ``spread_by``, so that no task gets all its rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, tally: Tally):
+    def __init__(self, spark: SparkSession, path: str, tally: Tally, spread_by: str):
         super().__init__(spark, path)
         self.table = VersionedTable(spark, f"{path}/counts", tally.keys)
         self._tally = tally
+        self._spread_by = spread_by
 
     @abstractmethod
     def counted_rows(self, stream: DataFrame) -> DataFrame:
@@ -53,33 +72,27 @@ class LiveTally(LiveTable):
 
     def changes(self, stream: DataFrame) -> DataFrame:
         keys, rows, distinct = self._tally
-        values = [
-            F.when(where, F.array(*(F.col(name).cast("string") for name in columns)))
-            for columns, where in distinct.values()
-        ]
-        entries = F.posexplode(F.array(F.array().cast("array<string>"), *values)).alias("_entry", "_value")
-        is_new = F.expr("min(_batch_time) = max(_batch_time) AS _new")
-        return (
-            self.counted_rows(stream)
-            .select(*keys, *(where.alias(name) for name, where in rows.items()), entries)
+        counted = self.counted_rows(stream)
+        values = F.array(*(F.when(where, digest(*columns)) for columns, where in distinct.values()))
+        part = F.pmod(F.xxhash64(self._spread_by), F.lit(_PARTS_OF_A_VALUE))
+        new_values = (
+            counted.select(*keys, part.alias("_part"), F.posexplode(values).alias("_entry", "_value"))
             .where("_value IS NOT NULL")
-            .withColumn("_batch_time", F.current_timestamp())
-            .groupBy(*keys, "_entry", "_value")
-            .agg(is_new, *(F.count_if(name).alias(name) for name in rows))
+            .dropDuplicates()
+            .drop("_part")
+            .dropDuplicates()
+            .select(*keys, *((F.col("_entry") == number).alias(name) for number, name in enumerate(distinct)))
         )
+        flags = counted.select(*keys, *(where.alias(name) for name, where in rows.items()))
+        return new_values.unionByName(flags, allowMissingColumns=True)
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
-        keys, rows, distinct = self._tally
-        entry = F.col("_entry")
-        parts = changed.select(
-            *keys,
-            *(F.when(entry == 0, F.col(name)).alias(name) for name in rows),
-            *(((entry == n) & F.col("_new")).cast("bigint").alias(name) for n, name in enumerate(distinct, 1)),
-        )
+        keys, names = list(self._tally.keys), [*self._tally.rows, *self._tally.distinct]
+        counts = save(changed.groupBy(keys).agg(*(F.count_if(name).alias(name) for name in names))).frame
         if self.table.exists(before=batch_id):
-            parts = parts.unionByName(self.table.read(before=batch_id))
-        totals = [F.max(name).alias(name) for name in rows] + [F.sum(name).alias(name) for name in distinct]
-        self.table.replace(parts.groupBy(*keys).agg(*totals), batch_id)
+            earlier = self.table.read(before=batch_id).join(counts, keys, "semi")
+            counts = counts.unionByName(earlier).groupBy(keys).agg(*(F.sum(name).alias(name) for name in names))
+        self.table.upsert(counts, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -89,7 +102,17 @@ class HeadlineCounts(LiveTally):
     """Each year's mail, distinct queries, CRM queries and follow-ups, from a stream of messages."""
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings):
-        super().__init__(spark, path, query_tally())
+        every_row, addressed_reply = F.lit(True), F.expr(ADDRESSED_REPLY)
+        tally = Tally(
+            keys=["archive_year"],
+            rows={"emails": every_row, "addressed_replies": addressed_reply},
+            distinct={
+                "distinct_queries": Distinct(["ticket_id"], every_row),
+                "crm_queries": Distinct(["ticket_id"], F.expr(CRM_REPLY)),
+                "first_replies": Distinct(["recipients", "ticket_id"], addressed_reply),
+            },
+        )
+        super().__init__(spark, path, tally, spread_by="sent_at")
         self._settings = settings
 
     def counted_rows(self, stream: DataFrame) -> DataFrame:
@@ -107,7 +130,7 @@ class HourlyArrivals(LiveTally):
         is_late = F.col("filed_at") > plus_hours(F.col("sent_on"), late_after_hours)
         mails = Distinct(["sent_on", "sender_address", "subject"], every_row)
         tally = Tally(["hour_start"], {"items": every_row, "late_items": is_late}, {"distinct_mails": mails})
-        super().__init__(spark, path, tally)
+        super().__init__(spark, path, tally, spread_by="filed_at")
         self._settings = settings
 
     def counted_rows(self, stream: DataFrame) -> DataFrame:

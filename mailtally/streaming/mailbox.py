@@ -1,13 +1,12 @@
 """Streams of mailbox items and of their changes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from mailtally.plans.changes import winning_changes
 from mailtally.plans.extraction import EXTRACTED, Extractor
 from mailtally.schemas import ITEM
 from mailtally.sources import quarantine
-from mailtally.sources.partitions import replace_partitions
 from mailtally.sources.quarantine import Loaded
 from mailtally.sources.versioned import VersionedTable
 from mailtally.streaming.live import LiveTable
@@ -16,27 +15,28 @@ from mailtally.streaming.live import LiveTable
 class ExtractedMessages(LiveTable):
     """The message table of all archives, from a stream of items. Needs no state.
 
-    Each batch has its own folders, ``messages/status=.../archive_year=N/batch=M``, so it is stored once.
+    Each batch is a version of a table divided by status and year, so it is stored once and merged with others later.
     """
 
     def __init__(self, spark: SparkSession, path: str, extractor: Extractor):
         super().__init__(spark, path)
+        schema = StructType([field for field in EXTRACTED if field.name != "archive_year"])
+        schema.add("status", StringType()).add(EXTRACTED["archive_year"])
+        self.table = VersionedTable(spark, f"{path}/messages", [], partition_by=schema.names[-2:], schema=schema)
         self._extractor = extractor
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return stream.select(*ITEM.names)
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
-        rows = quarantine.with_status(self._extractor.extract_archives(changed))
-        partitions = dict.fromkeys(["status", "archive_year", "batch"], ())
-        replace_partitions(rows.withColumn("batch", F.lit(batch_id)), f"{self.path}/messages", partitions)
+        self.table.upsert(quarantine.with_status(self._extractor.extract_archives(changed)), batch_id)
 
     def read(self) -> DataFrame:
         return self.loaded().accepted
 
     def loaded(self) -> Loaded:
         """The stored messages and the quarantined items."""
-        return quarantine.read_screened(self.spark, f"{self.path}/messages", EXTRACTED)
+        return quarantine.split(self.table.read().select(*EXTRACTED.names, "status"))
 
 
 class ItemFolders(LiveTable):

@@ -1,17 +1,25 @@
 """Live views of threads, from a stream of messages in any order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mailtally.functions.clock import plus_hours
 from mailtally.operators.lookups import SkewedJoin
-from mailtally.operators.materialize import save
-from mailtally.plans.service import first_answers
+from mailtally.operators.materialize import Saved, save
 from mailtally.plans.threads import THREAD, enrich, spans, threaded
 from mailtally.settings import Settings
 from mailtally.sources.versioned import VersionedTable
 from mailtally.streaming.live import LiveTable
 
+_REPLY_LOG = (
+    StructType()
+    .add("archive_year", "integer")
+    .add("thread_key", "string")
+    .add("replied_at", "timestamp_ntz")
+    .add("bucket", "integer")
+)
+
 
 class ThreadDurations(LiveTable):
     """Every thread's size, span and weekend-adjusted duration. A batch writes only the threads it touches."""
@@ -35,54 +43,73 @@ class ThreadDurations(LiveTable):
 class OverdueThreads(LiveTable):
     """Alerts for threads whose first question had no final reply in time.
 
-    The clock is the latest send time seen, so a thread falls due without any further mail of its own.
-    A late question can make any earlier reply the answer. Reply times are therefore kept as rows of a
-    narrow ``history`` table, and not as state that one busy thread could outgrow. A batch judges anew
-    only the threads that it touches; ``alerts`` holds those not answered in time, due or not yet due.
+    The ``clock``, one row with the latest send time seen, makes a thread fall due without further mail of its own.
+    The state holds each thread's earliest question and earliest reply, and a batch upserts into ``alerts`` only
+    the threads that it touches. That reply is the answer unless it came before the question. Only for such threads
+    does a batch look into ``replies``, the log of reply times, and then only into their buckets.
     """
 
-    def __init__(self, spark: SparkSession, path: str, settings: Settings, due_after_hours: int = 48):
+    def __init__(
+        self, spark: SparkSession, path: str, settings: Settings, due_after_hours: int = 48, reply_buckets: int = 16
+    ):
         super().__init__(spark, path)
-        self.history = VersionedTable(spark, f"{path}/history", keys=[])
         self.alerts = VersionedTable(spark, f"{path}/alerts", THREAD)
+        self.clock = VersionedTable(spark, f"{path}/clock", keys=[])
+        self.replies = VersionedTable(spark, f"{path}/replies", [], partition_by=["bucket"], schema=_REPLY_LOG)
         self._settings = settings
         self._due_after_hours = due_after_hours
+        self._reply_buckets = reply_buckets
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        # Mail that is neither question nor final reply only moves the clock, and needs no thread.
-        return enrich(stream, self._settings).selectExpr(
-            "archive_year",
-            "if(is_question OR is_final_reply, thread_key, NULL) AS thread_key",
-            "is_question",
-            "is_final_reply",
-            "sent_at",
+        # A mail updates its thread's entry, and a reply also one of its own. Other mail only moves the clock.
+        thread_key = F.expr("if(is_question OR is_final_reply, thread_key, NULL)")
+        entries = F.expr("if(is_final_reply AND thread_key IS NOT NULL, array(NULL, sent_at), array(NULL))")
+        return (
+            enrich(stream, self._settings)
+            .withColumn("thread_key", thread_key)
+            .withColumn("replied_at", F.explode(entries))
+            .groupBy(*THREAD, "replied_at")
+            .agg(
+                F.expr("min(sent_at) FILTER (WHERE is_question) AS asked_at"),
+                F.expr("min(sent_at) FILTER (WHERE is_final_reply) AS answered_at"),
+                F.expr("max(sent_at) AS now"),
+            )
         )
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
-        thread = F.struct(*THREAD).alias("thread")
-        reply_time = F.expr("if(is_final_reply AND thread_key IS NOT NULL, sent_at, NULL) AS replied_at")
-        news = save(
-            changed.groupBy(*THREAD, "is_question", "is_final_reply", reply_time)
-            .agg(F.min("sent_at").alias("sent_at"), F.max("sent_at").alias("latest_at"))
-            .drop("replied_at")
-        )
-        self.history.upsert(news.frame, batch_id)
-        history = self.history.read()
-
-        touched = SkewedJoin(history.select("*", thread), "thread", ["sent_at"]).join(
-            threaded(news.frame).select(thread).distinct(), news.bytes, "semi"
-        )
-        watched = (
-            first_answers(touched)
-            .withColumn("due_at", plus_hours(F.col("asked_at"), self._due_after_hours))
-            .select(*THREAD, "asked_at", "due_at", "answered_at")
-            .where("answered_at IS NULL OR answered_at > due_at")
-        )
-        if self.alerts.exists(before=batch_id):
-            earlier = self.alerts.read(before=batch_id).drop("is_due")
-            watched = watched.unionByName(earlier.join(news.frame.select(*THREAD).distinct(), list(THREAD), "anti"))
-        clock = history.agg(F.max("latest_at")).scalar()
-        self.alerts.replace(watched.withColumn("is_due", F.col("due_at") < clock), batch_id)
+        is_early = F.expr("thread_key IS NOT NULL AND (answered_at < asked_at) IS TRUE")
+        news = save(changed, early_buckets=F.collect_set(F.when(is_early, self._bucket())))
+        replies = news.frame.where("replied_at IS NOT NULL").select(*THREAD, "replied_at", self._bucket())
+        self.replies.upsert(replies.hint("rebalance", "bucket"), batch_id)
+
+        asked = threaded(news.frame).where("asked_at IS NOT NULL").select(*THREAD, "asked_at", "answered_at")
+        if news.observed["early_buckets"]:
+            asked = asked.where(~is_early).unionByName(self._answers_from_log(asked.where(is_early), news))
+        due_at = plus_hours(F.col("asked_at"), self._due_after_hours).alias("due_at")
+        self.alerts.upsert(asked.select(*THREAD, "asked_at", due_at, "answered_at"), batch_id)
+
+        times = news.frame.select("now")
+        if self.clock.exists(before=batch_id):
+            times = times.union(self.clock.read(before=batch_id))
+        self.clock.replace(times.agg(F.max("now").alias("now")), batch_id)
 
     def read(self) -> DataFrame:
-        return self.alerts.read().where("is_due").drop("is_due")
+        is_due = F.col("due_at") < self.clock.read().scalar()
+        return self.alerts.read().where(is_due & F.expr("answered_at IS NULL OR answered_at > due_at"))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*THREAD), F.lit(self._reply_buckets)).alias("bucket")
+
+    def _answers_from_log(self, threads: DataFrame, news: Saved) -> DataFrame:
+        thread = F.struct(*THREAD).alias("thread")
+        questions = threads.select(thread, "asked_at")
+        log = self.replies.read().where(F.col("bucket").isin(*news.observed["early_buckets"]))
+        return (
+            SkewedJoin(log.select(thread, "replied_at"), "thread", ["replied_at"])
+            .join(questions, news.bytes)
+            .where("replied_at >= asked_at")
+            .unionByName(questions, allowMissingColumns=True)
+            .groupBy("thread", "asked_at")
+            .agg(F.min("replied_at").alias("answered_at"))
+            .select("thread.*", "asked_at", "answered_at")
+        )

@@ -17,7 +17,7 @@ from mailtally.streaming.live import LiveTable
 from mailtally.streaming.mailbox import ExtractedMessages, ItemFolders
 from mailtally.streaming.replay import replay
 from mailtally.streaming.threads import OverdueThreads, ThreadDurations
-from tests.factories import at, frame, message, rows_of
+from tests.factories import at, frame, item, message, rows_of
 from tests.oracle import assert_matches_sql
 
 
@@ -96,6 +96,33 @@ def test_alerts_are_raised_by_the_clock_and_corrected_by_late_mail(spark, tmp_pa
     assert alerts_after("2024-01-01 09:00", ticket_id="1") == [(at("2024-01-03 09:00"), at("2024-01-05 09:00"))]
 
 
+def test_a_small_batch_neither_rereads_all_replies_nor_rewrites_all_alerts(spark, tmp_path):
+    live = OverdueThreads(spark, str(tmp_path), EXAMPLE_DESK)
+    times = {"2024-01-10 09:00": False, "2024-01-20 09:00": True}
+    history = [message(time, ticket_id=str(n), is_final_reply=reply) for n in range(99) for time, reply in times.items()]
+    deliver(live, "message_log", frame(spark, "message_log", history))
+
+    # The other buckets are damaged on purpose, so that reading any of them fails.
+    own_bucket = live.replies.read().where("thread_key = '7'").first().bucket
+    for file in tmp_path.glob("replies/*/bucket=*/*.parquet"):
+        if file.parent.name != f"bucket={own_bucket}":
+            file.write_bytes(b"damaged")
+    for time in ("2024-01-02 09:00", "2024-01-11 09:00"):
+        deliver(live, "message_log", frame(spark, "message_log", [message(time, ticket_id="7", is_final_reply=True)]))
+
+    assert [spark.read.parquet(str(folder)).count() for folder in sorted(tmp_path.glob("alerts/0*"))] == [99, 1, 1]
+    assert live.read().count() == 98
+
+
+def test_a_batch_writes_only_the_hours_that_it_touches(spark, tmp_path):
+    live = HourlyArrivals(spark, str(tmp_path), EXAMPLE_DESK)
+    for hours in (range(10, 20), [10]):
+        items = [item(hour, sent_on=at(f"2024-01-08 {hour}:30")) for hour in hours]
+        deliver(live, "raw_messages", frame(spark, "raw_messages", items))
+    assert [spark.read.parquet(str(folder)).count() for folder in sorted(tmp_path.glob("counts/0*"))] == [10, 1]
+    assert rows_of(live.read(), "items", "distinct_mails") == [(1, 1)] * 9 + [(2, 1)]
+
+
 def test_a_stream_compacts_its_table_as_it_goes(spark, awkward_export, tmp_path):
     live = ThreadDurations(spark, str(tmp_path / "live table"), EXAMPLE_DESK)
     live.table = VersionedTable(spark, str(tmp_path / "threads"), THREAD, max_upserts=2)
@@ -109,7 +136,7 @@ def test_an_ordered_replay_delivers_its_batches_in_time_order(spark, awkward_exp
     live = HourlyArrivals(spark, str(tmp_path), EXAMPLE_DESK)
     replay(inputs.items(spark, awkward_export), "raw_messages", live, order_by="filed_at")
     batches = [rows_of(spark.read.parquet(str(folder)), "filed_at") for folder in sorted(tmp_path.glob("arrivals/*"))]
-    assert len(batches) == len(list(tmp_path.glob("counts/*-full-*"))) == 3
+    assert len(batches) == len(list(tmp_path.glob("counts/*-upsert-*"))) == 3
     assert all(earlier[-1] < later[0] for earlier, later in pairwise(batches))
 
 
