@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailtally.functions.numbers import floor_div
+from mailtally.operators.materialize import save
 
 
 def week_of(at: Column) -> Column:
@@ -41,7 +42,8 @@ def with_neighbours(
     directions = {previous: ("lag", "_last"), following: ("lead", "_first")}
     directions.pop(None, None)
     week = [*keys, "_week"]
-    marked = events.withColumns({"_week": week_of(F.col(order[0])), "_mark": mark})
+    # Both windows read the events, which are therefore computed once.
+    marked = save(events).frame.withColumns({"_week": week_of(F.col(order[0])), "_mark": mark})
 
     across = Window.partitionBy(*keys).orderBy("_week")
     from_other_weeks = [

@@ -1,7 +1,5 @@
 """The distribution of thread durations, and what the report's averages hide. Inputs come from ``enrich``."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,21 +80,22 @@ def slowest_threads(messages: DataFrame, per_area: int = 10) -> DataFrame:
 
 def duration_band_losses(messages: DataFrame, settings: Settings) -> DataFrame:
     """How many threads each of the report's three averages keeps, and leaves out as instant or too long."""
-    duration = F.col("duration_s")
-
-    def losses(scope: str, spans: DataFrame, cap_days: int) -> DataFrame:
-        return spans.groupBy("archive_year", F.lit(scope).alias("scope")).agg(
+    scopes = f"""stack(3,
+        'overall', counts_for_close_time, '', {settings.close_cap_days},
+        'media', is_media, '', {settings.media_cap_days},
+        'area', NOT is_direct_reply, area, {settings.area_cap_days}
+    ) AS (scope, is_in_scope, part, cap_days)"""
+    scoped = threads.threaded(messages).selectExpr(*THREAD, "sent_at", scopes).where("is_in_scope")
+    duration, cap = F.col("duration_s"), F.col("cap_days").cast("long") * DAY
+    return (
+        threads.spans(scoped, [*THREAD, "scope", "part", "cap_days"])
+        .groupBy("archive_year", "scope")
+        .agg(
             F.count_if(duration == 0).alias("instant"),
-            F.count_if(in_band(duration, cap_days)).alias("kept"),
-            F.count_if(duration >= cap_days * DAY).alias("over_cap"),
+            F.count_if(duration.between(1, cap - 1)).alias("kept"),
+            F.count_if(duration >= cap).alias("over_cap"),
         )
-
-    scopes = [
-        losses("overall", threads.closing_spans(messages), settings.close_cap_days),
-        losses("media", threads.media_spans(messages), settings.media_cap_days),
-        losses("area", threads.area_spans(messages), settings.area_cap_days),
-    ]
-    return reduce(DataFrame.union, scopes)
+    )
 
 
 def weekend_rule_gap(messages: DataFrame) -> DataFrame:

@@ -113,7 +113,7 @@ def mail_bursts(messages: DataFrame, max_gap_s: int = 120, min_messages: int = 1
     covered = bursts.withColumn("slot", F.explode(F.sequence(first_slot, last_slot)))
     burst_slots = save(covered.select(thread_slot, *figures))
     return (
-        SkewedJoin(slotted.select(thread_slot, "sender").distinct(), "thread_slot", ["sender"])
+        SkewedJoin(slotted.select(thread_slot, "sender", "sent_at"), "thread_slot", ["sender", "sent_at"])
         .join(burst_slots.frame, burst_slots.bytes)
         .groupBy("thread_slot.archive_year", "thread_slot.thread_key", *figures)
         .agg(F.count_distinct("sender").alias("senders"))

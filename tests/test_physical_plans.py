@@ -57,6 +57,16 @@ def test_workload_takes_one_scan_and_no_join(spark, small_export, plan_of):
     assert "Join" not in plan
 
 
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [("general_statistics", 2), ("headline_counts", 1), ("mean_close_time", 1), ("duration_band_losses", 1)],
+)
+def test_figures_take_few_scans_and_do_not_multiply_rows_for_distinct_counts(spark, small_export, plan_of, name, scans):
+    plan = plan_of(ANALYSES[name](spark, small_export))
+    assert plan.count("ReadSchema") == scans
+    assert "Expand" not in plan and not re.search(r"\) Exchange\nInput .*\brecipients#", plan)
+
+
 @pytest.mark.parametrize("name", ["slowest_threads", "audit_sample", "area_top_helpers"])
 def test_top_rows_are_picked_before_the_shuffle(spark, small_export, plan_of, name):
     assert re.search(r"WindowGroupLimit\n.*\nArguments: .*Partial", plan_of(ANALYSES[name](spark, small_export)))
