@@ -1,5 +1,7 @@
 """Community detection by greedy modularity merging."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,12 +10,12 @@ from mailtally.operators.lookups import SkewedJoin
 from mailtally.operators.materialize import Saved, save
 
 
-def modularity_groups(edges: DataFrame, max_merges: int = 20, tolerance: float = 0.005) -> DataFrame:
+def modularity_groups(edges: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """A group ``label`` for every ``node`` on an undirected ``source``-``target`` edge with a ``weight``.
 
     Every node starts as a group. In each step every group joins the neighbour that raises modularity
     most, provided that the neighbour is the larger one, which keeps two groups from swapping places.
-    The graph then shrinks to one node per group. Merging ends once a step gains less than ``tolerance``;
+    The graph then shrinks to one node per group. Merging ends once a step gains at most ``tolerance``;
     after that, single nodes may move to a better group.
 
     ``degree`` is a node's total edge weight. With whole-number weights the order of edges does not matter.
@@ -24,10 +26,10 @@ def modularity_groups(edges: DataFrame, max_merges: int = 20, tolerance: float =
     if not total:
         return members
 
-    for step in range(max_merges):
+    for step in count():
         moves = save(_merges(links, total), gain=F.zeroifnull(F.sum("gain")))
         members = relabel(members, "label", "node", moves)
-        if 2 * moves.observed["gain"] / total < tolerance:
+        if 2 * moves.observed["gain"] / total <= tolerance:
             break
         merged = relabel(relabel(links.frame, "node", "neighbour", moves), "neighbour", "node", moves)
         links = save(merged.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")), step)

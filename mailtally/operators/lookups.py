@@ -5,6 +5,7 @@ the tasks, and the large side does not move. Any other is joined by a shuffle wi
 """
 
 import math
+import sys
 from collections.abc import Callable
 from functools import cached_property
 
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailtally.functions.constants import constant_lookup
+from mailtally.functions.text import digest
 from mailtally.operators.frequent import MIN_SHARE, frequent_values
 from mailtally.operators.materialize import FIELD_BYTES, total_bytes
 
@@ -95,20 +97,25 @@ class ArrayLookup:
         self._table = table.select("key", "value")
         self._bytes = table_bytes
 
-    def translate(self, rows: DataFrame, row_id: str, source: str, target: str) -> DataFrame:
-        """Add the array ``target``: the value of each element of ``source``, or null where it has none."""
+    def translate(self, rows: DataFrame, spread_by: str, source: str, target: str) -> DataFrame:
+        """Add the array ``target``: the value of each element of ``source``, or null where it has none.
+
+        ``spread_by`` names a column that varies among rows with the same array. It need not be unique.
+        """
         if self._bytes <= min(_INLINE_BYTES, broadcast_limit(rows.sparkSession)):
             return rows.withColumn(target, F.transform(source, self._inline_value))
 
-        elements = rows.select(row_id, F.posexplode(source).alias("position", "key"))
-        found = (
-            SkewedJoin(elements, "key", [row_id])
-            .join(self._table, self._bytes)
-            .groupBy(row_id)
-            .agg(F.map_from_entries(F.collect_list(F.struct("position", "value"))).alias("_found"))
+        keyed = rows.withColumn("_array", digest(source))
+        arrays = keyed.select("_array", source).dropDuplicates(["_array"])
+        translated = (
+            SkewedJoin(arrays.select("_array", F.posexplode(source).alias("position", "key")), "key", ["_array"])
+            .join(self._table, self._bytes, "left")
+            .groupBy("_array")
+            .agg(F.sort_array(F.collect_list(F.struct("position", "value")))["value"].alias("_values"))
         )
-        values = F.transform(source, lambda _, position: F.try_element_at("_found", position))
-        return rows.join(found, row_id, "left").withColumn(target, values).drop("_found")
+        joined = SkewedJoin(keyed, "_array", [spread_by]).join(translated, sys.maxsize, "left")
+        # A null or empty array has no elements to translate, and is its own result.
+        return joined.withColumn(target, F.coalesce("_values", source)).drop("_array", "_values")
 
     @cached_property
     def _inline_value(self) -> Callable[[Column], Column]:
