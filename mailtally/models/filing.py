@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from mailtally.functions import paths
 from mailtally.functions.addresses import is_outsider
 from mailtally.functions.constants import constant_lookup
-from mailtally.models.vocabulary import evidence_per_text, key_words, mail_text, word_counter, words
+from mailtally.models.vocabulary import Vocabulary, case_of, key_words, mail_text, words
 from mailtally.plans.extraction import mail_only
 from mailtally.settings import Settings
 
+_WEIGHT_PRECISION = 10
+
 
 def route_to_area(items: DataFrame, settings: Settings, train_year: int, score_year: int) -> DataFrame:
     """Each question's true ``area``, the one that naive Bayes predicts, and the ``confidence`` of that.
@@ -32,30 +34,34 @@ def route_to_area(items: DataFrame, settings: Settings, train_year: int, score_y
     if not sizes:
         return scored.select(*identity, F.expr("string(NULL) AS predicted_area"), F.expr("double(NULL) AS confidence"))
 
-    areas, counter = sorted(sizes), word_counter(key_words(training))
+    areas, vocabulary = sorted(sizes), Vocabulary(key_words(training))
+    training, scored = (vocabulary.with_features(vocabulary.with_slots(texts)) for texts in (training, scored))
     numbered = StringIndexerModel.from_labels(areas, "label", "area_index").transform(training)
-    bayes = NaiveBayes(labelCol="area_index", smoothing=1 / evidence_per_text(sum(sizes.values())))
-    model = bayes.fit(counter.transform(numbered))
-    return model.transform(counter.transform(scored)).select(
+    model = NaiveBayes(labelCol="area_index").fit(numbered)
+    return model.transform(scored).select(
         *identity,
         F.get(F.lit(areas), F.col("prediction").cast("int")).alias("predicted_area"),
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
     )
 
 
-def detect_spam(items: DataFrame, settings: Settings, train_year: int, score_year: int) -> DataFrame:
+def detect_spam(
+    items: DataFrame, settings: Settings, train_year: int, score_year: int, max_iterations: int = 20
+) -> DataFrame:
     """Whether each outside mail was ``filed_as_spam``, and its ``spam_score`` between 0 and 1."""
     is_spam = paths.is_spam(F.col("folder_path"), settings)
     training, scored = (_examples(items, is_spam, year, settings) for year in (train_year, score_year))
-    return _probabilities(training, scored).toDF("message_id", "filed_as_spam", "spam_score")
+    return _probabilities(training, scored, max_iterations).toDF("message_id", "filed_as_spam", "spam_score")
 
 
-def predict_direct_reply(items: DataFrame, settings: Settings, train_year: int, score_year: int) -> DataFrame:
+def predict_direct_reply(
+    items: DataFrame, settings: Settings, train_year: int, score_year: int, max_iterations: int = 20
+) -> DataFrame:
     """Whether the desk answered each question alone, and the ``direct_probability`` that it would."""
     is_direct = F.col("folder_path").contains(settings.direct_marker)
     questions = _questions(items, settings)
     training, scored = (_examples(questions, is_direct, year, settings) for year in (train_year, score_year))
-    return _probabilities(training, scored).toDF("message_id", "is_direct_reply", "direct_probability")
+    return _probabilities(training, scored, max_iterations).toDF("message_id", "is_direct_reply", "direct_probability")
 
 
 def _questions(items: DataFrame, settings: Settings) -> DataFrame:
@@ -66,27 +72,29 @@ def _questions(items: DataFrame, settings: Settings) -> DataFrame:
 def _examples(items: DataFrame, label: Column, year: int, settings: Settings) -> DataFrame:
     in_archive = paths.is_below(F.col("folder_path"), settings.archive_root(year))
     mail = mail_only(items, settings).where(in_archive & is_outsider(F.col("sender_address"), settings))
-    return mail.select("message_id", label.alias("label"), words(mail_text()).alias("words"))
+    return mail.select("message_id", case_of("sender_address"), label.alias("label"), words(mail_text()).alias("words"))
 
 
-def _probabilities(training: DataFrame, scored: DataFrame) -> DataFrame:
+def _probabilities(training: DataFrame, scored: DataFrame, max_iterations: int) -> DataFrame:
     """The scored examples with the probability of a true label, from a logistic regression on key words."""
-    vocabulary = key_words(training)
-    if not vocabulary:
+    vocabulary = Vocabulary(key_words(training))
+    if not vocabulary.size:
         base_rate = training.agg(F.expr("(count_if(label) + 1) / (count(*) + 2)")).scalar()
         return scored.select("message_id", "label", base_rate)
 
-    counter = word_counter(vocabulary, binary=True)
-    features = counter.transform(training).selectExpr("features", "double(label) AS target").persist()
-    regression = LogisticRegression(labelCol="target", regParam=0.003, standardization=False, maxIter=20, tol=1e-4)
+    present = vocabulary.with_features(vocabulary.with_slots(training), binary=True)
+    features = present.selectExpr("features", "double(label) AS label").persist()
+    # The penalty is a fixed prior, which evidence outweighs. Spark expects it per example.
+    penalty = _WEIGHT_PRECISION / features.count()
+    regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=max_iterations, tol=1e-4)
     try:
         model = regression.fit(features)
     finally:
         features.unpersist()
 
     # The fitted model carries its training summary, which cannot always be sent to tasks; its weights can.
-    weight_of = constant_lookup(dict(zip(vocabulary, model.coefficients.toArray().tolist(), strict=True)), "double")
-    log_odds = F.aggregate(
-        F.array_distinct("words"), F.lit(model.intercept), lambda total, word: total + F.zeroifnull(weight_of(word))
-    )
-    return scored.select("message_id", "label", 1 / (1 + F.exp(-log_odds)))
+    weights = {str(slot): weight for slot, weight in enumerate(model.coefficients.toArray().tolist())}
+    weight_of = constant_lookup(weights, "double")
+    slots = F.array_distinct(F.array_compact("slots"))
+    log_odds = F.aggregate(slots, F.lit(model.intercept), lambda total, slot: total + weight_of(slot))
+    return vocabulary.with_slots(scored).select("message_id", "label", 1 / (1 + F.exp(-log_odds)))

@@ -1,62 +1,37 @@
-"""Reducing a question to the few phrases that say what it is about."""
+"""Reducing a whole question to the words and phrases that say what it is about."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailtally.models.vocabulary import WORD, key_words, mail_text, words
+from mailtally.models.vocabulary import WORD, Vocabulary, case_of, headline_words, key_words, mail_text, words
 
-# A word is subject matter if it makes the true area at least this much likelier, in nats per question.
-_MIN_GAIN_PER_QUESTION = 0.3
-_LEADING_PHRASES = 3
+# A word points to an area if it makes the true one at least this much likelier, in nats per case.
+_MIN_GAIN_PER_CASE = 0.3
 
-# A word or a stretch of punctuation; and, once all but subject words are bars, a phrase of four or more letters.
+# A word or a stretch of punctuation; and, once all but subject words are bars, a phrase.
 _TOKEN = rf"{WORD}|[^\p{{L}} ]+"
-_PHRASE = r"[^| ][^|]{2,}[^| ]"
+_PHRASE = r"[^| ](?:[^|]*[^| ])?"
 
 
-def subject_words(messages: DataFrame) -> list[str]:
-    """The words of questions that point to an area. ``messages`` come from ``threads.enrich``.
+def subject_words(messages: DataFrame) -> Vocabulary:
+    """The words that point to an area or that writers use as a headline, learned from all questions.
 
-    They are learned from each requester's first question to each area. If every mail counted, the name under
-    a long exchange would point to its area too.
+    The second kind brings in subjects that span areas. ``messages`` come from ``threads.enrich``.
     """
-    openings = (
-        messages.where("is_question")
-        .groupBy(F.col("area").alias("label"), F.lower("sender"))
-        .agg(F.min(F.struct("sent_at", "subject", "body")).alias("opening"))
-        .select("label", "opening.*")
-    )
-    return key_words(openings.withColumn("words", words(mail_text())), min_gain_per_text=_MIN_GAIN_PER_QUESTION)
-
-
-def with_leading_phrases(mail: DataFrame, text: Column, vocabulary: list[str]) -> DataFrame:
-    """Add ``phrases``: the three most mentioned runs of subject words in a whole text, as ``(phrase, weight)``.
-
-    The weight is the number of mentions, and ties go to the phrase that comes first. Mentions are counted by
-    sorting them and measuring the stretches of equal ones, which stays fast on very long texts.
-    """
-    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    masked = F.transform(tokens, lambda token: F.when(token.isin(vocabulary), token).otherwise("|"))
-    runs = F.regexp_extract_all(F.array_join(masked, " "), F.lit(_PHRASE), 0)
-    numbered = F.transform(runs, lambda phrase, position: F.struct(phrase.alias("phrase"), position.alias("position")))
-
-    mentions, cuts = F.col("_mentions"), F.col("_cuts")
+    questions = messages.where("is_question")
+    # All mail of one requester is one case here, since a regular's name points to an area but is no subject.
+    requester = F.xxhash64(F.lower("sender")).alias("case_id")
+    filed = questions.select(requester, F.col("area").alias("label"), words(mail_text()).alias("words"))
+    headlines = headline_words(questions.select(case_of("sender"), "subject", "body"))
+    return Vocabulary(key_words(filed, _MIN_GAIN_PER_CASE).union(headlines).distinct())
 
-    def is_cut(index: Column) -> Column:
-        return ~F.get(mentions, index).phrase.eqNullSafe(F.get(mentions, index - 1).phrase)
 
-    def stretch(end: Column, number: Column) -> Column:
-        first = mentions[cuts[number]]
-        return F.struct((end - cuts[number]).alias("weight"), -first.position, first.phrase.alias("phrase"))
-
-    ranked = F.sort_array(F.transform(F.slice(cuts, 2, F.size(cuts)), stretch), asc=False)
-    leading = F.transform(
-        F.slice(ranked, 1, _LEADING_PHRASES),
-        lambda found: F.struct(found.phrase.alias("phrase"), found.weight.alias("weight")),
-    )
+def with_subject_matter(questions: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Replace the ``body`` by all mentions of subject words: as ``words``, as ``slots`` and, in runs, as ``phrases``."""
+    tokens = F.regexp_extract_all(mail_text(), F.lit(_TOKEN), 0).alias("words")
     return (
-        mail.withColumn("_mentions", F.sort_array(numbered))
-        .withColumn("_cuts", F.filter(F.sequence(F.lit(0), F.size(mentions)), is_cut))
-        .withColumn("phrases", leading)
-        .drop("_mentions", "_cuts")
+        vocabulary.with_slots(questions.select("*", case_of("sender"), tokens).drop("body"))
+        .withColumn("words", F.zip_with("words", "slots", lambda word, slot: F.when(slot.isNotNull(), word)))
+        .withColumn("phrases", F.regexp_extract_all(F.array_join("words", " ", "|"), F.lit(_PHRASE), 0))
+        .withColumns({name: F.array_compact(name) for name in ("words", "slots")})
     )

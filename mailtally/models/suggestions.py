@@ -1,69 +1,91 @@
-"""Finding earlier answers that fit a new question. ``messages`` come from ``threads.enrich``."""
+"""Finding earlier answers that fit a new question. ``messages`` come from ``threads.enrich``.
+
+Texts are reduced to words and digests before anything is shuffled. Only the winning answers' texts are fetched.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailtally.functions.text import digest
-from mailtally.models.phrases import subject_words, with_leading_phrases
-from mailtally.models.vocabulary import mail_text
+from mailtally.models.phrases import subject_words, with_subject_matter
+from mailtally.models.vocabulary import Vocabulary
 from mailtally.operators.lookups import SkewedJoin
-from mailtally.operators.materialize import save
+from mailtally.operators.materialize import Saved, save
+from mailtally.operators.ranking import top_per_group
 from mailtally.operators.recent_matches import best_earlier_matches
-from mailtally.plans.service import exchanges
-from mailtally.plans.threads import THREAD
+from mailtally.operators.timeline import with_neighbours
+from mailtally.plans.threads import THREAD, threaded
+
+_EXCHANGE = [*THREAD, "requester"]
+_QUESTION = [*_EXCHANGE, "asked_at", "area", "subject"]
 
 
-def inquiries(messages: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """One row per requester and thread: their first question's time and ``phrases``, and its answer.
+def inquiries(messages: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Every distinct question with its ``id`` and subject ``words``, and its answer's time and ``text_id``.
 
-    The answer is the thread's first final reply to that requester, unless it came before the question.
-    Going by requester keeps apart the many people who share one thread through a web form.
+    The answer is the thread's next final reply to that requester that has a text; a question outside any thread
+    has none. Going by requester keeps apart the many people who share one thread through a web form.
     """
+    asked = messages.where("is_question").selectExpr("*", "trim(lower(sender)) AS requester", "sent_at AS asked_at")
+    reduced = with_subject_matter(asked.withColumn("id", digest(*_QUESTION, "body")), vocabulary)
+    questions = save(reduced.select("id", *_QUESTION, F.array_distinct("words").alias("words")).distinct()).frame
+
     addressees = F.transform(F.split(F.lower("recipients"), ";"), lambda address: F.trim(address))
-    parties = F.when(F.col("is_question"), F.array(F.trim(F.lower("sender")))).otherwise(F.array_distinct(addressees))
-    return (
-        with_leading_phrases(exchanges(messages), F.when(F.col("is_question"), mail_text()), vocabulary)
-        .withColumn("requester", F.explode(parties))
-        .groupBy(*THREAD, "requester")
-        .agg(
-            F.expr("min(struct(sent_at, area, subject, phrases)) FILTER (WHERE is_question) AS question"),
-            F.expr("min(struct(sent_at, body)) FILTER (WHERE is_final_reply AND body != '') AS reply"),
-        )
-        .where("question IS NOT NULL")
-        .selectExpr(
-            *THREAD,
-            "requester",
-            "question.sent_at AS asked_at",
-            "question.area",
-            "question.subject",
-            "question.phrases",
-            "if(reply.sent_at >= question.sent_at, reply.sent_at, NULL) AS answered_at",
-            "reply.body AS answer",
-        )
+    moments = (
+        _replies(messages)
+        .select(*THREAD, F.explode(addressees).alias("requester"), F.col("sent_at").alias("at"), "text_id")
+        .unionByName(threaded(questions).selectExpr(*_EXCHANGE, "asked_at AS at"), allowMissingColumns=True)
+        .groupBy(*_EXCHANGE, "at", F.isnotnull("text_id").alias("is_reply"))
+        .agg(F.min("text_id").alias("text_id"))
     )
+    # Replies sort after the questions of the same second, and so answer them.
+    reply = F.when(F.col("is_reply"), F.struct(F.col("at").alias("answered_at"), "text_id"))
+    answers = with_neighbours(moments, _EXCHANGE, ["at", "is_reply"], reply, following="answer").where("NOT is_reply")
+    answers = answers.selectExpr(*_EXCHANGE, "at AS asked_at", "answer.*")
+    return questions.join(answers, [*_EXCHANGE, "asked_at"], "left")
 
 
 def suggest_past_answers(messages: DataFrame, per_question: int = 3) -> DataFrame:
-    """For every new question, the best answers that the desk had already given when it arrived.
+    """For every question, follow-ups included, the best answers that the desk had already given when it arrived.
 
-    ``similarity`` is the share of the question's leading phrases, by weight, that the past question has
-    too. Among equally similar answers the most recent comes first, as it is the least likely to be out
-    of date. The ranking is exact. A question that shares no phrase with an earlier one has no row.
+    An answer stands for the words of the questions that it answered, and ``similarity`` compares those with the
+    new question's. Answers go out of date: one is offered for a word, or for its exact set of words, until
+    ``per_question`` newer ones exist. A question that shares no word with an answered one has no row.
     """
-    saved = save(inquiries(messages, subject_words(messages)).withColumn("id", digest(*THREAD, "requester")))
-    cases, answered = saved.frame, saved.frame.where("answered_at IS NOT NULL")
+    cases = save(inquiries(messages, subject_words(messages)))
+    answered = cases.frame.dropna(subset="text_id").withColumn("match_id", digest(*THREAD, "answered_at", "text_id"))
+    answers = save(
+        answered.withColumn("word", F.explode("words"))
+        .groupBy("match_id", *THREAD, "answered_at", "text_id")
+        .agg(F.collect_set("word").alias("words"), F.max(F.struct("asked_at", "area", "subject")).alias("question"))
+    )
     matches = best_earlier_matches(
-        cases.selectExpr("id", "asked_at AS at", "phrases"),
-        answered.selectExpr("id", "answered_at AS at", "phrases"),
+        cases.frame.selectExpr("id", "asked_at AS at", "words"),
+        answers.frame.selectExpr("match_id AS id", "answered_at AS at", "words"),
         per_question,
     )
 
-    question_columns = [*THREAD, "requester", "asked_at", "area", "subject"]
-    past_columns = {name: f"past_{name}" for name in (*THREAD, "area", "subject", "answered_at", "answer")}
-    past = answered.select(F.col("id").alias("match_id"), *past_columns).withColumnsRenamed(past_columns)
-    return (
+    past_columns = {name: f"past_{name}" for name in (*THREAD, "area", "subject", "answered_at")}
+    past = answers.frame.select("*", "question.*").select("match_id", "text_id", *past_columns)
+    suggested = save(
         SkewedJoin(save(matches).frame, "match_id", ["id"])
-        .join(past, saved.bytes)
-        .join(cases.select("id", *question_columns), "id")
-        .select(*question_columns, "place", "similarity", "shared_phrases", *past_columns.values())
+        .join(past.withColumnsRenamed(past_columns), answers.bytes)
+        .join(cases.frame.select("id", *_QUESTION), "id")
     )
+    texts = _answer_texts(messages, save(suggested.frame.select("text_id").distinct()))
+    return (
+        SkewedJoin(suggested.frame, "text_id", ["id"])
+        .join(texts.frame, texts.bytes)
+        .select(*_QUESTION, "place", "similarity", "shared_words", *past_columns.values(), "past_answer")
+    )
+
+
+def _replies(messages: DataFrame) -> DataFrame:
+    return threaded(messages).where("is_final_reply AND body != ''").withColumn("text_id", digest("body"))
+
+
+def _answer_texts(messages: DataFrame, wanted: Saved) -> Saved:
+    """The ``past_answer`` for each wanted ``text_id``."""
+    replies = _replies(messages).selectExpr("text_id", "sent_at", "body AS past_answer")
+    found = SkewedJoin(replies, "text_id", ["sent_at"]).join(wanted.frame, wanted.bytes, "semi")
+    return save(top_per_group(found, ["text_id"], ["sent_at"], 1).select("text_id", "past_answer"))

@@ -1,33 +1,40 @@
 """Grouping the incoming questions into recurring topics."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailtally.models.phrases import subject_words, with_leading_phrases
-from mailtally.models.vocabulary import mail_text, word_counter
+from mailtally.models.phrases import subject_words, with_subject_matter
+from mailtally.models.vocabulary import Vocabulary
 from mailtally.operators.materialize import Saved, save
 from mailtally.operators.ranking import top_per_group
 
-_COMMON_PHRASES = 4096
 _TYPICAL_PHRASES = 6
 _KINDS_PER_PARTITION = 20_000
 
 
-def question_topics(messages: DataFrame, topics: int = 40, seed: int = 0) -> DataFrame:
-    """Recurring topics, numbered from the most asked, found by k-means on the questions' leading phrases.
+def question_topics(
+    messages: DataFrame, topics: int = 60, merge_from: float = 0.15, max_iterations: int = 12, seed: int = 0
+) -> DataFrame:
+    """Recurring topics, numbered from the most asked, found by k-means on the TF-IDF of whole questions.
 
-    Each has its ``typical_phrases``, its number of ``questions`` and their ``share`` of all, the
-    ``direct_share`` that the desk answered alone and the ``top_area``. Topic 0 collects the questions
-    without any common phrase, like automatic replies, so that the counts add up. ``messages`` come from
-    ``threads.enrich``.
+    The search starts from ``topics`` clusters, and merges those whose centres have a cosine of ``merge_from`` or
+    more. Each topic has its ``typical_phrases``, its number of ``questions`` and their ``share`` of all, the
+    ``direct_share`` that the desk answered alone and the ``top_area``. Topic 0 collects the questions without any
+    subject word, like automatic replies, so that the counts add up. ``messages`` come from ``threads.enrich``.
     """
+    vocabulary = subject_words(messages)
     kinds = save(
-        with_leading_phrases(messages.where("is_question"), mail_text(), subject_words(messages))
-        .groupBy("phrases", "area")
+        with_subject_matter(messages.where("is_question"), vocabulary)
+        .groupBy("slots", "phrases", "area")
         .agg(F.count("*").alias("asked"), F.count_if("is_direct_reply").alias("direct"))
     )
-    clustered = save(_cluster(kinds, topics, seed)).frame
+    search = KMeans(
+        featuresCol="weighted", weightCol="asked", distanceMeasure="cosine", k=topics, maxIter=max_iterations, seed=seed
+    )
+    clustered = save(_cluster(kinds, vocabulary, search, merge_from)).frame
     sizes = (
         clustered.groupBy("cluster", "area")
         .agg(F.sum("asked").alias("asked"), F.sum("direct").alias("direct"))
@@ -41,30 +48,44 @@ def question_topics(messages: DataFrame, topics: int = 40, seed: int = 0) -> Dat
     return _numbered(sizes.join(_typical_phrases(clustered), "cluster", "left"))
 
 
-def _cluster(kinds: Saved, clusters: int, seed: int) -> DataFrame:
-    """Add a ``cluster`` to the distinct kinds of question; it is null for those without a common phrase."""
-    usage = kinds.frame.select("asked", F.inline("phrases")).groupBy("phrase").agg(F.sum("asked").alias("asked"))
-    common = [row.phrase for row in usage.orderBy(F.desc("asked"), "phrase").take(_COMMON_PHRASES)]
-    has_common = F.exists("phrases.phrase", lambda phrase: phrase.isin(common))
-    unclustered = kinds.frame.where(~has_common).withColumn("cluster", F.lit(None).cast("int"))
-    if not common:
+def merge_centres(centres: np.ndarray, min_cosine: float) -> list[int]:
+    """A group for each unit vector. The two closest groups merge for as long as their mean cosine is high enough."""
+    groups, products = np.arange(len(centres)), centres @ centres.T
+    while True:
+        names = np.unique(groups)
+        members = groups == names[:, None]
+        means = members / members.sum(axis=1, keepdims=True)
+        cosines = np.triu(means @ products @ means.T, 1)
+        if not cosines.any() or cosines.max() < min_cosine:
+            return groups.tolist()
+        one, other = names[list(np.unravel_index(cosines.argmax(), cosines.shape))]
+        groups[groups == other] = one
+
+
+def _cluster(kinds: Saved, vocabulary: Vocabulary, search: KMeans, merge_from: float) -> DataFrame:
+    """Add a ``cluster`` to the distinct kinds of question; it is null for those without a subject word."""
+    unclustered = kinds.frame.where("size(slots) = 0").withColumn("cluster", F.lit(None).cast("int"))
+    if not vocabulary.size:
         return unclustered
 
-    mentions = F.expr("flatten(transform(phrases, found -> array_repeat(found.phrase, found.weight)))")
-    vectors = word_counter(common).transform(kinds.frame.where(has_common).withColumn("words", mentions))
     # The starting centres are drawn by position, so a fixed order of rows makes the topics repeatable.
-    partitions = kinds.rows // _KINDS_PER_PARTITION + 2
-    ordered = vectors.repartition(partitions, "phrases", "area").sortWithinPartitions("phrases", "area")
-    model = KMeans(k=clusters, seed=seed, distanceMeasure="cosine", weightCol="asked", maxIter=12).fit(ordered)
-    return unclustered.union(model.transform(vectors).select(*kinds.frame.columns, "prediction"))
+    partitions, order = kinds.rows // _KINDS_PER_PARTITION + 2, ["phrases", "area"]
+    ordered = kinds.frame.where("size(slots) > 0").repartition(partitions, *order).sortWithinPartitions(*order)
+    # One blank text keeps a word that is in every question from getting no weight at all.
+    texts = kinds.frame.select("slots").union(ordered.sparkSession.range(1).select(F.array()))
+    rarity = IDF(inputCol="features", outputCol=search.getFeaturesCol()).fit(vocabulary.with_features(texts))
+    vectors = rarity.transform(vocabulary.with_features(ordered))
+    model = search.fit(vectors)
+    cluster = F.get(F.lit(merge_centres(np.array(model.clusterCenters()), merge_from)), "prediction")
+    return unclustered.union(model.transform(vectors).select(*kinds.frame.columns, cluster))
 
 
 def _typical_phrases(clustered: DataFrame) -> DataFrame:
     mentions = (
         clustered.where("cluster IS NOT NULL")
-        .select("cluster", "asked", F.inline("phrases"))
+        .select("cluster", "asked", F.explode("phrases").alias("phrase"))
         .groupBy("cluster", "phrase")
-        .agg(F.expr("sum(asked * weight) AS mentions"))
+        .agg(F.sum("asked").alias("mentions"))
     )
     typical = top_per_group(mentions, ["cluster"], [F.desc("mentions"), "phrase"], _TYPICAL_PHRASES)
     in_order = F.expr("sort_array(collect_list(struct(place, phrase))).phrase AS typical_phrases")

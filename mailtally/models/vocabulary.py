@@ -1,23 +1,26 @@
 """Finding the words of a mail that say what it is about.
 
-Mail is full of greetings, names and disclaimers, and rarity does not tell those from subject matter. The
-desk's own filing does: a word matters if knowing it helps to predict where a mail was filed.
+Mail is full of greetings, names and disclaimers, and rarity does not tell those from subject matter. Two things
+do: a word matters if it helps to predict where the desk filed a mail, or if writers lift it into the subject line.
+
+Mail repeats itself through quotes, copies and follow-ups, so a word counts once per *case*, one sender's part
+of a conversation. Otherwise the name under a long exchange would look like solid evidence for its folder.
 """
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailtally.operators.lookups import SkewedJoin
+from mailtally.operators.lookups import ArrayLookup, SkewedJoin
 from mailtally.operators.materialize import FIELD_BYTES, save
 
 WORD = r"\p{L}+"
 
-# A word's label shares are pulled towards the overall shares, as if by this many average texts.
-_PRIOR_TEXTS = 10
+# A word's label shares are pulled towards the overall shares, as if by this many average cases.
+_PRIOR_CASES = 10
 # The least total gain in log-likelihood, in nats, for which a word is kept.
 _MIN_GAIN = 2.0
-_INDEPENDENT_TEXTS = 5000
+_NUMBERING_GROUPS = 16
 
 
 def mail_text() -> Column:
@@ -30,46 +33,73 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def evidence_per_text(texts: int) -> float:
-    """How much one of so many texts counts as evidence: all of them together count for a few thousand.
-
-    Mail repeats itself through quotes, copies and forms. If every text counted in full, a name under one
-    much repeated mail would look like solid evidence for the folder that the mail lies in.
-    """
-    return _INDEPENDENT_TEXTS / max(texts, _INDEPENDENT_TEXTS)
+def case_of(sender: str) -> Column:
+    """The column ``case_id``: a hash of the sender and the conversation."""
+    return F.xxhash64(F.lower(sender), "conversation_id").alias("case_id")
 
 
-def key_words(texts: DataFrame, size: int = 4096, min_gain_per_text: float = 0.0) -> list[str]:
-    """The ``words`` that best predict the ``label`` of the texts that contain them, best first.
+def key_words(texts: DataFrame, min_gain_per_case: float = 0.0) -> DataFrame:
+    """Every ``word`` among the texts' ``words`` that helps to predict their ``label``. Texts have a ``case_id``.
 
-    Each text's label is predicted from the other texts with the same word. Leaving the text itself out
+    Each case's label is predicted from the other cases with the same word. Leaving the case itself out
     means that a rare word gains nothing by chance. The only window holds one row per label.
     """
     # The empty word stands for every text, so one aggregation also gives the overall label counts.
     counts = save(
-        texts.selectExpr("label", "explode(array_union(words, array(''))) AS word")
+        texts.selectExpr("label", "case_id", "explode(array_union(words, array(''))) AS word")
         .groupBy("word", "label")
-        .agg(F.count("*").alias("texts"))
-        .withColumn("total", F.sum("texts").over(Window.partitionBy("word")))
+        .agg(F.count_distinct("case_id").alias("cases"))
+        .withColumn("total", F.sum("cases").over(Window.partitionBy("word")))
         .where("total > 1"),
-        texts=F.zeroifnull(F.max("total")),
         prior_bytes=F.expr(f"zeroifnull(sum(if(word = '', octet_length(string(label)) + {2 * FIELD_BYTES}, 0)))"),
     )
-    priors = counts.frame.where("word = ''").selectExpr("label", "texts / total AS prior")
-    with_label, with_word = (F.col(name) * evidence_per_text(counts.observed["texts"]) for name in ("texts", "total"))
-    prior = F.col("prior")
-    predicted = (F.greatest(with_label - 1, F.lit(0)) + _PRIOR_TEXTS * prior) / (with_word - 1 + _PRIOR_TEXTS)
-    best = (
+    priors = counts.frame.where("word = ''").selectExpr("label", "cases / total AS prior")
+    predicted = F.expr(f"(cases - 1 + {_PRIOR_CASES} * prior) / (total - 1 + {_PRIOR_CASES})")
+    return (
         SkewedJoin(counts.frame.where("word != ''"), "label", ["word"])
         .join(priors, counts.observed["prior_bytes"])
         .groupBy("word", "total")
-        .agg(F.bround(F.sum(with_label * F.ln(predicted / prior)), 6).alias("gain"))
-        .where(F.col("gain") >= F.greatest(F.lit(_MIN_GAIN), with_word * min_gain_per_text))
-        .orderBy(F.desc("gain"), "word")
+        .agg(F.bround(F.sum(F.col("cases") * F.ln(predicted / F.col("prior"))), 6).alias("gain"))
+        .where(F.col("gain") >= F.greatest(F.lit(_MIN_GAIN), F.col("total") * min_gain_per_case))
+        .select("word")
     )
-    return [row.word for row in best.take(size)]
 
 
-def word_counter(vocabulary: list[str], binary: bool = False) -> CountVectorizerModel:
-    """A transformer from ``words`` to ``features``: the count, or presence, of each word of the vocabulary."""
-    return CountVectorizerModel.from_vocabulary(vocabulary or [""], "words", "features", binary=binary)
+def headline_words(mail: DataFrame, min_share: float = 0.1, min_cases: int = 3) -> DataFrame:
+    """Every ``word`` that is in the subject line too in at least ``min_share`` of the cases with it in a body."""
+    in_subject, in_body = (words(F.lower(F.coalesce(name, F.lit("")))) for name in ("subject", "body"))
+    return (
+        mail.select("case_id", in_subject.alias("in_subject"), F.array_distinct(in_body).alias("in_body"))
+        .selectExpr("case_id", "stack(2, 0, in_body, 1, array_intersect(in_body, in_subject)) AS (lifted, words)")
+        .select("case_id", "lifted", F.explode("words").alias("word"))
+        .groupBy("word", "case_id")
+        .agg(F.max("lifted").alias("lifted"))
+        .groupBy("word")
+        .agg(F.sum("lifted").alias("cases"), F.avg("lifted").alias("share"))
+        .where((F.col("cases") >= min_cases) & (F.col("share") >= min_share))
+        .select("word")
+    )
+
+
+class Vocabulary:
+    """A table of words of any size, each with a slot in the feature vectors.
+
+    The vectors are about as long as the table. Beyond ``max_slots``, words share slots; none is left out.
+    """
+
+    def __init__(self, table: DataFrame, max_slots: int = 2**17):
+        group = F.pmod(F.xxhash64("word"), F.lit(_NUMBERING_GROUPS))
+        number = (F.row_number().over(Window.partitionBy(group).orderBy("word")) - 1) * _NUMBERING_GROUPS + group
+        saved = save(table.withColumn("slot", number % max_slots), slots=F.zeroifnull(F.max("slot")) + 1)
+        self.size, self._slots = saved.rows, saved.observed["slots"]
+        self._lookup = ArrayLookup(saved.frame.selectExpr("word AS key", "string(slot) AS value"), saved.bytes)
+
+    def with_slots(self, texts: DataFrame) -> DataFrame:
+        """Add ``slots``: for each of a text's ``words`` its slot, or null if it is not in the vocabulary."""
+        return self._lookup.translate(texts, "case_id", "words", "slots")
+
+    def with_features(self, texts: DataFrame, binary: bool = False) -> DataFrame:
+        """Add ``features``: a sparse vector of the counts, or the presence, of the ``slots``."""
+        names = [str(slot) for slot in range(self._slots)]
+        counter = CountVectorizerModel.from_vocabulary(names, "slots", "features", binary=binary)
+        return counter.transform(texts.withColumn("slots", F.array_compact("slots")))

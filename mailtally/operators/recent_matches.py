@@ -1,76 +1,77 @@
-"""An exact search for the most similar earlier documents, without comparing pairs."""
+"""Matching probes with the current documents on their subjects, in work that is linear in the input."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailtally.operators.materialize import save
+from mailtally.operators.lookups import SkewedJoin
+from mailtally.operators.materialize import Saved, save
 from mailtally.operators.ranking import top_per_group
 
-# A subset is kept as one text, which sorts and joins faster than an array. Phrases must not contain this.
-_SEPARATOR = "\n"
-
 
 def best_earlier_matches(probes: DataFrame, documents: DataFrame, k: int) -> DataFrame:
-    """For each probe, the ``k`` most similar documents from before its time; the latest wins a tie.
+    """For each probe, the ``k`` most similar documents that are current at its time; the latest wins a tie.
 
-    Both inputs have a unique ``id``, a time ``at`` and a handful of distinct ``phrases`` as
-    ``(phrase, weight)``. ``similarity`` is the share of the probe's weight that lies on ``shared_phrases``.
-    The result also has the probe's ``id``, the ``match_id`` and its ``place``.
+    Both inputs have a unique ``id``, a time ``at`` and any number of distinct ``words``. A document is current
+    for each of its words, and for their whole set, from its time until ``k`` newer documents have the same.
+    ``similarity`` is the cosine over all words of the two, weighted by inverse document frequency. The result
+    also has the probe's ``id``, the ``match_id``, its ``place`` and the ``shared_words``.
 
-    A document that shares a set of phrases with a probe can be among the best only if it is one of the
-    ``k`` latest with that set, since any later one is at least as similar. So documents are numbered in
-    time for each subset of their phrases, and a probe looks up the last ``k`` numbers of each of its own
-    subsets. Nothing is missed, and the work is linear however common a phrase is.
+    Documents are numbered in time for each subject, and a probe looks up the last ``k`` numbers of its own
+    subjects, so that no two rows meet merely because a word is common.
     """
-    events = _subsets(probes, is_document=False).unionByName(_subsets(documents, is_document=True))
+    rows = probes.withColumn("is_document", F.lit(False)).unionByName(documents.withColumn("is_document", F.lit(True)))
+    vectors = _weighted(rows)
+    whole_set = F.xxhash64(F.size("terms"), "terms.word")
+    subjects = F.array_append(F.transform("terms.word", lambda word: F.xxhash64(word)), whole_set)
+    events = vectors.frame.select("id", "at", "is_document", F.explode(subjects).alias("subject"))
     numbered = save(_count_documents_so_far(events).where("number > 0")).frame
-    wanted = (
-        numbered.where("NOT is_document")
-        .withColumn("number", F.explode(F.sequence(F.greatest(F.col("number") - k + 1, F.lit(1)), "number")))
-        .select("id", "subset", "similarity", "number")
-    )
-    offered = numbered.where("is_document").selectExpr("subset", "number", "id AS match_id", "at AS match_at")
-    candidates = (
-        wanted.join(offered, ["subset", "number"])
-        .repartition("id")
-        .groupBy("id", "match_id", "match_at")
-        .agg(F.max("similarity").alias("similarity"), F.max_by("subset", "similarity").alias("shared_phrases"))
+
+    last_numbers = F.explode(F.sequence(F.greatest(F.col("number") - k + 1, F.lit(1)), "number"))
+    wanted = numbered.where("NOT is_document").select("id", "subject", last_numbers.alias("number"))
+    offered = numbered.where("is_document").selectExpr("subject", "number", "id AS match_id")
+    candidates = save(wanted.join(offered, ["subject", "number"]).select("id", "match_id").distinct()).frame
+
+    matches = vectors.frame.where("is_document").selectExpr("id AS match_id", "at AS match_at", "terms AS match_terms")
+    cosine = _squared_length("shared") / F.sqrt(_squared_length("terms") * _squared_length("match_terms"))
+    compared = (
+        SkewedJoin(candidates, "match_id", ["id"])
+        .join(matches, vectors.bytes)
+        .join(vectors.frame.where("NOT is_document"), "id")
+        .withColumn("shared", F.array_intersect("terms", "match_terms"))
+        .withColumns({"similarity": F.round(cosine, 9), "shared_words": F.col("shared.word")})
+        .select("id", "match_id", "match_at", "similarity", "shared_words")
     )
     best_first = [F.desc("similarity"), F.desc("match_at"), F.desc("match_id")]
-    best = top_per_group(candidates, ["id"], best_first, k).drop("match_at")
-    return best.withColumn("shared_phrases", F.split("shared_phrases", _SEPARATOR))
+    return top_per_group(compared, ["id"], best_first, k).drop("match_at")
 
 
-def _subsets(rows: DataFrame, is_document: bool) -> DataFrame:
-    """One row for each non-empty ``subset`` of a row's phrases, with its share of their weight."""
-    return (
-        rows.where("size(phrases) > 0")
-        .withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, size(phrases)) - 1))"))
-        .withColumn("chosen", F.expr("filter(phrases, (phrase, position) -> getbit(mask, position) = 1)"))
-        .select(
-            "id",
-            "at",
-            F.lit(is_document).alias("is_document"),
-            F.array_join(F.sort_array("chosen.phrase"), _SEPARATOR).alias("subset"),
-            (_weight("chosen") / _weight("phrases")).alias("similarity"),
-        )
+def _weighted(rows: DataFrame) -> Saved:
+    """The rows that have words, with those as sorted ``terms`` of ``word`` and ``weight``."""
+    saved = save(rows)
+    mentions = saved.frame.select("id", "at", "is_document", F.explode("words").alias("word"))
+    weights = save(mentions.groupBy("word").agg(F.log1p(saved.rows / F.count("*")).alias("weight")))
+    return save(
+        SkewedJoin(mentions, "word", ["id"])
+        .join(weights.frame, weights.bytes)
+        .groupBy("id", "at", "is_document")
+        .agg(F.sort_array(F.collect_list(F.struct("word", "weight"))).alias("terms"))
     )
 
 
-def _weight(phrases: str) -> Column:
-    return F.aggregate(f"{phrases}.weight", F.lit(0.0), lambda total, weight: total + weight)
+def _squared_length(terms: str) -> Column:
+    return F.aggregate(f"{terms}.weight", F.lit(0.0), lambda total, weight: total + weight * weight)
 
 
 def _count_documents_so_far(events: DataFrame) -> DataFrame:
-    """Add ``number``, the running count of a subset's documents: per day, plus the days before."""
+    """Add ``number``, the running count of a subject's documents: per day, plus the days before."""
     dated = events.withColumn("day", F.col("at").cast("date"))
-    days_before = Window.partitionBy("subset").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days_before = Window.partitionBy("subject").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        dated.groupBy("subset", "day")
+        dated.groupBy("subject", "day")
         .agg(F.count_if("is_document").alias("documents"))
-        .select("subset", "day", F.zeroifnull(F.sum("documents").over(days_before)).alias("offset"))
+        .select("subject", "day", F.zeroifnull(F.sum("documents").over(days_before)).alias("offset"))
     )
     # Probes sort before the documents of the same time, which are therefore not earlier than they are.
-    that_day = Window.partitionBy("subset", "day").orderBy("at", "is_document", "id")
+    that_day = Window.partitionBy("subject", "day").orderBy("at", "is_document", "id")
     so_far = F.count_if("is_document").over(that_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return dated.join(offsets, ["subset", "day"]).withColumn("number", F.col("offset") + so_far).drop("day", "offset")
+    return dated.join(offsets, ["subject", "day"]).withColumn("number", F.col("offset") + so_far).drop("day", "offset")

@@ -3,7 +3,7 @@
 import random
 from collections import defaultdict
 from datetime import date, timedelta
-from itertools import permutations
+from itertools import combinations, permutations
 
 import numpy as np
 import pytest
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from mailtally import EXAMPLE_DESK
 from mailtally.models import close_time, filing, forecast, suggestions
 from mailtally.models.topics import question_topics
+from mailtally.models.vocabulary import Vocabulary
 from mailtally.plans import network, threads
 from mailtally.plans.address_book import AddressBook
 from mailtally.queries import inputs, learning
@@ -39,6 +40,28 @@ def test_routing_does_not_memorise_mail_that_is_repeated(spark, large_export):
     assert (result.area == result.predicted_area).mean() > 0.65
 
 
+@pytest.mark.parametrize("others", [4000, 400_000])
+def test_a_small_area_is_routed_right_however_much_other_mail_there_is(spark, others):
+    is_small = F.col("message_id") < 60
+    items = (
+        frame(spark, "raw_messages", [item(0)])
+        .withColumn("message_id", F.explode(F.sequence(F.lit(0), F.lit(60 + others - 1))))
+        .repartition(8)
+        .withColumn("conversation_id", F.col("message_id").cast("string"))
+        .withColumn("folder_path", F.when(is_small, rf"{ROOT}\Coins").otherwise(F.col("folder_path")))
+        .withColumn("body", F.when(is_small, "Dear desk, mintage").otherwise("Dear desk, swap spread"))
+    )
+    routed = filing.route_to_area(items, EXAMPLE_DESK, 2024, 2024).where("message_id < 100")
+    assert rows_of(routed.groupBy("area", "predicted_area").count()) == [("Coins", "Coins", 60), ("Rates", "Rates", 40)]
+
+
+def test_a_vocabulary_larger_than_the_vectors_loses_no_word(spark):
+    table = spark.range(100).selectExpr("string(id) AS word")
+    vocabulary, texts = Vocabulary(table, max_slots=8), table.selectExpr("array(word, 'other') AS words", "1 AS case_id")
+    vectors = [row.features for row in vocabulary.with_features(vocabulary.with_slots(texts)).collect()]
+    assert [(vector.size, vector.numNonzeros()) for vector in vectors] == [(8, 1)] * 100
+
+
 def test_spam_scores_rank_spam_first(spark, large_export):
     result = learning.detect_spam(spark, large_export).toPandas()
     assert area_under_curve(result.filed_as_spam, result.spam_score) > 0.9
@@ -123,11 +146,11 @@ def test_forecast_learns_the_weekly_pattern_from_the_past_alone(spark):
     assert rows_of(result) == [("Rates", days[1], 0, pytest.approx(3)), ("Rates", days[2], 50, 0)]
 
 
-def test_a_mail_loop_does_not_swamp_the_forecast(spark):
+def test_the_forecast_learns_a_recurring_peak_in_full(spark):
     steady = [message(at("2024-01-01 09:00") + timedelta(days)) for days in range(28)]
-    days = date(2024, 1, 1), date(2024, 1, 29), date(2024, 1, 29)
-    [result] = forecast.forecast_daily_volume(enriched(spark, steady + steady[:1] * 1000), *days).collect()
-    assert result.forecast == pytest.approx(2, abs=0.1)
+    days = date(2024, 1, 1), date(2024, 1, 29), date(2024, 1, 30)
+    result = forecast.forecast_daily_volume(enriched(spark, steady + steady[::7] * 99), *days)
+    assert [value for _, value in rows_of(result, "day", "forecast")] == pytest.approx([100, 1])
 
 
 @pytest.fixture(scope="module")
@@ -167,6 +190,42 @@ def test_suggestions_are_the_latest_earlier_answers_on_the_same_subject(help_des
     assert rows_of(suggested, "asked_at", "place", "past_answered_at", "past_answer") == expected
 
 
+def test_suggestions_use_whole_texts_and_every_question(spark):
+    def question(day, text, thread, area="Rates"):
+        return message(f"2024-01-{day:02d} 09:00", area, subject=text, body=f"On {text}", conversation_id=thread)
+
+    def reply(day, text, thread):
+        fields = {"sender": "desk@example.org", "recipients": "x@y; ANN@example.net", "is_final_reply": True}
+        return message(f"2024-01-{day:02d} 09:00", body=text, conversation_id=thread, **fields)
+
+    # These subjects are asked about in every area alike, so only the subject lines mark them.
+    mail = [question(1, "oil, rent, wages, gold, GDP", area, area) for area in ("Rates", "Prices", "Banks")]
+    mail += [reply(2, "Unasked", "a"), question(3, "gold", "a"), reply(4, "On gold", "a")]
+    mail += [question(5, "GDP", "a"), reply(6, "On GDP", "a")]
+    mail += [question(7, "oil, oil, rent, rent, wages, wages, gold", "b"), question(8, "GDP", "b")]
+    mail += [question(9, "gdp", None)] * 2
+    suggested = suggestions.suggest_past_answers(enriched(spark, mail))
+    assert rows_of(suggested.selectExpr("day(asked_at)", "past_answer", "shared_words")) == [
+        (7, "On gold", ["gold"]),
+        (8, "On GDP", ["gdp"]),
+        (9, "On GDP", ["gdp"]),
+    ]
+
+
+def test_topics_of_the_sample_differ_and_cover_its_large_areas(spark, large_export):
+    topics = learning.question_topics(spark, large_export).collect()
+    questions = inputs.messages(spark, large_export, EXAMPLE_DESK).where("is_question")
+    assert sum(topic.questions for topic in topics) == questions.count()
+    assert all(len({*a.typical_phrases} & {*b.typical_phrases}) <= 3 for a, b in combinations(topics, 2))
+    assert len({topic.top_area for topic in topics}) >= 10 and max(topic.share for topic in topics) < 0.35
+
+
+def test_most_questions_of_the_sample_get_an_answer_from_their_own_area(spark, large_export):
+    best = learning.suggest_past_answers(spark, large_export).where("place = 1").toPandas()
+    assert len(best) > 0.85 * inputs.messages(spark, large_export, EXAMPLE_DESK).where("is_question").count()
+    assert (best.area == best.past_area).mean() > 0.5 and (best.past_answered_at < best.asked_at).all()
+
+
 def test_teams_are_not_joined_by_the_desk_or_a_circular(spark):
     teams = [["ada", "ben", "cy"], ["dee", "eli", "flo", "gus"]]
     names = [name for team in teams for name in team]
@@ -184,3 +243,15 @@ def test_teams_are_not_joined_by_the_desk_or_a_circular(spark):
         for busiest, team in zip(["ben", "eli"], teams, strict=True)
         for name in team
     ]
+
+
+def test_teams_of_the_sample_have_a_high_modularity(spark, large_export):
+    items, book = inputs.items(spark, large_export), inputs.address_book(spark, large_export, EXAMPLE_DESK)
+    team = dict(network.correspondent_groups(items, book, EXAMPLE_DESK).select("colleague", "team").collect())
+    inside, volumes = 0, defaultdict(int)
+    for source, target, weight in network.colleague_ties(items, book, EXAMPLE_DESK).collect():
+        inside += 2 * weight * (team[source] == team[target])
+        volumes[team[source]] += weight
+        volumes[team[target]] += weight
+    total = sum(volumes.values())
+    assert inside / total - sum((volume / total) ** 2 for volume in volumes.values()) > 0.7

@@ -1,5 +1,6 @@
 """The general operators against brute force, on inputs with hot keys, ties and long chains."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -19,7 +20,7 @@ from mailtally.operators.ranking import top_per_group
 from mailtally.operators.reachability import shortest_hops
 from mailtally.operators.recent_matches import best_earlier_matches
 from mailtally.operators.timeline import with_neighbours
-from mailtally.streaming.live import session_settings
+from mailtally.session import session_settings
 from tests.factories import at, rows_of
 
 
@@ -80,9 +81,10 @@ def test_a_result_that_turns_out_empty_is_measured_as_such(spark, step):
 
 def test_array_lookup_keeps_order_repeats_and_misses(spark, either_join):
     table = spark.createDataFrame([("a", "A"), ("b", "")], "key string, value string")
-    rows = spark.createDataFrame([(1, ["b", "x", "a", None, "a"]), (2, []), (3, ["x"])], "id int, keys array<string>")
-    translated = ArrayLookup(table, lookup_bytes(table)).translate(rows, "id", "keys", "values")
-    assert rows_of(translated, "id", "values") == [(1, ["", None, "A", None, "A"]), (2, []), (3, [None])]
+    rows = [(1, ["b", "x", "a", None, "a"]), (1, ["a"]), (1, ["a"]), (2, []), (3, ["x"]), (None, None)]
+    arrays = spark.createDataFrame(rows, "id int, keys array<string>")
+    translated = rows_of(ArrayLookup(table, lookup_bytes(table)).translate(arrays, "id", "keys", "found"), "id", "found")
+    assert translated == [(None, None), (1, ["", None, "A", None, "A"]), (1, ["A"]), (1, ["A"]), (2, []), (3, [None])]
 
 
 def test_neighbours_are_found_across_weeks_without_marks(spark, draw):
@@ -168,27 +170,28 @@ def test_loosely_linked_cliques_become_groups(spark, either_join):
     assert groups_of(rows_of(found, "node", "label")) == set(map(frozenset, [*teams, "xy"]))
 
 
-def test_best_earlier_matches_equal_comparing_all_pairs(spark, draw):
+def test_best_earlier_matches_equal_looking_at_all_pairs(spark, draw):
     def random_rows():
-        return [
-            (
-                number,
-                at("2024-01-01") + timedelta(hours=draw.randrange(0, 200, 8)),
-                [(phrase, draw.randint(1, 3)) for phrase in draw.sample("abcde", draw.randrange(4))],
-            )
-            for number in range(120)
-        ]
+        times = (at("2024-01-01") + timedelta(hours=draw.randrange(0, 200, 8)) for _ in range(120))
+        return [(number, time, draw.sample("abcdefg", draw.randrange(7))) for number, time in enumerate(times)]
 
     probes, documents, expected = random_rows(), random_rows(), []
-    for probe, asked_at, phrases in probes:
+    frequency = Counter(word for *_, words in probes + documents for word in words)
+
+    def squared_length(words):
+        return sum(math.log1p(240 / frequency[word]) ** 2 for word in words)
+
+    for probe, asked_at, words in probes:
+        earlier = sorted((time, number, frozenset(its)) for number, time, its in documents if its and time < asked_at)
+        current = {found for word in words for found in [each for each in earlier if word in each[2]][-3:]}
+        current.update([each for each in earlier if each[2] == set(words)][-3:])
         ranking = []
-        for document, written_at, its_phrases in documents:
-            shared = sum(weight for phrase, weight in phrases if phrase in dict(its_phrases))
-            if shared and written_at < asked_at:
-                ranking.append((shared / sum(dict(phrases).values()), written_at, document))
+        for time, number, its in current:
+            cosine = squared_length(its & set(words)) / math.sqrt(squared_length(its) * squared_length(words))
+            ranking.append((round(cosine, 9), time, number))
         best = sorted(ranking, reverse=True)[:3]
-        expected += [(probe, place, document, score) for place, (score, _, document) in enumerate(best, 1)]
+        expected += [(probe, place, number, score) for place, (score, _, number) in enumerate(best, 1)]
 
-    schema = "id int, at timestamp_ntz, phrases array<struct<phrase string, weight int>>"
+    schema = "id int, at timestamp_ntz, words array<string>"
     found = best_earlier_matches(spark.createDataFrame(probes, schema), spark.createDataFrame(documents, schema), 3)
     assert rows_of(found, "id", "place", "match_id", "similarity") == expected
