@@ -27,7 +27,7 @@ def subject_words(messages: DataFrame) -> Vocabulary:
 
 
 def with_subject_matter(questions: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace the ``body`` by all mentions of subject words: as ``words``, as ``slots`` and, in runs, as ``phrases``."""
+    """Replace the ``body`` by all mentions of subject words: as ``words``, ``slots`` and, in runs, ``phrases``."""
     tokens = F.regexp_extract_all(mail_text(), F.lit(_TOKEN), 0).alias("words")
     return (
         vocabulary.with_slots(questions.select("*", case_of("sender"), tokens).drop("body"))

@@ -115,12 +115,14 @@ def test_rejected_csv_records_give_the_first_reason_of_each(result):
 
 
 def test_headline_counts_list_a_year_of_spam_and_merge_equal_thread_keys(result):
-    log = [message(MONDAY, "Media", ticket_id="7"), reply("Media", conversation_id="7"), reply("Spam", archive_year=2023)]
+    log = [message(MONDAY, "Media", ticket_id="7"), reply("Media", conversation_id="7")]
+    log += [reply("Spam", archive_year=2023)]
     assert result("headline_counts", log) == [(2023, 0, 0, 0, 0, 0, 0, None, 0), (2024, 2, 2, 0, 0, 2, 0, 0.0, 1)]
 
 
 def test_final_by_area_merges_equal_names_and_counts_direct_media_twice(result):
-    log = [reply(), reply(), reply(r"Media\Direct Replies\Rates"), reply("rates"), reply(r"spam\Rates"), message(MONDAY)]
+    log = [reply(), reply(), reply(r"Media\Direct Replies\Rates"), reply("rates")]
+    log += [reply(r"spam\Rates"), message(MONDAY)]
     assert result("final_by_area", log) == [(2024, "Rates", 3, 2, 1, 1), (2024, "rates", 1, 1, 0, 0)]
 
 
@@ -196,7 +198,8 @@ def test_backlog_runs_through_quiet_days(result):
 
 
 def test_handoffs_order_equal_times_by_area(result):
-    log = thread("1", MONDAY, MONDAY, "2024-01-22 09:00", folder="A") + thread("1", MONDAY, "2024-01-22 09:01", folder="B")
+    log = thread("1", MONDAY, MONDAY, "2024-01-22 09:00", folder="A")
+    log += thread("1", MONDAY, "2024-01-22 09:01", folder="B")
     assert result("area_handoffs", log) == [(2024, "A", "B", 2, 1, 30.0), (2024, "B", "A", 1, 1, 14.0 * DAY)]
 
 

@@ -57,7 +57,8 @@ def test_a_small_area_is_routed_right_however_much_other_mail_there_is(spark, ot
 
 def test_a_vocabulary_larger_than_the_vectors_loses_no_word(spark):
     table = spark.range(100).selectExpr("string(id) AS word")
-    vocabulary, texts = Vocabulary(table, max_slots=8), table.selectExpr("array(word, 'other') AS words", "1 AS case_id")
+    vocabulary = Vocabulary(table, max_slots=8)
+    texts = table.selectExpr("array(word, 'other') AS words", "1 AS case_id")
     vectors = [row.features for row in vocabulary.with_features(vocabulary.with_slots(texts)).collect()]
     assert [(vector.size, vector.numNonzeros()) for vector in vectors] == [(8, 1)] * 100
 

@@ -83,7 +83,8 @@ def test_array_lookup_keeps_order_repeats_and_misses(spark, either_join):
     table = spark.createDataFrame([("a", "A"), ("b", "")], "key string, value string")
     rows = [(1, ["b", "x", "a", None, "a"]), (1, ["a"]), (1, ["a"]), (2, []), (3, ["x"]), (None, None)]
     arrays = spark.createDataFrame(rows, "id int, keys array<string>")
-    translated = rows_of(ArrayLookup(table, lookup_bytes(table)).translate(arrays, "id", "keys", "found"), "id", "found")
+    lookup = ArrayLookup(table, lookup_bytes(table))
+    translated = rows_of(lookup.translate(arrays, "id", "keys", "values"), "id", "values")
     assert translated == [(None, None), (1, ["", None, "A", None, "A"]), (1, ["A"]), (1, ["A"]), (2, []), (3, [None])]
 
 

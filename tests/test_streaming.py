@@ -99,8 +99,8 @@ def test_alerts_are_raised_by_the_clock_and_corrected_by_late_mail(spark, tmp_pa
 def test_a_small_batch_neither_rereads_all_replies_nor_rewrites_all_alerts(spark, tmp_path):
     live = OverdueThreads(spark, str(tmp_path), EXAMPLE_DESK)
     times = {"2024-01-10 09:00": False, "2024-01-20 09:00": True}
-    history = [message(time, ticket_id=str(n), is_final_reply=reply) for n in range(99) for time, reply in times.items()]
-    deliver(live, "message_log", frame(spark, "message_log", history))
+    mail = [message(time, ticket_id=str(n), is_final_reply=reply) for n in range(99) for time, reply in times.items()]
+    deliver(live, "message_log", frame(spark, "message_log", mail))
 
     # The other buckets are damaged on purpose, so that reading any of them fails.
     own_bucket = live.replies.read().where("thread_key = '7'").first().bucket
