@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailtally.llm.frames import stored, text_digest, unused_name, with_text_results
+from mailtally.llm.frames import Store, stored, temporary_steps, text_digest, unused_name, with_text_results
 from mailtally.llm.templates import WINDOWS, WindowReader
 from mailtally.llm.words import map_texts
 
@@ -67,8 +67,14 @@ def drop_contaminated(
 
 
 def _contaminated_texts(docs: DataFrame, benchmark: DataFrame, settings: ContaminationSettings) -> DataFrame:
-    items = _item_windows(benchmark, settings)
-    matches = _document_windows(docs, items, settings).join(items, ["window", "is_template"])
+    with temporary_steps(docs.sparkSession) as store:
+        items = store(_item_windows(benchmark, settings), "items")
+        matches = _document_windows(docs, items, settings, store).join(items, ["window", "is_template"])
+        return stored(_judge_matches(matches, settings), "contaminated")
+
+
+def _judge_matches(matches: DataFrame, settings: ContaminationSettings) -> DataFrame:
+    """The texts whose consistent occurrences cover enough of an item. No group here outgrows its item."""
 
     def union(values: Column) -> Column:
         return F.array_distinct(F.flatten(F.collect_set(values)))
@@ -84,7 +90,7 @@ def _contaminated_texts(docs: DataFrame, benchmark: DataFrame, settings: Contami
     replacements = F.array_distinct(F.transform("slots", lambda bound: bound.dropFields("slot")))
     conflicts = F.size(replacements) - F.size(F.array_distinct("slots.old"))
     enough = F.least(F.lit(settings.enough_words), settings.enough_share * F.col("n_words"))
-    texts = (
+    return (
         occurrences.where(conflicts <= settings.conflict_share * F.size("slots"))
         .groupBy(*item)
         .agg(
@@ -99,7 +105,6 @@ def _contaminated_texts(docs: DataFrame, benchmark: DataFrame, settings: Contami
             F.bool_or("reparameterised").alias("reparameterised"),
         )
     )
-    return stored(texts, "contaminated")
 
 
 def _item_windows(benchmark: DataFrame, settings: ContaminationSettings) -> DataFrame:
@@ -107,16 +112,15 @@ def _item_windows(benchmark: DataFrame, settings: ContaminationSettings) -> Data
     widths = range(min(settings.shortest_item, settings.window_words), settings.window_words + 1)
     items = benchmark.select("item_id", F.make_valid_utf8("text").alias("text")).distinct()
     read = map_texts(lambda: WindowReader(widths), _READ).alias("read")
-    windows = (
+    return (
         items.select("item_id", text_digest().alias("item_digest"), read)
         .select("item_id", "item_digest", "read.n_words", F.inline_outer("read.windows"))
         .withColumn("width", F.least("n_words", F.lit(settings.window_words)))
         .where("is_template OR last - first + 1 = width")
     )
-    return stored(windows, "items")
 
 
-def _document_windows(docs: DataFrame, items: DataFrame, settings: ContaminationSettings) -> DataFrame:
+def _document_windows(docs: DataFrame, items: DataFrame, settings: ContaminationSettings, store: Store) -> DataFrame:
     """The windows of each distinct text that pass a sieve made of the items' windows."""
     count, widths = items.agg(F.count("*"), F.collect_set("width")).first()
     sieve = np.zeros(min(1 << (_SIEVE_CELLS_PER_WINDOW * count).bit_length(), _MAX_SIEVE_CELLS), np.int64)
@@ -127,7 +131,7 @@ def _document_windows(docs: DataFrame, items: DataFrame, settings: Contamination
     shared, widths = docs.sparkSession.sparkContext.broadcast(sieve), sorted({*widths, settings.window_words})
     read = map_texts(lambda: WindowReader(widths, shared.value), _READ)
     texts = docs.select(text_digest().alias("digest"), F.make_valid_utf8("text").alias("text"))
-    sifted = stored(texts.select("digest", read["windows"].alias("windows")), "windows")
+    sifted = store(texts.select("digest", read["windows"].alias("windows")), "windows")
     return (
         sifted.where(F.size("windows") > 0)
         .dropDuplicates(["digest"])

@@ -1,14 +1,18 @@
 """The DataFrame steps that the corpus operators share."""
 
 import uuid
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailtally.session import session_settings
+from mailtally.sources.files import Location
 from mailtally.workspace import new_workspace
 
+Store = Callable[[DataFrame, str], DataFrame]
+
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -60,13 +64,22 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
 
     Later steps then survive the loss of executors without repeating this one, and are planned with its true size.
     """
-    spark = frame.sparkSession
-    path = new_workspace(spark, purpose)
-    with freeing_shuffles(spark):
-        frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _written(frame, new_workspace(frame.sparkSession, purpose))
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[Store]:
+    """A function like ``stored`` for steps that only this block needs. Their new folder is removed after it."""
+    with Location(spark, new_workspace(spark, "steps")).staging() as folder:
+        yield lambda frame, purpose: _written(frame, f"{folder}/{purpose}-{uuid.uuid4().hex}")
 
 
 def shuffle_partitions(frame: DataFrame) -> int:
     """The session's number of shuffle partitions. Naming it keeps Spark from merging small but costly ones."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _written(frame: DataFrame, path: str) -> DataFrame:
+    with freeing_shuffles(frame.sparkSession):
+        frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

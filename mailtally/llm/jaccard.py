@@ -11,14 +11,15 @@ whose bound reaches the threshold. The steps are:
 4. A visit bounds the overlaps, opens the group for the texts that qualify, and counts their links.
 5. Each visit gives a spanning forest of its links, never the pairs, and the forests are joined into components.
 
-Exact copies are one text throughout. The work of counting links grows with the square of the largest
-cluster of *different* texts that all resemble each other; it is spread over tasks as small matrix products.
+Exact copies are one text throughout. Counting links takes work that grows with the square of the largest cluster
+of *different* texts that all resemble each other, spread over tasks as small matrix products. Where only the
+components are wanted, such a cluster is connected first, and its groups then do not visit each other.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,11 @@ from pyspark.sql import functions as F
 
 from mailtally.llm.arrays import as_lists, as_structs, bounds_of, group_filter, group_sets, ranges
 from mailtally.llm.frames import (
+    Store,
     distinct_texts,
     shuffle_partitions,
     stored,
+    temporary_steps,
     text_digest,
     unused_name,
     with_text_results,
@@ -43,6 +46,8 @@ from mailtally.operators.materialize import total_bytes
 _RARE = 4
 # The first step looks at this many times the share of its tokens that a text may have to itself.
 _PROBED_PER_SPARE = 1.6
+# A family of more groups than this is worth connecting first.
+_LARGE_FAMILY = 16
 
 
 @dataclass(frozen=True)
@@ -59,28 +64,36 @@ class JaccardSettings:
             raise ValueError("A shingle needs a word or more, and the threshold must be above 0 and at most 1.")
 
 
-def similar_documents(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
+def similar_documents(
+    docs: DataFrame, settings: JaccardSettings = JaccardSettings(), count_links: bool = True
+) -> DataFrame:
     """For each row its ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``, and no other columns.
 
     Words are runs of anything but ASCII white space, with A to Z in lower case. A text's set is its distinct
     shingles; a text with fewer words than a shingle is a single one. Two rows link when their intersection is
     at least the threshold's share of their union. ``n_links`` counts the other rows that a row links with,
     repeats of itself included, and ``component_id`` is the smallest ID that links lead to, null IDs aside.
-    A null or wordless text has no shingles and no links, and is its own component.
+    A null or wordless text has no shingles and no links, and is its own component. Without ``count_links``,
+    ``n_links`` is null.
     """
-    rows, texts = _link_texts(docs, settings)
+    with temporary_steps(docs.sparkSession) as store:
+        probed = store(_probed_rows(docs, settings), "probes")
+        texts = stored(_link_texts(docs, probed, settings, count_links, store), "components")
+        rows = stored(probed.drop("probes"), "rows")
     return rows.join(texts, "digest", "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("first.doc_id", "doc_id").alias("component_id"),
-        F.zeroifnull("n_links").alias("n_links"),
+        F.when(F.lit(count_links), F.zeroifnull("n_links")).alias("n_links"),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
     """Keep one row of each component of ``similar_documents``, the one with the smallest ID, with all its columns."""
     first = unused_name()
-    texts = _link_texts(docs, settings)[1].select("digest", F.col("first").alias(first))
+    with temporary_steps(docs.sparkSession) as store:
+        texts = _link_texts(docs, store(_probed_rows(docs, settings), "probes"), settings, False, store)
+        texts = stored(texts.select("digest", F.col("first").alias(first)), "components")
     is_first = F.col(first)["doc_id"].eqNullSafe(F.col("doc_id")) & (F.col(first)["digest"] == text_digest())
     kept = with_text_results(docs, texts).where(F.col(first).isNull() | is_first)
     # A second shuffle of the texts is needed only if a kept row is itself repeated.
@@ -102,20 +115,34 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return group_sets(tokens.view(np.int64), bounds)
 
 
-def _link_texts(docs: DataFrame, settings: JaccardSettings) -> tuple[DataFrame, DataFrame]:
-    """Each row's ID, digest and size; and for each text with links, their number and its component's ``first`` row."""
-    probe = partial(_probe_tokens, settings)
-    probed = map_texts(lambda: probe, "n_shingles long, probes array<long>").alias("set")
-    rows = docs.select("doc_id", text_digest().alias("digest"), probed).select("doc_id", "digest", "set.*")
-    rows = stored(rows, "probes")
+def _link_texts(
+    docs: DataFrame, probed: DataFrame, settings: JaccardSettings, count_links: bool, store: Store
+) -> DataFrame:
+    """For each text with a copy or another link: its rows' ``n_links``, and the ``first`` row of its component."""
+
+    def links_of(*visits: DataFrame) -> DataFrame:
+        results = (each.mapInArrow(partial(visit_groups, settings.threshold), VISIT_RESULTS) for each in visits)
+        return store(reduce(DataFrame.unionByName, results), "links")
+
+    sets = _rarest_first(_linkable_sets(docs, probed, settings, store), settings.threshold, store)
+    groups, links = _token_groups(sets.withColumn("is_connected", F.lit(False)), settings, store), []
+
+    crowded = groups.where(F.col("parts") > _LARGE_FAMILY)
+    if not count_links and not crowded.isEmpty():
+        links.append(links_of(_visits(groups, crowded.selectExpr("group AS guest", "next_group AS host"))))
+        regrouped = sets.join(store(_component_labels(links[0]), "labels"), "digest", "left").withColumns(
+            {"is_connected": F.isnotnull("component"), "family": F.nvl2("component", F.xxhash64("component"), "family")}
+        )
+        groups = _token_groups(regrouped, settings, store)
+
+    at_home = groups.selectExpr("members AS visitors", "members", "tokens", "true AS own")
+    links.append(links_of(at_home, _visits(groups, store(_promising_pairs(groups, settings.threshold), "pairs"))))
+    return _components(probed, reduce(DataFrame.unionByName, links), store)
 
-    groups = _token_groups(_linkable_sets(docs, rows, settings), settings)
-    visits = groups.selectExpr("members AS visitors", "members", "tokens", "true AS own")
-    results = [
-        frame.mapInArrow(partial(visit_groups, settings.threshold), VISIT_RESULTS)
-        for frame in (visits, _visits_to_other_groups(groups, settings.threshold))
-    ]
-    return rows.drop("probes"), _components(rows, stored(results[0].unionByName(results[1]), "links"))
+
+def _probed_rows(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
+    probed = map_texts(lambda: partial(_probe_tokens, settings), "n_shingles long, probes array<long>").alias("set")
+    return docs.select("doc_id", text_digest().alias("digest"), probed).select("doc_id", "digest", "set.*")
 
 
 def _probe_tokens(settings: JaccardSettings, texts: pa.Array) -> pa.Array:
@@ -125,7 +152,7 @@ def _probe_tokens(settings: JaccardSettings, texts: pa.Array) -> pa.Array:
     return as_structs(n_shingles=np.diff(bounds), probes=as_lists(*group_filter(tokens, bounds, in_range)))
 
 
-def _linkable_sets(docs: DataFrame, rows: DataFrame, settings: JaccardSettings) -> DataFrame:
+def _linkable_sets(docs: DataFrame, rows: DataFrame, settings: JaccardSettings, store: Store) -> DataFrame:
     """The ``tokens`` and number of ``copies`` of each text that may link with a different one.
 
     A link needs the threshold's share of a text's tokens in common. The probed tokens that no other text has are
@@ -146,47 +173,50 @@ def _linkable_sets(docs: DataFrame, rows: DataFrame, settings: JaccardSettings)
         .select("digest", "copies")
     )
     tokens = map_texts(lambda: lambda texts: as_lists(*shingle_sets(texts, settings.shingle_words)), "array<long>")
-    joined = distinct_texts(docs).join(stored(linkable, "linkable"), "digest")
-    return stored(joined.select("digest", "copies", tokens.alias("tokens")), "sets")
+    joined = distinct_texts(docs).join(store(linkable, "linkable"), "digest")
+    return store(joined.select("digest", "copies", tokens.alias("tokens")), "sets")
 
 
-def _token_groups(sets: DataFrame, settings: JaccardSettings) -> DataFrame:
+def _token_groups(ordered: DataFrame, settings: JaccardSettings, store: Store) -> DataFrame:
     """Groups of similar texts: their ``members``, the union of their ``tokens``, and its rarest parts.
 
-    With all tokens in one order, rarest first, two linked texts share one that is among the first of both
-    (Xiao et al., 2008): ``sought`` by the larger text, and ``listed`` for the smaller.
+    A family is cut into as many ``parts`` as it needs. Groups of one ``cluster`` need not visit each other.
     """
-    ordered = _rarest_first(sets, settings.threshold)
     fill = F.greatest(F.count("*") / settings.group_texts, F.sum("size") / settings.group_tokens)
     large = ordered.groupBy("family").agg(F.ceil(fill).alias("parts")).where("parts > 1")
-    part = F.pmod(F.xxhash64("digest"), F.coalesce("parts", F.lit(1)))
+    part = F.pmod(F.xxhash64("digest"), F.coalesce("parts", F.lit(1))).alias("part")
 
     def union(name: str) -> Column:
         return F.array_distinct(F.flatten(F.collect_list(name))).alias(name)
 
     groups = (
-        ordered.join(stored(large, "families"), "family", "left")
-        .groupBy(F.xxhash64("family", part).alias("group"))
+        ordered.join(store(large, "families"), "family", "left")
+        .groupBy("family", "is_connected", "parts", part)
         .agg(
             F.collect_list(F.struct("digest", "copies", "tokens")).alias("members"),
             F.min("size").alias("smallest"),
             F.max("size").alias("largest"),
             *map(union, ("tokens", "sought", "listed")),
         )
+        .selectExpr("*", "xxhash64(family, part) AS group", "xxhash64(family, part + 1) AS next_group")
+        .withColumn("cluster", F.expr("if(is_connected, family, group)"))
     )
-    return stored(groups, "groups")
+    return store(groups, "groups")
 
 
-def _rarest_first(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _rarest_first(sets: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
     """Each set with its ``sought`` and ``listed`` tokens, and a ``family`` that similar sets tend to share.
 
+    With all tokens in one order, rarest first, two linked texts share one that is among the first of both
+    (Xiao et al., 2008): sought by the larger text, and listed for the smaller.
+
     The family is a min-hash over the tokens that are about as frequent as the set's median one. That leaves out
     both a text's own edits and its boilerplate, so near copies come together and unrelated texts do not.
     """
     postings = sets.select(F.xxhash64("digest").alias("owner"), F.explode("tokens").alias("token"))
-    frequent = stored(postings.groupBy("token").count().where(F.col("count") > _RARE), "frequent")
+    frequent = store(postings.groupBy("token").count().where(F.col("count") > _RARE), "frequent")
     by_count = F.sort_array(F.collect_list(F.struct("count", "token")))
-    common = stored(postings.join(frequent, "token").groupBy("owner").agg(by_count.alias("common")), "common")
+    common = store(postings.join(frequent, "token").groupBy("owner").agg(by_count.alias("common")), "common")
 
     def first_tokens(overlap: Fraction) -> Column:
         return F.slice("order", 1, (F.col("size") - _share(F.col("size"), overlap) + 1).cast("int"))
@@ -206,33 +236,41 @@ def _rarest_first(sets: DataFrame, threshold: Fraction) -> DataFrame:
             first_tokens(2 * threshold / (1 + threshold)).alias("listed"),
         )
     )
-    return stored(ordered, "ordered")
+    return store(ordered, "ordered")
 
 
-def _visits_to_other_groups(groups: DataFrame, threshold: Fraction) -> DataFrame:
-    """One row for each two groups of which one lists a token that the other seeks, at fitting sizes."""
-    seeking = groups.select("group", "smallest", "largest", F.explode("sought").alias("token")).alias("seeking")
-    listing = groups.select("group", "smallest", "largest", F.explode("listed").alias("token")).alias("listing")
-    pairs = (
-        seeking.join(listing, "token")
-        .where("seeking.group != listing.group AND listing.smallest <= seeking.largest")
+def _promising_pairs(groups: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each two groups of different clusters of which one lists a token that the other seeks, at fitting sizes."""
+    seeking = groups.selectExpr("group", "cluster", "smallest", "largest", "explode(sought) AS token")
+    listing = groups.selectExpr("group", "cluster AS other_cluster", "smallest", "largest", "explode(listed) AS token")
+    return (
+        seeking.join(listing.select("token", "other_cluster").distinct(), "token")
+        .where("cluster != other_cluster")
+        .alias("seeking")
+        .join(listing.alias("listing"), ["token", "other_cluster"])
+        .where("listing.smallest <= seeking.largest")
         .where(F.col("listing.largest") >= _share(F.col("seeking.smallest"), threshold))
         .selectExpr("least(seeking.group, listing.group) AS guest", "greatest(seeking.group, listing.group) AS host")
         .distinct()
     )
+
+
+def _visits(groups: DataFrame, pairs: DataFrame) -> DataFrame:
+    """For each pair, what its ``guest`` and ``host`` bring to the visit."""
     return (
-        stored(pairs, "visits")
-        .join(groups.selectExpr("group AS guest", "members AS visitors"), "guest")
+        pairs.join(groups.selectExpr("group AS guest", "members AS visitors"), "guest")
         .join(groups.selectExpr("group AS host", "members", "tokens"), "host")
         .repartition(shuffle_partitions(groups), "guest", "host")
         .selectExpr("visitors", "members", "tokens", "false AS own")
     )
 
 
-def _components(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """For each text with a copy or another link: its rows' ``n_links``, and the ``first`` row of its component."""
+def _component_labels(links: DataFrame) -> DataFrame:
     edges = links.where("digest != root").selectExpr("digest AS source", "root AS target")
-    labels = connected_components(edges, edges.agg(total_bytes(edges)).first()[0])
+    return connected_components(edges, edges.agg(total_bytes(edges)).first()[0]).withColumnRenamed("node", "digest")
+
+
+def _components(rows: DataFrame, links: DataFrame, store: Store) -> DataFrame:
     texts = (
         rows.where("n_shingles > 0")
         .groupBy("digest", "doc_id")
@@ -245,12 +283,12 @@ def _components(rows: DataFrame, links: DataFrame) -> DataFrame:
         .join(links.groupBy("digest").agg(F.sum("links").alias("links")), "digest", "left")
         .withColumn("n_links", F.col("copies") - 1 + F.zeroifnull("links"))
         .where("n_links > 0")
-        .join(labels.withColumnRenamed("node", "digest"), "digest", "left")
+        .join(_component_labels(links), "digest", "left")
         .select("digest", "n_links", "first", F.coalesce("component", "digest").alias("component"))
     )
-    texts = stored(texts, "linked")
-    firsts = stored(texts.groupBy("component").agg(F.min("first").alias("first")), "firsts")
-    return stored(texts.drop("first").join(firsts, "component").drop("component"), "components")
+    texts = store(texts, "linked")
+    firsts = store(texts.groupBy("component").agg(F.min("first").alias("first")), "firsts")
+    return texts.drop("first").join(firsts, "component").drop("component")
 
 
 def _share(size: Column, share: Fraction) -> Column:

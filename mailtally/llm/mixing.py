@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailtally.functions.constants import constant_lookup
-from mailtally.llm.frames import stored, unused_name
+from mailtally.llm.frames import temporary_steps, unused_name
 from mailtally.llm.words import WORD_PATTERN
 from mailtally.operators.lookups import SkewedJoin
 from mailtally.operators.materialize import save
@@ -62,8 +62,9 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     nothing and is taken if it comes early enough. If the tree cannot supply the budget, all it has is taken.
     """
     plan, leaf = unused_name(), unused_name()
-    sizes = _sizes(docs, recipe)
-    plans = save(_reading_plans(sizes, recipe).select(F.col("leaf").alias(leaf), F.struct("*").alias(plan)))
+    with temporary_steps(docs.sparkSession) as store:
+        sizes = store(_sizes(docs, recipe), "sizes")
+        plans = save(_reading_plans(sizes, recipe).select(F.col("leaf").alias(leaf), F.struct("*").alias(plan)))
     rows = docs.withColumn(leaf, F.to_json(_path(recipe)))
     rows = SkewedJoin(rows, leaf, ["doc_id"]).join(plans.frame, plans.bytes).withColumn("n_tokens", token_count())
 
@@ -89,7 +90,7 @@ def _path(recipe: Recipe) -> Column:
 
 
 def _sizes(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    return stored(docs.select("doc_id", _path(recipe).alias("path"), token_count().alias("n_tokens")), "sizes")
+    return docs.select("doc_id", _path(recipe).alias("path"), token_count().alias("n_tokens"))
 
 
 def _place(epoch: Column, recipe: Recipe) -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailtally.llm.arrays import bounds_of, group_sets, group_sums, mix, ranges, run_starts
+from mailtally.llm.frames import temporary_steps
 from mailtally.llm.training import ARRAY_PIECES, array_pieces, labelled_sample, sigmoid, sum_arrays
 from mailtally.llm.words import ALPHANUMERIC, NOT_SPACE, Texts, map_texts, ngrams
 
@@ -82,17 +83,18 @@ def fit_quality(docs: DataFrame, labels: DataFrame, settings: QualitySettings =
 
     ``labelled_sample`` says how null and repeated labels count.
     """
-    metadata = _metadata_hashes(settings)
-    shards = labelled_sample(docs, labels, settings.max_examples, settings.shard_bytes, metadata=metadata)
     # The table, and beside it the sums of squared gradients from which AdaGrad takes its rates.
     state = np.zeros((2, settings.slots, 1 + settings.rank), np.float32)
     state[0, :, 1:] = np.random.default_rng(settings.seed).normal(0, 0.01, (settings.slots, settings.rank))
     state[1] = 0.1
-    for _ in range(settings.averagings):
-        shared = docs.sparkSession.sparkContext.broadcast(state)
-        changes = shards.train(partial(_learn, shared, settings), ARRAY_PIECES)
-        state = state + sum_arrays(changes, state.size, np.float32).reshape(state.shape) / shards.count
-        shared.destroy()
+    with temporary_steps(docs.sparkSession) as store:
+        metadata = _metadata_hashes(settings)
+        shards = labelled_sample(docs, labels, settings.max_examples, settings.shard_bytes, store, metadata=metadata)
+        for _ in range(settings.averagings):
+            shared = docs.sparkSession.sparkContext.broadcast(state)
+            changes = shards.train(partial(_learn, shared, settings), ARRAY_PIECES)
+            state = state + sum_arrays(changes, state.size, np.float32).reshape(state.shape) / shards.count
+            shared.destroy()
     return QualityModel(state[0], settings)
 
 

@@ -36,9 +36,11 @@ from mailtally.llm.arrays import (
     true_runs,
 )
 from mailtally.llm.frames import (
+    Store,
     distinct_texts,
     shuffle_partitions,
     stored,
+    temporary_steps,
     text_bytes,
     text_digest,
     unused_name,
@@ -77,6 +79,16 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     also starts anywhere else, in the same text or overlapping itself too, and every occurrence goes. Repeated rows
     are copies like any other. A text that is null, empty or shorter than a window loses nothing.
     """
+    name = unused_name()
+    with temporary_steps(docs.sparkSession) as store:
+        in_order = F.sort_array(F.collect_list(F.struct("start", "end"))).alias(name)
+        spans = stored(_repeated_ranges(docs, settings, store).groupBy("digest").agg(in_order), "spans")
+    removal = map_texts(lambda: _remove_spans, _REMOVAL, F.col(name))
+    return with_fields(with_text_results(docs, spans), removal).drop(name)
+
+
+def _repeated_ranges(docs: DataFrame, settings: RepeatSettings, store: Store) -> DataFrame:
+    """The ``digest``, ``start`` and ``end`` of byte ranges that repeated windows cover. They may overlap."""
     width = max(settings.length // 4, 8)
     size = F.length(text_bytes()).cast("long").alias("end")
     texts = (
@@ -85,30 +97,25 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
         .groupBy("digest", "end")
         .agg(F.count("*").alias("copies"), F.first("runs").alias("runs"))
     )
-    texts = stored(texts, "runs")
+    texts = store(texts, "runs")
     repeated = texts.where("copies > 1").selectExpr("digest", "0L AS start", "end")
 
     passages, runs = distinct_texts(docs), texts.select("digest", "runs")
     while True:
-        findings = _search(passages, runs, settings)
+        findings = _search(passages, runs, settings, store)
         repeated = repeated.unionByName(findings.where("reported IS NULL").drop("reported"))
         passages = findings.where("reported IS NOT NULL").selectExpr("digest", "start AS origin", "reported AS text")
         if passages.isEmpty():
-            break
+            return repeated
         width = settings.length - (settings.length - width) // 8
-        runs = stored(passages.select("digest", "origin", _runs(settings.length, width)), "runs")
-
-    name = unused_name()
-    spans = repeated.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(name))
-    marked = with_text_results(docs, stored(spans, "spans"))
-    return with_fields(marked, map_texts(lambda: _remove_spans, _REMOVAL, F.col(name))).drop(name)
+        runs = store(passages.select("digest", "origin", _runs(settings.length, width)), "runs")
 
 
 def _runs(length: int, width: int) -> Column:
     return map_texts(lambda: partial(_anchor_runs, length, width), _RUNS).alias("runs")
 
 
-def _search(passages: DataFrame, passage_runs: DataFrame, settings: RepeatSettings) -> DataFrame:
+def _search(passages: DataFrame, passage_runs: DataFrame, settings: RepeatSettings, store: Store) -> DataFrame:
     """Cut out the runs whose anchor occurs again, and search them block by block.
 
     A passage is a whole text, known by its ``digest``, or the part of one that starts at an ``origin``.
@@ -120,8 +127,8 @@ def _search(passages: DataFrame, passage_runs: DataFrame, settings: RepeatSettin
 
     key = F.xxhash64("anchor", F.pmod(F.xxhash64(*passage, "start"), "parts"))
     cut = F.struct("start", "windows", key.alias("key"), (F.col("parts") > 1).alias("is_split"))
-    candidates = runs.join(stored(shared.drop("total"), "anchors"), "anchor")
-    cuts = stored(candidates.groupBy(passage).agg(F.collect_list(cut).alias("cuts")), "cuts")
+    candidates = runs.join(store(shared.drop("total"), "anchors"), "anchor")
+    cuts = store(candidates.groupBy(passage).agg(F.collect_list(cut).alias("cuts")), "cuts")
 
     findings = (
         passages.join(cuts, passage)
@@ -130,7 +137,7 @@ def _search(passages: DataFrame, passage_runs: DataFrame, settings: RepeatSettin
         .sortWithinPartitions("key")
         .mapInArrow(partial(_search_blocks, settings), _FINDINGS)
     )
-    return stored(findings, "findings")
+    return store(findings, "findings")
 
 
 def window_anchors(data: bytes, length: int, width: int) -> tuple[np.ndarray, np.ndarray]:

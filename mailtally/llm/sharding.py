@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mailtally.llm.frames import stored, text_bytes, unused_name
+from mailtally.llm.frames import stored, temporary_steps, text_bytes, unused_name
 from mailtally.sources.versioned import VersionedTable
 
 # Rows are numbered within about this many blocks, so that no task has to sort a whole shard.
@@ -83,13 +83,8 @@ class ShardLayout:
         if not 1 <= shards <= len(old_shards):
             raise ValueError(f"The number of shards must lie between 1 and the {len(old_shards)} slots.")
 
-        sizes = docs.select(_text_hash().alias("text"), _row_hash().alias("row"), _size().alias("size"))
-        sizes = stored(sizes, "sizes")
-        fair_share = (sizes.agg(F.sum("size")).first()[0] or 0) / shards
-        too_large = sizes.groupBy("text").agg(F.sum("size").alias("size")).where(F.col("size") > fair_share)
-        spread_texts = sorted(row.text for row in too_large.collect())
-        slot = _slot(F.col("text"), F.col("row"), len(old_shards), spread_texts)
-        new_shards = move_slots(old_shards, dict(sizes.groupBy(slot).sum("size").collect()), shards, tolerance)
+        slot_bytes, spread_texts = _measure(docs, len(old_shards), shards)
+        new_shards = move_slots(old_shards, slot_bytes, shards, tolerance)
 
         version = earlier.version + 1 if earlier else 0
         moves = [
@@ -145,6 +140,17 @@ def move_slots(
     return result
 
 
+def _measure(docs: DataFrame, slots: int, shards: int) -> tuple[dict[int, int], list[int]]:
+    """The bytes in each slot, and the hashes of the texts that must be spread, from one scan of the texts."""
+    with temporary_steps(docs.sparkSession) as store:
+        sizes = store(docs.select(_text_hash().alias("text"), _row_hash().alias("row"), _size().alias("size")), "sizes")
+        fair_share = (sizes.agg(F.sum("size")).first()[0] or 0) / shards
+        too_large = sizes.groupBy("text").agg(F.sum("size").alias("size")).where(F.col("size") > fair_share)
+        spread_texts = sorted(row.text for row in too_large.collect())
+        slot = _slot(F.col("text"), F.col("row"), slots, spread_texts)
+        return dict(sizes.groupBy(slot).sum("size").collect()), spread_texts
+
+
 def _size() -> Column:
     return F.length(text_bytes()).cast("long") + 1
 

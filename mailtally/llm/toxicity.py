@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailtally.llm.arrays import HashIndex, group_filter, group_sets, group_sums, run_starts
-from mailtally.llm.frames import freeing_shuffles, stored
+from mailtally.llm.frames import freeing_shuffles, temporary_steps
 from mailtally.llm.training import labelled_sample, sigmoid
 from mailtally.llm.words import Texts, Words, map_texts, ngrams
 
@@ -86,24 +86,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
 
     ``labelled_sample`` says how null and repeated labels count.
     """
-    shards = labelled_sample(docs, labels, settings.max_examples, settings.shard_bytes)
-    indexed = stored(shards.train(partial(_index_shard, settings), _INDEXED_SHARD), "indexed-shards")
     state = _State(np.array([_INTERCEPT]), np.zeros(1), np.zeros(1))
-    for _ in range(settings.averagings):
-        shared = docs.sparkSession.sparkContext.broadcast(tuple(state))
-        averaged = (
-            indexed.mapInArrow(partial(_learn, shared, settings), "key long, z double, squares double")
-            .groupBy("key")
-            .agg(F.avg("z").alias("z"), F.avg("squares").alias("squares"))
-            .orderBy(F.abs("z").desc(), "key")
-            .limit(settings.max_features)
-        )
-        with freeing_shuffles(docs.sparkSession):
-            averaged = averaged.toArrow()
-        shared.destroy()
-        keys = averaged["key"].to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        state = _State(keys[order], averaged["z"].to_numpy()[order], averaged["squares"].to_numpy()[order])
+    with temporary_steps(docs.sparkSession) as store:
+        shards = labelled_sample(docs, labels, settings.max_examples, settings.shard_bytes, store)
+        indexed = store(shards.train(partial(_index_shard, settings), _INDEXED_SHARD), "indexed")
+        for _ in range(settings.averagings):
+            state = _learn_and_average(indexed, state, settings)
 
     weights = proximal_weights(state.z, state.squares, settings)
     return ToxicityModel(state.keys[weights != 0], weights[weights != 0], settings)
@@ -115,6 +103,24 @@ def proximal_weights(z: np.ndarray, squares: np.ndarray, settings: ToxicitySetti
     return -excess / ((settings.beta + np.sqrt(squares)) / settings.alpha + settings.l2)
 
 
+def _learn_and_average(indexed: DataFrame, state: _State, settings: ToxicitySettings) -> _State:
+    """Let all shards learn from one state, and average each feature over the shards that have it."""
+    shared = indexed.sparkSession.sparkContext.broadcast(tuple(state))
+    with freeing_shuffles(indexed.sparkSession):
+        averaged = (
+            indexed.mapInArrow(partial(_learn, shared, settings), "key long, z double, squares double")
+            .groupBy("key")
+            .agg(F.avg("z").alias("z"), F.avg("squares").alias("squares"))
+            .orderBy(F.abs("z").desc(), "key")
+            .limit(settings.max_features)
+            .toArrow()
+        )
+    shared.destroy()
+    keys = averaged["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return _State(keys[order], averaged["z"].to_numpy()[order], averaged["squares"].to_numpy()[order])
+
+
 def _index_shard(settings: ToxicitySettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hash a shard once for all passes. Its row lists the features' keys, and each text's places in that list.
 

@@ -9,11 +9,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailtally.llm.frames import freeing_shuffles, shuffle_partitions, stored, text_bytes
+from mailtally.llm.frames import Store, freeing_shuffles, shuffle_partitions, text_bytes
 
 ARRAY_PIECES = "piece int, values binary"
 _PIECE_LENGTH = 2**15
 _SUMMED_AT_ONCE = 256
+# Beyond this many, shards grow in size rather than in number.
+_MAX_SHARDS = 2**16
 
 
 @dataclass(frozen=True)
@@ -26,7 +28,7 @@ class Shards:
     @classmethod
     def deal(cls, rows: DataFrame, total_bytes: int, shard_bytes: int) -> "Shards":
         """Deal rows into shards of about ``shard_bytes`` by their ``draw``, a hash that few rows share."""
-        count = max(math.ceil(total_bytes / shard_bytes), 1)
+        count = min(max(math.ceil(total_bytes / shard_bytes), 1), _MAX_SHARDS)
         return cls(rows.withColumn("shard", F.pmod("draw", F.lit(count)).cast("int")), count)
 
     def train(self, learn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
@@ -35,7 +37,7 @@ class Shards:
 
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, max_examples: int, shard_bytes: int, **more: Column
+    docs: DataFrame, labels: DataFrame, max_examples: int, shard_bytes: int, store: Store, **more: Column
 ) -> Shards:
     """The ``text``, ``label`` and ``more`` columns of at most ``max_examples`` labelled IDs, chosen by hash.
 
@@ -52,7 +54,7 @@ def labelled_sample(
     )
     texts = docs.select("doc_id", text_bytes().alias("text"), *(value.alias(name) for name, value in more.items()))
     joined = texts.join(F.broadcast(chosen), "doc_id").withColumn("draw", F.xxhash64(*texts.columns))
-    examples = stored(joined.dropDuplicates(["draw"]).drop("doc_id"), "examples")
+    examples = store(joined.dropDuplicates(["draw"]).drop("doc_id"), "examples")
     return Shards.deal(examples, examples.agg(F.sum(F.length("text") + 1)).first()[0] or 0, shard_bytes)
 
 

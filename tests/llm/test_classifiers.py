@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from mailtally.llm.frames import stored
 from mailtally.llm.quality import Features, QualitySettings, evaluate, fit_quality, loss_gradients
 from mailtally.llm.toxicity import ToxicitySettings, fit_toxicity, proximal_weights
 from mailtally.llm.training import labelled_sample
@@ -99,4 +100,4 @@ def test_empty_tables(spark, fit):
 def test_the_sample_is_bounded(spark):
     docs = documents(spark, [(n % 50, prose(n % 50)) for n in range(100)])
     known = labels(spark, [(n, 1) for n in range(500)])
-    assert labelled_sample(docs, known, max_examples=20, shard_bytes=1000).rows.count() == 20
+    assert labelled_sample(docs, known, max_examples=20, shard_bytes=1000, store=stored).rows.count() == 20

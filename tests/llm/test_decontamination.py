@@ -38,7 +38,8 @@ def benchmark_items(spark):
 
 def test_what_counts_as_contamination(spark, benchmark_items, either_join):
     rows = [(n, f"{prose(n)} {text} {prose(-n - 1)}") for n, (text, *_) in enumerate(CASES.values())]
-    found = rows_of(find_contamination(documents(spark, rows), benchmark_items), "doc_id", "item_ids", "reparameterised")
+    marked = find_contamination(documents(spark, rows), benchmark_items)
+    found = rows_of(marked, "doc_id", "item_ids", "reparameterised")
     assert {name: row[1:] for name, row in zip(CASES, found)} == {name: case[1:] for name, case in CASES.items()}
 
 

@@ -5,6 +5,7 @@ from fractions import Fraction
 
 import pytest
 
+from mailtally.llm import jaccard
 from mailtally.llm.jaccard import JaccardSettings, drop_near_duplicates, similar_documents
 from tests.factories import rows_of
 from tests.llm.samples import ODD_ROWS, documents, edited, prose, with_clashes
@@ -16,11 +17,12 @@ def compare_all_pairs(rows: list[tuple], settings: JaccardSettings) -> list[tupl
         words, width = (text or "").encode().lower().split(), settings.shingle_words
         return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
 
+    def similar(one: set, other: set) -> bool:
+        shared = len(one & other)
+        return shared > 0 and shared >= settings.threshold * (len(one) + len(other) - shared)
+
     sets = [shingles(text) for _, text, *_ in rows]
-    links = [
-        {j for j, b in enumerate(sets) if i != j and a and (n := len(a & b)) >= settings.threshold * (len(a) + len(b) - n)}
-        for i, a in enumerate(sets)
-    ]
+    links = [{j for j, other in enumerate(sets) if i != j and similar(one, other)} for i, one in enumerate(sets)]
     result = []
     for number, (doc_id, *_) in enumerate(rows):
         reached = {number}
@@ -59,6 +61,15 @@ def test_links_and_components_are_exact(spark, no_broadcasts, settings):
     assert_same_rows(found.collect(), compare_all_pairs(rows, settings))
 
 
+def test_components_alone_do_not_compare_all_groups_of_a_large_cluster(spark, monkeypatch):
+    rows = crowded_corpus() + [(1000 + n, edited(prose("form", 200), 1 + 6 * (n < 3), n)) for n in range(400)]
+    settings, pairs, visits = JaccardSettings(group_texts=10), [], jaccard._visits
+    monkeypatch.setattr(jaccard, "_visits", lambda groups, found: pairs.append(found.count()) or visits(groups, found))
+    found = similar_documents(documents(spark, rows), settings, count_links=False)
+    assert_same_rows(found.collect(), [(*row[:3], None) for row in compare_all_pairs(rows, settings)])
+    assert sum(pairs) < 40 * 39 / 2 / 4
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     rows = [(1, prose(1, 17 + 3)), (2, prose(1, 20 + 3)), (3, prose(2, 16 + 3)), (4, prose(2, 19 + 3))]
     found = similar_documents(documents(spark, rows), JaccardSettings(4, Fraction(85, 100)))

@@ -51,7 +51,8 @@ def test_nothing_to_find(spark):
 def test_quantising_rounds_down_and_refuses_broken_vectors(spark):
     vectors = [[0.5, -0.001], [], None, [1.0, None], [math.nan], [-math.inf]]
     rows = spark.createDataFrame(list(enumerate(vectors)), "id int, embedding array<float>")
-    assert [vector for _, vector in rows_of(rows.select("id", quantise("embedding", 64)))] == [[32, -1], [], *[None] * 4]
+    quantised = rows_of(rows.select("id", quantise("embedding", 64)))
+    assert [vector for _, vector in quantised] == [[32, -1], [], *[None] * 4]
 
 
 @pytest.mark.parametrize("metric", SCORES)
