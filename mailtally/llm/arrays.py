@@ -85,6 +85,16 @@ def as_structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
 
 
+def packed(values: np.ndarray) -> bytes:
+    """An array's values, compressed, after their size in bytes."""
+    return values.nbytes.to_bytes(8) + pa.compress(pa.py_buffer(values), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, dtype: type) -> np.ndarray:
+    """The flat, read-only array of the values that were ``packed``."""
+    return np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8]), "zstd", asbytes=True), dtype)
+
+
 class HashIndex:
     """Finds well-mixed 64-bit hashes among sorted keys. A table of flags rules out most misses at once."""
 

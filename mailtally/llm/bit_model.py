@@ -5,14 +5,14 @@ next half byte, and these give the odds of its four bits. Odds are kept as whole
 that did occur, and weights are rounded to a fixed point, so a text's score does not depend on its neighbours.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from mailtally.llm.arrays import GOLDEN, bounds_of, eight_bytes, group_sums, mix
+from mailtally.llm.arrays import GOLDEN, bounds_of, eight_bytes, group_sums, mix, packed, unpacked
 from mailtally.llm.training import sigmoid
 from mailtally.llm.words import NOT_SPACE, Texts
 
@@ -39,6 +39,8 @@ _ODD = np.uint32(0x9E3779B1)
 _STEP_BYTES = 2**17
 _CURVATURE_BITS = 1024
 
+PackedPredictors = list[tuple[bytes, bytes]]
+
 
 class Step(NamedTuple):
     """Some consecutive bytes: first all their high halves, then all their low ones."""
@@ -51,22 +53,28 @@ class Step(NamedTuple):
 class Predictors(NamedTuple):
     """Per context: four one-byte logits for every slot, and a level of confidence for every bucket."""
 
-    logits: np.ndarray
-    confidence: np.ndarray
+    logits: Sequence[np.ndarray]
+    confidence: Sequence[np.ndarray]
 
-    @classmethod
-    def from_counts(cls, counts: np.ndarray, leave_out: int = 0) -> "Predictors":
-        """Turn counts into odds. ``leave_out=1`` takes each counted event out of its own prediction."""
-        logits, confidence = np.empty((*counts.shape, 4), np.int8), []
-        for context, own in enumerate(counts):
-            for bit in reversed(range(4)):
-                other = own.reshape(-1, 2)[:, ::-1].ravel()
-                logit = np.log(np.maximum(own - leave_out, 0) + 0.25) - np.log(other + 0.25)
-                logits[context, :, bit] = np.repeat(np.clip(np.rint(_LOGIT_UNIT * logit), -127, 127), 8 >> bit)
-                own = own[::2] + own[1::2]
+    @staticmethod
+    def pack(counts: np.ndarray, leave_out: int = 0) -> PackedPredictors:
+        """Turn counts into odds. ``leave_out=1`` takes each counted event out of its own prediction.
+
+        Workers keep what is broadcast to them, so the tables travel compressed and only a running task unpacks them.
+        """
+        result = []
+        for table in counts:
+            logits = np.concatenate([_bit_logits(part, leave_out) for part in np.split(table, 16)])
+            totals = table.reshape(-1, 16).sum(axis=1)
             # The median bucket shows how much of a count is only collisions.
-            confidence.append(np.digitize(own - leave_out, (np.median(own) + 1) * _CONFIDENCE_STEPS))
-        return cls(logits.view(np.int32)[..., 0], np.array(confidence, np.uint8))
+            confidence = np.digitize(totals - leave_out, (np.median(totals) + 1) * _CONFIDENCE_STEPS)
+            result.append((packed(logits), packed(confidence.astype(np.uint8))))
+        return result
+
+    @classmethod
+    def unpack(cls, tables: PackedPredictors) -> "Predictors":
+        """The tables for use in a task."""
+        return cls(*zip(*((unpacked(logits, np.int32), unpacked(levels, np.uint8)) for logits, levels in tables)))
 
     def inputs(self, step: Step) -> tuple[np.ndarray, Iterator[tuple[int, np.ndarray]]]:
         """The order of the half bytes by gate, and for each gate a row of logits per context, a column per bit."""
@@ -117,7 +125,7 @@ def code_lengths(texts: pa.Array, predictors: Predictors, weights: np.ndarray, c
     """Two rows: the bits that each text takes under the model, and its number of bytes as the model reads it."""
     stream, weights = byte_stream(texts), (np.rint(weights * _WEIGHT_UNIT) / _WEIGHT_UNIT).astype(np.float32)
     byte_costs = np.empty(len(stream.data), np.int32)
-    for step in steps(stream, predictors.confidence.shape[1].bit_length() - 1):
+    for step in steps(stream, len(predictors.confidence[0]).bit_length() - 1):
         order, by_gate = predictors.inputs(step)
         bit_costs = np.concatenate([costs[gate].take(_levels(weights[gate], logits)) for gate, logits in by_gate])
         half_costs = np.empty(len(order), np.float32)
@@ -166,6 +174,17 @@ def steps(stream: Texts, table_bits: int) -> Iterator[Step]:
         yield Step(start, slots.reshape(CONTEXTS, -1), np.concatenate([depth, depth + 1]))
 
 
+def _bit_logits(counts: np.ndarray, leave_out: int) -> np.ndarray:
+    """For each slot and each of its four bits, the logit of that bit against its opposite, given the bits before."""
+    logits = np.empty((len(counts), 4), np.int8)
+    for bit in reversed(range(4)):
+        opposite = counts.reshape(-1, 2)[:, ::-1].ravel()
+        logit = np.log(np.maximum(counts - leave_out, 0) + 0.25) - np.log(opposite + 0.25)
+        logits[:, bit] = np.repeat(np.clip(np.rint(_LOGIT_UNIT * logit), -127, 127), 8 >> bit)
+        counts = counts[::2] + counts[1::2]
+    return logits
+
+
 def _levels(weights: np.ndarray, logits: np.ndarray) -> np.ndarray:
     levels = np.rint(weights @ logits).astype(np.int16) + _MAX_LEVEL
     return np.minimum(np.maximum(levels, 0), LEVELS - 1).astype(np.intp)

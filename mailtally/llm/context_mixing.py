@@ -26,6 +26,7 @@ from mailtally.llm.bit_model import (
     GATES,
     LEVELS,
     Mixer,
+    PackedPredictors,
     Predictors,
     Step,
     byte_stream,
@@ -50,7 +51,7 @@ class ContextSettings:
 class ContextModel:
     """The contexts' predictions, the gated weights, and the refined cost of a bit."""
 
-    predictors: Predictors
+    predictors: PackedPredictors
     weights: np.ndarray
     costs: np.ndarray
 
@@ -59,12 +60,14 @@ class ContextModel:
 
         The case of A to Z and the kind and amount of white space do not count. A null or empty text is only an end.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(tuple(self.predictors))
+        shared = docs.sparkSession.sparkContext.broadcast(self.predictors)
         weights, costs = self.weights, self.costs
 
         def prepare() -> Callable[[pa.Array], pa.Array]:
+            predictors = Predictors.unpack(shared.value)
+
             def scores(texts: pa.Array) -> pa.Array:
-                bits, size = code_lengths(texts, Predictors(*shared.value), weights, costs)
+                bits, size = code_lengths(texts, predictors, weights, costs)
                 return as_structs(score=-bits * np.log10(2), bits_per_byte=bits / size)
 
             return scores
@@ -82,14 +85,14 @@ def fit_context_model(training: DataFrame, settings: ContextSettings = ContextSe
     shards = Shards.deal(
         texts.select("text", F.xxhash64("doc_id", "text").alias("draw")), measured.get["bytes"], settings.shard_bytes
     )
-    shared = training.sparkSession.sparkContext.broadcast(tuple(Predictors.from_counts(counts, leave_out=1)))
+    shared = training.sparkSession.sparkContext.broadcast(Predictors.pack(counts, leave_out=1))
     pieces = shards.train(partial(_run_mixer, shared, settings), ARRAY_PIECES)
     merged = sum_arrays(pieces, GATES * (CONTEXTS + LEVELS), np.float64).reshape(GATES, -1)
     shared.destroy()
 
     weighted, tally = merged[:, :CONTEXTS], merged[:, CONTEXTS:]
     weights = (weighted + Mixer().weights) / (tally.sum(axis=1, keepdims=True) + 1)
-    return ContextModel(Predictors.from_counts(counts), weights, refined_costs(tally))
+    return ContextModel(Predictors.pack(counts), weights, refined_costs(tally))
 
 
 def _steps(batches: Iterator[pa.RecordBatch], settings: ContextSettings) -> Iterator[Step]:
@@ -105,11 +108,11 @@ def _count(settings: ContextSettings, batches: Iterator[pa.RecordBatch]) -> Iter
 
 
 def _run_mixer(
-    predictors: Broadcast, settings: ContextSettings, batches: Iterator[pa.RecordBatch]
+    shared: Broadcast, settings: ContextSettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A shard's tally, and its weights times the number of bits that each gate has seen."""
-    mixer = Mixer()
+    mixer, predictors = Mixer(), Predictors.unpack(shared.value)
     for step in _steps(batches, settings):
-        mixer.learn(Predictors(*predictors.value), step)
+        mixer.learn(predictors, step)
     weighted = mixer.weights * mixer.tally.sum(axis=1, keepdims=True)
     return array_pieces(np.hstack([weighted, mixer.tally]).ravel(), np.float64)

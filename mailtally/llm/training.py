@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailtally.llm.arrays import packed, unpacked
 from mailtally.llm.frames import Store, freeing_shuffles, shuffle_partitions, text_bytes
 
 ARRAY_PIECES = "piece int, values binary"
@@ -75,7 +76,7 @@ def sum_arrays(pieces: DataFrame, length: int, dtype: type) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for piece, values in zip(batch["piece"].to_pylist(), batch["values"]):
-                sums[piece] = sums.get(piece, 0) + np.frombuffer(values.as_buffer(), dtype).astype(np.float64)
+                sums[piece] = sums.get(piece, 0) + unpacked(values.as_py(), dtype).astype(np.float64)
         return (_piece_row(piece, values.astype(dtype)) for piece, values in sums.items())
 
     partitions = shuffle_partitions(pieces)
@@ -85,7 +86,7 @@ def sum_arrays(pieces: DataFrame, length: int, dtype: type) -> np.ndarray:
         summed = partial.repartition("piece").mapInArrow(add, ARRAY_PIECES).collect()
     total = np.zeros(length, dtype)
     for piece, values in summed:
-        total[piece * _PIECE_LENGTH : (piece + 1) * _PIECE_LENGTH] = np.frombuffer(values, dtype)
+        total[piece * _PIECE_LENGTH : (piece + 1) * _PIECE_LENGTH] = unpacked(values, dtype)
     return total
 
 
@@ -95,4 +96,4 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def _piece_row(piece: int, values: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"piece": pa.array([piece], pa.int32()), "values": [values.tobytes()]})
+    return pa.record_batch({"piece": pa.array([piece], pa.int32()), "values": [packed(values)]})

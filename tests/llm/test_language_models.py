@@ -60,15 +60,15 @@ def test_held_out_text_is_likelier_than_its_words_or_letters_in_another_order(sp
 
 def test_learned_weights_beat_a_plain_average(model):
     texts, unrefined = pa.array([phrases(-1 - 10**6).encode()]), refined_costs(np.zeros_like(model.costs))
-    equal = np.full_like(model.weights, 1 / model.weights.shape[1])
-    learned, averaged = (code_lengths(texts, model.predictors, each, unrefined)[0] for each in (model.weights, equal))
+    predictors, equal = Predictors.unpack(model.predictors), np.full_like(model.weights, 1 / model.weights.shape[1])
+    learned, averaged = (code_lengths(texts, predictors, each, unrefined)[0] for each in (model.weights, equal))
     assert learned < 0.8 * averaged
 
 
 def test_the_two_values_of_a_bit_have_a_probability_of_one_together(model):
     assert 2.0 ** (-model.costs / 2**16) + 2.0 ** (-model.costs[:, ::-1] / 2**16) == pytest.approx(1, abs=1e-4)
     counts = np.random.default_rng(0).poisson(3, (1, 64)).astype(np.float32)
-    logits = Predictors.from_counts(counts).logits.view(np.int8).reshape(64, 4)
+    logits = Predictors.unpack(Predictors.pack(counts)).logits[0].view(np.int8).reshape(64, 4)
     assert all((logits[:, bit] == -logits[np.arange(64) ^ 8 >> bit, bit]).all() for bit in range(4))
 
 
