@@ -1,12 +1,13 @@
 """The arithmetic of the context-mixing model, applied by tasks to slices of text.
 
-Each byte is predicted bit by bit. A context's hash picks a bucket with a count for each of the 16 values of the
-next half byte, and these give the odds of its four bits. Odds are kept as whole-number logits in favour of the bit
-that did occur, and weights are rounded to a fixed point, so a text's score does not depend on its neighbours.
+A byte is written as one to three nibbles, the fewer the more frequent it is, and predicted bit by bit. A context's
+hash picks a bucket with a count for each of the 16 values of the next nibble, and these give the odds of its four
+bits. Odds are kept as whole-number logits in favour of the bit that did occur, and weights are rounded to a fixed
+point, so a text's score does not depend on its neighbours.
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,8 @@ from mailtally.llm.words import NOT_SPACE, Texts
 # The contexts are the last bytes at these orders, the word so far, and that together with the word before it.
 ORDERS = (2, 4)
 CONTEXTS = len(ORDERS) + 2
-# The gate that selects the weights: which half of the byte, how far into the word, and how well two contexts are known.
+# The gate that selects the weights: a byte's first nibble or not, how far into the word, and how well two
+# of the contexts are known.
 _DEPTHS = np.array([0, 1, 2, 3, 4, 4, 5, 5, 6], np.uint8)
 _GATING_CONTEXTS = (len(ORDERS) - 1, len(ORDERS))
 _CONFIDENCE_STEPS = np.array([1, 4, 32])
@@ -35,6 +37,7 @@ _WEIGHT_UNIT = 2**10
 _COST_UNIT = 2**16
 
 _BYTE_AT_DEPTH = mix(np.arange(1, 16 * 256 + 1, dtype=np.uint64)).astype(np.uint32)
+_NO_NIBBLE = 16
 _ODD = np.uint32(0x9E3779B1)
 _STEP_BYTES = 2**17
 _CURVATURE_BITS = 1024
@@ -43,9 +46,10 @@ PackedPredictors = list[tuple[bytes, bytes]]
 
 
 class Step(NamedTuple):
-    """Some consecutive bytes: first all their high halves, then all their low ones."""
+    """The nibbles of some consecutive bytes: which byte each is of, its slot per context, and its place in the word."""
 
     start: int
+    owners: np.ndarray
     slots: np.ndarray
     places: np.ndarray
 
@@ -64,8 +68,9 @@ class Predictors(NamedTuple):
         """
         result = []
         for table in counts:
-            logits = np.concatenate([_bit_logits(part, leave_out) for part in np.split(table, 16)])
-            totals = table.reshape(-1, 16).sum(axis=1)
+            buckets = table.reshape(-1, 16)
+            logits = np.concatenate([_bit_logits(part.ravel(), leave_out) for part in np.array_split(buckets, 16)])
+            totals = buckets.sum(axis=1)
             # The median bucket shows how much of a count is only collisions.
             confidence = np.digitize(totals - leave_out, (np.median(totals) + 1) * _CONFIDENCE_STEPS)
             result.append((packed(logits), packed(confidence.astype(np.uint8))))
@@ -77,7 +82,7 @@ class Predictors(NamedTuple):
         return cls(*zip(*((unpacked(logits, np.int32), unpacked(levels, np.uint8)) for logits, levels in tables)))
 
     def inputs(self, step: Step) -> tuple[np.ndarray, Iterator[tuple[int, np.ndarray]]]:
-        """The order of the half bytes by gate, and for each gate a row of logits per context, a column per bit."""
+        """The order of the nibbles by gate, and for each gate a row of logits per context, a column per bit."""
         gates = step.places
         for context in _GATING_CONTEXTS:
             gates = 4 * gates + self.confidence[context].take(step.slots[context] >> 4)
@@ -121,16 +126,24 @@ def refined_costs(tally: np.ndarray) -> np.ndarray:
     return np.rint(-np.log2(hits / (hits + hits[:, ::-1])) * _COST_UNIT).astype(np.float32)
 
 
-def code_lengths(texts: pa.Array, predictors: Predictors, weights: np.ndarray, costs: np.ndarray) -> np.ndarray:
+def byte_code(frequencies: np.ndarray) -> np.ndarray:
+    """Three rows of nibbles for the 256 bytes: one nibble for the 12 most frequent, and two for the next 48."""
+    codes = [(first, _NO_NIBBLE, _NO_NIBBLE) for first in range(12)]
+    codes += [*product((12, 13, 14), range(16), [_NO_NIBBLE]), *product([15], range(16), range(16))]
+    return np.array(codes, np.uint8).T[:, np.argsort(np.argsort(-frequencies, kind="stable"))]
+
+
+def code_lengths(
+    texts: pa.Array, code: np.ndarray, predictors: Predictors, weights: np.ndarray, costs: np.ndarray
+) -> np.ndarray:
     """Two rows: the bits that each text takes under the model, and its number of bytes as the model reads it."""
     stream, weights = byte_stream(texts), (np.rint(weights * _WEIGHT_UNIT) / _WEIGHT_UNIT).astype(np.float32)
     byte_costs = np.empty(len(stream.data), np.int32)
-    for step in steps(stream, len(predictors.confidence[0]).bit_length() - 1):
+    for step in steps(stream, code, len(predictors.confidence[0]).bit_length() - 1):
         order, by_gate = predictors.inputs(step)
         bit_costs = np.concatenate([costs[gate].take(_levels(weights[gate], logits)) for gate, logits in by_gate])
-        half_costs = np.empty(len(order), np.float32)
-        half_costs[order] = bit_costs.reshape(-1, 4) @ np.ones(4, np.float32)
-        byte_costs[step.start : step.start + _STEP_BYTES] = half_costs.reshape(2, -1).sum(axis=0)
+        nibble_costs = bit_costs.reshape(-1, 4) @ np.ones(4, np.float32)
+        byte_costs[step.start : step.start + _STEP_BYTES] = np.bincount(step.owners.take(order), nibble_costs)
     return np.stack([group_sums(byte_costs, stream.bounds) / _COST_UNIT, np.diff(stream.bounds)])
 
 
@@ -144,8 +157,8 @@ def byte_stream(texts: pa.Array) -> Texts:
     return Texts(data.tobytes(), np.append(0, np.flatnonzero(data == ord("\n")) + 1))
 
 
-def steps(stream: Texts, table_bits: int) -> Iterator[Step]:
-    """The slot of every half byte in each context's table. No context reaches back into the text before."""
+def steps(stream: Texts, code: np.ndarray, table_bits: int) -> Iterator[Step]:
+    """The slot of every nibble in each context's table. No context reaches back into the text before."""
     data = np.frombuffer(stream.data, np.uint8)
     sizes = np.diff(np.flatnonzero((data == ord(" ")) | (data == ord("\n"))), prepend=-1)
     edges = bounds_of(sizes).astype(np.int32)
@@ -165,13 +178,22 @@ def steps(stream: Texts, table_bits: int) -> Iterator[Step]:
         contexts = [((history << 64 - 8 * order >> 8) * GOLDEN >> 32).astype(np.uint32) for order in ORDERS]
         contexts += [word_so_far[part], word_so_far[part] + word_before[part]]
 
-        high, low = (data[part] >> 4).astype(np.uint32), (data[part] & 15).astype(np.uint32)
-        slots, after_high = np.empty((CONTEXTS, 2, len(high)), np.uint32), _BYTE_AT_DEPTH.take(high)
-        for number, hashes in enumerate(contexts):
-            slots[number, 0] = hashes * _ODD >> 32 - table_bits << 4 | high
-            slots[number, 1] = (hashes ^ after_high) * _ODD >> 32 - table_bits << 4 | low
-        depth = 2 * _DEPTHS.take(depths[part], mode="clip")
-        yield Step(start, slots.reshape(CONTEXTS, -1), np.concatenate([depth, depth + 1]))
+        owners, slots = _nibble_slots(data[part], code, np.stack(contexts), table_bits)
+        places = 2 * _DEPTHS.take(depths[part], mode="clip").take(owners)
+        places[len(history) :] += 1
+        yield Step(start, owners, slots, places)
+
+
+def _nibble_slots(data: np.ndarray, code: np.ndarray, contexts: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The byte and the slots of all first nibbles, then of the later ones, whose contexts take in those before."""
+    owners, found = np.arange(len(data)), []
+    for level, nibble_of in enumerate(code):
+        nibbles = nibble_of.take(data)
+        found.append((owners, contexts * _ODD >> 32 - bits << 4 | nibbles))
+        longer = np.flatnonzero((code[level + 1 :] != _NO_NIBBLE).any(axis=0).take(data))
+        contexts = contexts.take(longer, axis=1) ^ _BYTE_AT_DEPTH.take(16 * level + nibbles[longer])
+        owners, data = owners[longer], data[longer]
+    return tuple(map(np.hstack, zip(*found)))
 
 
 def _bit_logits(counts: np.ndarray, leave_out: int) -> np.ndarray:

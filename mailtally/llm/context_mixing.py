@@ -4,10 +4,10 @@ Several hashed contexts each predict the next bit. A logistic mixer combines the
 gate selects, and an adaptive probability map refines the result. The sum of the bits' costs is the text's code
 length: low per byte for text like the training corpus, high for junk and other languages.
 
-Training takes two passes over all training texts. The first counts what follows each context, in tables of
-fixed size that are added up across tasks. In the second, shards of the corpus each run the mixer and the map
-online, and their results are merged. The model is then frozen, so that scoring is a scan in which equal texts
-get equal scores.
+Training takes three passes over all training texts. The first counts bytes. The second counts what follows each
+context, in tables of fixed size that are added up across tasks. In the third, shards of the corpus each run the
+mixer and the map online, and their results are merged. The model is then frozen, so that scoring is a scan in
+which equal texts get equal scores.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,8 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailtally.llm.arrays import as_structs
@@ -29,6 +28,7 @@ from mailtally.llm.bit_model import (
     PackedPredictors,
     Predictors,
     Step,
+    byte_code,
     byte_stream,
     code_lengths,
     refined_costs,
@@ -49,8 +49,9 @@ class ContextSettings:
 
 @dataclass(frozen=True)
 class ContextModel:
-    """The contexts' predictions, the gated weights, and the refined cost of a bit."""
+    """The code of bytes, the contexts' predictions, the gated weights, and the refined cost of a bit."""
 
+    code: np.ndarray
     predictors: PackedPredictors
     weights: np.ndarray
     costs: np.ndarray
@@ -61,13 +62,13 @@ class ContextModel:
         The case of A to Z and the kind and amount of white space do not count. A null or empty text is only an end.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self.predictors)
-        weights, costs = self.weights, self.costs
+        code, weights, costs = self.code, self.weights, self.costs
 
         def prepare() -> Callable[[pa.Array], pa.Array]:
             predictors = Predictors.unpack(shared.value)
 
             def scores(texts: pa.Array) -> pa.Array:
-                bits, size = code_lengths(texts, predictors, weights, costs)
+                bits, size = code_lengths(texts, code, predictors, weights, costs)
                 return as_structs(score=-bits * np.log10(2), bits_per_byte=bits / size)
 
             return scores
@@ -76,43 +77,47 @@ class ContextModel:
 
 
 def fit_context_model(training: DataFrame, settings: ContextSettings = ContextSettings()) -> ContextModel:
-    """Learn from all texts, repeated ones as often as they occur. Without any, a byte costs eight bits."""
-    texts, measured = training.select("doc_id", text_bytes().alias("text")), Observation()
-    observed = texts.observe(measured, F.zeroifnull(F.sum(F.length("text") + 1)).alias("bytes"))
-    pieces = observed.mapInArrow(partial(_count, settings), ARRAY_PIECES)
+    """Learn from all texts, repeated ones as often as they occur. Without any, every bit of a byte's code costs one."""
+    texts = training.select("doc_id", text_bytes().alias("text"))
+    frequencies = sum_arrays(texts.mapInArrow(_count_bytes, ARRAY_PIECES), 256, np.float64)
+    code = byte_code(frequencies)
+    read = partial(_steps, code, settings.table_bits)
+    pieces = texts.mapInArrow(lambda batches: _count_slots(read(batches), settings.table_bits), ARRAY_PIECES)
     counts = sum_arrays(pieces, CONTEXTS * 16 << settings.table_bits, np.float32).reshape(CONTEXTS, -1)
 
-    shards = Shards.deal(
-        texts.select("text", F.xxhash64("doc_id", "text").alias("draw")), measured.get["bytes"], settings.shard_bytes
-    )
+    drawn = texts.select("text", F.xxhash64("doc_id", "text").alias("draw"))
+    shards = Shards.deal(drawn, int(frequencies.sum()), settings.shard_bytes)
     shared = training.sparkSession.sparkContext.broadcast(Predictors.pack(counts, leave_out=1))
-    pieces = shards.train(partial(_run_mixer, shared, settings), ARRAY_PIECES)
+    pieces = shards.train(lambda batches: _run_mixer(read(batches), Predictors.unpack(shared.value)), ARRAY_PIECES)
     merged = sum_arrays(pieces, GATES * (CONTEXTS + LEVELS), np.float64).reshape(GATES, -1)
     shared.destroy()
 
     weighted, tally = merged[:, :CONTEXTS], merged[:, CONTEXTS:]
     weights = (weighted + Mixer().weights) / (tally.sum(axis=1, keepdims=True) + 1)
-    return ContextModel(Predictors.pack(counts), weights, refined_costs(tally))
+    return ContextModel(code, Predictors.pack(counts), weights, refined_costs(tally))
 
 
-def _steps(batches: Iterator[pa.RecordBatch], settings: ContextSettings) -> Iterator[Step]:
-    return (step for part in sliced(batches) for step in steps(byte_stream(part["text"]), settings.table_bits))
+def _steps(code: np.ndarray, table_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Step]:
+    return (step for part in sliced(batches) for step in steps(byte_stream(part["text"]), code, table_bits))
 
 
-def _count(settings: ContextSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((CONTEXTS, 16 << settings.table_bits), np.uint32)
-    for step in _steps(batches, settings):
+def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    streams = (np.frombuffer(byte_stream(part["text"]).data, np.uint8) for part in sliced(batches))
+    return array_pieces(sum((np.bincount(stream, minlength=256) for stream in streams), np.zeros(256)), np.float64)
+
+
+def _count_slots(read: Iterator[Step], table_bits: int) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros((CONTEXTS, 16 << table_bits), np.uint32)
+    for step in read:
         for table, slots in zip(counts, step.slots):
             np.add.at(table, slots, np.uint32(1))
     return array_pieces(counts.ravel(), np.float32)
 
 
-def _run_mixer(
-    shared: Broadcast, settings: ContextSettings, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _run_mixer(read: Iterator[Step], predictors: Predictors) -> Iterator[pa.RecordBatch]:
     """A shard's tally, and its weights times the number of bits that each gate has seen."""
-    mixer, predictors = Mixer(), Predictors.unpack(shared.value)
-    for step in _steps(batches, settings):
+    mixer = Mixer()
+    for step in read:
         mixer.learn(predictors, step)
     weighted = mixer.weights * mixer.tally.sum(axis=1, keepdims=True)
     return array_pieces(np.hstack([weighted, mixer.tally]).ravel(), np.float64)

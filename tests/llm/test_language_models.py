@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -61,8 +62,8 @@ def test_held_out_text_is_likelier_than_its_words_or_letters_in_another_order(sp
 def test_learned_weights_beat_a_plain_average(model):
     texts, unrefined = pa.array([phrases(-1 - 10**6).encode()]), refined_costs(np.zeros_like(model.costs))
     predictors, equal = Predictors.unpack(model.predictors), np.full_like(model.weights, 1 / model.weights.shape[1])
-    learned, averaged = (code_lengths(texts, predictors, each, unrefined)[0] for each in (model.weights, equal))
-    assert learned < 0.8 * averaged
+    bits = [code_lengths(texts, model.code, predictors, each, unrefined)[0] for each in (model.weights, equal)]
+    assert bits[0] < 0.8 * bits[1]
 
 
 def test_the_two_values_of_a_bit_have_a_probability_of_one_together(model):
@@ -72,6 +73,11 @@ def test_the_two_values_of_a_bit_have_a_probability_of_one_together(model):
     assert all((logits[:, bit] == -logits[np.arange(64) ^ 8 >> bit, bit]).all() for bit in range(4))
 
 
+def test_no_byte_has_a_code_that_begins_the_code_of_another(model):
+    codes = ["".join(f"{nibble:x}" for nibble in nibbles if nibble < 16) for nibbles in model.code.T]
+    assert len(codes[ord(" ")]) == 1 and not any(a.startswith(b) for a, b in permutations(codes, 2))
+
+
 def test_the_model_reads_words_and_an_end():
     stream = byte_stream(pa.array([b" A\tb\n\nC\0", b"", b"d \n"]))
     assert (stream.data, stream.bounds.tolist()) == (b"a b c\0 \n\nd \n", [0, 8, 9, 12])
@@ -88,5 +94,7 @@ def test_training_on_odd_rows_or_none(spark):
     odd, nothing = with_clashes(documents(spark, ODD_ROWS), "draw", "shard"), documents(spark, [])
     assert fit_context_model(odd, SMALL).score(nothing).collect() == []
     untrained = unigram_scores(fit_context_model(nothing, SMALL).score(odd), nothing)
-    assert set(rows_of(untrained, "bits_per_byte", "base_score", "n_known")) == {(8, 0, 0)}
+    assert set(rows_of(untrained, "base_score", "n_known")) == {(0, 0)}
+    # With no byte more frequent than another, a line feed has one nibble, a space two and an "x" three.
+    assert rows_of(untrained.where("doc_id <= 903"), "bits_per_byte") == [(4,), (4,), (4,), (8,)]
     assert unigram_scores(nothing, odd).collect() == []
