@@ -44,12 +44,9 @@ def unquoted(field: Column) -> Column:
 
 def _records_of_files(files: DataFrame) -> DataFrame:
     text = F.col("value")
-    numbered = files.select(
-        *files.drop("value").columns,
-        original_name(text, source_file_name(files)).alias("file_name"),
-        _leading_records(text).alias("leading"),
-        F.posexplode_outer(F.regexp_extract_all(text, F.lit(_RECORD), 1)).alias("number", "record"),
-    )
+    records = F.posexplode_outer(F.regexp_extract_all(text, F.lit(_RECORD), 1)).alias("number", "record")
+    about_file = {"file_name": original_name(text, source_file_name(files)), "leading": _leading_records(text)}
+    numbered = files.withColumns(about_file).select(*files.drop("value").columns, *about_file, records)
     return numbered.where("number >= leading").drop("number", "leading")
 
 

@@ -15,7 +15,6 @@ from mailtally.session import session_settings
 from mailtally.sources import message_csv
 from mailtally.sources.bundles import unpack_csv_exports, unpack_json_lines
 from mailtally.sources.csv_records import read_records
-from mailtally.sources.files import Location
 from mailtally.sources.partitions import replace_partitions
 from mailtally.sources.tables import read_table, spread
 from mailtally.sources.versioned import VersionedTable
