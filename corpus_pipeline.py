@@ -2,8 +2,12 @@
 
 Every stage takes the documents that the one before it kept. Its result is written as Parquet below
 ``spark.checkpoint.dir`` and read again, so that a lost executor costs only the stage under way.
+
+As a script, it takes a corpus folder and a new output folder, and writes one folder per shard.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from mailtally.llm.jaccard import drop_near_duplicates
 from mailtally.llm.mixing import Recipe, mix_sources
 from mailtally.llm.sharding import ShardLayout
 from mailtally.llm.toxicity import fit_toxicity
+from mailtally.session import session_builder
 from mailtally.workspace import new_workspace
 
 # No document is used twice, so the mix is a selection and leaves room to follow the weights.
@@ -68,6 +73,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn a corpus into training shards.")
+    parser.add_argument("corpus", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    args = parser.parse_args(arguments)
+    shards = run(session_builder("corpus-pipeline").getOrCreate(), args.corpus)
+    shards.orderBy("shard", "position").write.partitionBy("shard").parquet(args.output)
+
+
 def _beside_whole_row(docs: DataFrame, *needed: str) -> DataFrame:
     """The columns that an operator needs, and all columns as a struct ``row`` that its results cannot replace."""
     return docs.select(*needed, F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()
