@@ -40,7 +40,7 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def label_is_held_out() -> Column:
-    """Classifiers do not see the labels of a fifth of the documents, on which they can then be judged."""
+    """Classifiers do not see the labels of a fifth of the documents, on which they can then be measured."""
     return in_fold(0, 5)
 
 

@@ -16,7 +16,6 @@ of *different* texts that all resemble each other, spread over tasks as small ma
 components are wanted, such a cluster is connected first, and its groups then do not visit each other.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial, reduce

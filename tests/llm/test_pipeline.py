@@ -38,7 +38,11 @@ def test_each_stage_drops_what_it_should_and_keeps_the_columns(spark, tmp_path):
     assert rows_of(steps[-1].select("shard").distinct()) == [(shard,) for shard in range(16)]
 
 
-@pytest.mark.parametrize("rows", [[], ODD_ROWS[5:6]], ids=["no documents", "one very long text"])
-def test_the_whole_pipeline_on_next_to_nothing(spark, tmp_path, rows):
-    result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows))
-    assert rows_of(result, "doc_id", "text") == rows
+def test_no_documents(spark, tmp_path):
+    assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
+
+
+def test_the_script_writes_a_very_long_text_whole(spark, tmp_path):
+    corpus_pipeline.main([write_corpus(spark, tmp_path, ODD_ROWS[5:6]), str(tmp_path / "shards")])
+    [shard] = tmp_path.glob("shards/shard=*")
+    assert rows_of(spark.read.parquet(str(shard)), "doc_id", "text") == ODD_ROWS[5:6]
