@@ -57,10 +57,11 @@ class WindowReader:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """Each text's ``n_words`` and ``windows``: hash, place in the reading, first and last word, and fillers."""
-        words = _words(pc.utf8_lower(texts.cast(pa.string())).cast(pa.binary()))
+        as_written = _without_punctuation(texts)
+        words = _in_lower_case(as_written).words()
         hashes = words.hashes()
         verbatim = _Reading(hashes, np.zeros_like(hashes), np.arange(len(hashes) + 1), words.bounds)
-        template = self._template(_words(texts), words, hashes)
+        template = self._template(as_written.words(), words, hashes)
 
         found = [self._windows(verbatim, width, False) for width in self._widths]
         owners, windows = zip(*found, self._windows(template, max(self._widths), True))
@@ -115,13 +116,20 @@ class WindowReader:
         return owners[telling], windows.filter(telling)
 
 
-def _words(texts: pa.Array) -> Words:
-    """Runs of letters and digits. A point, comma, colon or slash between digits belongs to the number."""
+def _without_punctuation(texts: pa.Array) -> Texts:
+    """The texts with spaces for punctuation. A point, comma, colon or slash between digits belongs to the number."""
     laid_out = Texts.of(texts)
     data, inside = np.frombuffer(laid_out.data, np.uint8), laid_out.letters_and_digits()
     after_digit = np.flatnonzero(_is_digit(data[:-2])) + 1
     inside[after_digit[np.isin(data[after_digit], list(b".,:/")) & _is_digit(data[after_digit + 1])]] = True
-    return laid_out.runs(inside)
+    return laid_out._replace(data=np.where(inside | (data == ord("\n")), data, np.uint8(ord(" "))).tobytes())
+
+
+def _in_lower_case(texts: Texts) -> Texts:
+    """Lower case in any script, which may change the length of words but not their number."""
+    buffers = [None, pa.py_buffer(texts.bounds), pa.py_buffer(texts.data)]
+    column = pa.Array.from_buffers(pa.large_string(), len(texts.bounds) - 1, buffers)
+    return Texts.of(pc.utf8_lower(column).cast(pa.large_binary()))
 
 
 def _is_digit(data: np.ndarray) -> np.ndarray:

@@ -32,7 +32,8 @@ def unigram_scores(docs: DataFrame, training: DataFrame, common_words: int = 2**
     keys = top["word"].to_numpy().view(np.uint64)
     shared = docs.sparkSession.sparkContext.broadcast((np.sort(keys), top["count"].to_numpy()[np.argsort(keys)]))
     read = map_texts(lambda: _common_lookup(*shared.value), "words long, known long, logs double, rare array<long>")
-    rows = docs.select(F.struct(*docs.drop("text").columns).alias("given"), read.alias("read"))
+    others = (F.col(f"`{name.replace('`', '``')}`") for name in docs.drop("text").columns)
+    rows = docs.select(F.struct(*others).alias("given"), read.alias("read"))
     rows = stored(rows.select(F.monotonically_increasing_id().alias("row"), "given", "read.*"), "word-lookups")
 
     rare = (

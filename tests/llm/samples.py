@@ -48,7 +48,7 @@ def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 def with_clashes(docs: DataFrame, *names: str) -> DataFrame:
     """Add text columns with the given names and with those of the operators' working columns."""
-    working = ["digest", "row", "first", "key", "count", "value", "path", "place", "label", "tokens", "window", "read"]
+    working = ["digest", "row", "first", "key", "count", "value", "path", "place", "label", "tokens", "read", "a.b c"]
     return docs.selectExpr("*", *(f"'mine' AS `{name}`" for name in (*working, *names)))
 
 
