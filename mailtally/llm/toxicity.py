@@ -6,7 +6,7 @@ full 64-bit hashes, so a long harmless text does not run into an insult's slot,
 not zero are small enough to send to every task. Scoring is one scan without a shuffle.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -17,12 +17,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailtally.llm.arrays import HashIndex, group_filter, group_sets, group_sums, run_starts
+from mailtally.llm.arrays import HashIndex, bounds_of, group_filter, group_sets, group_sums, run_starts
 from mailtally.llm.frames import freeing_shuffles, temporary_steps
 from mailtally.llm.training import labelled_sample, sigmoid
-from mailtally.llm.words import Texts, Words, map_texts, ngrams
+from mailtally.llm.words import Texts, Words, map_texts, ngrams, sliced
 
 _INTERCEPT = np.uint64(0)
+# A feature is learned if, within some stretch of this many bytes, a few toxic texts or many texts have it.
+_COUNTED_BYTES, _FEW_TEXTS, _MANY_TEXTS = 3 * 2**20, 2, 8
 _INDEXED_SHARD = "keys binary, features binary, bounds array<long>, labels array<double>"
 
 
@@ -72,8 +74,7 @@ class ToxicityModel:
             index = HashIndex(keys)
 
             def probabilities(texts: pa.Array) -> pa.Array:
-                kinds = ((bounds, *index.find(hashes)) for hashes, bounds in _features(texts, settings))
-                present, bounds = _by_text(kinds, len(texts))
+                present, bounds = _present_features(texts, index, settings)
                 return pa.array(sigmoid(group_sums(weights[present], bounds)))
 
             return probabilities
@@ -124,22 +125,20 @@ def _learn_and_average(indexed: DataFrame, state: _State, settings: ToxicitySett
 def _index_shard(settings: ToxicitySettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hash a shard once for all passes. Its row lists the features' keys, and each text's places in that list.
 
-    Only features of more than one text are listed: most occur once, and could not pass the penalty.
+    Most features are too rare to pass the penalty, so only those of a few toxic or of many texts are listed.
     """
     if not (parts := list(batches)):
         return
-    shard, keys = pa.concat_batches(parts), []
-
-    def listed(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-        hashes, bounds = group_sets(hashes, bounds)
-        in_order, offset = np.sort(hashes), sum(map(len, keys))
-        repeats = in_order[~run_starts(in_order)]
-        keys.append(repeats[run_starts(repeats)])
-        found, places = HashIndex(keys[-1]).find(hashes)
-        return bounds, found, offset + places
-
-    features, bounds = _by_text((listed(*kind) for kind in _features(shard["text"], settings)), len(shard))
-    row = [np.concatenate(keys).tobytes(), features.astype(np.int32).tobytes(), bounds, shard["label"].to_numpy()]
+    labels = np.concatenate([part["label"] for part in parts])
+    toxic = pa.concat_batches([part.filter(part["label"].to_numpy() >= 0.5) for part in parts])
+    listed = [_recurring(part["text"], _FEW_TEXTS, settings) for part in sliced([toxic], _COUNTED_BYTES)]
+    listed += [_recurring(part["text"], _MANY_TEXTS, settings) for part in sliced(parts, _COUNTED_BYTES)]
+    keys = np.unique(np.concatenate([[_INTERCEPT], *listed]))
+
+    index = HashIndex(keys)
+    features, bounds = zip(*(_present_features(part["text"], index, settings) for part in sliced(parts)))
+    sizes = np.concatenate([np.diff(each) for each in bounds])
+    row = [keys.tobytes(), b"".join(features), bounds_of(sizes), labels]
     yield pa.record_batch([[value] for value in row], names=["keys", "features", "bounds", "labels"])
 
 
@@ -152,8 +151,9 @@ def _learn(start: Broadcast, settings: ToxicitySettings, shards: Iterator[pa.Rec
         known, places = HashIndex(earlier.keys).find(keys)
         z[known], squares[known] = earlier.z[places], earlier.squares[places]
 
-        texts = np.split(np.frombuffer(shard["features"], np.int32).astype(np.intp), shard["bounds"][1:-1])
-        for present, label in list(zip(texts, shard["labels"])) * settings.passes:
+        texts = np.split(np.frombuffer(shard["features"], np.int32), shard["bounds"][1:-1])
+        for places, label in list(zip(texts, shard["labels"])) * settings.passes:
+            present = places.astype(np.intp)
             before = squares[present]
             weights = proximal_weights(z[present], before, settings)
             gradient = sigmoid(weights.sum()) - label
@@ -181,11 +181,19 @@ def _recurring_features(texts: pa.Array, settings: ToxicitySettings) -> np.ndarr
     return np.concatenate([np.unique(hashes[~run_starts(hashes)]) for hashes in kinds])
 
 
-def _by_text(kinds: Iterable[tuple[np.ndarray, ...]], texts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct places and where they start, from every kind's bounds, found features and their places."""
-    pairs = np.concatenate(
-        [np.repeat(np.arange(texts), np.diff(np.searchsorted(found, bounds))) << 32 | at for bounds, found, at in kinds]
-    )
-    pairs.sort()
+def _recurring(texts: pa.Array, at_least: int, settings: ToxicitySettings) -> np.ndarray:
+    """The features that at least so many of the texts have."""
+    kinds = (np.unique(group_sets(*kind)[0], return_counts=True) for kind in _features(texts, settings))
+    return np.concatenate([hashes[counts >= at_least] for hashes, counts in kinds])
+
+
+def _present_features(texts: pa.Array, index: HashIndex, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
+    """The places in the index of each text's features, each once, and where those of each text start."""
+    pairs = []
+    for hashes, bounds in _features(texts, settings):
+        found, places = index.find(hashes)
+        owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(found, bounds)))
+        pairs.append(owners << 32 | places)
+    pairs = np.sort(np.concatenate(pairs))
     pairs = pairs[run_starts(pairs)]
-    return pairs & 0xFFFFFFFF, np.searchsorted(pairs, np.arange(texts + 1) << 32)
+    return (pairs & 0xFFFFFFFF).astype(np.int32), np.searchsorted(pairs, np.arange(len(texts) + 1) << 32)

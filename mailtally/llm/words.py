@@ -1,6 +1,6 @@
 """Splitting Arrow batches of texts into hashed words and n-grams, without a Python object per word."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -98,7 +98,7 @@ def text_slices(texts: pa.Array, limit: int = _SLICE_BYTES) -> Iterator[slice]:
     return slices(pc.binary_length(texts).to_numpy() + 1, limit)
 
 
-def sliced(batches: Iterator[pa.RecordBatch], limit: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def sliced(batches: Iterable[pa.RecordBatch], limit: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches with a ``text`` column into such slices."""
     return (batch[part] for batch in batches for part in text_slices(batch["text"], limit))
 
