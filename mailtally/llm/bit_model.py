@@ -13,11 +13,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from mailtally.llm.arrays import GOLDEN, bounds_of, eight_bytes, group_sums, mix, packed, unpacked
+from mailtally.llm.arrays import bounds_of, eight_bytes, group_sums, mix, packed, unpacked
 from mailtally.llm.training import sigmoid
 from mailtally.llm.words import NOT_SPACE, Texts
 
-# The contexts are the last bytes at these orders, the word so far, and that together with the word before it.
+# The contexts are the last bytes at these orders, up to four, the word so far, and that with the word before it.
 ORDERS = (2, 4)
 CONTEXTS = len(ORDERS) + 2
 # The gate that selects the weights: a byte's first nibble or not, how far into the word, and how well two
@@ -27,11 +27,12 @@ _GATING_CONTEXTS = (len(ORDERS) - 1, len(ORDERS))
 _CONFIDENCE_STEPS = np.array([1, 4, 32])
 GATES = 2 * 7 * 4 * 4
 
-# Logits are counted in twelfths. The mixer's output has one level for each from -128 to 128.
+# Logits are counted in twelfths. The mixer's output has a level for each that bounded weights can reach.
 _LOGIT_UNIT = 12
-_MAX_LEVEL = 128
+_MAX_LOGIT, _MAX_WEIGHT = 127, 2
+_MAX_LEVEL = CONTEXTS * _MAX_WEIGHT * _MAX_LOGIT
 LEVELS = 2 * _MAX_LEVEL + 1
-_PROBABILITY = sigmoid(np.arange(-_MAX_LEVEL, _MAX_LEVEL + 1) / _LOGIT_UNIT)
+_PROBABILITY = sigmoid(np.arange(-_MAX_LEVEL, _MAX_LEVEL + 1).clip(-_MAX_LOGIT, _MAX_LOGIT) / _LOGIT_UNIT)
 _ERROR = (1 - _PROBABILITY).astype(np.float32)
 _WEIGHT_UNIT = 2**10
 _COST_UNIT = 2**16
@@ -40,7 +41,7 @@ _BYTE_AT_DEPTH = mix(np.arange(1, 16 * 256 + 1, dtype=np.uint64)).astype(np.uint
 _NO_NIBBLE = 16
 _ODD = np.uint32(0x9E3779B1)
 _STEP_BYTES = 2**17
-_CURVATURE_BITS = 1024
+_CURVATURE_BITS = 512
 
 PackedPredictors = list[tuple[bytes, bytes]]
 
@@ -48,7 +49,7 @@ PackedPredictors = list[tuple[bytes, bytes]]
 class Step(NamedTuple):
     """The nibbles of some consecutive bytes: which byte each is of, its slot per context, and its place in the word."""
 
-    start: int
+    part: slice
     owners: np.ndarray
     slots: np.ndarray
     places: np.ndarray
@@ -87,7 +88,9 @@ class Predictors(NamedTuple):
         for context in _GATING_CONTEXTS:
             gates = 4 * gates + self.confidence[context].take(step.slots[context] >> 4)
         order = np.argsort(gates, kind="stable")
-        logits = np.stack([table.take(slots).take(order) for table, slots in zip(self.logits, step.slots)])
+        logits = np.empty(step.slots.shape, np.int32)
+        for table, slots, row in zip(self.logits, step.slots, logits):
+            table.take(slots.take(order), out=row, mode="wrap")
         edges = enumerate(pairwise(np.searchsorted(gates[order], np.arange(GATES + 1, dtype=np.uint8)).tolist()))
         return order, ((gate, logits[:, a:b].view(np.int8).astype(np.float32)) for gate, (a, b) in edges if a < b)
 
@@ -112,8 +115,8 @@ class Mixer:
             some, their_errors = logits[:, :_CURVATURE_BITS], errors[:_CURVATURE_BITS]
             bend = (some * (their_errors - their_errors**2)) @ some.T * (len(errors) / len(their_errors))
             self.curvature[gate] = 0.9 * self.curvature[gate] + bend / _LOGIT_UNIT**2
-        change = np.linalg.solve(self.curvature + 20 * np.eye(CONTEXTS), gradients)[..., 0]
-        self.weights = np.clip(self.weights + np.clip(change, -0.25, 0.25), -4, 4).astype(np.float32)
+        change = np.linalg.solve(self.curvature + 20 * np.eye(CONTEXTS), gradients)[..., 0].astype(np.float32)
+        self.weights = np.clip(self.weights + np.clip(change, -0.25, 0.25), -_MAX_WEIGHT, _MAX_WEIGHT)
 
 
 def refined_costs(tally: np.ndarray) -> np.ndarray:
@@ -143,7 +146,7 @@ def code_lengths(
         order, by_gate = predictors.inputs(step)
         bit_costs = np.concatenate([costs[gate].take(_levels(weights[gate], logits)) for gate, logits in by_gate])
         nibble_costs = bit_costs.reshape(-1, 4) @ np.ones(4, np.float32)
-        byte_costs[step.start : step.start + _STEP_BYTES] = np.bincount(step.owners.take(order), nibble_costs)
+        byte_costs[step.part] = np.bincount(step.owners.take(order), nibble_costs)
     return np.stack([group_sums(byte_costs, stream.bounds) / _COST_UNIT, np.diff(stream.bounds)])
 
 
@@ -169,19 +172,19 @@ def steps(stream: Texts, code: np.ndarray, table_bits: int) -> Iterator[Step]:
     word_before = np.repeat(np.roll(np.diff(sums[edges]), 1) * _ODD, sizes)
     histories = eight_bytes(bytes(8) + stream.data, ">")
 
-    for start in range(0, len(data), _STEP_BYTES):
-        part = slice(start, min(start + _STEP_BYTES, len(data)))
-        history = histories[part].astype(np.uint64)
+    for start, stop in pairwise(np.linspace(0, len(data), max(len(data) // _STEP_BYTES, 1) + 1, dtype=int)):
+        part = slice(start, stop)
+        history = histories[part].astype(np.uint32)
         for known in range(max(ORDERS)):
             early = stream.bounds + known
-            history[early[(early >= part.start) & (early < part.stop)] - start] &= np.uint64(256**known - 1)
-        contexts = [((history << 64 - 8 * order >> 8) * GOLDEN >> 32).astype(np.uint32) for order in ORDERS]
+            history[early[(early >= start) & (early < stop)] - start] &= 256**known - 1
+        contexts = [(history & 256**order - 1) * _ODD for order in ORDERS]
         contexts += [word_so_far[part], word_so_far[part] + word_before[part]]
 
         owners, slots = _nibble_slots(data[part], code, np.stack(contexts), table_bits)
         places = 2 * _DEPTHS.take(depths[part], mode="clip").take(owners)
         places[len(history) :] += 1
-        yield Step(start, owners, slots, places)
+        yield Step(part, owners, slots, places)
 
 
 def _nibble_slots(data: np.ndarray, code: np.ndarray, contexts: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -202,11 +205,12 @@ def _bit_logits(counts: np.ndarray, leave_out: int) -> np.ndarray:
     for bit in reversed(range(4)):
         opposite = counts.reshape(-1, 2)[:, ::-1].ravel()
         logit = np.log(np.maximum(counts - leave_out, 0) + 0.25) - np.log(opposite + 0.25)
-        logits[:, bit] = np.repeat(np.clip(np.rint(_LOGIT_UNIT * logit), -127, 127), 8 >> bit)
+        logits[:, bit] = np.repeat(np.clip(np.rint(_LOGIT_UNIT * logit), -_MAX_LOGIT, _MAX_LOGIT), 8 >> bit)
         counts = counts[::2] + counts[1::2]
     return logits
 
 
 def _levels(weights: np.ndarray, logits: np.ndarray) -> np.ndarray:
-    levels = np.rint(weights @ logits).astype(np.int16) + _MAX_LEVEL
-    return np.minimum(np.maximum(levels, 0), LEVELS - 1).astype(np.intp)
+    mixed = np.rint(weights @ logits)
+    mixed += _MAX_LEVEL
+    return mixed.astype(np.int32).astype(np.intp)
