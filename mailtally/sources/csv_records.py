@@ -16,14 +16,13 @@ _RECORD = rf"(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _ENDS_IN_QUOTES = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
 
 
-def read_records(spark: SparkSession, path: str, folder_columns: str = "", whole_bytes: int = 32 * 2**20) -> DataFrame:
-    """The text of each ``record`` after a file's header, with its ``file_name``. Blank lines are skipped.
+def read_records(spark: SparkSession, path: str, whole_bytes: int = 32 * 2**20) -> DataFrame:
+    """The text of each ``record`` after a file's header, with its ``file_name`` and its folders' columns.
 
-    ``folder_columns`` declares the columns that folder names give. Files of up to ``whole_bytes`` are cut up in
-    memory. Larger ones are read line by line, which gives the same records for the price of a shuffle.
+    Blank lines are skipped. Files of up to ``whole_bytes`` are cut up in memory. Larger ones are read line by
+    line, which gives the same records for the price of a shuffle.
     """
-    schema = ", ".join(filter(None, ["value string", folder_columns]))
-    files, lines = (spark.read.schema(schema).text(path, wholetext=whole, lineSep="\n") for whole in (True, False))
+    files, lines = (spark.read.text(path, wholetext=whole, lineSep="\n") for whole in (True, False))
     small = files.where(files.metadataColumn("_metadata").file_size <= whole_bytes)
     large = lines.where(lines.metadataColumn("_metadata").file_size > whole_bytes)
     records = _records_of_files(small)

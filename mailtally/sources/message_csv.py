@@ -78,7 +78,8 @@ def read_fields(spark: SparkSession, path: str, by_year: bool = True) -> DataFra
     ``misshapen`` holds the text of a record that has another number of fields. With ``by_year`` the
     files lie in ``archive_year=N`` folders, and that column is added.
     """
-    records = read_records(spark, path, "archive_year int" if by_year else "")
+    records = read_records(spark, path)
+    year = F.col("archive_year") if "archive_year" in records.columns else F.lit(None)
     texts = {name: unquoted(F.col(name)) for name in HEADERS}
     return (
         records.withColumn("written", split_fields(F.col("record")))
@@ -86,7 +87,8 @@ def read_fields(spark: SparkSession, path: str, by_year: bool = True) -> DataFra
         .select(
             *(F.when(~F.col(name).isin("", '""'), text).alias(name) for name, text in texts.items()),
             F.when(F.size("written") != len(HEADERS), F.col("record")).alias("misshapen"),
-            *records.drop("record").columns,
+            *([year.cast("int").alias("archive_year")] if by_year else []),
+            "file_name",
         )
     )
 

@@ -112,7 +112,7 @@ def test_files_too_large_for_memory_give_the_same_records(spark, tmp_path):
         label = "#file_name=first+name\n" * (number % 2)
         folder = write_csv_file(tmp_path, label + "".join(draw.choices(pieces, k=10 * number)), year=number)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
-        whole, by_lines = (read_records(spark, folder, "archive_year int", limit) for limit in (10**6, 0))
+        whole, by_lines = (read_records(spark, folder, limit) for limit in (10**6, 0))
         assert rows_of(by_lines, *whole.columns) == rows_of(whole) != []
 
 
