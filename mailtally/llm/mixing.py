@@ -6,7 +6,7 @@ siblings only when all its children are exhausted. Each leaf then reads its docu
 epoch in a seeded order of its own, until its part is spent.
 
 The tree is a table, so it may have millions of leaves, and no text is sorted: a leaf's last epoch is summed in
-ranges of its order, and only the range in which the budget runs out is looked at row by row.
+ever finer ranges of its order, and only the last range in which the budget runs out is looked at row by row.
 """
 
 from collections.abc import Mapping, Sequence
@@ -21,7 +21,8 @@ from mailtally.llm.words import WORD_PATTERN
 from mailtally.operators.lookups import SkewedJoin
 from mailtally.operators.materialize import save
 
-_ORDER_RANGE_BITS = 12
+# An epoch's order is searched by so many leading bits of a place, one step after the other.
+_SEARCH_BITS = (8, 16, 64)
 
 
 @dataclass(frozen=True)
@@ -151,20 +152,18 @@ def _reading_plans(sizes: DataFrame, recipe: Recipe) -> DataFrame:
         "to_json(path) AS leaf", "CAST(budget div available AS int) AS whole_epochs", "budget % available AS wanted"
     )
     plans = save(plans)
-    places = (
-        SkewedJoin(sizes.withColumn("leaf", F.to_json("path")), "leaf", ["doc_id"])
-        .join(plans.frame.where("wanted > 0"), plans.bytes)
-        .withColumn("place", _place(F.col("whole_epochs"), recipe))
-        .withColumn("range", F.shiftright("place", 64 - _ORDER_RANGE_BITS))
-    )
-    last_range = places.drop("wanted").join(_where_budget_ends(places, "range"), ["leaf", "range"])
-    last_places = _where_budget_ends(last_range, "place").selectExpr("leaf", "place AS last_place")
-    return plans.frame.drop("wanted").join(last_places, "leaf", "left")
-
-
-def _where_budget_ends(rows: DataFrame, step: str) -> DataFrame:
-    """Each leaf's ``step`` at which the running sum of tokens reaches ``wanted``, and what is still wanted there."""
-    steps = rows.groupBy("leaf", "wanted", step).agg(F.sum("n_tokens").alias("tokens"))
-    before = F.sum("tokens").over(Window.partitionBy("leaf").orderBy(step)) - F.col("tokens")
+    leaves, place = sizes.withColumn("leaf", F.to_json("path")), _place(F.col("whole_epochs"), recipe)
+    ends, in_range = plans.frame.where("wanted > 0"), F.lit(True)
+    with SkewedJoin(leaves, "leaf", ["doc_id"]) as documents:
+        for bits in _SEARCH_BITS:
+            rows = documents.join(ends, plans.bytes).where(in_range).withColumn("range", F.shiftright(place, 64 - bits))
+            ends, in_range = save(_where_budget_ends(rows)).frame, F.shiftright(place, 64 - bits) == F.col("range")
+    return plans.frame.drop("wanted").join(ends.selectExpr("leaf", "range AS last_place"), "leaf", "left")
+
+
+def _where_budget_ends(rows: DataFrame) -> DataFrame:
+    """Each leaf's ``range`` in which the running sum of tokens reaches ``wanted``, and what is still wanted there."""
+    steps = rows.groupBy("leaf", "whole_epochs", "wanted", "range").agg(F.sum("n_tokens").alias("tokens"))
+    before = F.sum("tokens").over(Window.partitionBy("leaf").orderBy("range")) - F.col("tokens")
     remaining = steps.withColumn("wanted", F.col("wanted") - before)
     return remaining.where("wanted BETWEEN 1 AND tokens").drop("tokens")
