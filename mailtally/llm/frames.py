@@ -13,7 +13,9 @@ from mailtally.workspace import new_workspace
 
 Store = Callable[[DataFrame, str], DataFrame]
 
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A batch on its way to Python is held several times outside the heap, and Spark's own limit for one is 64 MB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+_STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", _BATCH_SETTING: _BATCH_BYTES}
 
 
 def text_bytes() -> Column:
@@ -54,9 +56,15 @@ def with_text_results(docs: DataFrame, results: DataFrame) -> DataFrame:
     return with_fields(joined, F.col(value)).drop(key, value)
 
 
-def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
-    """Within this, Spark drops a query's shuffle files when it ends, so a job needs disk for its largest step only."""
-    return session_settings(spark, _FREE_SHUFFLES, override=False)
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches, unless it has a limit. This stays, as results are computed later."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def step_settings(spark: SparkSession) -> AbstractContextManager:
+    """Within this, batches are small and a query's shuffle files go when it ends: a job needs disk for one step."""
+    return session_settings(spark, _STEP_SETTINGS, override=False)
 
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
@@ -80,6 +88,6 @@ def shuffle_partitions(frame: DataFrame) -> int:
 
 
 def _written(frame: DataFrame, path: str) -> DataFrame:
-    with freeing_shuffles(frame.sparkSession):
+    with step_settings(frame.sparkSession):
         frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

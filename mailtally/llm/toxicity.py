@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailtally.llm.arrays import HashIndex, bounds_of, group_filter, group_sets, group_sums, run_starts
-from mailtally.llm.frames import freeing_shuffles, temporary_steps
+from mailtally.llm.frames import step_settings, temporary_steps
 from mailtally.llm.training import labelled_sample, sigmoid
 from mailtally.llm.words import Texts, Words, map_texts, ngrams, sliced
 
@@ -107,7 +107,7 @@ def proximal_weights(z: np.ndarray, squares: np.ndarray, settings: ToxicitySetti
 def _learn_and_average(indexed: DataFrame, state: _State, settings: ToxicitySettings) -> _State:
     """Let all shards learn from one state, and average each feature over the shards that have it."""
     shared = indexed.sparkSession.sparkContext.broadcast(tuple(state))
-    with freeing_shuffles(indexed.sparkSession):
+    with step_settings(indexed.sparkSession):
         averaged = (
             indexed.mapInArrow(partial(_learn, shared, settings), "key long, z double, squares double")
             .groupBy("key")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailtally.llm.arrays import packed, unpacked
-from mailtally.llm.frames import Store, freeing_shuffles, shuffle_partitions, text_bytes
+from mailtally.llm.frames import Store, shuffle_partitions, step_settings, text_bytes
 
 ARRAY_PIECES = "piece int, values binary"
 _PIECE_LENGTH = 2**15
@@ -82,7 +82,7 @@ def sum_arrays(pieces: DataFrame, length: int, dtype: type) -> np.ndarray:
     partitions = shuffle_partitions(pieces)
     grouped = pieces.withColumn("group", F.floor(F.spark_partition_id() / _SUMMED_AT_ONCE))
     partial = grouped.repartition(partitions, "piece", "group").mapInArrow(add, ARRAY_PIECES)
-    with freeing_shuffles(pieces.sparkSession):
+    with step_settings(pieces.sparkSession):
         summed = partial.repartition("piece").mapInArrow(add, ARRAY_PIECES).collect()
     total = np.zeros(length, dtype)
     for piece, values in summed:

@@ -6,11 +6,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from mailtally.llm.arrays import GOLDEN, bounds_of, eight_bytes, group_sums, mix, ranges, slices, true_runs
-from mailtally.llm.frames import text_bytes
+from mailtally.llm.frames import prefer_small_batches, text_bytes
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
@@ -115,4 +115,5 @@ def map_texts(prepare: Callable[[], Callable[..., pa.Array]], result_type: str,
             columns = batch.flatten()
             yield pa.concat_arrays([compute(*(each[part] for each in columns)) for part in text_slices(columns[0])])
 
+    prefer_small_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)(F.struct(text_bytes(), *more))
