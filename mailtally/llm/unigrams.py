@@ -35,6 +35,7 @@ def unigram_scores(docs: DataFrame, training: DataFrame, common_words: int = 2**
     others = (F.col(f"`{name.replace('`', '``')}`") for name in docs.drop("text").columns)
     rows = docs.select(F.struct(*others).alias("given"), read.alias("read"))
     rows = stored(rows.select(F.monotonically_increasing_id().alias("row"), "given", "read.*"), "word-lookups")
+    shared.destroy()
 
     rare = (
         rows.select("row", F.explode("rare").alias("word"))

@@ -107,13 +107,14 @@ def map_texts(prepare: Callable[[], Callable[..., pa.Array]], result_type: str,
     """A column computed from slices of the texts and of ``more`` columns.
 
     ``prepare`` runs once in each task and returns the function that is applied to the slices.
+    Several such columns share one Python worker, which they would not as functions of an iterator.
     """
+    compute = None
 
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compute = prepare()
-        for batch in batches:
-            columns = batch.flatten()
-            yield pa.concat_arrays([compute(*(each[part] for each in columns)) for part in text_slices(columns[0])])
+    def apply(batch: pa.Array) -> pa.Array:
+        nonlocal compute
+        compute, columns = compute or prepare(), batch.flatten()
+        return pa.concat_arrays([compute(*(each[part] for each in columns)) for part in text_slices(columns[0])])
 
     prefer_small_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)(F.struct(text_bytes(), *more))
