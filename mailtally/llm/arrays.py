@@ -1,7 +1,7 @@
 """Small NumPy and Arrow helpers for the code that runs inside tasks."""
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +75,41 @@ def group_filter(values: np.ndarray, bounds: np.ndarray, keep: np.ndarray) -> tu
     return values[kept], np.searchsorted(kept, bounds)
 
 
+def sums_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys, and the sum of the rows of each."""
+    order = np.argsort(keys)
+    firsts = np.flatnonzero(run_starts(keys[order]))
+    return keys[order[firsts]], group_sums(values[order], np.append(firsts, len(keys)))
+
+
+def hash_ranges(hashes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``count`` equal ranges hold any of the sorted 64-bit hashes, and the bounds of their groups."""
+    numbers = ((hashes >> 32) * np.uint64(count) >> 32).astype(np.int32)
+    firsts = np.flatnonzero(run_starts(numbers))
+    return numbers[firsts], np.append(firsts, len(hashes))
+
+
+def batch_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each value of a numeric column by which the batches are sorted, with a stream of its rows."""
+
+    def runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        cuts = np.flatnonzero(run_starts(batch[key].to_numpy())).tolist()
+        return (batch[start:end] for start, end in pairwise([*cuts, len(batch)]))
+
+    return groupby((run for batch in batches for run in runs(batch)), lambda run: run[key][0].as_py())
+
+
+def as_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Consecutive groups of values as an Arrow column of their bytes, which Spark moves faster than lists."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64) * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
+def from_binaries(column: pa.Array, dtype: type) -> np.ndarray:
+    """The values of all groups in a column made by ``as_binaries``, one after the other."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+
+
 def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """Consecutive groups of values as an Arrow column of lists."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

@@ -1,19 +1,20 @@
 """The arithmetic of the context-mixing model, applied by tasks to slices of text.
 
 A byte is written as one to three nibbles, the fewer the more frequent it is, and predicted bit by bit. A context's
-hash picks a bucket with a count for each of the 16 values of the next nibble, and these give the odds of its four
+60-bit hash and the next nibble make a slot, and the counts of a context's 16 slots give the odds of the nibble's four
 bits. Odds are kept as whole-number logits in favour of the bit that did occur, and weights are rounded to a fixed
 point, so a text's score does not depend on its neighbours.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from mailtally.llm.arrays import bounds_of, eight_bytes, group_sums, mix, packed, unpacked
+from mailtally.llm.arrays import GOLDEN, bounds_of, eight_bytes, group_sums, mix, run_starts
 from mailtally.llm.training import sigmoid
 from mailtally.llm.words import NOT_SPACE, Texts
 
@@ -37,14 +38,13 @@ _ERROR = (1 - _PROBABILITY).astype(np.float32)
 _WEIGHT_UNIT = 2**10
 _COST_UNIT = 2**16
 
-_BYTE_AT_DEPTH = mix(np.arange(1, 16 * 256 + 1, dtype=np.uint64)).astype(np.uint32)
+_BYTE_AT_DEPTH = mix(np.arange(1, 16 * 256 + 1, dtype=np.uint64))
+_CONTEXT_SALTS = mix(~np.arange(CONTEXTS, dtype=np.uint64))[:, None]
 _NO_NIBBLE = 16
-_ODD = np.uint32(0x9E3779B1)
 _STEP_BYTES = 2**17
+_PREDICTED_AT_ONCE = 2**15
 _CURVATURE_BITS = 512
 
-PackedPredictors = list[tuple[bytes, bytes]]
-
 
 class Step(NamedTuple):
     """The nibbles of some consecutive bytes: which byte each is of, its slot per context, and its place in the word."""
@@ -56,45 +56,57 @@ class Step(NamedTuple):
 
 
 class Predictors(NamedTuple):
-    """Per context: four one-byte logits for every slot, and a level of confidence for every bucket."""
-
-    logits: Sequence[np.ndarray]
-    confidence: Sequence[np.ndarray]
-
-    @staticmethod
-    def pack(counts: np.ndarray, leave_out: int = 0) -> PackedPredictors:
-        """Turn counts into odds. ``leave_out=1`` takes each counted event out of its own prediction.
-
-        Workers keep what is broadcast to them, so the tables travel compressed and only a running task unpacks them.
-        """
-        result = []
-        for table in counts:
-            buckets = table.reshape(-1, 16)
-            logits = np.concatenate([_bit_logits(part.ravel(), leave_out) for part in np.array_split(buckets, 16)])
-            totals = buckets.sum(axis=1)
-            # The median bucket shows how much of a count is only collisions.
-            confidence = np.digitize(totals - leave_out, (np.median(totals) + 1) * _CONFIDENCE_STEPS)
-            result.append((packed(logits), packed(confidence.astype(np.uint8))))
-        return result
-
-    @classmethod
-    def unpack(cls, tables: PackedPredictors) -> "Predictors":
-        """The tables for use in a task."""
-        return cls(*zip(*((unpacked(logits, np.int32), unpacked(levels, np.uint8)) for logits, levels in tables)))
+    """For each of some slots: four one-byte logits, and a level of confidence in its context."""
+
+    logits: np.ndarray
+    confidence: np.ndarray
 
     def inputs(self, step: Step) -> tuple[np.ndarray, Iterator[tuple[int, np.ndarray]]]:
         """The order of the nibbles by gate, and for each gate a row of logits per context, a column per bit."""
         gates = step.places
         for context in _GATING_CONTEXTS:
-            gates = 4 * gates + self.confidence[context].take(step.slots[context] >> 4)
+            gates = 4 * gates + self.confidence.take(step.slots[context])
         order = np.argsort(gates, kind="stable")
-        logits = np.empty(step.slots.shape, np.int32)
-        for table, slots, row in zip(self.logits, step.slots, logits):
-            table.take(slots.take(order), out=row, mode="wrap")
+        logits = self.logits.take(step.slots.take(order, axis=1))
         edges = enumerate(pairwise(np.searchsorted(gates[order], np.arange(GATES + 1, dtype=np.uint8)).tolist()))
         return order, ((gate, logits[:, a:b].view(np.int8).astype(np.float32)) for gate, (a, b) in edges if a < b)
 
 
+class SlotCounts:
+    """The counts of ascending slots. Only those that occurred take room; 16 flags per context tell which."""
+
+    def __init__(self, slots: np.ndarray, counts: np.ndarray):
+        firsts = np.flatnonzero(run_starts(slots >> 4))
+        # A last context without slots stands for all that never occurred.
+        self._contexts = np.append(slots[firsts] >> 4, ~np.uint64(0))
+        self._firsts = np.append(firsts, len(slots))
+        self._flags = np.append(group_sums(1 << (slots & 15).astype(np.int32), self._firsts), 0).astype(np.int32)
+        self._before = bounds_of(counts)
+
+    def predict(self, slots: np.ndarray, leave_out: int = 0) -> Predictors:
+        """Turn counts into odds. ``leave_out=1`` takes each counted event out of its own prediction."""
+        pieces = np.array_split(slots, len(slots) // _PREDICTED_AT_ONCE + 1)
+        return Predictors(*map(np.concatenate, zip(*(self._predict(piece, leave_out) for piece in pieces))))
+
+    def _predict(self, slots: np.ndarray, leave_out: int) -> Predictors:
+        """For each of a slot's four bits, the logit of that bit against its opposite, given the bits before."""
+        places = np.searchsorted(self._contexts, slots >> 4)
+        places[self._contexts[places] != slots >> 4] = -1
+        firsts, flags, nibbles = self._firsts[places], self._flags[places], (slots & 15).astype(np.int32)
+
+        def below(nibble: np.ndarray | int) -> np.ndarray:
+            return self._before.take(firsts + np.bitwise_count(flags & (1 << nibble) - 1))
+
+        both = below(16) - below(0)
+        confidence = np.digitize(both - leave_out, _CONFIDENCE_STEPS).astype(np.uint8)
+        logits = np.empty((len(slots), 4), np.int8)
+        for bit, width in enumerate((8, 4, 2, 1)):
+            own = below((nibbles & -width) + width) - below(nibbles & -width)
+            logit = np.log(np.maximum(own - leave_out, 0) + 0.25) - np.log(both - own + 0.25)
+            logits[:, bit], both = np.clip(np.rint(_LOGIT_UNIT * logit), -_MAX_LOGIT, _MAX_LOGIT), own
+        return Predictors(logits.view(np.int32).ravel(), confidence)
+
+
 class Mixer:
     """One set of weights per gate, learned online, and a tally of its output levels for the refining map."""
 
@@ -136,13 +148,29 @@ def byte_code(frequencies: np.ndarray) -> np.ndarray:
     return np.array(codes, np.uint8).T[:, np.argsort(np.argsort(-frequencies, kind="stable"))]
 
 
+def slot_total(frequencies: np.ndarray, code: np.ndarray) -> int:
+    """How many slots bytes of these frequencies fill, repeats included: a bound on the distinct ones."""
+    return CONTEXTS * int(frequencies @ (code != _NO_NIBBLE).sum(axis=0))
+
+
+def count_slots(texts: pa.Array, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' distinct slots in ascending order, and how often each occurs."""
+    slots = np.concatenate([step.slots.ravel() for step in steps(byte_stream(texts), code)])
+    slots.sort()
+    firsts = np.flatnonzero(run_starts(slots))
+    return slots[firsts], np.diff(firsts, append=len(slots))
+
+
 def code_lengths(
     texts: pa.Array, code: np.ndarray, predictors: Predictors, weights: np.ndarray, costs: np.ndarray
 ) -> np.ndarray:
-    """Two rows: the bits that each text takes under the model, and its number of bytes as the model reads it."""
+    """Two rows: the bits that each text takes under the model, and its number of bytes as the model reads it.
+
+    ``predictors`` are those of the slots that ``count_slots`` gives for these texts.
+    """
     stream, weights = byte_stream(texts), (np.rint(weights * _WEIGHT_UNIT) / _WEIGHT_UNIT).astype(np.float32)
     byte_costs = np.empty(len(stream.data), np.int32)
-    for step in steps(stream, code, len(predictors.confidence[0]).bit_length() - 1):
+    for step in ranked_steps(stream, code):
         order, by_gate = predictors.inputs(step)
         bit_costs = np.concatenate([costs[gate].take(_levels(weights[gate], logits)) for gate, logits in by_gate])
         nibble_costs = bit_costs.reshape(-1, 4) @ np.ones(4, np.float32)
@@ -160,56 +188,56 @@ def byte_stream(texts: pa.Array) -> Texts:
     return Texts(data.tobytes(), np.append(0, np.flatnonzero(data == ord("\n")) + 1))
 
 
-def steps(stream: Texts, code: np.ndarray, table_bits: int) -> Iterator[Step]:
-    """The slot of every nibble in each context's table. No context reaches back into the text before."""
+def ranked_steps(stream: Texts, code: np.ndarray) -> Iterator[Step]:
+    """The steps, with each slot replaced by its rank among the stream's distinct slots."""
+    found = list(steps(stream, code))
+    encoded = [pc.dictionary_encode(np.concatenate([step.slots[row] for step in found])) for row in range(CONTEXTS)]
+    ranks = np.unique(np.concatenate([each.dictionary.to_numpy() for each in encoded]), return_inverse=True)[1]
+    by_context = np.split(ranks, bounds_of([len(each.dictionary) for each in encoded])[1:-1])
+    for step, (start, stop) in zip(found, pairwise(bounds_of([len(step.owners) for step in found]))):
+        rows = [own.take(each.indices.to_numpy()[start:stop]) for own, each in zip(by_context, encoded)]
+        yield step._replace(slots=np.stack(rows))
+
+
+def steps(stream: Texts, code: np.ndarray) -> Iterator[Step]:
+    """The slot of every nibble in each context. No context reaches back into the text before."""
     data = np.frombuffer(stream.data, np.uint8)
     sizes = np.diff(np.flatnonzero((data == ord(" ")) | (data == ord("\n"))), prepend=-1)
     edges = bounds_of(sizes).astype(np.int32)
     depths = np.arange(len(data), dtype=np.int32) - np.repeat(edges[:-1], sizes)
-    sums = np.zeros(len(data) + 1, np.uint32)
+    sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_AT_DEPTH.take((depths & 15) << 8 | data), out=sums[1:])
     word_so_far = sums[:-1] - np.repeat(sums[edges[:-1]], sizes)
-    word_before = np.repeat(np.roll(np.diff(sums[edges]), 1) * _ODD, sizes)
+    word_before = np.repeat(np.roll(np.diff(sums[edges]), 1) * GOLDEN, sizes)
     histories = eight_bytes(bytes(8) + stream.data, ">")
 
     for start, stop in pairwise(np.linspace(0, len(data), max(len(data) // _STEP_BYTES, 1) + 1, dtype=int)):
         part = slice(start, stop)
-        history = histories[part].astype(np.uint32)
+        history = histories[part].astype(np.uint64)
         for known in range(max(ORDERS)):
             early = stream.bounds + known
             history[early[(early >= start) & (early < stop)] - start] &= 256**known - 1
-        contexts = [(history & 256**order - 1) * _ODD for order in ORDERS]
+        contexts = [(history & 256**order - 1) * GOLDEN for order in ORDERS]
         contexts += [word_so_far[part], word_so_far[part] + word_before[part]]
 
-        owners, slots = _nibble_slots(data[part], code, np.stack(contexts), table_bits)
+        owners, slots = _nibble_slots(data[part], code, np.stack(contexts) + _CONTEXT_SALTS)
         places = 2 * _DEPTHS.take(depths[part], mode="clip").take(owners)
         places[len(history) :] += 1
         yield Step(part, owners, slots, places)
 
 
-def _nibble_slots(data: np.ndarray, code: np.ndarray, contexts: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+def _nibble_slots(data: np.ndarray, code: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The byte and the slots of all first nibbles, then of the later ones, whose contexts take in those before."""
     owners, found = np.arange(len(data)), []
     for level, nibble_of in enumerate(code):
         nibbles = nibble_of.take(data)
-        found.append((owners, contexts * _ODD >> 32 - bits << 4 | nibbles))
+        found.append((owners, contexts * GOLDEN & ~np.uint64(15) | nibbles))
         longer = np.flatnonzero((code[level + 1 :] != _NO_NIBBLE).any(axis=0).take(data))
         contexts = contexts.take(longer, axis=1) ^ _BYTE_AT_DEPTH.take(16 * level + nibbles[longer])
         owners, data = owners[longer], data[longer]
     return tuple(map(np.hstack, zip(*found)))
 
 
-def _bit_logits(counts: np.ndarray, leave_out: int) -> np.ndarray:
-    """For each slot and each of its four bits, the logit of that bit against its opposite, given the bits before."""
-    logits = np.empty((len(counts), 4), np.int8)
-    for bit in reversed(range(4)):
-        opposite = counts.reshape(-1, 2)[:, ::-1].ravel()
-        logit = np.log(np.maximum(counts - leave_out, 0) + 0.25) - np.log(opposite + 0.25)
-        logits[:, bit] = np.repeat(np.clip(np.rint(_LOGIT_UNIT * logit), -_MAX_LOGIT, _MAX_LOGIT), 8 >> bit)
-        counts = counts[::2] + counts[1::2]
-    return logits
-
-
 def _levels(weights: np.ndarray, logits: np.ndarray) -> np.ndarray:
     mixed = np.rint(weights @ logits)
     mixed += _MAX_LEVEL

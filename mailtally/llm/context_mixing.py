@@ -5,12 +5,12 @@ gate selects, and an adaptive probability map refines the result. The sum of the
 length: low per byte for text like the training corpus, high for junk and other languages.
 
 Training takes three passes over all training texts. The first counts bytes. The second counts what follows each
-context, in tables of fixed size that are added up across tasks. In the third, shards of the corpus each run the
-mixer and the map online, and their results are merged. The model is then frozen, so that scoring is a scan in
-which equal texts get equal scores.
+context, in a table with an entry of its own for every context that occurs. In the third, shards of the corpus each run
+the mixer and the map online, and their results are merged. The model is then frozen, so that equal texts get equal
+scores.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,61 +19,65 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailtally.llm.arrays import as_structs
 from mailtally.llm.bit_model import (
     CONTEXTS,
     GATES,
     LEVELS,
     Mixer,
-    PackedPredictors,
-    Predictors,
-    Step,
     byte_code,
     byte_stream,
     code_lengths,
+    ranked_steps,
     refined_costs,
-    steps,
+    slot_total,
 )
-from mailtally.llm.frames import text_bytes, with_fields
-from mailtally.llm.training import ARRAY_PIECES, Shards, array_pieces, sum_arrays
-from mailtally.llm.words import map_texts, sliced
+from mailtally.llm.context_table import ContextTable, pieces_needed, predicted_blocks
+from mailtally.llm.frames import (
+    distinct_texts,
+    grouped_by,
+    shuffle_partitions,
+    stored,
+    temporary_steps,
+    text_bytes,
+    with_text_results,
+)
+from mailtally.llm.training import ARRAY_PIECES, array_pieces, sum_arrays
+from mailtally.llm.words import sliced
 
 
 @dataclass(frozen=True)
 class ContextSettings:
-    """Each context has ``2 ** table_bits`` buckets of 64 bytes in every task. Larger corpora gain from more."""
+    """How much a task works on at a time. None of this limits what is counted."""
 
-    table_bits: int = 18
     shard_bytes: int = 16 * 2**20
+    block_bytes: int = 2**20
+    part_slots: int = 2**23
 
 
 @dataclass(frozen=True)
 class ContextModel:
-    """The code of bytes, the contexts' predictions, the gated weights, and the refined cost of a bit."""
+    """The code of bytes, the contexts' counts, the gated weights, and the refined cost of a bit."""
 
     code: np.ndarray
-    predictors: PackedPredictors
+    table: ContextTable
     weights: np.ndarray
     costs: np.ndarray
+    settings: ContextSettings
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the log10 probability of the text's words and its end, and ``bits_per_byte``.
 
         The case of A to Z and the kind and amount of white space do not count. A null or empty text is only an end.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self.predictors)
-        code, weights, costs = self.code, self.weights, self.costs
-
-        def prepare() -> Callable[[pa.Array], pa.Array]:
-            predictors = Predictors.unpack(shared.value)
-
-            def scores(texts: pa.Array) -> pa.Array:
-                bits, size = code_lengths(texts, code, predictors, weights, costs)
-                return as_structs(score=-bits * np.log10(2), bits_per_byte=bits / size)
-
-            return scores
-
-        return with_fields(docs, map_texts(prepare, "score double, bits_per_byte double"))
+        with temporary_steps(docs.sparkSession) as store:
+            texts = store(distinct_texts(docs), "texts")
+            blocks = pieces_needed(texts.agg(F.sum(F.length("text") + 2)).first()[0] or 0, self.settings.block_bytes)
+            texts = texts.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(blocks)).cast("int"))
+            scores = grouped_by(self.table.beside(texts, blocks), "block", blocks, "part").mapInArrow(
+                partial(_score_blocks, self.code, self.weights, self.costs),
+                "digest binary, score double, bits_per_byte double",
+            )
+            return with_text_results(docs, stored(scores, "context-scores"))
 
 
 def fit_context_model(training: DataFrame, settings: ContextSettings = ContextSettings()) -> ContextModel:
@@ -81,24 +85,31 @@ def fit_context_model(training: DataFrame, settings: ContextSettings = ContextSe
     texts = training.select("doc_id", text_bytes().alias("text"))
     frequencies = sum_arrays(texts.mapInArrow(_count_bytes, ARRAY_PIECES), 256, np.float64)
     code = byte_code(frequencies)
-    read = partial(_steps, code, settings.table_bits)
-    pieces = texts.mapInArrow(lambda batches: _count_slots(read(batches), settings.table_bits), ARRAY_PIECES)
-    counts = sum_arrays(pieces, CONTEXTS * 16 << settings.table_bits, np.float32).reshape(CONTEXTS, -1)
-
-    drawn = texts.select("text", F.xxhash64("doc_id", "text").alias("draw"))
-    shards = Shards.deal(drawn, int(frequencies.sum()), settings.shard_bytes)
-    shared = training.sparkSession.sparkContext.broadcast(Predictors.pack(counts, leave_out=1))
-    pieces = shards.train(lambda batches: _run_mixer(read(batches), Predictors.unpack(shared.value)), ARRAY_PIECES)
-    merged = sum_arrays(pieces, GATES * (CONTEXTS + LEVELS), np.float64).reshape(GATES, -1)
-    shared.destroy()
+    shards = pieces_needed(frequencies.sum(), settings.shard_bytes)
+    blocks = shards * pieces_needed(frequencies.sum() / shards, settings.block_bytes)
+    parts = max(pieces_needed(slot_total(frequencies, code), settings.part_slots), shuffle_partitions(training))
+
+    with temporary_steps(training.sparkSession) as store:
+        dealt = store(_in_blocks(texts, blocks), "texts")
+        table = ContextTable.count(dealt, blocks, code, parts)
+        pieces = (
+            table.beside(dealt, blocks, leave_out=1)
+            .repartitionById(shards, F.pmod("block", F.lit(shards)))
+            .sortWithinPartitions("block", "part", "draw")
+            .mapInArrow(partial(_run_mixer, code), ARRAY_PIECES)
+        )
+        merged = sum_arrays(pieces, GATES * (CONTEXTS + LEVELS), np.float64).reshape(GATES, -1)
 
     weighted, tally = merged[:, :CONTEXTS], merged[:, CONTEXTS:]
     weights = (weighted + Mixer().weights) / (tally.sum(axis=1, keepdims=True) + 1)
-    return ContextModel(code, Predictors.pack(counts), weights, refined_costs(tally))
+    return ContextModel(code, table, weights, refined_costs(tally), settings)
 
 
-def _steps(code: np.ndarray, table_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Step]:
-    return (step for part in sliced(batches) for step in steps(byte_stream(part["text"]), code, table_bits))
+def _in_blocks(texts: DataFrame, blocks: int) -> DataFrame:
+    """Deal rows by their content. Repeated ones are numbered, so that they cannot pile up in one block."""
+    copies = texts.groupBy("doc_id", "text").count().withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    drawn = copies.select("text", F.xxhash64("doc_id", "text", "copy").alias("draw"))
+    return drawn.withColumn("block", F.pmod("draw", F.lit(blocks)).cast("int"))
 
 
 def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,18 +117,19 @@ def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return array_pieces(sum((np.bincount(stream, minlength=256) for stream in streams), np.zeros(256)), np.float64)
 
 
-def _count_slots(read: Iterator[Step], table_bits: int) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((CONTEXTS, 16 << table_bits), np.uint32)
-    for step in read:
-        for table, slots in zip(counts, step.slots):
-            np.add.at(table, slots, np.uint32(1))
-    return array_pieces(counts.ravel(), np.float32)
+def _score_blocks(
+    code: np.ndarray, weights: np.ndarray, costs: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for rows, predictors in predicted_blocks(batches):
+        bits, size = code_lengths(rows["text"], code, predictors, weights, costs)
+        yield pa.record_batch({"digest": rows["digest"], "score": -bits * np.log10(2), "bits_per_byte": bits / size})
 
 
-def _run_mixer(read: Iterator[Step], predictors: Predictors) -> Iterator[pa.RecordBatch]:
+def _run_mixer(code: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A shard's tally, and its weights times the number of bits that each gate has seen."""
     mixer = Mixer()
-    for step in read:
-        mixer.learn(predictors, step)
+    for rows, predictors in predicted_blocks(batches):
+        for step in ranked_steps(byte_stream(rows["text"]), code):
+            mixer.learn(predictors, step)
     weighted = mixer.weights * mixer.tally.sum(axis=1, keepdims=True)
     return array_pieces(np.hstack([weighted, mixer.tally]).ravel(), np.float64)

@@ -16,6 +16,7 @@ Store = Callable[[DataFrame, str], DataFrame]
 # A batch on its way to Python is held several times outside the heap, and Spark's own limit for one is 64 MB.
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 _STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", _BATCH_SETTING: _BATCH_BYTES}
+_GROUPS_PER_TASK = 4
 
 
 def text_bytes() -> Column:
@@ -87,6 +88,12 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def grouped_by(rows: DataFrame, key: str, groups: int, *order: Column | str) -> DataFrame:
+    """Deal groups of like size, numbered from 0 by ``key``, evenly over tasks, each group's rows in ``order``."""
+    tasks = min(groups, max(shuffle_partitions(rows), groups // _GROUPS_PER_TASK))
+    return rows.repartitionById(tasks, F.pmod(key, F.lit(tasks))).sortWithinPartitions(key, *order)
+
+
 def _written(frame: DataFrame, path: str) -> DataFrame:
     with step_settings(frame.sparkSession):
         frame.write.parquet(path)

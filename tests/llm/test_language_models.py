@@ -3,20 +3,22 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from mailtally.llm.bit_model import Predictors, byte_stream, code_lengths, refined_costs
+from mailtally.llm.arrays import from_binaries
+from mailtally.llm.bit_model import SlotCounts, byte_stream, code_lengths, count_slots, refined_costs
 from mailtally.llm.context_mixing import ContextSettings, fit_context_model
 from mailtally.llm.unigrams import unigram_scores
 from tests.factories import rows_of
 from tests.llm.samples import ODD_ROWS, documents, prose, with_clashes
 from tests.oracle import assert_same_rows
 
-SMALL = ContextSettings(table_bits=14, shard_bytes=300_000)
+SMALL = ContextSettings(shard_bytes=300_000)
 PHRASES = [prose(f"phrase {number}", 4) for number in range(50)]
 
 
@@ -59,17 +61,47 @@ def test_held_out_text_is_likelier_than_its_words_or_letters_in_another_order(sp
     assert scored[0][2] < -30 * math.log10(50)
 
 
-def test_learned_weights_beat_a_plain_average(model):
-    texts, unrefined = pa.array([phrases(-1 - 10**6).encode()]), refined_costs(np.zeros_like(model.costs))
-    predictors, equal = Predictors.unpack(model.predictors), np.full_like(model.weights, 1 / model.weights.shape[1])
-    bits = [code_lengths(texts, model.code, predictors, each, unrefined)[0] for each in (model.weights, equal)]
+def test_every_context_is_counted_apart_and_found_again(spark):
+    texts = [prose(n, 200) for n in range(200)] + [prose(0, 200)] * 3
+    settings = ContextSettings(block_bytes=50_000, part_slots=100_000)
+    fitted = fit_context_model(documents(spark, [(1, text) for text in texts]), settings)
+    codes, expected = [bytes(nibbles[nibbles < 16]) for nibbles in fitted.code.T], Counter()
+    for text in texts:
+        data, before, word = f"{text} \n".encode(), None, b""
+        for at, byte in enumerate(data):
+            contexts = enumerate([data[max(at - 2, 0) : at], data[max(at - 4, 0) : at], word, (before, word)])
+            expected.update((each, codes[byte][: end + 1]) for each in contexts for end in range(len(codes[byte])))
+            before, word = (word, b"") if byte == ord(" ") else (before, word + bytes([byte]))
+    counts = from_binaries(fitted.table.rows.toArrow()["counts"], np.int64)
+    assert sorted(counts.tolist()) == sorted(expected.values())
+
+    asked = [prose(n, 200) for n in range(150, 250)]
+    known, column = SlotCounts(*count_slots(pa.array(texts, pa.binary()), fitted.code)), pa.array(asked, pa.binary())
+    predictors = known.predict(count_slots(column, fitted.code)[0])
+    bits, sizes = code_lengths(column, fitted.code, predictors, fitted.weights, fitted.costs)
+    scored = fitted.score(documents(spark, list(enumerate(asked))))
+    assert rows_of(scored, "doc_id", "bits_per_byte") == list(enumerate(bits / sizes))
+
+
+def test_odds_by_hand_and_none_for_an_unknown_context():
+    known = SlotCounts(np.array([16, 17, 24], np.uint64), np.array([3, 1, 2]))
+    found = known.predict(np.array([16, 0, 32], np.uint64))
+    logits = [round(12 * math.log((own + 0.25) / (other + 0.25))) for own, other in [(4, 2), (4, 0), (4, 0), (3, 1)]]
+    assert (found.logits.view(np.int8).tolist(), found.confidence.tolist()) == (logits + [0] * 8, [2, 0, 0])
+
+
+def test_learned_weights_beat_a_plain_average(spark, model):
+    docs, unrefined = documents(spark, [(1, phrases(-1 - 10**6))]), refined_costs(np.zeros_like(model.costs))
+    equal = np.full_like(model.weights, 1 / model.weights.shape[1])
+    models = [replace(model, weights=each, costs=unrefined) for each in (model.weights, equal)]
+    bits = [each.score(docs).first().bits_per_byte for each in models]
     assert bits[0] < 0.8 * bits[1]
 
 
 def test_the_two_values_of_a_bit_have_a_probability_of_one_together(model):
     assert 2.0 ** (-model.costs / 2**16) + 2.0 ** (-model.costs[:, ::-1] / 2**16) == pytest.approx(1, abs=1e-4)
-    counts = np.random.default_rng(0).poisson(3, (1, 64)).astype(np.float32)
-    logits = Predictors.unpack(Predictors.pack(counts)).logits[0].view(np.int8).reshape(64, 4)
+    slots, counts = np.arange(64, dtype=np.uint64), np.random.default_rng(0).poisson(3, 64)
+    logits = SlotCounts(slots, counts).predict(slots).logits.view(np.int8).reshape(64, 4)
     assert all((logits[:, bit] == -logits[np.arange(64) ^ 8 >> bit, bit]).all() for bit in range(4))
 
 
