@@ -49,8 +49,8 @@ def suggest_past_answers(messages: DataFrame, per_question: int = 3) -> DataFram
     """For every question, follow-ups included, the best answers that the desk had already given when it arrived.
 
     An answer stands for the words of the questions that it answered, and ``similarity`` compares those with the
-    new question's. Answers go out of date: one is offered for a word, or for its exact set of words, until
-    ``per_question`` newer ones exist. A question that shares no word with an answered one has no row.
+    new question's. All earlier answers compete, and the latest of equally similar ones comes first.
+    A question that shares no word with an answered one has no row.
     """
     cases = save(inquiries(messages, subject_words(messages)))
     answered = cases.frame.dropna(subset="text_id").withColumn("match_id", digest(*THREAD, "answered_at", "text_id"))

@@ -1,4 +1,4 @@
-"""Matching probes with the current documents on their subjects, in work that is linear in the input."""
+"""Matching probes with the most similar earlier documents, exactly, while bounds rule out most pairs."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,42 +7,110 @@ from mailtally.operators.lookups import SkewedJoin
 from mailtally.operators.materialize import Saved, save
 from mailtally.operators.ranking import top_per_group
 
+# Similarities are rounded to nine places, so a bound must miss by more than this to rule out a tie.
+_SLACK = 1e-8
+
 
 def best_earlier_matches(probes: DataFrame, documents: DataFrame, k: int) -> DataFrame:
-    """For each probe, the ``k`` most similar documents that are current at its time; the latest wins a tie.
+    """For each probe, the ``k`` most similar of all earlier documents that share a word; the latest wins a tie.
 
-    Both inputs have a unique ``id``, a time ``at`` and any number of distinct ``words``. A document is current
-    for each of its words, and for their whole set, from its time until ``k`` newer documents have the same.
-    ``similarity`` is the cosine over all words of the two, weighted by inverse document frequency. The result
-    also has the probe's ``id``, the ``match_id``, its ``place`` and the ``shared_words``.
+    Both inputs have a unique ``id``, a time ``at`` and any number of distinct ``words``. ``similarity`` is the
+    cosine over all words of the two, weighted by inverse document frequency. The result also has the probe's
+    ``id``, the ``match_id``, its ``place`` and the ``shared_words``.
 
-    Documents are numbered in time for each subject, and a probe looks up the last ``k`` numbers of its own
-    subjects, so that no two rows meet merely because a word is common.
+    A few recent documents give each probe a floor that its matches must reach. Distinct sets of words, rather
+    than documents, are then searched for all that reach it. Only the latest ``k`` documents of a set can win.
     """
     rows = probes.withColumn("is_document", F.lit(False)).unionByName(documents.withColumn("is_document", F.lit(True)))
-    vectors = _weighted(rows)
-    whole_set = F.xxhash64(F.size("terms"), "terms.word")
-    subjects = F.array_append(F.transform("terms.word", lambda word: F.xxhash64(word)), whole_set)
-    events = vectors.frame.select("id", "at", "is_document", F.explode(subjects).alias("subject"))
-    numbered = save(_count_documents_so_far(events).where("number > 0")).frame
+    vectors = _weighted(rows).frame.withColumn("set", F.xxhash64(F.size("terms"), "terms.word"))
+    first_at = F.min(F.when(F.col("is_document"), F.col("at"))).alias("first_at")
+    sets = save(vectors.groupBy("set").agg(F.first("terms").alias("terms"), first_at))
 
-    last_numbers = F.explode(F.sequence(F.greatest(F.col("number") - k + 1, F.lit(1)), "number"))
-    wanted = numbered.where("NOT is_document").select("id", "subject", last_numbers.alias("number"))
-    offered = numbered.where("is_document").selectExpr("subject", "number", "id AS match_id")
-    candidates = save(wanted.join(offered, ["subject", "number"]).select("id", "match_id").distinct()).frame
+    asked = save(_with_floors(vectors, sets, k)).frame
+    searches = asked.groupBy("set", "floor").agg(F.max("at").alias("last_at"))
+    best_sets = (
+        asked.join(save(_sets_reaching_floor(searches, sets)).frame, ["set", "floor"])
+        .where("first_at < at")
+        .withColumn("rank", F.rank().over(Window.partitionBy("id").orderBy(F.desc("similarity"))))
+        .where(F.col("rank") <= k)
+        .selectExpr("id", "at", "match_set AS subject", "similarity", "shared_words")
+    )
+    offered = vectors.where("is_document").selectExpr("id", "at", "set AS subject")
+    best_first = [F.desc("similarity"), F.desc("match_at"), F.desc("match_id")]
+    best = top_per_group(_latest_earlier(save(best_sets).frame, offered, k), ["id"], best_first, k)
+    return best.select("id", "match_id", "similarity", "shared_words", "place")
+
+
+def _with_floors(vectors: DataFrame, sets: Saved, k: int) -> DataFrame:
+    """The probes that have a match, each with a ``floor`` that ``k`` earlier documents reach, or else zero."""
+    subjects = F.array_append(F.transform("terms.word", lambda word: F.xxhash64(word)), F.col("set"))
+    events = vectors.select("id", "at", "is_document", "set", F.explode(subjects).alias("subject"))
+    recent = _latest_earlier(events.where("NOT is_document"), events.where("is_document"), k)
+    pairs = save(recent.select("id", "at", "set", "match_id", "match_set").distinct()).frame
+    best = top_per_group(_compared(pairs, sets), ["id"], [F.desc("similarity"), "match_id"], k)
+    return best.groupBy("id", "at", "set").agg(F.expr(f"max(if(place = {k}, similarity, 0))").alias("floor"))
+
+
+def _sets_reaching_floor(searches: DataFrame, sets: Saved) -> DataFrame:
+    """For each ``set`` and ``floor``, every ``match_set`` from before ``last_at`` that is at least that similar.
+
+    Words are taken rarest first. From a word on, two sets share at most the smaller of their remaining weights,
+    so a common word pairs them only if it and the still commoner ones could reach the floor by themselves.
+    """
+    rarest_first = Window.partitionBy("set").orderBy(F.desc("weight"), "word")
+    terms = (
+        sets.frame.select("set", "first_at", F.inline("terms"))
+        .withColumn("square", F.col("weight") * F.col("weight"))
+        .withColumn("rest", F.sum("square").over(rarest_first.rowsBetween(0, Window.unboundedFollowing)))
+        .withColumn("length", F.sqrt(F.first("rest").over(rarest_first)))
+    )
+    terms = save(terms).frame
+    theirs = (f"{name} AS match_{name}" for name in ("set", "rest", "length"))
+    offered = save(terms.dropna(subset="first_at").selectExpr("word", "first_at", *theirs))
+
+    floor, rest = F.col("floor") - _SLACK, F.least("rest", "match_rest")
+    leading = searches.join(terms.drop("first_at"), "set").where(F.sqrt("rest") >= floor * F.col("length"))
+    # Naming the number of partitions keeps Spark from merging these small but costly ones.
+    partitions = int(searches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    candidates = (
+        SkewedJoin(save(leading).frame.repartition(partitions, "set", "floor"), "word", ["set", "floor"])
+        .join(offered.frame, offered.bytes)
+        .withColumn("needed", floor * F.col("length") * F.col("match_length"))
+        .where((F.col("first_at") < F.col("last_at")) & (rest >= F.col("needed")))
+        .groupBy("set", "floor", "match_set", "needed")
+        .agg((F.sum("square") + F.min(rest - F.col("square"))).alias("at_most"))
+        .where("at_most >= needed")
+        .select("set", "floor", "match_set")
+    )
+    return _compared(save(candidates).frame, sets).where("similarity >= floor")
 
-    matches = vectors.frame.where("is_document").selectExpr("id AS match_id", "at AS match_at", "terms AS match_terms")
+
+def _compared(pairs: DataFrame, sets: Saved) -> DataFrame:
+    """Add the ``similarity`` and ``shared_words`` of ``set`` and ``match_set``, and the latter's ``first_at``."""
+    theirs = sets.frame.selectExpr("set AS match_set", "terms AS match_terms", "first_at")
+    with_terms = SkewedJoin(pairs, "set", pairs.columns).join(sets.frame.drop("first_at"), sets.bytes)
     cosine = _squared_length("shared") / F.sqrt(_squared_length("terms") * _squared_length("match_terms"))
-    compared = (
-        SkewedJoin(candidates, "match_id", ["id"])
-        .join(matches, vectors.bytes)
-        .join(vectors.frame.where("NOT is_document"), "id")
+    return (
+        SkewedJoin(with_terms, "match_set", pairs.columns)
+        .join(theirs, sets.bytes)
         .withColumn("shared", F.array_intersect("terms", "match_terms"))
         .withColumns({"similarity": F.round(cosine, 9), "shared_words": F.col("shared.word")})
-        .select("id", "match_id", "match_at", "similarity", "shared_words")
+        .drop("terms", "match_terms", "shared")
     )
-    best_first = [F.desc("similarity"), F.desc("match_at"), F.desc("match_id")]
-    return top_per_group(compared, ["id"], best_first, k).drop("match_at")
+
+
+def _latest_earlier(probes: DataFrame, documents: DataFrame, k: int) -> DataFrame:
+    """Pair each probe with the latest ``k`` earlier documents of its ``subject``, whose columns start with ``match_``.
+
+    Documents are numbered in time for each subject and looked up by number, so the work is linear in the input.
+    """
+    asked, given = probes.withColumn("is_document", F.lit(False)), documents.withColumn("is_document", F.lit(True))
+    events = asked.unionByName(given, allowMissingColumns=True)
+    numbered = save(_count_documents_so_far(events).where("number > 0")).frame
+    last_numbers = F.explode(F.sequence(F.greatest(F.col("number") - k + 1, F.lit(1)), "number"))
+    wanted = numbered.where("NOT is_document").select(*probes.columns, last_numbers.alias("number"))
+    theirs = (f"{name} AS match_{name}" for name in documents.columns)
+    return wanted.join(numbered.where("is_document").selectExpr("subject", "number", *theirs), ["subject", "number"])
 
 
 def _weighted(rows: DataFrame) -> Saved:

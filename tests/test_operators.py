@@ -171,7 +171,15 @@ def test_loosely_linked_cliques_become_groups(spark, either_join):
     assert groups_of(rows_of(found, "node", "label")) == set(map(frozenset, [*teams, "xy"]))
 
 
-def test_best_earlier_matches_equal_looking_at_all_pairs(spark, draw):
+def test_an_old_close_match_beats_newer_ones_that_share_one_word(spark):
+    schema, start = "id int, at timestamp_ntz, words array<string>", at("2024-01-01")
+    documents = [(n, start + timedelta(n), list(words)) for n, words in enumerate(["abcd", *["ax", "by", "cz"] * 3])]
+    probes = spark.createDataFrame([(0, at("2024-02-01"), list("abc"))], schema)
+    found = best_earlier_matches(probes, spark.createDataFrame(documents, schema), 3)
+    assert rows_of(found, "place", "match_id") == [(1, 0), (2, 9), (3, 8)]
+
+
+def test_best_earlier_matches_equal_looking_at_all_pairs(spark, either_join, draw):
     def random_rows():
         times = (at("2024-01-01") + timedelta(hours=draw.randrange(0, 200, 8)) for _ in range(120))
         return [(number, time, draw.sample("abcdefg", draw.randrange(7))) for number, time in enumerate(times)]
@@ -184,10 +192,8 @@ def test_best_earlier_matches_equal_looking_at_all_pairs(spark, draw):
 
     for probe, asked_at, words in probes:
         earlier = sorted((time, number, frozenset(its)) for number, time, its in documents if its and time < asked_at)
-        current = {found for word in words for found in [each for each in earlier if word in each[2]][-3:]}
-        current.update([each for each in earlier if each[2] == set(words)][-3:])
         ranking = []
-        for time, number, its in current:
+        for time, number, its in (each for each in earlier if each[2] & set(words)):
             cosine = squared_length(its & set(words)) / math.sqrt(squared_length(its) * squared_length(words))
             ranking.append((round(cosine, 9), time, number))
         best = sorted(ranking, reverse=True)[:3]
