@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailtally.llm.frames import Store, stored, temporary_steps, text_digest, unused_name, with_text_results
-from mailtally.llm.templates import WINDOWS, WindowReader
+from mailtally.llm.templates import WINDOWS, Sought, WindowReader
 from mailtally.llm.words import map_texts
 
 _READ = f"n_words long, windows {WINDOWS}"
@@ -31,7 +31,7 @@ class ContaminationSettings:
     # An item is found if this many of its words are in matching windows, or this share of a shorter item.
     enough_words: int = 13
     enough_share: float = 0.8
-    # An item shorter than a window must occur whole and word for word. Below this length it proves nothing.
+    # An item shorter than a window must occur whole. Below this length it, or its template, proves nothing.
     shortest_item: int = 5
     # The share of an occurrence's slots that may contradict the others, as two parameters can be equal by chance.
     conflict_share: float = 0.1
@@ -122,14 +122,17 @@ def _item_windows(benchmark: DataFrame, settings: ContaminationSettings) -> Data
 
 def _document_windows(docs: DataFrame, items: DataFrame, settings: ContaminationSettings, store: Store) -> DataFrame:
     """The windows of each distinct text that pass a sieve made of the items' windows."""
-    count, widths = items.agg(F.count("*"), F.collect_set("width")).first()
+    length = F.size("fillers")
+    count, widths, longest, whole_lengths = items.agg(
+        F.count("*"), F.collect_set("width"), F.max(length), F.collect_set(F.when(F.col("is_whole"), length))
+    ).first()
     sieve = np.zeros(min(1 << (_SIEVE_CELLS_PER_WINDOW * count).bit_length(), _MAX_SIEVE_CELLS), np.int64)
     cell = F.shiftright("window", 6).bitwiseAND(len(sieve) - 1)
     cells, bits = items.groupBy(cell).agg(F.expr("bit_or(shiftleft(1L, CAST(window & 63 AS int)))")).toArrow().columns
     sieve[cells.to_numpy()] = bits.to_numpy()
 
     shared, widths = docs.sparkSession.sparkContext.broadcast(sieve), sorted({*widths, settings.window_words})
-    read = map_texts(lambda: WindowReader(widths, shared.value), _READ)
+    read = map_texts(lambda: WindowReader(widths, Sought(shared.value, longest or 0, whole_lengths)), _READ)
     texts = docs.select(text_digest().alias("digest"), F.make_valid_utf8("text").alias("text"))
     sifted = store(texts.select("digest", read["windows"].alias("windows")), "windows")
     return (

@@ -1,16 +1,19 @@
 """Turning texts into templates, in which numbers, names and units are typed placeholders, and into hashed windows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from mailtally.llm.arrays import HashIndex, as_lists, as_structs, bounds_of, group_sums, ranges
+from mailtally.llm.arrays import GOLDEN, HashIndex, as_lists, as_structs, bounds_of, group_sums, mix, ranges
 from mailtally.llm.words import Texts, Words, ngrams
 
-WINDOWS = "array<struct<window long, is_template boolean, place long, first long, last long, fillers array<long>>>"
+WINDOWS = (
+    "array<struct<window long, is_template boolean, is_whole boolean, "
+    "place long, first long, last long, fillers array<long>>>"
+)
 
 # The words that stand for a placeholder, by its type. Words that start with a digit are numbers too, and
 # other capitalised words are names. Pronouns change along with names.
@@ -30,6 +33,7 @@ PLACEHOLDER_WORDS = {
     "temperature": "celsius fahrenheit kelvin",
 }
 _LITERAL, _NUMBER, _NAME, _PRONOUN = range(4)
+_GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 2**64))
 
 
 class _Reading(NamedTuple):
@@ -41,15 +45,28 @@ class _Reading(NamedTuple):
     bounds: np.ndarray
 
 
+class Sought(NamedTuple):
+    """What the items' windows are like, and so which of a document's could match one."""
+
+    # A bit set of their hashes, whose size is a power of two.
+    sieve: np.ndarray
+    # In symbols: the longest window, and the lengths of the templates that are a single window.
+    longest: int
+    whole_lengths: Sequence[int]
+
+
 class WindowReader:
     """Reads texts twice, word for word and as a template, and hashes the windows of both readings.
 
-    Case, white space and punctuation count in neither. A template's window is used only if at most half of it is
-    slots. With a ``sieve``, a bit set whose size is a power of two, only windows whose bit is set are given.
+    Case, white space and punctuation count in neither. A template's window that is more than half slots is
+    extended, once forwards and once backwards, until it holds half a window of other words. An item's template
+    that is too short for any window is taken whole, if it has such a word and reaches the smallest width.
+
+    Texts are read as items, or with ``sought`` as documents, of which only windows that could match are given.
     """
 
-    def __init__(self, widths: Sequence[int], sieve: np.ndarray | None = None):
-        self._widths, self._sieve = widths, sieve
+    def __init__(self, widths: Sequence[int], sought: Sought | None = None):
+        self._widths, self._sought = widths, sought
         listed = Texts.of(pa.array(list(PLACEHOLDER_WORDS.values()), pa.binary())).words()
         order = np.argsort(listed.hashes())
         self._listed = HashIndex(listed.hashes()[order])
@@ -63,8 +80,8 @@ class WindowReader:
         verbatim = _Reading(hashes, np.zeros_like(hashes), np.arange(len(hashes) + 1), words.bounds)
         template = self._template(as_written.words(), words, hashes)
 
-        found = [self._windows(verbatim, width, False) for width in self._widths]
-        owners, windows = zip(*found, self._windows(template, max(self._widths), True))
+        found = [self._verbatim_windows(verbatim, width) for width in self._widths]
+        owners, windows = zip(*found, *self._template_windows(template))
         owners = np.concatenate(owners)
         by_text = pa.concat_arrays(windows).take(np.argsort(owners, kind="stable"))
         bounds = bounds_of(np.bincount(owners, minlength=len(texts)))
@@ -92,28 +109,68 @@ class WindowReader:
         fillers = np.where((types == _LITERAL) | (types == _PRONOUN), np.uint64(0), values)
         return _Reading(symbols, fillers, firsts, np.searchsorted(firsts, words.bounds))
 
-    def _windows(self, reading: _Reading, width: int, is_template: bool) -> tuple[np.ndarray, pa.Array]:
+    def _verbatim_windows(self, reading: _Reading, width: int) -> tuple[np.ndarray, pa.Array]:
         hashes, bounds = ngrams(reading.symbols, reading.bounds, range(width))
-        hashes = hashes.view(np.int64)
-        if self._sieve is None:
-            kept = np.arange(len(hashes))
+        starts = ranges(reading.bounds[:-1], np.diff(bounds))
+        return self._windows(reading, hashes, starts, starts + width, is_template=False, is_whole=False)
+
+    def _template_windows(self, reading: _Reading) -> Iterator[tuple[np.ndarray, pa.Array]]:
+        hashed, width = _span_hasher(reading.symbols), max(self._widths)
+        sizes, enough = np.diff(reading.bounds), (width + 1) // 2
+        fixed, fixed_before = np.flatnonzero(reading.fillers == 0), bounds_of(reading.fillers == 0)
+
+        def spans(starts: np.ndarray, ends: np.ndarray, is_whole: bool = False) -> tuple[np.ndarray, pa.Array]:
+            return self._windows(reading, hashed(starts, ends), starts, ends, is_template=True, is_whole=is_whole)
+
+        def all_starts(length: int) -> np.ndarray:
+            return ranges(reading.bounds[:-1], np.maximum(sizes - length + 1, 0))
+
+        starts = all_starts(width)
+        telling = fixed_before[starts + width] - fixed_before[starts] >= enough
+        yield spans(starts[telling], starts[telling] + width)
+
+        starts, fixed_bounds = starts[~telling], fixed_before[reading.bounds]
+        owners = np.searchsorted(reading.bounds, starts, side="right") - 1
+        ahead = starts[fixed_before[starts] + enough <= fixed_bounds[owners + 1]]
+        yield spans(ahead, fixed[fixed_before[ahead] + enough - 1] + 1)
+        behind = starts[fixed_before[starts + width] - enough >= fixed_bounds[owners]] + width
+        yield spans(fixed[fixed_before[behind] - enough], behind)
+
+        if self._sought is None:
+            counts = np.diff(fixed_bounds)
+            whole = ((sizes < width) | (counts < enough)) & (sizes >= min(self._widths)) & (counts > 0)
+            yield spans(reading.bounds[:-1][whole], reading.bounds[1:][whole], is_whole=True)
         else:
-            kept = np.flatnonzero(self._sieve[(hashes >> 6) & (len(self._sieve) - 1)] >> (hashes & 63) & 1)
-
-        owners = np.searchsorted(bounds, kept, side="right") - 1
-        places = kept - bounds[owners]
-        starts, origins = reading.bounds[owners] + places, reading.words[reading.bounds[owners]]
-        fillers = reading.fillers[ranges(starts, np.full(len(kept), width))].view(np.int64)
-        windows = as_structs(
-            window=hashes[kept],
-            is_template=np.full(len(kept), is_template),
-            place=places,
+            for length in self._sought.whole_lengths:
+                yield spans(starts := all_starts(length), starts + length, is_whole=True)
+
+    def _windows(
+        self, reading: _Reading, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, **flags: bool
+    ) -> tuple[np.ndarray, pa.Array]:
+        hashes = hashes.view(np.int64)
+        if self._sought is not None:
+            sieve = self._sought.sieve
+            kept = np.flatnonzero(sieve[(hashes >> 6) & (len(sieve) - 1)] >> (hashes & 63) & 1)
+            kept = kept[ends[kept] - starts[kept] <= self._sought.longest]
+            hashes, starts, ends = hashes[kept], starts[kept], ends[kept]
+
+        owners = np.searchsorted(reading.bounds, starts, side="right") - 1
+        origins = reading.words[reading.bounds[owners]]
+        return owners, as_structs(
+            window=hashes,
+            **{name: np.full(len(hashes), value) for name, value in flags.items()},
+            place=starts - reading.bounds[owners],
             first=reading.words[starts] - origins,
-            last=reading.words[starts + width] - 1 - origins,
-            fillers=as_lists(fillers, width * np.arange(len(kept) + 1)),
+            last=reading.words[ends] - 1 - origins,
+            fillers=as_lists(reading.fillers[ranges(starts, ends - starts)].view(np.int64), bounds_of(ends - starts)),
         )
-        telling = 2 * np.count_nonzero(fillers.reshape(-1, width), axis=1) <= width
-        return owners[telling], windows.filter(telling)
+
+
+def _span_hasher(symbols: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes the symbols from starts to ends, at a cost that does not depend on their number."""
+    powers, inverses = (np.cumprod(np.full(len(symbols), base)) for base in (GOLDEN, _GOLDEN_INVERSE))
+    sums = np.append(np.uint64(0), np.cumsum(mix(symbols) * powers))
+    return lambda starts, ends: mix((sums[ends] - sums[starts]) * inverses[starts])
 
 
 def _without_punctuation(texts: pa.Array) -> Texts:

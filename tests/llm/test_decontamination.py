@@ -43,6 +43,29 @@ def test_what_counts_as_contamination(spark, benchmark_items, either_join):
     assert {name: row[1:] for name, row in zip(CASES, found)} == {name: case[1:] for name, case in CASES.items()}
 
 
+def test_short_questions_with_many_parameters(spark):
+    questions = [
+        "Tom runs 5 km in 20 minutes. How many km does Tom run in 2 hours?",
+        "What is 12 divided by 4?",
+        "Sort 4, 9, 2, 7, 5 and 1 upwards.",
+        "Find the mean of these values: 1, 2, 3, 4, 5, 6, 7, 8, 9, 10",
+    ]
+    cases = {
+        "Ann runs 8 miles in 45 minutes. How many miles does Ann run in 3 hours?": ([0], 16),
+        "Ann runs 8 miles in 45 minutes. How many yards does Bo run in 3 hours?": ([], 0),
+        "Ann swims 8 miles in 45 minutes. How many miles does Ann swim in 3 hours?": ([], 0),
+        "What is 90 divided by 15?": ([1], 6),
+        "What is 90 multiplied by 15?": ([], 0),
+        "Sort 14, 3, 8, 6, 11 and 20 upwards.": ([2], 9),
+        "Find the mean of these values: 5, 3, 8, 1, 9, 4, 7, 2, 6, 0": ([3], 16),
+        "5, 3, 8, 1, 9, 4, 7, 2, 6, 0, " * 5000: ([], 0),
+    }
+    docs = documents(spark, [(n, f"{prose(n)} {text} {prose(-n - 1)}") for n, text in enumerate(cases)])
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    found = rows_of(find_contamination(docs, items), "doc_id", "item_ids", "matched_words")
+    assert [row[1:] for row in found] == list(cases.values())
+
+
 def test_odd_rows_are_clean_and_long_texts_are_read_to_the_end(spark, benchmark_items):
     leaks = [(1, f"{prose(1, 150_000)} {PASSAGE}"), (2, prose("unnamed")), (2, prose("unnamed")), (None, PASSAGE)]
     docs = with_clashes(documents(spark, leaks + ODD_ROWS), "contaminated", "item_ids", "matched_words")
