@@ -163,6 +163,9 @@ def _first_of_its_class(symbol: Column) -> Column:
 
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 _OCTET = (range(10), range(10, 100), range(100, 256))
+_SECRET_KEY = r"""(?i:password|passwd|secret|token|api_key)["']?\s*+"""
+# A quoted value ends before its closing quote. Only such a value may hold spaces or start on the next line.
+_SECRET_VALUE = r"""\s*+"[^"\v]{6,}+(?="|\z)|\s*+'[^'\v]{6,}+(?='|\z)|\h*+[!-~]{6,}"""
 
 # Where two patterns match at one place, the earlier one is taken.
 FORMATS: tuple[Format, ...] = (
@@ -189,5 +192,5 @@ FORMATS: tuple[Format, ...] = (
     Date("date", rf"[1-9]\d? {_MONTH} \d{{4}}", "d MMMM yyyy"),
     Date("date", rf"{_MONTH} [1-9]\d?, \d{{4}}", "MMMM d, yyyy"),
     Symbols("access_key", r"AKIA[A-Z0-9]{16}", head="AKIA"),
-    Symbols("password", r"(?:password|passwd|secret|token|api_key)=[!-~]{6,256}", head="[a-z_]+="),
+    Symbols("password", rf"{_SECRET_KEY}=(?:{_SECRET_VALUE})", head=r"[^=]+=\s*"),
 )
