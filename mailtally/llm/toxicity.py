@@ -17,20 +17,34 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailtally.llm.arrays import HashIndex, bounds_of, group_filter, group_sets, group_sums, run_starts
-from mailtally.llm.frames import step_settings, temporary_steps
-from mailtally.llm.training import labelled_sample, sigmoid
+from mailtally.llm.arrays import (
+    HashIndex,
+    as_binaries,
+    batch_groups,
+    bounds_of,
+    from_binaries,
+    group_filter,
+    group_sets,
+    group_sums,
+    hash_ranges,
+    run_starts,
+    sums_by_key,
+)
+from mailtally.llm.frames import grouped_by, step_settings, temporary_steps
+from mailtally.llm.training import Shards, labelled_sample, sigmoid
 from mailtally.llm.words import Texts, Words, map_texts, ngrams, sliced
 
 _INTERCEPT = np.uint64(0)
-# A feature is learned if, within some stretch of this many bytes, a few toxic texts or many texts have it.
-_COUNTED_BYTES, _FEW_TEXTS, _MANY_TEXTS = 3 * 2**20, 2, 8
+# A feature is learned if, in the whole sample, a few toxic texts or many texts have it.
+_FEW_TEXTS, _MANY_TEXTS = 2, 8
+# Features take several times the room of their texts, so those of a large sample are counted a share at a time.
+_MAX_SHARES, _PARTS_PER_SHARD = 4, 8
 _INDEXED_SHARD = "keys binary, features binary, bounds array<long>, labels array<double>"
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """What the model looks at, how it learns, and the bounds on its sample and size."""
+    """What the model looks at, how it learns, and the bound on its sample."""
 
     # Word offsets of each kind of feature: words, bigrams, and pairs that skip one or two words.
     patterns: tuple[tuple[int, ...], ...] = ((0,), (0, 1), (0, 2), (0, 3))
@@ -45,8 +59,6 @@ class ToxicitySettings:
     # The model is fitted on at most this many labelled documents, in shards of about ``shard_bytes``.
     max_examples: int = 50_000
     shard_bytes: int = 16 * 2**20
-    # At most this many features, those with the most evidence, are carried from one averaging to the next.
-    max_features: int = 2**20
 
 
 class _State(NamedTuple):
@@ -90,7 +102,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     state = _State(np.array([_INTERCEPT]), np.zeros(1), np.zeros(1))
     with temporary_steps(docs.sparkSession) as store:
         shards = labelled_sample(docs, labels, settings.max_examples, settings.shard_bytes, store)
-        indexed = store(shards.train(partial(_index_shard, settings), _INDEXED_SHARD), "indexed")
+        listed = docs.sparkSession.sparkContext.broadcast(_supported_features(shards, settings))
+        indexed = store(shards.train(partial(_index_shard, listed, settings), _INDEXED_SHARD), "indexed")
+        listed.destroy()
         for _ in range(settings.averagings):
             state = _learn_and_average(indexed, state, settings)
 
@@ -112,8 +126,6 @@ def _learn_and_average(indexed: DataFrame, state: _State, settings: ToxicitySett
             indexed.mapInArrow(partial(_learn, shared, settings), "key long, z double, squares double")
             .groupBy("key")
             .agg(F.avg("z").alias("z"), F.avg("squares").alias("squares"))
-            .orderBy(F.abs("z").desc(), "key")
-            .limit(settings.max_features)
             .toArrow()
         )
     shared.destroy()
@@ -122,23 +134,59 @@ def _learn_and_average(indexed: DataFrame, state: _State, settings: ToxicitySett
     return _State(keys[order], averaged["z"].to_numpy()[order], averaged["squares"].to_numpy()[order])
 
 
-def _index_shard(settings: ToxicitySettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash a shard once for all passes. Its row lists the features' keys, and each text's places in that list.
-
-    Most features are too rare to pass the penalty, so only those of a few toxic or of many texts are listed.
-    """
+def _supported_features(shards: Shards, settings: ToxicitySettings) -> np.ndarray:
+    """The intercept and the features that enough texts of all shards together have, in ascending order."""
+    shares, parts = min(shards.count, _MAX_SHARES), _PARTS_PER_SHARD * shards.count
+    found = [np.array([_INTERCEPT])]
+    for share in range(shares):
+        count = partial(_count_features, share, shares, parts, settings)
+        counts = shards.rows.select("text", "label").mapInArrow(count, "part int, keys binary, counts binary")
+        with step_settings(counts.sparkSession):
+            supported = grouped_by(counts, "part", parts).mapInArrow(_with_support, "key long").toArrow()
+        found.append(supported["key"].to_numpy().view(np.uint64))
+    return np.unique(np.concatenate(found))
+
+
+def _count_features(
+    share: int, shares: int, parts: int, settings: ToxicitySettings, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For a share of each slice's features, how many texts and toxic texts have them, as far as that matters."""
+    for rows in sliced(batches):
+        is_toxic, keys, toxic = rows["label"].to_numpy() >= 0.5, [], []
+        for hashes, bounds in _features(rows["text"], settings):
+            distinct, edges = group_sets(*group_filter(hashes, bounds, hashes % shares == share))
+            keys.append(distinct)
+            toxic.append(distinct[np.repeat(is_toxic, np.diff(edges))])
+        keys, texts = np.unique(np.concatenate(keys), return_counts=True)
+        toxic_texts = np.bincount(np.searchsorted(keys, np.concatenate(toxic)), minlength=len(keys))
+        counts = np.column_stack([texts, toxic_texts]).clip(max=_MANY_TEXTS).astype(np.uint8)
+        numbers, bounds = hash_ranges(keys, parts)
+        packs = {"keys": as_binaries(keys, bounds), "counts": as_binaries(counts.ravel(), 2 * bounds)}
+        yield pa.record_batch({"part": numbers, **packs})
+
+
+def _with_support(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, group in batch_groups(batches, "part"):
+        read = ((from_binaries(rows["keys"], np.int64), from_binaries(rows["counts"], np.uint8)) for rows in group)
+        keys, counts = map(np.concatenate, zip(*read))
+        keys, counts = sums_by_key(keys, counts.reshape(-1, 2))
+        yield pa.record_batch({"key": keys[(counts >= (_MANY_TEXTS, _FEW_TEXTS)).any(axis=1)]})
+
+
+def _index_shard(
+    listed: Broadcast, settings: ToxicitySettings, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Hash a shard once for all passes. Its row has the listed features that occur in it, and each text's places."""
     if not (parts := list(batches)):
         return
-    labels = np.concatenate([part["label"] for part in parts])
-    toxic = pa.concat_batches([part.filter(part["label"].to_numpy() >= 0.5) for part in parts])
-    listed = [_recurring(part["text"], _FEW_TEXTS, settings) for part in sliced([toxic], _COUNTED_BYTES)]
-    listed += [_recurring(part["text"], _MANY_TEXTS, settings) for part in sliced(parts, _COUNTED_BYTES)]
-    keys = np.unique(np.concatenate([[_INTERCEPT], *listed]))
-
-    index = HashIndex(keys)
+    labels, index = np.concatenate([part["label"] for part in parts]), HashIndex(listed.value)
     features, bounds = zip(*(_present_features(part["text"], index, settings) for part in sliced(parts)))
     sizes = np.concatenate([np.diff(each) for each in bounds])
-    row = [keys.tobytes(), b"".join(features), bounds_of(sizes), labels]
+    occurs = np.zeros(len(listed.value), bool)
+    for each in features:
+        occurs[each] = True
+    places = np.cumsum(occurs, dtype=np.int32) - 1
+    row = [listed.value[occurs].tobytes(), b"".join(places[each] for each in features), bounds_of(sizes), labels]
     yield pa.record_batch([[value] for value in row], names=["keys", "features", "bounds", "labels"])
 
 
@@ -175,18 +223,6 @@ def _features(texts: pa.Array, settings: ToxicitySettings) -> Iterator[tuple[np.
         yield ngrams(hashes, words.bounds, offsets)
 
 
-def _recurring_features(texts: pa.Array, settings: ToxicitySettings) -> np.ndarray:
-    """The features of more than one text. Only they get state; most occur once and could not pass the penalty."""
-    kinds = (np.sort(group_sets(hashes, bounds)[0]) for hashes, bounds in _features(texts, settings))
-    return np.concatenate([np.unique(hashes[~run_starts(hashes)]) for hashes in kinds])
-
-
-def _recurring(texts: pa.Array, at_least: int, settings: ToxicitySettings) -> np.ndarray:
-    """The features that at least so many of the texts have."""
-    kinds = (np.unique(group_sets(*kind)[0], return_counts=True) for kind in _features(texts, settings))
-    return np.concatenate([hashes[counts >= at_least] for hashes, counts in kinds])
-
-
 def _present_features(texts: pa.Array, index: HashIndex, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
     """The places in the index of each text's features, each once, and where those of each text start."""
     pairs = []

@@ -41,6 +41,17 @@ def test_the_toxicity_model_is_sparse_and_reads_long_texts_to_the_end(spark):
     assert scores[0][1] < 0.5 < scores[1][1]
 
 
+@pytest.mark.parametrize("shard_bytes", [400, 10**6])
+def test_the_support_of_a_feature_is_counted_over_all_shards(spark, shard_bytes):
+    toxic = [f"grobnik{n}" for n in range(20)] * 2 + ["single"]
+    harmless = [f"calm{n}" for n in range(20)] * 8 + ["seldom"] * 7
+    docs = documents(spark, list(enumerate(toxic + harmless)))
+    known = labels(spark, [(n, int(n < len(toxic))) for n in range(len(toxic + harmless))])
+    # Without a penalty, the intercept and every word that is learned at all have a weight.
+    settings = ToxicitySettings(patterns=((0,),), stem_bytes=(), l1=0, averagings=1, shard_bytes=shard_bytes)
+    assert len(fit_toxicity(docs, known, settings).keys) == 1 + 20 + 20
+
+
 def test_proximal_weights_by_hand():
     settings = ToxicitySettings(alpha=0.5, beta=1, l1=2, l2=2)
     assert proximal_weights(np.array([-2, 1.9, 10, -5]), np.array([9, 9, 9, 1]), settings).tolist() == [0, 0, -0.8, 0.5]
