@@ -4,10 +4,13 @@ Spark's CSV reader closes a quote that a cut-off file left open, and gives up on
 Here a quote opens only at the start of a field, and records end in CRLF, in LF or with the file.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from mailtally.operators.lookups import SkewedJoin
+from mailtally.operators.materialize import save
 from mailtally.sources.files import NAME_LABEL, original_name, source_file_name
+from mailtally.workspace import new_workspace
 
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _PLAIN_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
@@ -20,7 +23,7 @@ def read_records(spark: SparkSession, path: str, whole_bytes: int = 32 * 2**20)
     """The text of each ``record`` after a file's header, with its ``file_name`` and its folders' columns.
 
     Blank lines are skipped. Files of up to ``whole_bytes`` are cut up in memory. Larger ones are read line by
-    line, which gives the same records for the price of a shuffle.
+    line, which gives the same records for the price of two shuffles and a stored copy.
     """
     files, lines = (spark.read.text(path, wholetext=whole, lineSep="\n") for whole in (True, False))
     small = files.where(files.metadataColumn("_metadata").file_size <= whole_bytes)
@@ -53,49 +56,102 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
     """Join lines into records. Whether a line ends inside quotes depends on whether it began inside them.
 
     So each line is read both ways. It either settles the matter, or keeps the state, or flips it; and the state
-    after any line is the last settled one, flipped by the lines since.
+    after any line is the last settled one, flipped by the lines since. The same holds for whole blocks of a file,
+    so tasks read their blocks both ways too, and one row per block tells how each begins.
     """
-    line, source, folders = F.col("value"), lines.metadataColumn("_metadata"), lines.drop("value").columns
-    from_outside, from_inside = (F.concat(F.lit(lead), line).rlike(_ENDS_IN_QUOTES).cast("int") for lead in ("", '"'))
-    in_order = Window.partitionBy("path").orderBy("place")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    settled = F.last(F.expr("if(from_outside = from_inside, from_outside + flips, NULL)"), True).over(so_far)
+    line, folders = F.col("value"), lines.drop("value").columns
+    blocks = _read_both_ways(lines)
+    beginnings = save(_block_beginnings(blocks))
+
+    def as_begun(name: str) -> Column:
+        return F.when(F.col("begins_inside") == 1, F.col(f"{name}_1")).otherwise(F.col(f"{name}_0"))
+
     # The reader takes off line feeds. Only the file's size tells whether its last line had one.
-    is_cut_off = F.sum(F.octet_length(line) + 1).over(so_far) == F.col("file_size") + 1
+    is_cut_off = F.col("bytes_before") + F.col("bytes") == F.col("file_size") + 1
     content = (
         F.when(is_cut_off, line)
-        .when(F.col("ends_record") == 1, F.regexp_replace(line, r"\r\z", ""))
+        .when(as_begun("inside") == 0, F.regexp_replace(line, r"\r\z", ""))
         .otherwise(F.concat(line, F.lit("\n")))
     )
-    states = (
+    # A lone CR looks like a blank line, but is a record if no line feed follows.
+    is_uncounted = is_cut_off & (line == "\r") & (as_begun("inside") == 0)
+    number = F.col("records_before") + as_begun("records") + is_uncounted.cast("int")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("block.start", "place", line)))["value"], "")
+    return (
+        SkewedJoin(blocks.drop("file_name"), "block", ["place"])
+        .join(beginnings.frame, beginnings.bytes)
+        .withColumns({"value": content, "number": number})
+        .where("number > leading AND value != ''")
+        .groupBy("block.path", "number", "file_name", *folders)
+        .agg(text.alias("record"))
+        .select(*folders, "file_name", "record")
+    )
+
+
+def _read_both_ways(lines: DataFrame) -> DataFrame:
+    """Each line with its ``block``, whether it ends ``inside`` quotes, and that block's bytes and records so far.
+
+    Columns that end in 0 hold if the block begins outside quotes, and those in 1 if inside. The result is stored,
+    because a second scan might cut the files into other blocks.
+    """
+    line, source = F.col("value"), lines.metadataColumn("_metadata")
+    from_outside, from_inside = (F.concat(F.lit(lead), line).rlike(_ENDS_IN_QUOTES).cast("int") for lead in ("", '"'))
+    in_order = Window.partitionBy("block").orderBy("place")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts_record = [(F.lag(f"inside_{n}", 1, n).over(in_order) == 0) & ~line.isin("", "\r") for n in (0, 1)]
+    read = (
         lines.select(
             "*",
-            source.file_path.alias("path"),
+            F.struct(source.file_path.alias("path"), source.file_block_start.alias("start")).alias("block"),
             source.file_size.alias("file_size"),
             source_file_name(lines).alias("file_name"),
-            F.struct(source.file_block_start, F.monotonically_increasing_id()).alias("place"),
+            F.monotonically_increasing_id().alias("place"),
             from_outside.alias("from_outside"),
             from_inside.alias("from_inside"),
         )
-        .withColumn("flips", F.expr("count_if(from_outside > from_inside)").over(so_far))
-        .withColumn("ends_record", (F.zeroifnull(settled) + F.col("flips") + 1) % 2)
-        .withColumns(
-            {
-                "value": content,
-                "number": F.sum("ends_record").over(so_far) - F.col("ends_record"),
-                "file_name": F.first(original_name(line, F.col("file_name"))).over(so_far),
-                "leading": F.first(_leading_records(line)).over(so_far),
-            }
+        .withColumn("bytes", F.sum(F.octet_length(line) + 1).over(so_far))
+        .transform(_with_quote_states, so_far)
+        .withColumns({f"records_{n}": starts_record[n] for n in (0, 1)})
+        .withColumns({f"records_{n}": F.count_if(f"records_{n}").over(so_far) for n in (0, 1)})
+    )
+    folder = new_workspace(lines.sparkSession, "csv-lines")
+    read.write.parquet(folder)
+    return lines.sparkSession.read.schema(read.schema).parquet(folder)
+
+
+def _block_beginnings(lines: DataFrame) -> DataFrame:
+    """Per ``block``: whether it begins inside quotes, what comes before it, and what its file's first line says."""
+    line = F.col("value")
+    summaries = lines.groupBy("block").agg(
+        F.max_by("inside_0", "place").alias("from_outside"),
+        F.max_by("inside_1", "place").alias("from_inside"),
+        *(F.max(name).alias(name) for name in ("bytes", "records_0", "records_1")),
+    )
+    first_lines = lines.where(F.col("bytes") == F.octet_length(line) + 1).select(
+        "block", original_name(line, F.col("file_name")).alias("file_name"), _leading_records(line).alias("leading")
+    )
+    in_order = Window.partitionBy("block.path").orderBy("block.start")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        _with_quote_states(summaries.join(first_lines, "block"), so_far)
+        .withColumn("begins_inside", F.lag("inside_0", 1, 0).over(in_order))
+        .withColumn("records", F.expr("if(begins_inside = 1, records_1, records_0)"))
+        .select(
+            "block",
+            "begins_inside",
+            *((F.sum(name).over(so_far) - F.col(name)).alias(f"{name}_before") for name in ("bytes", "records")),
+            *(F.first(name).over(so_far).alias(name) for name in ("file_name", "leading")),
         )
     )
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("place", line)))["value"], "")
+
+
+def _with_quote_states(rows: DataFrame, so_far: WindowSpec) -> DataFrame:
+    """Chain the rows' ``from_outside`` and ``from_inside`` into ``inside_0`` and ``inside_1``, one for each start."""
+    settled = F.last(F.expr("if(from_outside = from_inside, from_outside + flips, NULL)"), True).over(so_far)
     return (
-        states.groupBy("path", "number", "file_name", "leading", *folders)
-        .agg(text.alias("record"))
-        .where("record != ''")
-        .withColumn("number", F.row_number().over(Window.partitionBy("path").orderBy("number")))
-        .where("number > leading")
-        .select(*folders, "file_name", "record")
+        rows.withColumn("flips", F.expr("count_if(from_outside > from_inside)").over(so_far))
+        .withColumns({f"inside_{n}": (F.coalesce(settled, F.lit(n)) + F.col("flips")) % 2 for n in (0, 1)})
+        .drop("flips", "from_outside", "from_inside")
     )
 
 

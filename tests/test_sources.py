@@ -116,6 +116,17 @@ def test_files_too_large_for_memory_give_the_same_records(spark, tmp_path):
         assert rows_of(by_lines, *whole.columns) == rows_of(whole) != []
 
 
+def test_one_large_file_is_put_together_by_many_tasks(spark, tmp_path):
+    records = [f'{n},"' + 'a ""line""\r\n\n' * (n % 40) + '"' for n in range(400)]
+    folder = write_csv_file(tmp_path, "\n" * 500 + "\r\n\n".join(["header", *records, "\r"]))
+    small_blocks = {"spark.sql.files.maxPartitionBytes": "400", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, small_blocks):
+        found = rows_of(read_records(spark, folder, 0).select("record", F.spark_partition_id()))
+    assert sorted(record for record, _ in found) == sorted([*records, "\r"])
+    tasks = [task for _, task in found]
+    assert max(map(tasks.count, tasks)) < len(records) / 4
+
+
 def test_unpacked_files_keep_any_name_in_a_bounded_number_of_folders(spark, tmp_path):
     names = ["../_cut 100%+.csv", "отчёт\t" * 60]
     files = {**dict.fromkeys(names, csv_text([RECORD, RECORD[1:]])), "header.csv": csv_text([]), "empty.csv": ""}
