@@ -1,22 +1,22 @@
 """The arithmetic of the context-mixing model, applied by tasks to slices of text.
 
-A byte is written as one to three nibbles, the fewer the more frequent it is, and predicted bit by bit. A context's
-60-bit hash and the next nibble make a slot, and the counts of a context's 16 slots give the odds of the nibble's four
-bits. Odds are kept as whole-number logits in favour of the bit that did occur, and weights are rounded to a fixed
+A byte is written as one to three nibbles, the fewer the more frequent it is, and predicted bit by bit. A context and
+the next nibble make a slot, and the counts of a context's 16 slots give the odds of the nibble's four bits.
+Odds are kept as whole-number logits in favour of the bit that did occur, and weights are rounded to a fixed
 point, so a text's score does not depend on its neighbours.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from mailtally.llm.arrays import GOLDEN, bounds_of, eight_bytes, group_sums, mix, run_starts
+from mailtally.llm.arrays import HashIndex, bounds_of, eight_bytes, group_sums, mix, ranges, run_starts
+from mailtally.llm.paths import PATH_NIBBLES, Paths, Stretches, first_nibbles, one_of_each, word_stretches
 from mailtally.llm.training import sigmoid
-from mailtally.llm.words import NOT_SPACE, Texts
+from mailtally.llm.words import NOT_SPACE, Texts, Words
 
 # The contexts are the last bytes at these orders, up to four, the word so far, and that with the word before it.
 ORDERS = (2, 4)
@@ -38,8 +38,9 @@ _ERROR = (1 - _PROBABILITY).astype(np.float32)
 _WEIGHT_UNIT = 2**10
 _COST_UNIT = 2**16
 
-_BYTE_AT_DEPTH = mix(np.arange(1, 16 * 256 + 1, dtype=np.uint64))
-_CONTEXT_SALTS = mix(~np.arange(CONTEXTS, dtype=np.uint64))[:, None]
+_CONTEXT_SALTS = mix(~np.arange(CONTEXTS, dtype=np.uint64))
+_NO_HEADS = np.empty(0, np.uint64)
+_MIN_BUSY_WORDS = 8
 _NO_NIBBLE = 16
 _STEP_BYTES = 2**17
 _PREDICTED_AT_ONCE = 2**15
@@ -73,9 +74,11 @@ class Predictors(NamedTuple):
 
 
 class SlotCounts:
-    """The counts of ascending slots. Only those that occurred take room; 16 flags per context tell which."""
+    """The counts of distinct slots. Only those that occurred take room; 16 flags per context tell which."""
 
     def __init__(self, slots: np.ndarray, counts: np.ndarray):
+        order = np.argsort(slots, kind="stable")
+        slots, counts = slots.take(order), counts.take(order)
         firsts = np.flatnonzero(run_starts(slots >> 4))
         # A last context without slots stands for all that never occurred.
         self._contexts = np.append(slots[firsts] >> 4, ~np.uint64(0))
@@ -102,11 +105,78 @@ class SlotCounts:
         logits = np.empty((len(slots), 4), np.int8)
         for bit, width in enumerate((8, 4, 2, 1)):
             own = below((nibbles & -width) + width) - below(nibbles & -width)
-            logit = np.log(np.maximum(own - leave_out, 0) + 0.25) - np.log(both - own + 0.25)
-            logits[:, bit], both = np.clip(np.rint(_LOGIT_UNIT * logit), -_MAX_LOGIT, _MAX_LOGIT), own
+            logits[:, bit], both = _logits(own, both - own, leave_out), own
         return Predictors(logits.view(np.int32).ravel(), confidence)
 
 
+class Block:
+    """Some texts and the distinct ``paths`` of all their contexts. No context reaches back into the text before."""
+
+    def __init__(self, texts: pa.Array, code: np.ndarray, busy: Callable[[np.ndarray], np.ndarray]):
+        self.stream = byte_stream(texts)
+        data = np.frombuffer(self.stream.data, np.uint8)
+        self._widths = np.frombuffer(self.stream.data.translate(bytes(_code_sizes(code).tolist())), np.uint8)
+        self._offsets = bounds_of(self._widths)
+        self._edges = np.append(0, np.flatnonzero((data == ord(" ")) | (data == ord("\n"))) + 1)
+
+        cells = _nibble_cells(data, code)
+        starts, ends = self._offsets.take(self._edges[:-1]), self._offsets.take(self._edges[1:])
+        words = Words(self.stream.data, self._edges[:-1], self._edges[1:], np.array([0, len(starts)])).hashes()
+        chosen, which = one_of_each(words)
+        self._word_sources = starts.take(chosen).take(which), ends - starts
+        alone = word_stretches(cells, np.full(len(chosen), _CONTEXT_SALTS[-2]), starts[chosen], ends[chosen], busy)
+        paired = word_stretches(cells, np.roll(words, 1) + _CONTEXT_SALTS[-1], starts, ends, busy)
+        self._stretches = list(alone), list(paired)
+
+        self._gram_of_byte, self._grams = _gram_paths(self.stream, code)
+        pieces = [paths for paths, _ in self._grams] + [each.paths for kind in self._stretches for each in kind]
+        self.paths, ranks = Paths.joined(pieces).distinct()
+        self._ranks = np.split(ranks, bounds_of([len(each.heads) for each in pieces])[1:-1])
+        self._word_counts = np.bincount(chosen.take(which), minlength=len(words))
+
+    @classmethod
+    def of(cls, texts: pa.Array, code: np.ndarray, busy: np.ndarray) -> "Block":
+        """The block whose paths are cut after these ascending ``busy`` heads."""
+        index = HashIndex(busy)
+        return cls(texts, code, lambda heads: index.find(heads)[0])
+
+    def counts(self) -> np.ndarray:
+        """How often each path occurs."""
+        grams, (alone, paired) = np.bincount(self._gram_of_byte), self._stretches
+        words = np.repeat(self._word_counts.astype(np.int32), self._word_sources[1])
+        counts = [np.bincount(which, grams) for _, which in self._grams]
+        counts += [np.bincount(each.which, words.take(each.starts)) for each in alone]
+        counts += [np.bincount(each.which) for each in paired]
+        return np.bincount(np.concatenate(self._ranks), np.concatenate(counts)).astype(np.int64)
+
+    def steps(self) -> Iterator[Step]:
+        """The number of every nibble's slot in each context. A step has all first nibbles before the later ones."""
+        numbers, cells = self.paths.slot_numbers(), (PATH_NIBBLES * ranks for ranks in self._ranks)
+        grams = [next(cells).take(which) for _, which in self._grams]
+        alone, paired = (self._cell_of_nibble(kind, cells) for kind in self._stretches)
+        alone = alone.take(ranges(*self._word_sources))
+        depths = _DEPTHS.take(ranges(0, np.diff(self._edges)), mode="clip")
+
+        for start, stop in pairwise(np.linspace(0, len(depths), max(len(depths) // _STEP_BYTES, 1) + 1, dtype=int)):
+            part = slice(start, stop)
+            by_level = [np.flatnonzero(self._widths[part] > level) for level in range(3)]
+            owners, levels = np.concatenate(by_level), np.repeat(range(3), [len(each) for each in by_level])
+            gram, nibble = self._gram_of_byte[part].take(owners), self._offsets[part].take(owners) + levels
+            rows = [each.take(gram) + levels for each in grams] + [alone.take(nibble), paired.take(nibble)]
+            places = 2 * depths[part].take(owners)
+            places[stop - start :] += 1
+            yield Step(part, owners, np.stack([numbers.take(row) for row in rows]), places)
+
+    def _cell_of_nibble(self, stretches: list[Stretches], cells: Iterator[np.ndarray]) -> np.ndarray:
+        """For each nibble that the stretches cover, where its slot stands in ``Paths.slot_numbers``."""
+        firsts, begins = np.empty(self._offsets[-1], np.intp), np.zeros(self._offsets[-1], bool)
+        firsts[0], begins[0] = 0, True
+        for each in stretches:
+            firsts[each.starts], begins[each.starts] = next(cells).take(each.which), True
+        starts = np.flatnonzero(begins)
+        return ranges(firsts.take(starts), np.diff(starts, append=len(begins)))
+
+
 class Mixer:
     """One set of weights per gate, learned online, and a tally of its output levels for the refining map."""
 
@@ -150,27 +220,63 @@ def byte_code(frequencies: np.ndarray) -> np.ndarray:
 
 def slot_total(frequencies: np.ndarray, code: np.ndarray) -> int:
     """How many slots bytes of these frequencies fill, repeats included: a bound on the distinct ones."""
-    return CONTEXTS * int(frequencies @ (code != _NO_NIBBLE).sum(axis=0))
+    return CONTEXTS * int(frequencies @ _code_sizes(code))
+
+
+def busy_heads(texts: pa.Array, code: np.ndarray, share: float) -> np.ndarray:
+    """The contexts within words through which at least this share of the texts' words go."""
+    least, found = max(share * byte_stream(texts).data.count(b" "), _MIN_BUSY_WORDS), []
+
+    def busy(heads: np.ndarray) -> np.ndarray:
+        distinct, which, counts = np.unique(heads, return_inverse=True, return_counts=True)
+        found.append(distinct[counts >= least])
+        return np.flatnonzero(counts[which] >= least)
+
+    Block(texts, code, busy)
+    return np.unique(np.concatenate(found))
+
+
+def count_slots(texts: pa.Array, code: np.ndarray, busy: np.ndarray = _NO_HEADS) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the texts' distinct slots, by number, and how often each occurs."""
+    block = Block.of(texts, code, busy)
+    slots = block.paths.slots(block.counts())
+    return block.paths.slot_hashes(), slots.counts[np.argsort(slots.numbers)]
+
 
+def predict_paths(paths: Paths, counts: np.ndarray, leave_out: int = 0) -> Predictors:
+    """The predictors of all slots of distinct, ascending paths, by number. A path's count may be zero."""
+    slots = paths.slots(counts)
+    found = Predictors(np.empty(len(slots.numbers), np.int32), np.empty(len(slots.numbers), np.uint8))
+    # Most contexts have a single slot, whose four bits all have the same odds.
+    is_single = slots.is_first & np.roll(slots.is_first, -1)
+    single, others = np.flatnonzero(is_single), np.flatnonzero(~is_single)
 
-def count_slots(texts: pa.Array, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' distinct slots in ascending order, and how often each occurs."""
-    slots = np.concatenate([step.slots.ravel() for step in steps(byte_stream(texts), code)])
-    slots.sort()
-    firsts = np.flatnonzero(run_starts(slots))
-    return slots[firsts], np.diff(firsts, append=len(slots))
+    numbers, own = slots.numbers.take(single), slots.counts.take(single)
+    found.logits[numbers] = (_logits(own, 0, leave_out).view(np.uint8) * np.uint32(0x01010101)).view(np.int32)
+    found.confidence[numbers] = np.digitize(own - leave_out, _CONFIDENCE_STEPS)
+
+    numbers, is_first, nibbles, own = (column.take(others) for column in slots)
+    keys = np.cumsum(is_first, dtype=np.uint64) << 4 | nibbles
+    found.logits[numbers], found.confidence[numbers] = SlotCounts(keys, own).predict(keys, leave_out)
+    return found
 
 
 def code_lengths(
-    texts: pa.Array, code: np.ndarray, predictors: Predictors, weights: np.ndarray, costs: np.ndarray
+    texts: pa.Array,
+    code: np.ndarray,
+    predictors: Predictors,
+    weights: np.ndarray,
+    costs: np.ndarray,
+    busy: np.ndarray = _NO_HEADS,
 ) -> np.ndarray:
     """Two rows: the bits that each text takes under the model, and its number of bytes as the model reads it.
 
-    ``predictors`` are those of the slots that ``count_slots`` gives for these texts.
+    ``predictors`` are those of the slots that ``count_slots`` gives for these texts and ``busy`` heads.
     """
-    stream, weights = byte_stream(texts), (np.rint(weights * _WEIGHT_UNIT) / _WEIGHT_UNIT).astype(np.float32)
+    block = Block.of(texts, code, busy)
+    stream, weights = block.stream, (np.rint(weights * _WEIGHT_UNIT) / _WEIGHT_UNIT).astype(np.float32)
     byte_costs = np.empty(len(stream.data), np.int32)
-    for step in ranked_steps(stream, code):
+    for step in block.steps():
         order, by_gate = predictors.inputs(step)
         bit_costs = np.concatenate([costs[gate].take(_levels(weights[gate], logits)) for gate, logits in by_gate])
         nibble_costs = bit_costs.reshape(-1, 4) @ np.ones(4, np.float32)
@@ -188,54 +294,39 @@ def byte_stream(texts: pa.Array) -> Texts:
     return Texts(data.tobytes(), np.append(0, np.flatnonzero(data == ord("\n")) + 1))
 
 
-def ranked_steps(stream: Texts, code: np.ndarray) -> Iterator[Step]:
-    """The steps, with each slot replaced by its rank among the stream's distinct slots."""
-    found = list(steps(stream, code))
-    encoded = [pc.dictionary_encode(np.concatenate([step.slots[row] for step in found])) for row in range(CONTEXTS)]
-    ranks = np.unique(np.concatenate([each.dictionary.to_numpy() for each in encoded]), return_inverse=True)[1]
-    by_context = np.split(ranks, bounds_of([len(each.dictionary) for each in encoded])[1:-1])
-    for step, (start, stop) in zip(found, pairwise(bounds_of([len(step.owners) for step in found]))):
-        rows = [own.take(each.indices.to_numpy()[start:stop]) for own, each in zip(by_context, encoded)]
-        yield step._replace(slots=np.stack(rows))
-
-
-def steps(stream: Texts, code: np.ndarray) -> Iterator[Step]:
-    """The slot of every nibble in each context. No context reaches back into the text before."""
-    data = np.frombuffer(stream.data, np.uint8)
-    sizes = np.diff(np.flatnonzero((data == ord(" ")) | (data == ord("\n"))), prepend=-1)
-    edges = bounds_of(sizes).astype(np.int32)
-    depths = np.arange(len(data), dtype=np.int32) - np.repeat(edges[:-1], sizes)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_AT_DEPTH.take((depths & 15) << 8 | data), out=sums[1:])
-    word_so_far = sums[:-1] - np.repeat(sums[edges[:-1]], sizes)
-    word_before = np.repeat(np.roll(np.diff(sums[edges]), 1) * GOLDEN, sizes)
-    histories = eight_bytes(bytes(8) + stream.data, ">")
-
-    for start, stop in pairwise(np.linspace(0, len(data), max(len(data) // _STEP_BYTES, 1) + 1, dtype=int)):
-        part = slice(start, stop)
-        history = histories[part].astype(np.uint64)
-        for known in range(max(ORDERS)):
-            early = stream.bounds + known
-            history[early[(early >= start) & (early < stop)] - start] &= 256**known - 1
-        contexts = [(history & 256**order - 1) * GOLDEN for order in ORDERS]
-        contexts += [word_so_far[part], word_so_far[part] + word_before[part]]
-
-        owners, slots = _nibble_slots(data[part], code, np.stack(contexts) + _CONTEXT_SALTS)
-        places = 2 * _DEPTHS.take(depths[part], mode="clip").take(owners)
-        places[len(history) :] += 1
-        yield Step(part, owners, slots, places)
-
-
-def _nibble_slots(data: np.ndarray, code: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The byte and the slots of all first nibbles, then of the later ones, whose contexts take in those before."""
-    owners, found = np.arange(len(data)), []
-    for level, nibble_of in enumerate(code):
-        nibbles = nibble_of.take(data)
-        found.append((owners, contexts * GOLDEN & ~np.uint64(15) | nibbles))
-        longer = np.flatnonzero((code[level + 1 :] != _NO_NIBBLE).any(axis=0).take(data))
-        contexts = contexts.take(longer, axis=1) ^ _BYTE_AT_DEPTH.take(16 * level + nibbles[longer])
-        owners, data = owners[longer], data[longer]
-    return tuple(map(np.hstack, zip(*found)))
+def _code_sizes(code: np.ndarray) -> np.ndarray:
+    return (code != _NO_NIBBLE).sum(axis=0)
+
+
+def _nibble_cells(data: np.ndarray, code: np.ndarray) -> np.ndarray:
+    """The bytes as a stream of nibbles, 16 at a time from every second position."""
+    padded = np.column_stack([*code, np.full(256, _NO_NIBBLE, np.uint8)]).view(np.uint32).ravel()
+    nibbles = np.frombuffer(padded.take(data).tobytes().translate(None, bytes([_NO_NIBBLE])) + b"\0", np.uint8)
+    return eight_bytes((nibbles[:-1:2] << 4 | nibbles[1::2]).tobytes(), ">")
+
+
+def _gram_paths(stream: Texts, code: np.ndarray) -> tuple[np.ndarray, list[tuple[Paths, np.ndarray]]]:
+    """Which distinct gram each byte makes with those before it; per order, some paths and which one each gram has."""
+    grams = eight_bytes(bytes(7) + stream.data, ">")[: len(stream.data)].astype(np.uint64)
+    grams &= 256 ** (max(ORDERS) + 1) - 1
+    for known in range(max(ORDERS)):
+        early = stream.bounds + known
+        grams[early[early < len(grams)]] &= 256 ** (known + 1) - 1
+    chosen, gram_of_byte = one_of_each(grams)
+
+    nibbles = sum(row.astype(np.uint64) % _NO_NIBBLE << 60 - 4 * level for level, row in enumerate(code))
+    tails, grams, found = first_nibbles(nibbles, _code_sizes(code)), grams.take(chosen), []
+    for order, salt in zip(ORDERS, _CONTEXT_SALTS):
+        shorter = grams & 256 ** (order + 1) - 1
+        chosen, which = one_of_each(shorter)
+        distinct = shorter.take(chosen)
+        found.append((Paths(mix((distinct >> 8) + salt), tails.take(distinct.astype(np.uint8))), which))
+    return gram_of_byte, found
+
+
+def _logits(own: np.ndarray, other: np.ndarray | int, leave_out: int) -> np.ndarray:
+    logit = np.log(np.maximum(own - leave_out, 0) + 0.25) - np.log(other + 0.25)
+    return np.clip(np.rint(_LOGIT_UNIT * logit), -_MAX_LOGIT, _MAX_LOGIT).astype(np.int8)
 
 
 def _levels(weights: np.ndarray, logits: np.ndarray) -> np.ndarray:

@@ -23,11 +23,11 @@ from mailtally.llm.bit_model import (
     CONTEXTS,
     GATES,
     LEVELS,
+    Block,
     Mixer,
     byte_code,
     byte_stream,
     code_lengths,
-    ranked_steps,
     refined_costs,
     slot_total,
 )
@@ -74,7 +74,7 @@ class ContextModel:
             blocks = pieces_needed(texts.agg(F.sum(F.length("text") + 2)).first()[0] or 0, self.settings.block_bytes)
             texts = texts.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(blocks)).cast("int"))
             scores = grouped_by(self.table.beside(texts, blocks), "block", blocks, "part").mapInArrow(
-                partial(_score_blocks, self.code, self.weights, self.costs),
+                partial(_score_blocks, self.code, self.table.busy, self.weights, self.costs),
                 "digest binary, score double, bits_per_byte double",
             )
             return with_text_results(docs, stored(scores, "context-scores"))
@@ -96,7 +96,7 @@ def fit_context_model(training: DataFrame, settings: ContextSettings = ContextSe
             table.beside(dealt, blocks, leave_out=1)
             .repartitionById(shards, F.pmod("block", F.lit(shards)))
             .sortWithinPartitions("block", "part", "draw")
-            .mapInArrow(partial(_run_mixer, code), ARRAY_PIECES)
+            .mapInArrow(partial(_run_mixer, code, table.busy), ARRAY_PIECES)
         )
         merged = sum_arrays(pieces, GATES * (CONTEXTS + LEVELS), np.float64).reshape(GATES, -1)
 
@@ -118,18 +118,18 @@ def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _score_blocks(
-    code: np.ndarray, weights: np.ndarray, costs: np.ndarray, batches: Iterator[pa.RecordBatch]
+    code: np.ndarray, busy: np.ndarray, weights: np.ndarray, costs: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for rows, predictors in predicted_blocks(batches):
-        bits, size = code_lengths(rows["text"], code, predictors, weights, costs)
+        bits, size = code_lengths(rows["text"], code, predictors, weights, costs, busy)
         yield pa.record_batch({"digest": rows["digest"], "score": -bits * np.log10(2), "bits_per_byte": bits / size})
 
 
-def _run_mixer(code: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _run_mixer(code: np.ndarray, busy: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A shard's tally, and its weights times the number of bits that each gate has seen."""
     mixer = Mixer()
     for rows, predictors in predicted_blocks(batches):
-        for step in ranked_steps(byte_stream(rows["text"]), code):
+        for step in Block.of(rows["text"], code, busy).steps():
             mixer.learn(predictors, step)
     weighted = mixer.weights * mixer.tally.sum(axis=1, keepdims=True)
     return array_pieces(np.hstack([weighted, mixer.tally]).ravel(), np.float64)

@@ -1,7 +1,8 @@
 """The counts of all contexts as a Spark table, which grows with the corpus and is neither collected nor broadcast.
 
-Texts come in blocks of bounded size, and the table in parts of bounded size, each a range of hashes. A block asks
-each part once for all its distinct slots there, so a frequent context makes no hot key.
+Texts come in blocks of bounded size, and the table in parts of bounded size, each a range of hashes. Slots are stored
+and shuffled as paths. A block asks each part once for all its distinct paths there, so a frequent context makes no
+hot key.
 """
 
 import math
@@ -15,32 +16,51 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailtally.llm.arrays import as_binaries, batch_groups, bounds_of, from_binaries, hash_ranges, sums_by_key
-from mailtally.llm.bit_model import Predictors, SlotCounts, count_slots
-from mailtally.llm.frames import grouped_by, stored
+from mailtally.llm.arrays import as_binaries, batch_groups, bounds_of, from_binaries, hash_ranges, ranges
+from mailtally.llm.bit_model import Block, Predictors, busy_heads, predict_paths
+from mailtally.llm.frames import grouped_by, step_settings, stored
+from mailtally.llm.paths import PATH_NIBBLES, Paths
 
-_SLOTS_PER_ROW = 2**9
+_COUNTED_PATHS = "heads binary, tails binary, counts binary"
+_PATHS_PER_ROW = 2**9
+_ANSWERED_AT_ONCE = 2**20
+_SAMPLED_BLOCKS = 4
 
 
 @dataclass(frozen=True)
 class ContextTable:
-    """Ascending ``slots`` and their ``counts``, in rows that are numbered by ``piece`` within each ``part``."""
+    """Ascending paths and their ``counts``, in rows that are numbered by ``piece`` within each ``part``.
 
-    rows: DataFrame
+    The ``busy`` heads come from a few blocks. They decide how evenly paths spread over the parts, and no count.
+    """
+
+    paths: DataFrame
     parts: int
     code: np.ndarray
+    busy: np.ndarray
 
     @classmethod
     def count(cls, texts: DataFrame, blocks: int, code: np.ndarray, parts: int) -> "ContextTable":
         """Count what follows each context in all texts. Each has a ``block``, a number below ``blocks``."""
-        pieces = grouped_by(_slots_by_part(texts, blocks, code, parts), "part", parts)
-        rows = pieces.mapInArrow(_add_counts, "part int, piece int, slots binary, counts binary")
-        return cls(stored(rows, "context-counts"), parts, code)
+        sample = grouped_by(texts.where(F.col("block") < _SAMPLED_BLOCKS), "block", min(blocks, _SAMPLED_BLOCKS))
+        with step_settings(texts.sparkSession):
+            heads = sample.mapInArrow(partial(_find_busy, code, parts), "head long").toArrow()
+        busy = np.unique(heads["head"].to_numpy().view(np.uint64))
+
+        pieces = grouped_by(_paths_by_part(texts, blocks, code, busy, parts), "part", parts)
+        rows = pieces.mapInArrow(_add_counts, f"part int, piece int, {_COUNTED_PATHS}")
+        return cls(stored(rows, "context-counts"), parts, code, busy)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The table spelled out: for each ``part``, the hashes of its ``slots`` and their ``counts``."""
+        by_part = grouped_by(self.paths, "part", self.parts, "piece")
+        return by_part.mapInArrow(_spell_out, "part int, slots binary, counts binary")
 
     def beside(self, texts: DataFrame, blocks: int, leave_out: int = 0) -> DataFrame:
         """The texts, and further rows with the predictions that each ``block`` needs, for ``predicted_blocks``."""
-        asked = _slots_by_part(texts, blocks, self.code, self.parts).drop("counts")
-        both = self.rows.unionByName(asked, allowMissingColumns=True)
+        asked = _paths_by_part(texts, blocks, self.code, self.busy, self.parts).drop("counts")
+        both = self.paths.unionByName(asked, allowMissingColumns=True)
         answers = grouped_by(both, "part", self.parts, F.asc_nulls_last("piece")).mapInArrow(
             partial(_answer, leave_out), "block int, part int, logits binary, confidence binary"
         )
@@ -61,39 +81,94 @@ def pieces_needed(total: float, size: int) -> int:
     return max(math.ceil(total / size), 1)
 
 
-def _slots_by_part(texts: DataFrame, blocks: int, code: np.ndarray, parts: int) -> DataFrame:
+def _block_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]]:
+    for block, group in batch_groups(batches, "block"):
+        yield block, pa.concat_arrays([rows["text"] for rows in group])
+
+
+def _find_busy(code: np.ndarray, parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, texts in _block_texts(batches):
+        yield pa.record_batch({"head": busy_heads(texts, code, 1 / (2 * parts)).view(np.int64)})
+
+
+def _paths_by_part(texts: DataFrame, blocks: int, code: np.ndarray, busy: np.ndarray, parts: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, group in batch_groups(batches, "block"):
-            slots, counts = count_slots(pa.concat_arrays([rows["text"] for rows in group]), code)
-            numbers, bounds = hash_ranges(slots, parts)
-            packs = {"slots": as_binaries(slots, bounds), "counts": as_binaries(counts.astype(np.uint32), bounds)}
-            yield pa.record_batch({"block": np.full_like(numbers, block), "part": numbers, **packs})
+        for number, column in _block_texts(batches):
+            block = Block.of(column, code, busy)
+            numbers, bounds = hash_ranges(block.paths.heads, parts)
+            packs = _as_columns(block.paths, block.counts().astype(np.uint32), bounds)
+            yield pa.record_batch({"block": np.full_like(numbers, number), "part": numbers, **packs})
 
     by_block = grouped_by(texts.select("block", "text"), "block", blocks)
-    return by_block.mapInArrow(count, "block int, part int, slots binary, counts binary")
+    return by_block.mapInArrow(count, f"block int, part int, {_COUNTED_PATHS}")
+
+
+def _as_columns(paths: Paths, counts: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
+    return {name: as_binaries(values, bounds) for name, values in {**paths._asdict(), "counts": counts}.items()}
+
+
+def _paths_of(batches: list[pa.RecordBatch]) -> Paths:
+    return Paths.joined(Paths(*(from_binaries(rows[name], np.uint64) for name in Paths._fields)) for rows in batches)
+
+
+def _summed(paths: Paths, ranks: np.ndarray, batches: list[pa.RecordBatch], dtype: type) -> np.ndarray:
+    """How often each distinct path occurs in the batches, whose own paths have the first of the ``ranks``."""
+    counts = np.concatenate([from_binaries(rows["counts"], dtype) for rows in batches])
+    return np.bincount(ranks[: len(counts)], counts, len(paths.heads)).astype(np.int64)
 
 
 def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part, group in batch_groups(batches, "part"):
-        read = ((from_binaries(rows["slots"], np.uint64), from_binaries(rows["counts"], np.uint32)) for rows in group)
-        slots, counts = sums_by_key(*map(np.concatenate, zip(*read)))
-        bounds = np.append(np.arange(0, len(slots), _SLOTS_PER_ROW), len(slots))
+        counted = list(group)
+        paths, ranks = _paths_of(counted).distinct()
+        bounds = np.append(np.arange(0, len(paths.heads), _PATHS_PER_ROW), len(paths.heads))
         pieces = np.arange(len(bounds) - 1, dtype=np.int32)
-        packs = {"slots": as_binaries(slots, bounds), "counts": as_binaries(counts, bounds)}
+        packs = _as_columns(paths, _summed(paths, ranks, counted, np.uint32), bounds)
         yield pa.record_batch({"part": np.full_like(pieces, part), "piece": pieces, **packs})
 
 
+def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part, group in batch_groups(batches, "part"):
+        rows = pa.concat_batches(list(group))
+        paths = _paths_of([rows])
+        slots = paths.slots(from_binaries(rows["counts"], np.int64))
+        packs = {"slots": [paths.slot_hashes()[slots.numbers].tobytes()], "counts": [slots.counts.tobytes()]}
+        yield pa.record_batch({"part": pa.array([part], pa.int32()), **packs})
+
+
 def _answer(leave_out: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each part's counts come first and are kept; the blocks' questions then stream past them."""
+    """Each part's counts come first and are kept; the blocks' questions then pass them, a bounded number at a time."""
     for _, group in batch_groups(batches, "part"):
-        pieces, known = [], None
+        counted, asked, waiting = [], [], 0
         for rows in group:
-            counted, asked = rows[: rows["block"].null_count], rows[rows["block"].null_count :]
-            if known is None:
-                pieces.append((from_binaries(counted["slots"], np.uint64), from_binaries(counted["counts"], np.int64)))
-            if len(asked):
-                known = known or SlotCounts(*map(np.concatenate, zip(*pieces)))
-                sizes = pc.binary_length(asked["slots"]).to_numpy() // 8
-                found = known.predict(from_binaries(asked["slots"], np.uint64), leave_out)
-                packs = {name: as_binaries(values, bounds_of(sizes)) for name, values in found._asdict().items()}
-                yield pa.record_batch({"block": asked["block"], "part": asked["part"], **packs})
+            if (split := rows["block"].null_count) or not counted:
+                counted.append(rows[:split])
+            if split < len(rows):
+                asked.append(rows[split:])
+                waiting += _row_bounds(asked[-1])[-1]
+            if waiting >= _ANSWERED_AT_ONCE:
+                yield from _predictions(counted, asked, leave_out)
+                asked, waiting = [], 0
+        if asked:
+            yield from _predictions(counted, asked, leave_out)
+
+
+def _predictions(
+    counted: list[pa.RecordBatch], asked: list[pa.RecordBatch], leave_out: int
+) -> Iterator[pa.RecordBatch]:
+    """Predict each distinct slot once, and give every asking row those of its paths."""
+    paths, ranks = _paths_of(counted + asked).distinct()
+    predictors = predict_paths(paths, _summed(paths, ranks, counted, np.int64), leave_out)
+    numbers, edges = paths.slot_numbers(), bounds_of([_row_bounds(rows)[-1] for rows in counted + asked])
+    for rows, own_ranks in zip(asked, np.split(ranks, edges[1:-1])[len(counted) :]):
+        own, bounds = _paths_of([rows]), _row_bounds(rows)
+        shared = own.shared()
+        shared[bounds[:-1]] = 0
+        sizes = own.sizes() - shared
+        slots, ends = numbers.take(ranges(PATH_NIBBLES * own_ranks + shared, sizes)), bounds_of(sizes)[bounds]
+        packs = {name: as_binaries(values.take(slots), ends) for name, values in predictors._asdict().items()}
+        yield pa.record_batch({"block": rows["block"], "part": rows["part"], **packs})
+
+
+def _row_bounds(rows: pa.RecordBatch) -> np.ndarray:
+    return bounds_of(pc.binary_length(rows["heads"]).to_numpy() // 8)

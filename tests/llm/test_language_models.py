@@ -11,7 +11,16 @@ import pyarrow as pa
 import pytest
 
 from mailtally.llm.arrays import from_binaries
-from mailtally.llm.bit_model import SlotCounts, byte_stream, code_lengths, count_slots, refined_costs
+from mailtally.llm.bit_model import (
+    Block,
+    SlotCounts,
+    busy_heads,
+    byte_code,
+    byte_stream,
+    code_lengths,
+    count_slots,
+    refined_costs,
+)
 from mailtally.llm.context_mixing import ContextSettings, fit_context_model
 from mailtally.llm.unigrams import unigram_scores
 from tests.factories import rows_of
@@ -83,6 +92,33 @@ def test_every_context_is_counted_apart_and_found_again(spark):
     assert rows_of(scored, "doc_id", "bits_per_byte") == list(enumerate(bits / sizes))
 
 
+def test_the_table_takes_less_room_than_a_hash_and_a_count_per_slot(model):
+    slots = len(from_binaries(model.table.rows.toArrow()["counts"], np.int64))
+    assert model.table.paths.toArrow().nbytes < 16 * slots
+
+
+@pytest.mark.parametrize("share", [0, 0.05, 2])
+def test_each_nibble_finds_the_count_of_its_contexts_wherever_paths_are_cut(share):
+    long = "".join(prose(1, 30).split())
+    texts = [prose(n, 40) for n in range(30)] + [f"{long}{n % 4}{long} é {long[:n]}" for n in range(12)] + ["", "a", ""]
+    column = pa.array(texts, pa.binary())
+    data = byte_stream(column).data
+    code = byte_code(np.bincount(list(data), minlength=256))
+    codes, events, history, before, word = [bytes(nibbles[nibbles < 16]) for nibbles in code.T], [], b"", None, b""
+    for at, byte in enumerate(data):
+        contexts = list(enumerate([history[-2:], history[-4:], word, (before, word)]))
+        events += [(end, at, [(each, codes[byte][: end + 1]) for each in contexts]) for end in range(len(codes[byte]))]
+        history = b"" if byte == ord("\n") else history + bytes([byte])
+        before, word = (word or None, b"") if byte in b" \n" else (before, word + bytes([byte]))
+    expected = Counter(slot for *_, slots in events for slot in slots)
+
+    busy = busy_heads(column, code, share)
+    block, counts = Block.of(column, code, busy), count_slots(column, code, busy)[1]
+    (step,) = block.steps()
+    assert counts[step.slots].T.tolist() == [[expected[slot] for slot in slots] for *_, slots in sorted(events)]
+    assert len(block.paths.heads) < 0.6 * len(expected)
+
+
 def test_odds_by_hand_and_none_for_an_unknown_context():
     known = SlotCounts(np.array([16, 17, 24], np.uint64), np.array([3, 1, 2]))
     found = known.predict(np.array([16, 0, 32], np.uint64))
