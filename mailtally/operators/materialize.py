@@ -1,17 +1,23 @@
 """Measuring frames, and cutting their lineage in a way that survives the loss of executors."""
 
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from mailtally.session import session_settings
+from mailtally.sources.files import Location
 from mailtally.workspace import new_workspace, use_shared_checkpoints
 
 # What any field takes in a row, apart from the content of a text or a nested value.
 FIELD_BYTES = 16
 _STEPS_PER_TABLE = 5
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -24,6 +30,9 @@ class Saved:
     observed: dict[str, Any]
 
 
+Keep = Callable[[DataFrame], Saved]
+
+
 def save(frame: DataFrame, step: int = 0, **aggregates: Column) -> Saved:
     """Checkpoint a frame to the cluster's shared folder, and measure it in the same pass.
 
@@ -47,6 +56,24 @@ def save(frame: DataFrame, step: int = 0, **aggregates: Column) -> Saved:
     return Saved(saved, observed.pop("rows"), observed.pop("bytes"), observed)
 
 
+def save_table(frame: DataFrame) -> Saved:
+    """Like ``save``, but as a compressed table, which takes a fraction of a checkpoint's disk."""
+    return _written(frame, new_workspace(frame.sparkSession, "step"))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Keep]:
+    """A function like ``save_table`` for steps that only this block needs. Their new folder is removed after it.
+
+    Within the block, a query's shuffle files go when it ends, unless the session says otherwise.
+    """
+    with (
+        session_settings(spark, _FREE_SHUFFLES, override=False),
+        Location(spark, new_workspace(spark, "steps")).staging() as folder,
+    ):
+        yield lambda frame: _written(frame, f"{folder}/{uuid.uuid4().hex}")
+
+
 def total_bytes(frame: DataFrame) -> Column:
     """Aggregate: how many bytes the frame's rows take in memory, uncompressed."""
     sizes = [f"{FIELD_BYTES * len(frame.columns)}L"]
@@ -56,3 +83,10 @@ def total_bytes(frame: DataFrame) -> Column:
         elif not isinstance(field.dataType, AtomicType):
             sizes.append(f"zeroifnull(octet_length(to_json(`{field.name}`)))")
     return F.expr(f"zeroifnull(sum({' + '.join(sizes)}))")
+
+
+def _written(frame: DataFrame, path: str) -> Saved:
+    observation = Observation()
+    measured = frame.observe(observation, F.count("*").alias("rows"), total_bytes(frame).alias("bytes"))
+    measured.write.parquet(path, compression="zstd")
+    return Saved(frame.sparkSession.read.schema(frame.schema).parquet(path), **observation.get, observed={})

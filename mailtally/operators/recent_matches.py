@@ -1,145 +1,165 @@
-"""Matching probes with the most similar earlier documents, exactly, while bounds rule out most pairs."""
+"""Matching probes with the most similar earlier documents, exactly, while bounds rule out most pairs.
 
+Words are taken rarest first, and a pair is judged under the first word that it shares. Spark deals each word's probes
+and documents into tiles of bounded size. Only a probe's best few leave a tile, so no list of candidates is ever stored.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailtally.operators.lookups import SkewedJoin
-from mailtally.operators.materialize import Saved, save
+from mailtally.operators.materialize import Keep, Saved, save_table, temporary_tables
 from mailtally.operators.ranking import top_per_group
 
-# Similarities are rounded to nine places, so a bound must miss by more than this to rule out a tie.
-_SLACK = 1e-8
+# Similarities are rounded to nine places, so a bound must miss by more than the slack to rule out a tie.
+_UNITS, _SLACK = 1e9, 1e-8
+_PROBES_AT_ONCE = 512
 
 
-def best_earlier_matches(probes: DataFrame, documents: DataFrame, k: int) -> DataFrame:
+def best_earlier_matches(
+    probes: DataFrame, documents: DataFrame, k: int, keep: Keep = save_table, tile_rows: int = 2**15
+) -> DataFrame:
     """For each probe, the ``k`` most similar of all earlier documents that share a word; the latest wins a tie.
 
     Both inputs have a unique ``id``, a time ``at`` and any number of distinct ``words``. ``similarity`` is the
     cosine over all words of the two, weighted by inverse document frequency. The result also has the probe's
-    ``id``, the ``match_id``, its ``place`` and the ``shared_words``.
+    ``id``, the ``match_id``, its ``place`` and the ``shared_words``. It is stored by ``keep``.
 
-    A few recent documents give each probe a floor that its matches must reach. Distinct sets of words, rather
-    than documents, are then searched for all that reach it. Only the latest ``k`` documents of a set can win.
+    A probe's rarest word gives a floor that its matches must reach. A commoner word is then searched only if it and
+    the still commoner ones could reach the floor by themselves. A task holds about ``tile_rows`` rows of each input
+    at a time, which does not change the result.
     """
     rows = probes.withColumn("is_document", F.lit(False)).unionByName(documents.withColumn("is_document", F.lit(True)))
-    vectors = _weighted(rows).frame.withColumn("set", F.xxhash64(F.size("terms"), "terms.word"))
-    first_at = F.min(F.when(F.col("is_document"), F.col("at"))).alias("first_at")
-    sets = save(vectors.groupBy("set").agg(F.first("terms").alias("terms"), first_at))
-
-    asked = save(_with_floors(vectors, sets, k)).frame
-    searches = asked.groupBy("set", "floor").agg(F.max("at").alias("last_at"))
-    best_sets = (
-        asked.join(save(_sets_reaching_floor(searches, sets)).frame, ["set", "floor"])
-        .where("first_at < at")
-        .withColumn("rank", F.rank().over(Window.partitionBy("id").orderBy(F.desc("similarity"))))
-        .where(F.col("rank") <= k)
-        .selectExpr("id", "at", "match_set AS subject", "similarity", "shared_words")
+    with temporary_tables(rows.sparkSession) as step:
+        vectors = _weighted(rows, step).frame
+        asked, offered = vectors.where("NOT is_document"), _by_word(vectors.where("is_document"))
+        first = _search(_by_word(asked).where("position = 0"), offered, k, tile_rows, step)
+
+        floors = first.where(F.col("place") == k).groupBy("id").agg(F.max("similarity").alias("floor"))
+        reachable = _length("squares") >= (F.zeroifnull("floor") - _SLACK) * F.col("length")
+        further = step(_by_word(asked.join(floors, "id", "left")).where((F.col("position") > 0) & reachable)).frame
+        found = first.union(_search(further, offered, k, tile_rows, step)).repartition("id")
+
+        # Under a later shared word, a pair comes again with fewer words and a lower similarity.
+        fullest = Window.partitionBy("id", "match_id").orderBy(F.size("shared_words").desc())
+        pairs = found.withColumn("place", F.row_number().over(fullest)).where("place = 1")
+        best = top_per_group(pairs, ["id"], [F.desc("similarity"), F.desc("match_at"), F.desc("match_id")], k)
+        return keep(best.select("id", "match_id", "similarity", "shared_words", "place")).frame
+
+
+def _weighted(rows: DataFrame, keep: Keep) -> Saved:
+    """The rows that have a time and ``words``, those rarest first, with their weights' ``squares`` and ``length``."""
+    with temporary_tables(rows.sparkSession) as step:
+        saved = step(rows)
+        mentions = saved.frame.select("id", "at", "is_document", F.explode("words").alias("word"))
+        weights = step(mentions.groupBy("word").agg(F.log1p(saved.rows / F.count("*")).alias("weight")))
+        term = F.struct(F.expr("weight * weight AS square"), "word")
+        return keep(
+            SkewedJoin(mentions.dropna(subset="at"), "word", ["id"])
+            .join(weights.frame, weights.bytes)
+            .groupBy("id", "at", "is_document")
+            .agg(F.sort_array(F.collect_list(term), asc=False).alias("terms"))
+            .selectExpr("id", "at", "is_document", "terms.word AS words", "terms.square AS squares")
+            .withColumns({"length": _length("squares"), "set": F.xxhash64(F.size("words"), "words")})
+        )
+
+
+def _length(squares: str) -> Column:
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+
+
+def _by_word(vectors: DataFrame) -> DataFrame:
+    """A row for each ``word`` and its ``position``, with the ``words`` and ``squares`` from there on."""
+    rest = {name: F.slice(name, F.col("position") + 1, F.size(name)) for name in ("words", "squares")}
+    return vectors.select("*", F.posexplode("words").alias("position", "word")).withColumns(rest)
+
+
+def _search(asked: DataFrame, offered: DataFrame, k: int, tile_rows: int, keep: Keep) -> DataFrame:
+    """Each probe's best ``k`` in every tile of its word. Each block of probes meets each block of documents."""
+    blocks = (F.ceil(F.count_if(F.expr(side)) / tile_rows) for side in ("NOT is_document", "is_document"))
+    grid = keep(
+        asked.select("word", "is_document")
+        .union(offered.select("word", "is_document"))
+        .groupBy("word")
+        .agg(*(count.alias(name) for count, name in zip(blocks, ("rows", "columns"))))
+        .where("rows > 0 AND columns > 0")
     )
-    offered = vectors.where("is_document").selectExpr("id", "at", "set AS subject")
-    best_first = [F.desc("similarity"), F.desc("match_at"), F.desc("match_id")]
-    best = top_per_group(_latest_earlier(save(best_sets).frame, offered, k), ["id"], best_first, k)
-    return best.select("id", "match_id", "similarity", "shared_words", "place")
-
-
-def _with_floors(vectors: DataFrame, sets: Saved, k: int) -> DataFrame:
-    """The probes that have a match, each with a ``floor`` that ``k`` earlier documents reach, or else zero."""
-    subjects = F.array_append(F.transform("terms.word", lambda word: F.xxhash64(word)), F.col("set"))
-    events = vectors.select("id", "at", "is_document", "set", F.explode(subjects).alias("subject"))
-    recent = _latest_earlier(events.where("NOT is_document"), events.where("is_document"), k)
-    pairs = save(recent.select("id", "at", "set", "match_id", "match_set").distinct()).frame
-    best = top_per_group(_compared(pairs, sets), ["id"], [F.desc("similarity"), "match_id"], k)
-    return best.groupBy("id", "at", "set").agg(F.expr(f"max(if(place = {k}, similarity, 0))").alias("floor"))
-
-
-def _sets_reaching_floor(searches: DataFrame, sets: Saved) -> DataFrame:
-    """For each ``set`` and ``floor``, every ``match_set`` from before ``last_at`` that is at least that similar.
-
-    Words are taken rarest first. From a word on, two sets share at most the smaller of their remaining weights,
-    so a common word pairs them only if it and the still commoner ones could reach the floor by themselves.
-    """
-    rarest_first = Window.partitionBy("set").orderBy(F.desc("weight"), "word")
-    terms = (
-        sets.frame.select("set", "first_at", F.inline("terms"))
-        .withColumn("square", F.col("weight") * F.col("weight"))
-        .withColumn("rest", F.sum("square").over(rarest_first.rowsBetween(0, Window.unboundedFollowing)))
-        .withColumn("length", F.sqrt(F.first("rest").over(rarest_first)))
-    )
-    terms = save(terms).frame
-    theirs = (f"{name} AS match_{name}" for name in ("set", "rest", "length"))
-    offered = save(terms.dropna(subset="first_at").selectExpr("word", "first_at", *theirs))
-
-    floor, rest = F.col("floor") - _SLACK, F.least("rest", "match_rest")
-    leading = searches.join(terms.drop("first_at"), "set").where(F.sqrt("rest") >= floor * F.col("length"))
     # Naming the number of partitions keeps Spark from merging these small but costly ones.
-    partitions = int(searches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    candidates = (
-        SkewedJoin(save(leading).frame.repartition(partitions, "set", "floor"), "word", ["set", "floor"])
-        .join(offered.frame, offered.bytes)
-        .withColumn("needed", floor * F.col("length") * F.col("match_length"))
-        .where((F.col("first_at") < F.col("last_at")) & (rest >= F.col("needed")))
-        .groupBy("set", "floor", "match_set", "needed")
-        .agg((F.sum("square") + F.min(rest - F.col("square"))).alias("at_most"))
-        .where("at_most >= needed")
-        .select("set", "floor", "match_set")
-    )
-    return _compared(save(candidates).frame, sets).where("similarity >= floor")
-
-
-def _compared(pairs: DataFrame, sets: Saved) -> DataFrame:
-    """Add the ``similarity`` and ``shared_words`` of ``set`` and ``match_set``, and the latter's ``first_at``."""
-    theirs = sets.frame.selectExpr("set AS match_set", "terms AS match_terms", "first_at")
-    with_terms = SkewedJoin(pairs, "set", pairs.columns).join(sets.frame.drop("first_at"), sets.bytes)
-    cosine = _squared_length("shared") / F.sqrt(_squared_length("terms") * _squared_length("match_terms"))
-    return (
-        SkewedJoin(with_terms, "match_set", pairs.columns)
-        .join(theirs, sets.bytes)
-        .withColumn("shared", F.array_intersect("terms", "match_terms"))
-        .withColumns({"similarity": F.round(cosine, 9), "shared_words": F.col("shared.word")})
-        .drop("terms", "match_terms", "shared")
-    )
-
-
-def _latest_earlier(probes: DataFrame, documents: DataFrame, k: int) -> DataFrame:
-    """Pair each probe with the latest ``k`` earlier documents of its ``subject``, whose columns start with ``match_``.
-
-    Documents are numbered in time for each subject and looked up by number, so the work is linear in the input.
-    """
-    asked, given = probes.withColumn("is_document", F.lit(False)), documents.withColumn("is_document", F.lit(True))
-    events = asked.unionByName(given, allowMissingColumns=True)
-    numbered = save(_count_documents_so_far(events).where("number > 0")).frame
-    last_numbers = F.explode(F.sequence(F.greatest(F.col("number") - k + 1, F.lit(1)), "number"))
-    wanted = numbered.where("NOT is_document").select(*probes.columns, last_numbers.alias("number"))
-    theirs = (f"{name} AS match_{name}" for name in documents.columns)
-    return wanted.join(numbered.where("is_document").selectExpr("subject", "number", *theirs), ["subject", "number"])
-
-
-def _weighted(rows: DataFrame) -> Saved:
-    """The rows that have words, with those as sorted ``terms`` of ``word`` and ``weight``."""
-    saved = save(rows)
-    mentions = saved.frame.select("id", "at", "is_document", F.explode("words").alias("word"))
-    weights = save(mentions.groupBy("word").agg(F.log1p(saved.rows / F.count("*")).alias("weight")))
-    return save(
-        SkewedJoin(mentions, "word", ["id"])
-        .join(weights.frame, weights.bytes)
-        .groupBy("id", "at", "is_document")
-        .agg(F.sort_array(F.collect_list(F.struct("word", "weight"))).alias("terms"))
-    )
-
-
-def _squared_length(terms: str) -> Column:
-    return F.aggregate(f"{terms}.weight", F.lit(0.0), lambda total, weight: total + weight * weight)
-
-
-def _count_documents_so_far(events: DataFrame) -> DataFrame:
-    """Add ``number``, the running count of a subject's documents: per day, plus the days before."""
-    dated = events.withColumn("day", F.col("at").cast("date"))
-    days_before = Window.partitionBy("subject").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        dated.groupBy("subject", "day")
-        .agg(F.count_if("is_document").alias("documents"))
-        .select("subject", "day", F.zeroifnull(F.sum("documents").over(days_before)).alias("offset"))
+    partitions, tile = int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["word", "row", "column"]
+
+    def dealt(side: DataFrame, own: str, other: str, more: str) -> DataFrame:
+        return (
+            SkewedJoin(side, "word", ["id"])
+            .join(grid.frame, grid.bytes)
+            .withColumn(own, F.pmod(F.xxhash64("id"), f"{own}s"))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+            .select(*(F.col(name).alias(name) for name in (*tile, "id", "at", "words", "length", more)))
+            .repartition(partitions, *tile)
+        )
+
+    def best(probes: pa.Table, documents: pa.Table) -> pa.Table:
+        return _best_in_tile(probes, documents, k)
+
+    columns = ["id", "words", "id AS match_id", "at AS match_at", "words AS match_words"]
+    found = (
+        dealt(asked, "row", "column", "squares")
+        .groupBy(*tile)
+        .cogroup(dealt(offered, "column", "row", "set").groupBy(*tile))
+        .applyInArrow(best, asked.selectExpr(*columns, "0D AS similarity", "0 AS place").schema.toNullable())
     )
-    # Probes sort before the documents of the same time, which are therefore not earlier than they are.
-    that_day = Window.partitionBy("subject", "day").orderBy("at", "is_document", "id")
-    so_far = F.count_if("is_document").over(that_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return dated.join(offsets, ["subject", "day"]).withColumn("number", F.col("offset") + so_far).drop("day", "offset")
+    shared = F.sort_array(F.array_intersect("words", "match_words"))
+    return keep(found.withColumn("shared_words", shared).drop("words", "match_words")).frame
+
+
+def _best_in_tile(probes: pa.Table, documents: pa.Table, k: int) -> pa.Table:
+    probes, documents = probes.sort_by("at"), documents.sort_by([("at", "descending"), ("id", "descending")])
+    rows, matches, places, scores = np.fromiter(_winners(probes, documents, k), (np.int64, 4)).T
+    own = {name: probes[name].take(rows) for name in ("id", "words")}
+    theirs = {f"match_{name}": documents[name].take(matches) for name in ("id", "at", "words")}
+    return pa.table({**own, **theirs, "similarity": scores / _UNITS, "place": places.astype(np.int32)})
+
+
+def _winners(probes: pa.Table, documents: pa.Table, k: int) -> Iterator[tuple[int, int, int, int]]:
+    """Each probe's row, match, place and score. Probes come earliest first, and documents latest first."""
+    firsts = len(documents) - np.searchsorted(documents["at"].to_numpy()[::-1], probes["at"].to_numpy())
+    displaced_by, scales = _displaced_by(documents["set"].to_numpy(), k), _UNITS / documents["length"].to_numpy()
+    lists = defaultdict(list)
+    for number, words in enumerate(documents["words"].to_pylist()):
+        for word in words[1:]:
+            lists[word].append(number)
+    holders = {word: np.array(numbers) for word, numbers in lists.items()}
+
+    for start in range(0, len(probes), _PROBES_AT_ONCE):
+        part = slice(start, start + _PROBES_AT_ONCE)
+        can_win = (np.arange(len(documents)) >= firsts[part][-1]) & (displaced_by < firsts[start])
+        rivals, column_of = np.flatnonzero(can_win), np.cumsum(can_win) - 1
+        some = probes[part].select(["words", "squares", "length"]).to_pydict()
+        wanted = {word for words in some["words"] for word in words if word in holders}
+        columns = {word: column_of[holders[word][can_win[holders[word]]]] for word in wanted}
+        own_scales, too_late = scales[rivals], np.searchsorted(rivals, firsts[part]).tolist()
+
+        for row, (words, squares, length, skipped) in enumerate(zip(*some.values(), too_late), start):
+            shared = np.full(len(rivals), squares[0] / length)
+            for word, square in zip(words[1:], squares[1:]):
+                if word in columns:
+                    np.add.at(shared, columns[word], square / length)
+            shared *= own_scales
+            scores = np.rint(shared, out=shared)[skipped:]
+            for place in range(1, min(k, len(scores)) + 1):
+                best = scores.argmax()
+                yield row, rivals[skipped + best], place, int(scores[best])
+                scores[best] = -1
+
+
+def _displaced_by(sets: np.ndarray, k: int) -> np.ndarray:
+    """For each document the ``k``-th later one with the same words, after which it cannot win; or else -1."""
+    order, found = np.argsort(sets, kind="stable"), np.full(len(sets), -1)
+    older = order[k:]
+    newer = order[: len(older)]
+    found[older] = np.where(sets[older] == sets[newer], newer, -1)
+    return found

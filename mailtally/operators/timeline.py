@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailtally.functions.numbers import floor_div
-from mailtally.operators.materialize import save
+from mailtally.operators.materialize import Keep, save
 
 
 def week_of(at: Column) -> Column:
@@ -27,6 +27,7 @@ def with_neighbours(
     mark: Column,
     previous: str | None = None,
     following: str | None = None,
+    keep: Keep = save,
 ) -> DataFrame:
     """Add the nearest non-null ``mark`` strictly before and/or after each event of the same key.
 
@@ -38,12 +39,13 @@ def with_neighbours(
             time or a struct that begins with it.
         previous: Name of the column for the mark before, if it is wanted.
         following: Name of the column for the mark after, if it is wanted.
+        keep: How the events are stored.
     """
     directions = {previous: ("lag", "_last"), following: ("lead", "_first")}
     directions.pop(None, None)
     week = [*keys, "_week"]
     # Both windows read the events, which are therefore computed once.
-    marked = save(events).frame.withColumns({"_week": week_of(F.col(order[0])), "_mark": mark})
+    marked = keep(events).frame.withColumns({"_week": week_of(F.col(order[0])), "_mark": mark})
 
     across = Window.partitionBy(*keys).orderBy("_week")
     from_other_weeks = [

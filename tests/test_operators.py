@@ -202,3 +202,27 @@ def test_best_earlier_matches_equal_looking_at_all_pairs(spark, either_join, dra
     schema = "id int, at timestamp_ntz, words array<string>"
     found = best_earlier_matches(spark.createDataFrame(probes, schema), spark.createDataFrame(documents, schema), 3)
     assert rows_of(found, "id", "place", "match_id", "similarity") == expected
+
+
+def test_matches_are_the_same_in_small_tiles_and_leave_one_table(spark, draw, tmp_path, monkeypatch):
+    def random_rows():
+        times = (at("2024-01-01") + timedelta(hours=draw.randrange(300)) for _ in range(1500))
+        rows = [(n, time, ["a", *draw.sample("bcdefg", draw.choice([0, 0, 1, 4]))]) for n, time in enumerate(times)]
+        return spark.createDataFrame(rows, "id int, at timestamp_ntz, words array<string>")
+
+    probes, documents = random_rows(), random_rows()
+    whole = rows_of(best_earlier_matches(probes, documents, 3))
+    monkeypatch.setattr("mailtally.workspace.shared_folder", lambda spark: str(tmp_path))
+    assert rows_of(best_earlier_matches(probes, documents, 3, tile_rows=200)) == whole
+    assert len(whole) > 1400 * 3 and len(list(tmp_path.rglob("_SUCCESS"))) == 1
+
+
+def test_equally_similar_documents_take_no_disk_per_pair(spark, tmp_path, monkeypatch):
+    def rows(day: int, own_word: str):
+        words = f"array('common', concat('{own_word}', id)) AS words"
+        return spark.range(1000).selectExpr("id", f"timestamp_ntz '2024-01-0{day}' AS at", words)
+
+    monkeypatch.setattr("mailtally.workspace.shared_folder", lambda spark: str(tmp_path))
+    found = best_earlier_matches(rows(2, "asked"), rows(1, "answered"), 3)
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*") if file.is_file()) < 1000 * 1000
+    assert rows_of(found.groupBy("place", "match_id").count()) == [(1, 999, 1000), (2, 998, 1000), (3, 997, 1000)]
