@@ -130,6 +130,16 @@ def unpacked(data: bytes, dtype: type) -> np.ndarray:
     return np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8]), "zstd", asbytes=True), dtype)
 
 
+def packed_numbers(values: np.ndarray, dtype: type) -> bytes:
+    """Numbers ``packed`` byte by byte, first all their first bytes, so that small ones take little room."""
+    return packed(np.ascontiguousarray(values, dtype).view(np.uint8).reshape(-1, np.dtype(dtype).itemsize).T.ravel())
+
+
+def unpacked_numbers(data: bytes, dtype: type) -> np.ndarray:
+    """The array that ``packed_numbers`` was given."""
+    return np.column_stack(unpacked(data, np.uint8).reshape(np.dtype(dtype).itemsize, -1)).view(dtype).ravel()
+
+
 class HashIndex:
     """Finds well-mixed 64-bit hashes among sorted keys. A table of flags rules out most misses at once."""
 

@@ -21,17 +21,18 @@ from mailtally.llm.arrays import (
     HashIndex,
     as_binaries,
     batch_groups,
-    bounds_of,
     from_binaries,
     group_filter,
     group_sets,
     group_sums,
     hash_ranges,
+    packed_numbers,
     run_starts,
     sums_by_key,
+    unpacked_numbers,
 )
 from mailtally.llm.frames import grouped_by, step_settings, temporary_steps
-from mailtally.llm.training import Shards, labelled_sample, sigmoid
+from mailtally.llm.training import ARRAY_PIECES, Shards, array_pieces, labelled_sample, sigmoid, sum_arrays
 from mailtally.llm.words import Texts, Words, map_texts, ngrams, sliced
 
 _INTERCEPT = np.uint64(0)
@@ -39,7 +40,7 @@ _INTERCEPT = np.uint64(0)
 _FEW_TEXTS, _MANY_TEXTS = 2, 8
 # Features take several times the room of their texts, so those of a large sample are counted a share at a time.
 _MAX_SHARES, _PARTS_PER_SHARD = 4, 8
-_INDEXED_SHARD = "keys binary, features binary, bounds array<long>, labels array<double>"
+_INDEXED_SLICES = "shard int, piece int, features binary, bounds array<long>, labels array<double>"
 
 
 @dataclass(frozen=True)
@@ -62,9 +63,8 @@ class ToxicitySettings:
 
 
 class _State(NamedTuple):
-    """Per feature hash, in ascending order: the adjusted sum ``z`` of its gradients and the sum of their squares."""
+    """Per listed feature: the adjusted sum ``z`` of its gradients and the sum of their squares."""
 
-    keys: np.ndarray
     z: np.ndarray
     squares: np.ndarray
 
@@ -99,17 +99,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
 
     ``labelled_sample`` says how null and repeated labels count.
     """
-    state = _State(np.array([_INTERCEPT]), np.zeros(1), np.zeros(1))
     with temporary_steps(docs.sparkSession) as store:
-        shards = labelled_sample(docs, labels, settings.max_examples, settings.shard_bytes, store)
-        listed = docs.sparkSession.sparkContext.broadcast(_supported_features(shards, settings))
-        indexed = store(shards.train(partial(_index_shard, listed, settings), _INDEXED_SHARD), "indexed")
-        listed.destroy()
+        with temporary_steps(docs.sparkSession) as store_sample:
+            shards = labelled_sample(docs, labels, settings.max_examples, settings.shard_bytes, store_sample)
+            keys = _supported_features(shards, settings)
+            listed = docs.sparkSession.sparkContext.broadcast(keys)
+            indexed = store(shards.train(partial(_index_shard, listed, settings), _INDEXED_SLICES), "indexed")
+            listed.destroy()
+        state = _State(*np.zeros((2, len(keys))))
         for _ in range(settings.averagings):
-            state = _learn_and_average(indexed, state, settings)
+            state = _learn_and_average(grouped_by(indexed, "shard", shards.count, "piece"), state, settings)
 
     weights = proximal_weights(state.z, state.squares, settings)
-    return ToxicityModel(state.keys[weights != 0], weights[weights != 0], settings)
+    return ToxicityModel(keys[weights != 0], weights[weights != 0], settings)
 
 
 def proximal_weights(z: np.ndarray, squares: np.ndarray, settings: ToxicitySettings) -> np.ndarray:
@@ -121,17 +123,10 @@ def proximal_weights(z: np.ndarray, squares: np.ndarray, settings: ToxicitySetti
 def _learn_and_average(indexed: DataFrame, state: _State, settings: ToxicitySettings) -> _State:
     """Let all shards learn from one state, and average each feature over the shards that have it."""
     shared = indexed.sparkSession.sparkContext.broadcast(tuple(state))
-    with step_settings(indexed.sparkSession):
-        averaged = (
-            indexed.mapInArrow(partial(_learn, shared, settings), "key long, z double, squares double")
-            .groupBy("key")
-            .agg(F.avg("z").alias("z"), F.avg("squares").alias("squares"))
-            .toArrow()
-        )
+    learned = indexed.mapInArrow(partial(_learn, shared, settings), ARRAY_PIECES)
+    z, squares, shards = sum_arrays(learned, 3 * len(state.z), np.float64).reshape(3, -1)
     shared.destroy()
-    keys = averaged["key"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    return _State(keys[order], averaged["z"].to_numpy()[order], averaged["squares"].to_numpy()[order])
+    return _State(z / shards.clip(min=1), squares / shards.clip(min=1))
 
 
 def _supported_features(shards: Shards, settings: ToxicitySettings) -> np.ndarray:
@@ -176,38 +171,37 @@ def _with_support(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _index_shard(
     listed: Broadcast, settings: ToxicitySettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Hash a shard once for all passes. Its row has the listed features that occur in it, and each text's places."""
-    if not (parts := list(batches)):
-        return
-    labels, index = np.concatenate([part["label"] for part in parts]), HashIndex(listed.value)
-    features, bounds = zip(*(_present_features(part["text"], index, settings) for part in sliced(parts)))
-    sizes = np.concatenate([np.diff(each) for each in bounds])
-    occurs = np.zeros(len(listed.value), bool)
-    for each in features:
-        occurs[each] = True
-    places = np.cumsum(occurs, dtype=np.int32) - 1
-    row = [listed.value[occurs].tobytes(), b"".join(places[each] for each in features), bounds_of(sizes), labels]
-    yield pa.record_batch([[value] for value in row], names=["keys", "features", "bounds", "labels"])
-
-
-def _learn(start: Broadcast, settings: ToxicitySettings, shards: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Run FTRL-proximal over each shard, example by example, from the state that all shards share."""
-    earlier = _State(*start.value)
-    for shard in (row.as_py() for batch in shards for row in batch.to_struct_array()):
-        keys = np.frombuffer(shard["keys"], np.uint64)
-        z, squares = np.zeros(len(keys)), np.zeros(len(keys))
-        known, places = HashIndex(earlier.keys).find(keys)
-        z[known], squares[known] = earlier.z[places], earlier.squares[places]
-
-        texts = np.split(np.frombuffer(shard["features"], np.int32), shard["bounds"][1:-1])
-        for places, label in list(zip(texts, shard["labels"])) * settings.passes:
+    """Hash a shard once for all passes. Each slice is a small row, with the gaps between its places in the list."""
+    index = HashIndex(listed.value)
+    for piece, rows in enumerate(sliced(batches)):
+        places, bounds = _present_features(rows["text"], index, settings)
+        row = {"features": [packed_numbers(np.diff(places, prepend=0), np.int32)], "bounds": [bounds]}
+        position = {"shard": rows["shard"][:1], "piece": pa.array([piece], pa.int32())}
+        yield pa.record_batch({**position, **row, "labels": [rows["label"].to_numpy()]})
+
+
+def _learn(start: Broadcast, settings: ToxicitySettings, slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Run FTRL-proximal over each shard, example by example, from the state that all shards share.
+
+    A shard gives its state for the features that occur in it, zero for the others, and flags that tell which is which.
+    """
+    for _, shard in batch_groups(slices, "shard"):
+        learned, examples = np.stack([*start.value, np.zeros_like(start.value[0])]), []
+        z, squares, occurs = learned
+        for row in (row.as_py() for rows in shard for row in rows.to_struct_array()):
+            places = np.cumsum(unpacked_numbers(row["features"], np.int32), dtype=np.int32)
+            occurs[places] = 1
+            examples += zip(np.split(places, row["bounds"][1:-1]), row["labels"])
+
+        for places, label in examples * settings.passes:
             present = places.astype(np.intp)
             before = squares[present]
             weights = proximal_weights(z[present], before, settings)
             gradient = sigmoid(weights.sum()) - label
             squares[present] = after = before + gradient**2
             z[present] += gradient - (np.sqrt(after) - np.sqrt(before)) / settings.alpha * weights
-        yield pa.record_batch({"key": keys.view(np.int64), "z": z, "squares": squares})
+        learned[:2] *= occurs
+        yield from array_pieces(learned.ravel(), np.float64)
 
 
 def _features(texts: pa.Array, settings: ToxicitySettings) -> Iterator[tuple[np.ndarray, np.ndarray]]:

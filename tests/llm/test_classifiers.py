@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from mailtally.llm.frames import stored
 from mailtally.llm.quality import Features, QualitySettings, evaluate, fit_quality, loss_gradients
 from mailtally.llm.toxicity import ToxicitySettings, fit_toxicity, proximal_weights
-from mailtally.llm.training import labelled_sample
+from mailtally.llm.training import Shards, labelled_sample
 from tests.factories import rows_of
 from tests.llm.samples import ODD_ROWS, documents, labels, prose, with_clashes
 
@@ -52,6 +52,22 @@ def test_the_support_of_a_feature_is_counted_over_all_shards(spark, shard_bytes)
     assert len(fit_toxicity(docs, known, settings).keys) == 1 + 20 + 20
 
 
+def test_a_large_toxicity_shard_is_stored_in_small_rows(spark, monkeypatch):
+    train, sizes = Shards.train, []
+
+    def measured(shards, learn, schema):
+        rows = train(shards, learn, schema)
+        sizes.extend(size for (size,) in rows.select(F.length("features")).collect())
+        return rows
+
+    monkeypatch.setattr(Shards, "train", measured)
+    docs = documents(spark, [(n, prose(n % 25, 1500) + " grobnik" * (n % 4 == 0)) for n in range(400)])
+    model = fit_toxicity(docs, labels(spark, [(n, int(n % 4 == 0)) for n in range(400)]))
+    assert len(sizes) > 1 and max(sizes) < 2**20
+    scores = rows_of(model.score(docs), "doc_id", "score")
+    assert [n for n, score in scores if score >= 0.5] == list(range(0, 400, 4))
+
+
 def test_proximal_weights_by_hand():
     settings = ToxicitySettings(alpha=0.5, beta=1, l1=2, l2=2)
     assert proximal_weights(np.array([-2, 1.9, 10, -5]), np.array([9, 9, 9, 1]), settings).tolist() == [0, 0, -0.8, 0.5]
