@@ -6,17 +6,19 @@ Odds are kept as whole-number logits in favour of the bit that did occur, and we
 point, so a text's score does not depend on its neighbours.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property
 from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from mailtally.llm.arrays import HashIndex, bounds_of, eight_bytes, group_sums, mix, ranges, run_starts
-from mailtally.llm.paths import PATH_NIBBLES, Paths, Stretches, first_nibbles, one_of_each, word_stretches
+from mailtally.llm.arrays import HashIndex, bounds_of, group_sums, mix, run_starts
+from mailtally.llm.paths import PATH_NIBBLES, Paths, first_nibbles, one_of_each, ranked, spans, word_stretches
 from mailtally.llm.training import sigmoid
-from mailtally.llm.words import NOT_SPACE, Texts, Words
+from mailtally.llm.vocabulary import NO_NIBBLE, Tokens, Vocabulary, code_sizes
+from mailtally.llm.words import NOT_SPACE, Texts, text_slices
 
 # The contexts are the last bytes at these orders, up to four, the word so far, and that with the word before it.
 ORDERS = (2, 4)
@@ -41,19 +43,43 @@ _COST_UNIT = 2**16
 _CONTEXT_SALTS = mix(~np.arange(CONTEXTS, dtype=np.uint64))
 _NO_HEADS = np.empty(0, np.uint64)
 _MIN_BUSY_WORDS = 8
-_NO_NIBBLE = 16
+# After this many bytes of a word, the longest order sees only the word and the space before it.
+_OPENING_BYTES = 3
 _STEP_BYTES = 2**17
-_PREDICTED_AT_ONCE = 2**15
+_STEP_BITS = (2 * 3 * _STEP_BYTES).bit_length()
+_WORKED_AT_ONCE = 2**15
+_TOKENS_AT_ONCE = 2**11
 _CURVATURE_BITS = 512
+_SMALL_LOGS = np.log(np.arange(2**14) + 0.25)
 
+Inputs = Iterator[tuple[int, np.ndarray]]
 
-class Step(NamedTuple):
-    """The nibbles of some consecutive bytes: which byte each is of, its slot per context, and its place in the word."""
 
-    part: slice
-    owners: np.ndarray
-    slots: np.ndarray
+class Layout(NamedTuple):
+    """The nibbles of a block's distinct pieces and pairs of tokens.
+
+    Those of pieces have ``slots`` in all contexts but the last, ``places`` in the word and ``levels`` in the byte.
+    Those of pairs have the last context's slots.
+    """
+
+    slots: list[np.ndarray]
     places: np.ndarray
+    levels: np.ndarray
+    pair_slots: np.ndarray
+
+
+class Step(NamedTuple):
+    """Some consecutive nibbles of a block, and where each stands in the ``layout``."""
+
+    layout: Layout
+    in_pieces: np.ndarray
+    in_pairs: np.ndarray
+
+    @property
+    def slots(self) -> np.ndarray:
+        """The step spelled out: a row of slots per context, with all first nibbles of bytes before the later ones."""
+        rows = [*(each.take(self.in_pieces) for each in self.layout.slots), self.layout.pair_slots.take(self.in_pairs)]
+        return np.stack(rows)[:, np.argsort(self.layout.levels.take(self.in_pieces), kind="stable")]
 
 
 class Predictors(NamedTuple):
@@ -62,15 +88,30 @@ class Predictors(NamedTuple):
     logits: np.ndarray
     confidence: np.ndarray
 
-    def inputs(self, step: Step) -> tuple[np.ndarray, Iterator[tuple[int, np.ndarray]]]:
-        """The order of the nibbles by gate, and for each gate a row of logits per context, a column per bit."""
-        gates = step.places
-        for context in _GATING_CONTEXTS:
-            gates = 4 * gates + self.confidence.take(step.slots[context])
-        order = np.argsort(gates, kind="stable")
-        logits = self.logits.take(step.slots.take(order, axis=1))
-        edges = enumerate(pairwise(np.searchsorted(gates[order], np.arange(GATES + 1, dtype=np.uint8)).tolist()))
-        return order, ((gate, logits[:, a:b].view(np.int8).astype(np.float32)) for gate, (a, b) in edges if a < b)
+    def of_pieces(self, layout: Layout) -> Iterator[tuple[slice, np.ndarray, list[np.ndarray]]]:
+        """The pieces' nibbles, some at a time, with their gates and their logits in all contexts but the last."""
+        for start in range(0, len(layout.places), _WORKED_AT_ONCE):
+            part = slice(start, start + _WORKED_AT_ONCE)
+            gates = layout.places[part]
+            for context in _GATING_CONTEXTS:
+                gates = 4 * gates + self.confidence.take(layout.slots[context][part])
+            yield part, gates, [self.logits.take(slots[part]) for slots in layout.slots]
+
+    def inputs(self, block: "Block", sections: Sequence[int] = ()) -> Iterator[Inputs]:
+        """For each of the block's ``steps``, and each gate in it: a row of logits per context, a column per bit."""
+        pieces = np.empty((len(block.layout.places), CONTEXTS), np.int32)
+        for part, gates, logits in self.of_pieces(block.layout):
+            # The last column holds a sort key until a step fills it. Third nibbles come last in their gate.
+            keys = 2 * gates.astype(np.int32) + (block.layout.levels[part] >> 1)
+            np.stack([*logits, keys << _STEP_BITS], axis=1, out=pieces[part])
+
+        for step in block.steps(sections):
+            rows = pieces.take(step.in_pieces, axis=0)
+            keys = rows[:, -1] + np.arange(len(rows), dtype=np.int32)
+            rows[:, -1] = self.logits.take(block.layout.pair_slots.take(step.in_pairs))
+            keys.sort()
+            edges = np.searchsorted(keys, 2 * np.arange(GATES + 1, dtype=np.int32) << _STEP_BITS)
+            yield _by_gate(rows, (keys & (1 << _STEP_BITS) - 1).astype(np.intp), edges)
 
 
 class SlotCounts:
@@ -88,93 +129,161 @@ class SlotCounts:
 
     def predict(self, slots: np.ndarray, leave_out: int = 0) -> Predictors:
         """Turn counts into odds. ``leave_out=1`` takes each counted event out of its own prediction."""
-        pieces = np.array_split(slots, len(slots) // _PREDICTED_AT_ONCE + 1)
-        return Predictors(*map(np.concatenate, zip(*(self._predict(piece, leave_out) for piece in pieces))))
-
-    def _predict(self, slots: np.ndarray, leave_out: int) -> Predictors:
-        """For each of a slot's four bits, the logit of that bit against its opposite, given the bits before."""
         places = np.searchsorted(self._contexts, slots >> 4)
         places[self._contexts[places] != slots >> 4] = -1
-        firsts, flags, nibbles = self._firsts[places], self._flags[places], (slots & 15).astype(np.int32)
+        return self._predict(places, (slots & 15).astype(np.int32), leave_out)
+
+    def _predict(self, places: np.ndarray, nibbles: np.ndarray, leave_out: int) -> Predictors:
+        """For each of a slot's four bits, the logit of that bit against its opposite, given the bits before."""
+        firsts, flags = self._firsts.take(places), self._flags.take(places)
 
         def below(nibble: np.ndarray | int) -> np.ndarray:
             return self._before.take(firsts + np.bitwise_count(flags & (1 << nibble) - 1))
 
-        both = below(16) - below(0)
-        confidence = np.digitize(both - leave_out, _CONFIDENCE_STEPS).astype(np.uint8)
-        logits = np.empty((len(slots), 4), np.int8)
+        low = self._before.take(firsts)
+        both = below(16) - low
+        confidence, logits = _confidence(both, leave_out), np.empty((len(places), 4), np.int8)
         for bit, width in enumerate((8, 4, 2, 1)):
-            own = below((nibbles & -width) + width) - below(nibbles & -width)
-            logits[:, bit], both = _logits(own, both - own, leave_out), own
+            zeros, is_one = below(nibbles & -2 * width | width) - low, nibbles & width > 0
+            own = zeros + is_one * (both - 2 * zeros)
+            logits[:, bit], low, both = _logits(own, both - own, leave_out), low + is_one * zeros, own
         return Predictors(logits.view(np.int32).ravel(), confidence)
 
 
 class Block:
-    """Some texts and the distinct ``paths`` of all their contexts. No context reaches back into the text before."""
-
-    def __init__(self, texts: pa.Array, code: np.ndarray, busy: Callable[[np.ndarray], np.ndarray]):
-        self.stream = byte_stream(texts)
-        data = np.frombuffer(self.stream.data, np.uint8)
-        self._widths = np.frombuffer(self.stream.data.translate(bytes(_code_sizes(code).tolist())), np.uint8)
-        self._offsets = bounds_of(self._widths)
-        self._edges = np.append(0, np.flatnonzero((data == ord(" ")) | (data == ord("\n"))) + 1)
-
-        cells = _nibble_cells(data, code)
-        starts, ends = self._offsets.take(self._edges[:-1]), self._offsets.take(self._edges[1:])
-        words = Words(self.stream.data, self._edges[:-1], self._edges[1:], np.array([0, len(starts)])).hashes()
-        chosen, which = one_of_each(words)
-        self._word_sources = starts.take(chosen).take(which), ends - starts
-        alone = word_stretches(cells, np.full(len(chosen), _CONTEXT_SALTS[-2]), starts[chosen], ends[chosen], busy)
-        paired = word_stretches(cells, np.roll(words, 1) + _CONTEXT_SALTS[-1], starts, ends, busy)
-        self._stretches = list(alone), list(paired)
-
-        self._gram_of_byte, self._grams = _gram_paths(self.stream, code)
-        pieces = [paths for paths, _ in self._grams] + [each.paths for kind in self._stretches for each in kind]
-        self.paths, ranks = Paths.joined(pieces).distinct()
-        self._ranks = np.split(ranks, bounds_of([len(each.heads) for each in pieces])[1:-1])
-        self._word_counts = np.bincount(chosen.take(which), minlength=len(words))
+    """Some texts and the distinct ``paths`` of all their contexts. No context reaches back into the text before.
+
+    A token has two *pieces*: its opening, whose contexts take in the bytes before it, and the rest, which is the same
+    wherever the token stands. Each distinct piece, and each distinct pair of tokens, is worked out once.
+    """
+
+    def __init__(self, tokens: Tokens, code: np.ndarray, busy: Callable[[np.ndarray], np.ndarray]):
+        self._words, self._ids = Vocabulary(tokens.vocabulary, code), tokens.ids.astype(np.intp)
+        self._gram_of_byte, grams = _gram_paths(self._find_pieces(), code)
+        stretches = list(word_stretches(*self._find_pairs(), busy))
+
+        found = [paths for paths, _ in grams] + [each.paths for each in stretches]
+        self.paths, ranks = Paths.joined(found).distinct()
+        ranks = iter(np.split(ranks, bounds_of([len(each.heads) for each in found])[1:-1]))
+        self._paths_of_gram = [next(ranks)[which] for _, which in grams]
+        self._stretches = [(each.starts, next(ranks)[each.which]) for each in stretches]
 
     @classmethod
-    def of(cls, texts: pa.Array, code: np.ndarray, busy: np.ndarray) -> "Block":
+    def of(cls, texts: pa.Array | Tokens, code: np.ndarray, busy: np.ndarray) -> "Block":
         """The block whose paths are cut after these ascending ``busy`` heads."""
         index = HashIndex(busy)
-        return cls(texts, code, lambda heads: index.find(heads)[0])
+        return cls(tokens_of(texts, code), code, lambda heads: index.find(heads)[0])
 
     def counts(self) -> np.ndarray:
-        """How often each path occurs."""
-        grams, (alone, paired) = np.bincount(self._gram_of_byte), self._stretches
-        words = np.repeat(self._word_counts.astype(np.int32), self._word_sources[1])
-        counts = [np.bincount(which, grams) for _, which in self._grams]
-        counts += [np.bincount(each.which, words.take(each.starts)) for each in alone]
-        counts += [np.bincount(each.which) for each in paired]
-        return np.bincount(np.concatenate(self._ranks), np.concatenate(counts)).astype(np.int64)
-
-    def steps(self) -> Iterator[Step]:
-        """The number of every nibble's slot in each context. A step has all first nibbles before the later ones."""
-        numbers, cells = self.paths.slot_numbers(), (PATH_NIBBLES * ranks for ranks in self._ranks)
-        grams = [next(cells).take(which) for _, which in self._grams]
-        alone, paired = (self._cell_of_nibble(kind, cells) for kind in self._stretches)
-        alone = alone.take(ranges(*self._word_sources))
-        depths = _DEPTHS.take(ranges(0, np.diff(self._edges)), mode="clip")
-
-        for start, stop in pairwise(np.linspace(0, len(depths), max(len(depths) // _STEP_BYTES, 1) + 1, dtype=int)):
-            part = slice(start, stop)
-            by_level = [np.flatnonzero(self._widths[part] > level) for level in range(3)]
-            owners, levels = np.concatenate(by_level), np.repeat(range(3), [len(each) for each in by_level])
-            gram, nibble = self._gram_of_byte[part].take(owners), self._offsets[part].take(owners) + levels
-            rows = [each.take(gram) + levels for each in grams] + [alone.take(nibble), paired.take(nibble)]
-            places = 2 * depths[part].take(owners)
-            places[stop - start :] += 1
-            yield Step(part, owners, np.stack([numbers.take(row) for row in rows]), places)
-
-    def _cell_of_nibble(self, stretches: list[Stretches], cells: Iterator[np.ndarray]) -> np.ndarray:
-        """For each nibble that the stretches cover, where its slot stands in ``Paths.slot_numbers``."""
-        firsts, begins = np.empty(self._offsets[-1], np.intp), np.zeros(self._offsets[-1], bool)
-        firsts[0], begins[0] = 0, True
-        for each in stretches:
-            firsts[each.starts], begins[each.starts] = next(cells).take(each.which), True
-        starts = np.flatnonzero(begins)
-        return ranges(firsts.take(starts), np.diff(starts, append=len(begins)))
+        """How often each path occurs. That is never for a byte after a space if its word only ever begins a text."""
+        words, openings = np.bincount(self._ids), np.bincount(self._opening_of_token)
+        starts, of_bytes = bounds_of(self._piece_lengths), np.repeat(np.append(words, openings), self._piece_lengths)
+        longer = np.flatnonzero(self._piece_lengths[len(words) :] > _OPENING_BYTES)
+        np.subtract.at(of_bytes, starts.take(self._opened.take(longer)), openings.take(longer))
+        grams, size = np.bincount(self._gram_of_byte, of_bytes), len(self.paths.heads)
+
+        spelled = np.append(words, np.bincount(self._pair_of_token)).astype(np.int32)
+        of_nibbles = np.repeat(spelled, np.append(self._words.sizes, np.diff(self._pair_bounds)))
+        paths = [*self._paths_of_gram, *(paths for _, paths in self._stretches)]
+        counts = [*[grams] * len(ORDERS), *(of_nibbles[starts] for starts, _ in self._stretches)]
+        return np.bincount(np.concatenate(paths), np.concatenate(counts), size).astype(np.int64)
+
+    def text_sizes(self) -> np.ndarray:
+        """The number of bytes of each text."""
+        return self._by_text(self._words.lengths.take(self._ids))
+
+    def text_sums(self, values: Callable[[Step], np.ndarray]) -> np.ndarray:
+        """Each text's sum of the four ``values`` of every nibble. Most tokens with equal contexts are valued once."""
+        chosen, which = np.empty(len(self._pair_bounds) - 1, np.intp), self._pair_of_token.astype(np.intp)
+        chosen[which] = np.arange(len(which))
+        others = np.flatnonzero(self._opening_of_token.take(chosen).take(which) != self._opening_of_token)
+        which[others], chosen = len(chosen) + np.arange(len(others)), np.append(chosen, others)
+        sums = []
+        for tokens in np.array_split(chosen, len(chosen) // _TOKENS_AT_ONCE + 1):
+            in_pieces, in_pairs, sizes = self._nibbles(tokens)
+            sums.append(group_sums(values(Step(self.layout, in_pieces, in_pairs)), 4 * bounds_of(sizes)))
+        return self._by_text(np.concatenate(sums).take(which))
+
+    @cached_property
+    def layout(self) -> Layout:
+        """The numbers of the slots of all distinct pieces and pairs."""
+        words, numbers, sizes = self._words, self.paths.slot_numbers(), self.paths.sizes()
+        firsts, moves = bounds_of(sizes).astype(np.int32), np.ones(self._pair_bounds[-1] + 1, np.int32)
+        for starts, paths in self._stretches:
+            before, size = firsts.take(paths) - 1, sizes.take(paths)
+            np.add.at(moves, starts, before)
+            np.subtract.at(moves, starts + size, before + size)
+        # The running sum tells where each nibble stands among those of the paths; its slot then takes that place.
+        spelled = np.cumsum(moves, dtype=np.int32, out=moves)[:-1]
+        for some in np.array_split(spelled, len(spelled) // _WORKED_AT_ONCE + 1):
+            some[:] = numbers.take(some)
+
+        widths = words.widths.take(spans(self._piece_starts, self._piece_lengths))
+        gram_sizes = sizes[self._paths_of_gram[0]]
+        in_grams = spans(bounds_of(gram_sizes).astype(np.int32).take(self._gram_of_byte), widths)
+        slots = [numbers.take(spans(firsts[paths], gram_sizes)).take(in_grams) for paths in self._paths_of_gram]
+
+        levels = spans(np.zeros(len(words.widths), np.int8), words.widths, np.int8).view(np.uint8)
+        depths = _DEPTHS.take(spans(np.zeros_like(words.lengths), words.lengths), mode="clip")
+        places = 2 * np.repeat(depths, words.widths) + (levels > 0)
+        in_words = spans(words.offsets.take(self._piece_starts), np.diff(self._piece_bounds))
+        return Layout([*slots, spelled.take(in_words)], places.take(in_words), levels.take(in_words), spelled)
+
+    def steps(self, sections: Sequence[int] = ()) -> Iterator[Step]:
+        """All nibbles, a step at a time. ``sections`` are numbers of texts that share no step with the other texts."""
+        words, edges = self._words, bounds_of(self._words.lengths.take(self._ids))
+        bounds = bounds_of(self.text_sizes())
+        for low, high in pairwise(np.union1d(bounds.take(bounds_of(sections)), bounds[-1:]).tolist()):
+            cuts = low + np.linspace(0, high - low, max((high - low) // _STEP_BYTES, 1) + 1, dtype=int)
+            for start, stop in pairwise(cuts):
+                part = slice(np.searchsorted(edges, start, "right") - 1, np.searchsorted(edges, stop))
+                in_pieces, in_pairs, _ = self._nibbles(part)
+                # A step may begin and end within a token.
+                first, last = words.edges[self._ids[part.start]], words.edges[self._ids[part.stop - 1] + 1]
+                early = words.offsets[first + start - edges[part.start]] - words.offsets[first]
+                late = words.offsets[last] - words.offsets[last + stop - edges[part.stop]]
+                kept = slice(early, len(in_pairs) - late)
+                yield Step(self.layout, in_pieces[kept], in_pairs[kept])
+
+    def _by_text(self, of_tokens: np.ndarray) -> np.ndarray:
+        return group_sums(of_tokens, np.append(0, np.flatnonzero(self._ids == self._ids[-1]) + 1))
+
+    def _nibbles(self, part: slice | np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the nibbles of some tokens stand among those of the pieces and of the pairs, and how many each has."""
+        ids, openings = self._ids[part], self._opening_of_token[part] + len(self._words)
+        whole, (starts, sizes) = self._words.sizes.take(ids), np.empty((2, len(ids), 2), np.int32)
+        starts[:, 0] = self._piece_bounds.take(openings)
+        sizes[:, 0] = self._piece_bounds[1:].take(openings) - starts[:, 0]
+        sizes[:, 1] = whole - sizes[:, 0]
+        starts[:, 1] = self._piece_bounds[1:].take(ids) - sizes[:, 1]
+        in_pairs = spans(self._pair_bounds.take(self._pair_of_token[part]), whole)
+        return spans(starts.ravel(), sizes.ravel()), in_pairs, whole
+
+    def _find_pieces(self) -> np.ndarray:
+        """Lay out the tokens' rests and then their openings. Return each byte there with the four before it."""
+        words, around = self._words, self._words.around_starts(self._ids)
+        # No space stands before a text's first word, so its opening has one byte more.
+        around -= (around & 255) * (around >= 2**32)
+        chosen, self._opening_of_token = one_of_each(around)
+        around, self._opened = around.take(chosen), self._ids.take(chosen)
+        openings = np.minimum(words.lengths.take(self._opened), _OPENING_BYTES + (around < 2**32))
+        rests = np.maximum(words.lengths - _OPENING_BYTES, 0)
+
+        self._piece_starts = starts = np.append(words.edges[1:] - rests, words.edges.take(self._opened))
+        self._piece_lengths = lengths = np.append(rests, openings)
+        sizes = words.offsets.take(starts + lengths) - words.offsets.take(starts)
+        self._piece_bounds = bounds_of(sizes).astype(np.int32)
+        early = np.repeat(around, openings) >> (24 - 8 * spans(np.zeros_like(openings), openings)).view(np.uint64)
+        return np.append(words.bytes_up_to(spans(starts[: len(rests)], rests)), early)
+
+    def _find_pairs(self) -> tuple[Paths, np.ndarray]:
+        """Lay out the tokens alone and then after each token that they follow. Return their paths and starts."""
+        words, bits = self._words, len(self._words).bit_length()
+        pairs, self._pair_of_token = ranked((np.roll(self._ids, 1) << bits | self._ids).view(np.uint64))
+        before, own = pairs.view(np.int64) >> bits, pairs.view(np.int64) & (1 << bits) - 1
+        self._pair_bounds = (bounds_of(words.sizes.take(own)) + words.bounds[-1]).astype(np.int32)
+        alone, paired = _heads(np.zeros(len(words), np.uint64), CONTEXTS - 2), _heads(words.hashes(), CONTEXTS - 1)
+        return words.paths(np.append(alone, paired.take(before)), np.append(np.arange(len(words)), own))
 
 
 class Mixer:
@@ -183,20 +292,23 @@ class Mixer:
     def __init__(self) -> None:
         self.weights = np.full((GATES, CONTEXTS), 1 / CONTEXTS, np.float32)
         self.curvature = np.zeros((GATES, CONTEXTS, CONTEXTS))
-        self.tally = np.zeros((GATES, LEVELS))
+        self.tally = np.zeros((GATES, LEVELS), np.int64)
 
-    def learn(self, predictors: Predictors, step: Step) -> None:
+    def learn(self, inputs: Inputs) -> None:
         """Predict the step's bits, and then move the weights by an online Newton step on their coding cost."""
-        gradients = np.zeros((GATES, CONTEXTS, 1))
-        for gate, logits in predictors.inputs(step)[1]:
+        slopes, bends = np.zeros((GATES, CONTEXTS), np.float32), np.zeros((GATES, CONTEXTS, CONTEXTS), np.float32)
+        scales = np.zeros((GATES, 1, 1), np.float32)
+        for gate, logits in inputs:
             levels = _levels(self.weights[gate], logits)
             errors = _ERROR.take(levels)
             self.tally[gate] += np.bincount(levels, minlength=LEVELS)
-            gradients[gate, :, 0] = logits @ errors / _LOGIT_UNIT
+            slopes[gate] = logits @ errors
             # The curvature only sizes the step, so an estimate from the first bits will do.
             some, their_errors = logits[:, :_CURVATURE_BITS], errors[:_CURVATURE_BITS]
-            bend = (some * (their_errors - their_errors**2)) @ some.T * (len(errors) / len(their_errors))
-            self.curvature[gate] = 0.9 * self.curvature[gate] + bend / _LOGIT_UNIT**2
+            bends[gate] = (some * (their_errors - their_errors**2)) @ some.T
+            scales[gate] = len(errors) / len(their_errors)
+        self.curvature = np.where(scales, 0.9 * self.curvature + bends * scales / _LOGIT_UNIT**2, self.curvature)
+        gradients = (slopes / _LOGIT_UNIT).astype(np.float64)[..., None]
         change = np.linalg.solve(self.curvature + 20 * np.eye(CONTEXTS), gradients)[..., 0].astype(np.float32)
         self.weights = np.clip(self.weights + np.clip(change, -0.25, 0.25), -_MAX_WEIGHT, _MAX_WEIGHT)
 
@@ -213,26 +325,27 @@ def refined_costs(tally: np.ndarray) -> np.ndarray:
 
 def byte_code(frequencies: np.ndarray) -> np.ndarray:
     """Three rows of nibbles for the 256 bytes: one nibble for the 12 most frequent, and two for the next 48."""
-    codes = [(first, _NO_NIBBLE, _NO_NIBBLE) for first in range(12)]
-    codes += [*product((12, 13, 14), range(16), [_NO_NIBBLE]), *product([15], range(16), range(16))]
+    codes = [(first, NO_NIBBLE, NO_NIBBLE) for first in range(12)]
+    codes += [*product((12, 13, 14), range(16), [NO_NIBBLE]), *product([15], range(16), range(16))]
     return np.array(codes, np.uint8).T[:, np.argsort(np.argsort(-frequencies, kind="stable"))]
 
 
 def slot_total(frequencies: np.ndarray, code: np.ndarray) -> int:
     """How many slots bytes of these frequencies fill, repeats included: a bound on the distinct ones."""
-    return CONTEXTS * int(frequencies @ _code_sizes(code))
+    return CONTEXTS * int(frequencies @ code_sizes(code))
 
 
-def busy_heads(texts: pa.Array, code: np.ndarray, share: float) -> np.ndarray:
-    """The contexts within words through which at least this share of the texts' words go."""
-    least, found = max(share * byte_stream(texts).data.count(b" "), _MIN_BUSY_WORDS), []
+def busy_heads(texts: pa.Array | Tokens, code: np.ndarray, share: float) -> np.ndarray:
+    """The contexts within words that have as many distinct words as this share of the texts' words, or more."""
+    tokens = tokens_of(texts, code)
+    least, found = max(share * len(tokens.ids), _MIN_BUSY_WORDS), []
 
     def busy(heads: np.ndarray) -> np.ndarray:
         distinct, which, counts = np.unique(heads, return_inverse=True, return_counts=True)
         found.append(distinct[counts >= least])
         return np.flatnonzero(counts[which] >= least)
 
-    Block(texts, code, busy)
+    Block(tokens, code, busy)
     return np.unique(np.concatenate(found))
 
 
@@ -244,25 +357,23 @@ def count_slots(texts: pa.Array, code: np.ndarray, busy: np.ndarray = _NO_HEADS)
 
 
 def predict_paths(paths: Paths, counts: np.ndarray, leave_out: int = 0) -> Predictors:
-    """The predictors of all slots of distinct, ascending paths, by number. A path's count may be zero."""
-    slots = paths.slots(counts)
-    found = Predictors(np.empty(len(slots.numbers), np.int32), np.empty(len(slots.numbers), np.uint8))
-    # Most contexts have a single slot, whose four bits all have the same odds.
-    is_single = slots.is_first & np.roll(slots.is_first, -1)
-    single, others = np.flatnonzero(is_single), np.flatnonzero(~is_single)
-
-    numbers, own = slots.numbers.take(single), slots.counts.take(single)
-    found.logits[numbers] = (_logits(own, 0, leave_out).view(np.uint8) * np.uint32(0x01010101)).view(np.int32)
-    found.confidence[numbers] = np.digitize(own - leave_out, _CONFIDENCE_STEPS)
-
-    numbers, is_first, nibbles, own = (column.take(others) for column in slots)
-    keys = np.cumsum(is_first, dtype=np.uint64) << 4 | nibbles
-    found.logits[numbers], found.confidence[numbers] = SlotCounts(keys, own).predict(keys, leave_out)
+    """For distinct, ascending paths: the predictors of nibble ``n`` of path ``p``, at ``PATH_NIBBLES * p + n``.
+
+    A path's count may be zero. The confidence is zero for the contexts that no gate reads, so that it takes no room.
+    """
+    # Most contexts lie on a single path, and then all their bits have the same odds.
+    alone = (_logits(counts, np.zeros(1, np.int64), leave_out).view(np.uint8) * np.uint32(0x01010101)).view(np.int32)
+    found = Predictors(np.repeat(alone, PATH_NIBBLES), np.repeat(_confidence(counts, leave_out), PATH_NIBBLES))
+    for depth, forks in enumerate(paths.forks(counts)):
+        cells = PATH_NIBBLES * forks.paths + depth
+        for values, own in zip(found, SlotCounts(forks.slots, forks.counts).predict(forks.slots, leave_out)):
+            values[cells] = own.take(forks.which)
+    found.confidence[:] *= np.repeat(paths.heads.astype(np.uint8) & 1, PATH_NIBBLES)
     return found
 
 
 def code_lengths(
-    texts: pa.Array,
+    texts: pa.Array | Tokens,
     code: np.ndarray,
     predictors: Predictors,
     weights: np.ndarray,
@@ -274,14 +385,35 @@ def code_lengths(
     ``predictors`` are those of the slots that ``count_slots`` gives for these texts and ``busy`` heads.
     """
     block = Block.of(texts, code, busy)
-    stream, weights = block.stream, (np.rint(weights * _WEIGHT_UNIT) / _WEIGHT_UNIT).astype(np.float32)
-    byte_costs = np.empty(len(stream.data), np.int32)
-    for step in block.steps():
-        order, by_gate = predictors.inputs(step)
-        bit_costs = np.concatenate([costs[gate].take(_levels(weights[gate], logits)) for gate, logits in by_gate])
-        nibble_costs = bit_costs.reshape(-1, 4) @ np.ones(4, np.float32)
-        byte_costs[step.part] = np.bincount(step.owners.take(order), nibble_costs)
-    return np.stack([group_sums(byte_costs, stream.bounds) / _COST_UNIT, np.diff(stream.bounds)])
+    # A whole number holds a bit's gate, its level and the fraction of a level. It is summed ahead for each piece.
+    level_bits, fraction_bits = LEVELS.bit_length(), _WEIGHT_UNIT.bit_length() - 1
+    costs = np.pad(costs, [(0, 0), (0, 2**level_bits - LEVELS)]).astype(np.int32).ravel()
+    weights = np.repeat(np.rint(weights.T * _WEIGHT_UNIT).astype(np.int32)[..., None], 4, axis=2)
+    centres = np.repeat((np.arange(GATES, dtype=np.int32)[:, None] << level_bits) + _MAX_LEVEL, 4, axis=1)
+
+    def weighed(context: int, gates: np.ndarray, logits: np.ndarray) -> np.ndarray:
+        return weights[context].take(gates, axis=0) * logits.view(np.int8).astype(np.int32).reshape(-1, 4)
+
+    pieces = np.empty((len(block.layout.places), 4), np.int32)
+    for part, gates, logits in predictors.of_pieces(block.layout):
+        terms = (weighed(context, gates, each) for context, each in enumerate(logits))
+        pieces[part] = sum(terms, (centres << fraction_bits).take(gates, axis=0))
+
+    def bit_costs(step: Step) -> np.ndarray:
+        mixed, slots = pieces.take(step.in_pieces, axis=0), step.layout.pair_slots.take(step.in_pairs)
+        mixed += weighed(-1, mixed[:, 0] >> level_bits + fraction_bits, predictors.logits.take(slots))
+        # Halves are rounded to the even level, as in training.
+        mixed += (mixed >> fraction_bits & 1) + (_WEIGHT_UNIT // 2 - 1)
+        return costs.take(mixed.ravel() >> fraction_bits)
+
+    return np.stack([block.text_sums(bit_costs) / _COST_UNIT, block.text_sizes()])
+
+
+def tokens_of(texts: pa.Array | Tokens, code: np.ndarray) -> Tokens:
+    """The numbered tokens of the texts' ``byte_stream``, unless they have that form already."""
+    if isinstance(texts, Tokens):
+        return texts
+    return Tokens.of(b"".join(byte_stream(texts[part]).data for part in text_slices(texts)), code)
 
 
 def byte_stream(texts: pa.Array) -> Texts:
@@ -294,38 +426,42 @@ def byte_stream(texts: pa.Array) -> Texts:
     return Texts(data.tobytes(), np.append(0, np.flatnonzero(data == ord("\n")) + 1))
 
 
-def _code_sizes(code: np.ndarray) -> np.ndarray:
-    return (code != _NO_NIBBLE).sum(axis=0)
+def _heads(keys: np.ndarray, context: int) -> np.ndarray:
+    return mix(keys + _CONTEXT_SALTS[context]) << 1 | (context in _GATING_CONTEXTS)
 
 
-def _nibble_cells(data: np.ndarray, code: np.ndarray) -> np.ndarray:
-    """The bytes as a stream of nibbles, 16 at a time from every second position."""
-    padded = np.column_stack([*code, np.full(256, _NO_NIBBLE, np.uint8)]).view(np.uint32).ravel()
-    nibbles = np.frombuffer(padded.take(data).tobytes().translate(None, bytes([_NO_NIBBLE])) + b"\0", np.uint8)
-    return eight_bytes((nibbles[:-1:2] << 4 | nibbles[1::2]).tobytes(), ">")
-
-
-def _gram_paths(stream: Texts, code: np.ndarray) -> tuple[np.ndarray, list[tuple[Paths, np.ndarray]]]:
+def _gram_paths(grams: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, list[tuple[Paths, np.ndarray | slice]]]:
     """Which distinct gram each byte makes with those before it; per order, some paths and which one each gram has."""
-    grams = eight_bytes(bytes(7) + stream.data, ">")[: len(stream.data)].astype(np.uint64)
-    grams &= 256 ** (max(ORDERS) + 1) - 1
-    for known in range(max(ORDERS)):
-        early = stream.bounds + known
-        grams[early[early < len(grams)]] &= 256 ** (known + 1) - 1
-    chosen, gram_of_byte = one_of_each(grams)
-
-    nibbles = sum(row.astype(np.uint64) % _NO_NIBBLE << 60 - 4 * level for level, row in enumerate(code))
-    tails, grams, found = first_nibbles(nibbles, _code_sizes(code)), grams.take(chosen), []
-    for order, salt in zip(ORDERS, _CONTEXT_SALTS):
-        shorter = grams & 256 ** (order + 1) - 1
-        chosen, which = one_of_each(shorter)
-        distinct = shorter.take(chosen)
-        found.append((Paths(mix((distinct >> 8) + salt), tails.take(distinct.astype(np.uint8))), which))
+    nibbles = sum(row.astype(np.uint64) % NO_NIBBLE << 60 - 4 * level for level, row in enumerate(code))
+    # With a last byte replaced by the rank of its nibbles, the paths of a context come out in ascending order.
+    tails, ranks = np.unique(first_nibbles(nibbles, code_sizes(code)), return_inverse=True)
+    last = ranks.astype(np.uint8)[grams.astype(np.uint8)]
+    (grams, gram_of_byte), found = ranked(grams & 256 ** (max(ORDERS) + 1) - 256 | last), []
+    for context, order in enumerate(ORDERS):
+        distinct, which = ranked(grams & 256 ** (order + 1) - 1) if order < max(ORDERS) else (grams, slice(None))
+        found.append((Paths(_heads(distinct >> 8, context), tails.take(distinct.astype(np.uint8))), which))
     return gram_of_byte, found
 
 
-def _logits(own: np.ndarray, other: np.ndarray | int, leave_out: int) -> np.ndarray:
-    logit = np.log(np.maximum(own - leave_out, 0) + 0.25) - np.log(other + 0.25)
+def _by_gate(rows: np.ndarray, order: np.ndarray, edges: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    for gate, (start, end) in enumerate(pairwise(edges.tolist())):
+        if start < end:
+            yield gate, rows.take(order[start:end], axis=0).T.copy().view(np.int8).astype(np.float32)
+
+
+def _confidence(totals: np.ndarray, leave_out: int) -> np.ndarray:
+    return sum((totals >= step + leave_out).view(np.uint8) for step in _CONFIDENCE_STEPS)
+
+
+def _logs(counts: np.ndarray) -> np.ndarray:
+    """The logarithm of a quarter more than each count. A negative one counts as zero."""
+    logs, large = _SMALL_LOGS.take(counts, mode="clip"), np.flatnonzero(counts >= len(_SMALL_LOGS))
+    logs[large] = np.log(counts.take(large) + 0.25)
+    return logs
+
+
+def _logits(own: np.ndarray, other: np.ndarray, leave_out: int) -> np.ndarray:
+    logit = _logs(own - leave_out) - _logs(other)
     return np.clip(np.rint(_LOGIT_UNIT * logit), -_MAX_LOGIT, _MAX_LOGIT).astype(np.int8)
 
 

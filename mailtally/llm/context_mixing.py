@@ -11,7 +11,7 @@ scores.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailtally.llm.arrays import batch_groups
 from mailtally.llm.bit_model import (
     CONTEXTS,
     GATES,
@@ -31,10 +32,9 @@ from mailtally.llm.bit_model import (
     refined_costs,
     slot_total,
 )
-from mailtally.llm.context_table import ContextTable, pieces_needed, predicted_blocks
+from mailtally.llm.context_table import ContextTable, bundled, map_answered, pieces_needed, predicted_bundles
 from mailtally.llm.frames import (
     distinct_texts,
-    grouped_by,
     shuffle_partitions,
     stored,
     temporary_steps,
@@ -44,6 +44,10 @@ from mailtally.llm.frames import (
 from mailtally.llm.training import ARRAY_PIECES, array_pieces, sum_arrays
 from mailtally.llm.words import sliced
 
+# Blocks are joined to the table in bundles, which ask only once for the contexts that their blocks share.
+_BUNDLE_BLOCKS = 8
+_SCORES = "digest binary, score double, bits_per_byte double"
+
 
 @dataclass(frozen=True)
 class ContextSettings:
@@ -69,14 +73,14 @@ class ContextModel:
 
         The case of A to Z and the kind and amount of white space do not count. A null or empty text is only an end.
         """
+        size, cores = docs.agg(F.sum(F.length(text_bytes()) + 2)), docs.sparkSession.sparkContext.defaultParallelism
+        blocks = pieces_needed(size.first()[0] or 0, self.settings.block_bytes)
+        count = max(pieces_needed(blocks, _BUNDLE_BLOCKS), min(blocks, cores))
+        texts = distinct_texts(docs).withColumn("bundle", F.pmod(F.xxhash64("digest"), F.lit(count)).cast("int"))
+        task = partial(_score_bundles, self.code, self.table.busy, self.weights, self.costs)
         with temporary_steps(docs.sparkSession) as store:
-            texts = store(distinct_texts(docs), "texts")
-            blocks = pieces_needed(texts.agg(F.sum(F.length("text") + 2)).first()[0] or 0, self.settings.block_bytes)
-            texts = texts.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(blocks)).cast("int"))
-            scores = grouped_by(self.table.beside(texts, blocks), "block", blocks, "part").mapInArrow(
-                partial(_score_blocks, self.code, self.table.busy, self.weights, self.costs),
-                "digest binary, score double, bits_per_byte double",
-            )
+            bundles = store(bundled(texts, count, self.code, "digest"), "bundles")
+            scores = map_answered(bundles, self.table.answers(bundles, store), count, task, _SCORES, store)
             return with_text_results(docs, stored(scores, "context-scores"))
 
 
@@ -89,16 +93,17 @@ def fit_context_model(training: DataFrame, settings: ContextSettings = ContextSe
     blocks = shards * pieces_needed(frequencies.sum() / shards, settings.block_bytes)
     parts = max(pieces_needed(slot_total(frequencies, code), settings.part_slots), shuffle_partitions(training))
 
+    # Blocks and bundles both belong to the shard of their number modulo ``shards``, and keep their order there.
+    per_shard = pieces_needed(blocks // shards, _BUNDLE_BLOCKS)
+    turn = F.floor(F.floor(F.col("block") / shards) * per_shard / (blocks // shards))
+    dealt = _in_blocks(texts, blocks).withColumn("bundle", (turn * shards + F.col("block") % shards).cast("int"))
+
     with temporary_steps(training.sparkSession) as store:
-        dealt = store(_in_blocks(texts, blocks), "texts")
-        table = ContextTable.count(dealt, blocks, code, parts)
-        pieces = (
-            table.beside(dealt, blocks, leave_out=1)
-            .repartitionById(shards, F.pmod("block", F.lit(shards)))
-            .sortWithinPartitions("block", "part", "draw")
-            .mapInArrow(partial(_run_mixer, code, table.busy), ARRAY_PIECES)
-        )
+        bundles = store(bundled(dealt, shards * per_shard, code, "block", "draw"), "bundles")
+        table, answers = ContextTable.count(bundles, code, parts, store)
+        pieces = map_answered(bundles, answers, shards, partial(_run_mixers, code, table.busy), ARRAY_PIECES, store)
         merged = sum_arrays(pieces, GATES * (CONTEXTS + LEVELS), np.float64).reshape(GATES, -1)
+        table = replace(table, paths=stored(table.paths, "context-counts"))
 
     weighted, tally = merged[:, :CONTEXTS], merged[:, CONTEXTS:]
     weights = (weighted + Mixer().weights) / (tally.sum(axis=1, keepdims=True) + 1)
@@ -117,19 +122,21 @@ def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return array_pieces(sum((np.bincount(stream, minlength=256) for stream in streams), np.zeros(256)), np.float64)
 
 
-def _score_blocks(
+def _score_bundles(
     code: np.ndarray, busy: np.ndarray, weights: np.ndarray, costs: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for rows, predictors in predicted_blocks(batches):
-        bits, size = code_lengths(rows["text"], code, predictors, weights, costs, busy)
-        yield pa.record_batch({"digest": rows["digest"], "score": -bits * np.log10(2), "bits_per_byte": bits / size})
-
-
-def _run_mixer(code: np.ndarray, busy: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A shard's tally, and its weights times the number of bits that each gate has seen."""
-    mixer = Mixer()
-    for rows, predictors in predicted_blocks(batches):
-        for step in Block.of(rows["text"], code, busy).steps():
-            mixer.learn(predictors, step)
-    weighted = mixer.weights * mixer.tally.sum(axis=1, keepdims=True)
-    return array_pieces(np.hstack([weighted, mixer.tally]).ravel(), np.float64)
+    for digests, tokens, predictors in predicted_bundles(batches):
+        bits, size = code_lengths(tokens, code, predictors, weights, costs, busy)
+        yield pa.record_batch({"digest": digests, "score": -bits * np.log10(2), "bits_per_byte": bits / size})
+
+
+def _run_mixers(code: np.ndarray, busy: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each shard's tally, and its weights times the number of bits that each gate has seen."""
+    for _, shard in batch_groups(batches, "group"):
+        mixer = Mixer()
+        for blocks, tokens, predictors in predicted_bundles(shard):
+            sections = np.unique(blocks.to_numpy(), return_counts=True)[1]
+            for inputs in predictors.inputs(Block.of(tokens, code, busy), sections):
+                mixer.learn(inputs)
+        weighted = mixer.weights * mixer.tally.sum(axis=1, keepdims=True)
+        yield from array_pieces(np.hstack([weighted, mixer.tally]).ravel(), np.float64)

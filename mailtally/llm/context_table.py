@@ -1,37 +1,53 @@
 """The counts of all contexts as a Spark table, which grows with the corpus and is neither collected nor broadcast.
 
-Texts come in blocks of bounded size, and the table in parts of bounded size, each a range of hashes. Slots are stored
-and shuffled as paths. A block asks each part once for all its distinct paths there, so a frequent context makes no
-hot key.
+Texts come in bundles of bounded size, and the table in parts of bounded size, each a range of hashes. Slots are stored
+and shuffled as compressed paths. A bundle asks each part once for all its distinct paths there, so a frequent context
+makes no hot key.
+
+Questions and answers each take about as much room as the plain text. Both are therefore shuffled in waves, and the
+questions of a wave are removed as soon as they are answered.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailtally.llm.arrays import as_binaries, batch_groups, bounds_of, from_binaries, hash_ranges, ranges
-from mailtally.llm.bit_model import Block, Predictors, busy_heads, predict_paths
-from mailtally.llm.frames import grouped_by, step_settings, stored
-from mailtally.llm.paths import PATH_NIBBLES, Paths
-
-_COUNTED_PATHS = "heads binary, tails binary, counts binary"
-_PATHS_PER_ROW = 2**9
+from mailtally.llm.arrays import (
+    batch_groups,
+    bounds_of,
+    hash_ranges,
+    packed,
+    packed_numbers,
+    run_starts,
+    unpacked,
+    unpacked_numbers,
+)
+from mailtally.llm.bit_model import Block, Predictors, busy_heads, predict_paths, tokens_of
+from mailtally.llm.frames import Store, grouped_by, step_settings, stored_in_waves
+from mailtally.llm.paths import PATH_NIBBLES, Paths, spans
+from mailtally.llm.vocabulary import Tokens
+
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+_PATHS = "size int, heads binary, tails binary, counts binary"
+_ANSWERS = "bundle int, logits binary, confidence binary"
+_PATHS_PER_ROW = 2**11
 _ANSWERED_AT_ONCE = 2**20
-_SAMPLED_BLOCKS = 4
+_MIN_WAVES = 5
 
 
 @dataclass(frozen=True)
 class ContextTable:
     """Ascending paths and their ``counts``, in rows that are numbered by ``piece`` within each ``part``.
 
-    The ``busy`` heads come from a few blocks. They decide how evenly paths spread over the parts, and no count.
+    The ``busy`` heads come from one bundle. They decide how evenly paths spread over the parts, and no count.
     """
 
     paths: DataFrame
@@ -40,16 +56,22 @@ class ContextTable:
     busy: np.ndarray
 
     @classmethod
-    def count(cls, texts: DataFrame, blocks: int, code: np.ndarray, parts: int) -> "ContextTable":
-        """Count what follows each context in all texts. Each has a ``block``, a number below ``blocks``."""
-        sample = grouped_by(texts.where(F.col("block") < _SAMPLED_BLOCKS), "block", min(blocks, _SAMPLED_BLOCKS))
-        with step_settings(texts.sparkSession):
+    def count(cls, bundles: DataFrame, code: np.ndarray, parts: int, store: Store) -> tuple["ContextTable", DataFrame]:
+        """Count what follows each context in all bundles. The table lasts as long as what ``store`` holds.
+
+        With it come ``answers`` for the same bundles, in which each event is left out of its own prediction.
+        """
+        largest = bundles.agg(F.max(F.struct("tokens", "bundle"))["bundle"]).first()[0]
+        sample = bundles.where(F.col("bundle") == F.lit(largest))
+        with step_settings(bundles.sparkSession):
             heads = sample.mapInArrow(partial(_find_busy, code, parts), "head long").toArrow()
         busy = np.unique(heads["head"].to_numpy().view(np.uint64))
 
-        pieces = grouped_by(_paths_by_part(texts, blocks, code, busy, parts), "part", parts)
-        rows = pieces.mapInArrow(_add_counts, f"part int, piece int, {_COUNTED_PATHS}")
-        return cls(stored(rows, "context-counts"), parts, code, busy)
+        asked = bundles.mapInArrow(partial(_ask, code, busy, parts, True), f"bundle int, part int, {_PATHS}")
+        rows = _by_part(asked, parts, _add_counts, f"part int, piece int, {_PATHS}, {_ANSWERS}", store)
+        paths = rows.where(F.isnotnull("piece")).drop("bundle", *Predictors._fields)
+        answers = rows.where(F.isnotnull("bundle")).select("part", "bundle", *Predictors._fields)
+        return cls(paths, parts, code, busy), answers
 
     @property
     def rows(self) -> DataFrame:
@@ -57,23 +79,53 @@ class ContextTable:
         by_part = grouped_by(self.paths, "part", self.parts, "piece")
         return by_part.mapInArrow(_spell_out, "part int, slots binary, counts binary")
 
-    def beside(self, texts: DataFrame, blocks: int, leave_out: int = 0) -> DataFrame:
-        """The texts, and further rows with the predictions that each ``block`` needs, for ``predicted_blocks``."""
-        asked = _paths_by_part(texts, blocks, self.code, self.busy, self.parts).drop("counts")
-        both = self.paths.unionByName(asked, allowMissingColumns=True)
-        answers = grouped_by(both, "part", self.parts, F.asc_nulls_last("piece")).mapInArrow(
-            partial(_answer, leave_out), "block int, part int, logits binary, confidence binary"
-        )
-        return texts.unionByName(answers, allowMissingColumns=True)
-
-
-def predicted_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Predictors]]:
-    """Each block's rows of text and the predictions for its slots, from rows in order of ``block`` and ``part``."""
-    for _, group in batch_groups(batches, "block"):
-        rows = pa.concat_batches(list(group))
-        texts, answers = rows[: rows["part"].null_count], rows[rows["part"].null_count :]
-        logits, confidence = from_binaries(answers["logits"], np.int32), from_binaries(answers["confidence"], np.uint8)
-        yield texts, Predictors(logits, confidence)
+    def answers(self, bundles: DataFrame, store: Store) -> DataFrame:
+        """The predictions that each ``bundle`` needs from each ``part``."""
+        ask = partial(_ask, self.code, self.busy, self.parts, False)
+        asked = bundles.mapInArrow(ask, f"bundle int, part int, {_PATHS}")
+        return _by_part(asked, self.parts, _answer, f"part int, {_ANSWERS}", store, self.paths)
+
+
+def bundled(texts: DataFrame, bundles: int, code: np.ndarray, label: str, *order: str) -> DataFrame:
+    """One row for all texts of a ``bundle``: their tokens and ``labels``, sorted by label and then by ``order``."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, group in batch_groups(batches, "bundle"):
+            rows = pa.concat_batches(list(group))
+            vocabulary, ids = tokens_of(rows["text"], code)
+            yield pa.record_batch(
+                {
+                    "bundle": rows["bundle"][:1],
+                    "tokens": [len(ids)],
+                    "vocabulary": [packed(np.frombuffer(vocabulary, np.uint8))],
+                    "ids": [packed_numbers(ids, np.int32)],
+                    "labels": pa.ListArray.from_arrays([0, len(rows)], rows[label]),
+                }
+            )
+
+    labels = f"labels array<{texts.schema[label].dataType.simpleString()}>"
+    by_bundle = grouped_by(texts, "bundle", bundles, label, *order)
+    return by_bundle.mapInArrow(encode, f"bundle int, tokens long, vocabulary binary, ids binary, {labels}")
+
+
+def map_answered(
+    bundles: DataFrame, answers: DataFrame, groups: int, task: Task, schema: str, store: Store
+) -> DataFrame:
+    """Run a task that reads ``predicted_bundles``. A bundle's ``group`` is its number modulo ``groups``."""
+    rows = bundles.unionByName(answers, allowMissingColumns=True).withColumn("group", F.pmod("bundle", F.lit(groups)))
+    results = []
+    for first, end in _waves(rows, groups):
+        wave = grouped_by(rows.where(F.col("group").between(first, end - 1)), "group", end - first, "bundle", "part")
+        results.append(store(wave.mapInArrow(task, schema), "results"))
+    return reduce(DataFrame.unionByName, results)
+
+
+def predicted_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Tokens, Predictors]]:
+    """Each bundle's labels, tokens and the predictions for its slots, from rows in order of ``bundle`` and ``part``."""
+    for _, group in batch_groups(batches, "bundle"):
+        rows = pa.Table.from_batches(group)
+        logits = _joined(rows["logits"][1:], np.int32, _unpacked_runs)
+        yield rows["labels"][0].values, _tokens(rows), Predictors(logits, _joined(rows["confidence"][1:], np.uint8))
 
 
 def pieces_needed(total: float, size: int) -> int:
@@ -81,94 +133,142 @@ def pieces_needed(total: float, size: int) -> int:
     return max(math.ceil(total / size), 1)
 
 
-def _block_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]]:
-    for block, group in batch_groups(batches, "block"):
-        yield block, pa.concat_arrays([rows["text"] for rows in group])
+def _waves(rows: DataFrame, groups: int) -> list[tuple[int, int]]:
+    """Ranges of groups, all but the last of one size. A wave is never too small to keep the cluster's cores busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return list(pairwise([*range(0, groups, cores * max(groups // (cores * _MIN_WAVES), 1)), groups]))
+
+
+def _by_part(
+    asked: DataFrame, parts: int, task: Task, schema: str, store: Store, known: DataFrame | None = None
+) -> DataFrame:
+    """Run a task on each part's ``known`` rows and then its questions."""
+    waves, results = _waves(asked, parts), []
+    with stored_in_waves(asked, F.floor(F.col("part") / waves[0][1]), len(waves)) as questions:
+        for (first, end), rows in zip(waves, questions):
+            rows = rows.withColumn("piece", F.lit(None).cast("int"))
+            if known is not None:
+                rows = known.where(F.col("part").between(first, end - 1)).unionByName(rows, allowMissingColumns=True)
+            by_part = grouped_by(rows, "part", end - first, F.asc_nulls_last("piece"))
+            results.append(store(by_part.mapInArrow(task, schema), "answers"))
+    return reduce(DataFrame.unionByName, results)
+
+
+def _tokens(rows: pa.Table | pa.RecordBatch) -> Tokens:
+    vocabulary, ids = rows["vocabulary"][0].as_py(), rows["ids"][0].as_py()
+    return Tokens(unpacked(vocabulary, np.uint8).tobytes(), unpacked_numbers(ids, np.int32))
+
+
+def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[at : at + 1] for batch in batches for at in range(len(batch)))
 
 
 def _find_busy(code: np.ndarray, parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, texts in _block_texts(batches):
-        yield pa.record_batch({"head": busy_heads(texts, code, 1 / (2 * parts)).view(np.int64)})
+    for row in _single_rows(batches):
+        yield pa.record_batch({"head": busy_heads(_tokens(row), code, 1 / (2 * parts)).view(np.int64)})
+
 
+def _ask(
+    code: np.ndarray, busy: np.ndarray, parts: int, with_counts: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def questions(row: pa.RecordBatch) -> pa.RecordBatch:
+        block = Block.of(_tokens(row), code, busy)
+        numbers, bounds = hash_ranges(block.paths.heads, parts)
+        packs = _as_columns(block.paths, block.counts() if with_counts else None, bounds)
+        return pa.record_batch({"bundle": np.full_like(numbers, row["bundle"][0].as_py()), "part": numbers, **packs})
+
+    return map(questions, _single_rows(batches))
+
+
+def _packed_runs(values: np.ndarray) -> bytes:
+    """Where the values' bytes change, and what to. Along a path, logits change only where other paths branch off."""
+    changes = run_starts(data := values.view(np.uint8))
+    where = packed(np.packbits(changes))
+    return len(data).to_bytes(4) + len(where).to_bytes(4) + where + packed(data.compress(changes))
+
+
+def _unpacked_runs(data: bytes, dtype: type) -> np.ndarray:
+    size, end = int.from_bytes(data[:4]), 8 + int.from_bytes(data[4:8])
+    changes = np.unpackbits(unpacked(data[8:end], np.uint8), count=size).astype(np.intp)
+    changes[0] = 0
+    return unpacked(data[end:], np.uint8).take(changes.cumsum()).view(dtype)
 
-def _paths_by_part(texts: DataFrame, blocks: int, code: np.ndarray, busy: np.ndarray, parts: int) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, column in _block_texts(batches):
-            block = Block.of(column, code, busy)
-            numbers, bounds = hash_ranges(block.paths.heads, parts)
-            packs = _as_columns(block.paths, block.counts().astype(np.uint32), bounds)
-            yield pa.record_batch({"block": np.full_like(numbers, number), "part": numbers, **packs})
 
-    by_block = grouped_by(texts.select("block", "text"), "block", blocks)
-    return by_block.mapInArrow(count, f"block int, part int, {_COUNTED_PATHS}")
+def _split(values: np.ndarray, bounds: np.ndarray, pack: Callable[[np.ndarray], bytes] = packed) -> pa.Array:
+    return pa.array([pack(values[start:end]) for start, end in pairwise(bounds.tolist())], pa.binary())
 
 
-def _as_columns(paths: Paths, counts: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
-    return {name: as_binaries(values, bounds) for name, values in {**paths._asdict(), "counts": counts}.items()}
+def _joined(column: Iterable[pa.Scalar], dtype: type, unpack: Callable[..., np.ndarray] = unpacked) -> np.ndarray:
+    return np.concatenate([np.empty(0, dtype), *(unpack(each.as_py(), dtype) for each in column)])
 
 
-def _paths_of(batches: list[pa.RecordBatch]) -> Paths:
-    return Paths.joined(Paths(*(from_binaries(rows[name], np.uint64) for name in Paths._fields)) for rows in batches)
+def _as_columns(paths: Paths, counts: np.ndarray | None, bounds: np.ndarray) -> dict[str, pa.Array]:
+    sizes, pack = pa.array(np.diff(bounds), pa.int32()), partial(packed_numbers, dtype=np.int64)
+    counted = pa.nulls(len(sizes), pa.binary()) if counts is None else _split(counts, bounds, pack)
+    return {"size": sizes, **{name: _split(each, bounds) for name, each in paths._asdict().items()}, "counts": counted}
 
 
-def _summed(paths: Paths, ranks: np.ndarray, batches: list[pa.RecordBatch], dtype: type) -> np.ndarray:
-    """How often each distinct path occurs in the batches, whose own paths have the first of the ``ranks``."""
-    counts = np.concatenate([from_binaries(rows["counts"], dtype) for rows in batches])
-    return np.bincount(ranks[: len(counts)], counts, len(paths.heads)).astype(np.int64)
+def _paths_of(rows: pa.Table) -> Paths:
+    return Paths(*(_joined(rows[name], np.uint64) for name in Paths._fields))
+
+
+def _counts_of(rows: pa.Table) -> np.ndarray:
+    return _joined(rows["counts"].drop_null(), np.int64, unpacked_numbers)
 
 
 def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each part's rows of the table, and its answers to the bundles that it was counted from."""
     for part, group in batch_groups(batches, "part"):
-        counted = list(group)
-        paths, ranks = _paths_of(counted).distinct()
-        bounds = np.append(np.arange(0, len(paths.heads), _PATHS_PER_ROW), len(paths.heads))
+        paths, counts, answers = _predictions(list(group), leave_out=1)
+        seen = np.flatnonzero(counts > 0)
+        bounds = np.append(np.arange(0, len(seen), _PATHS_PER_ROW), len(seen))
         pieces = np.arange(len(bounds) - 1, dtype=np.int32)
-        packs = _as_columns(paths, _summed(paths, ranks, counted, np.uint32), bounds)
-        yield pa.record_batch({"part": np.full_like(pieces, part), "piece": pieces, **packs})
+        packs = _as_columns(Paths(*(each.take(seen) for each in paths)), counts.take(seen), bounds)
+        table = pa.table({"part": np.full_like(pieces, part), "piece": pieces, **packs})
+        yield from pa.concat_tables([table, pa.table(answers)], promote_options="default").to_batches()
 
 
 def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part, group in batch_groups(batches, "part"):
-        rows = pa.concat_batches(list(group))
-        paths = _paths_of([rows])
-        slots = paths.slots(from_binaries(rows["counts"], np.int64))
+        rows = pa.Table.from_batches(group)
+        paths = _paths_of(rows)
+        slots = paths.slots(_counts_of(rows))
         packs = {"slots": [paths.slot_hashes()[slots.numbers].tobytes()], "counts": [slots.counts.tobytes()]}
         yield pa.record_batch({"part": pa.array([part], pa.int32()), **packs})
 
 
-def _answer(leave_out: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each part's counts come first and are kept; the blocks' questions then pass them, a bounded number at a time."""
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each part's counts come first and are kept; the bundles' questions then pass them, a bounded number at a time."""
     for _, group in batch_groups(batches, "part"):
         counted, asked, waiting = [], [], 0
         for rows in group:
-            if (split := rows["block"].null_count) or not counted:
+            if split := rows["bundle"].null_count:
                 counted.append(rows[:split])
             if split < len(rows):
                 asked.append(rows[split:])
-                waiting += _row_bounds(asked[-1])[-1]
+                waiting += asked[-1]["size"].to_numpy().sum()
             if waiting >= _ANSWERED_AT_ONCE:
-                yield from _predictions(counted, asked, leave_out)
+                yield _predictions(counted + asked)[-1]
                 asked, waiting = [], 0
         if asked:
-            yield from _predictions(counted, asked, leave_out)
-
-
-def _predictions(
-    counted: list[pa.RecordBatch], asked: list[pa.RecordBatch], leave_out: int
-) -> Iterator[pa.RecordBatch]:
-    """Predict each distinct slot once, and give every asking row those of its paths."""
-    paths, ranks = _paths_of(counted + asked).distinct()
-    predictors = predict_paths(paths, _summed(paths, ranks, counted, np.int64), leave_out)
-    numbers, edges = paths.slot_numbers(), bounds_of([_row_bounds(rows)[-1] for rows in counted + asked])
-    for rows, own_ranks in zip(asked, np.split(ranks, edges[1:-1])[len(counted) :]):
-        own, bounds = _paths_of([rows]), _row_bounds(rows)
-        shared = own.shared()
-        shared[bounds[:-1]] = 0
-        sizes = own.sizes() - shared
-        slots, ends = numbers.take(ranges(PATH_NIBBLES * own_ranks + shared, sizes)), bounds_of(sizes)[bounds]
-        packs = {name: as_binaries(values.take(slots), ends) for name, values in predictors._asdict().items()}
-        yield pa.record_batch({"block": rows["block"], "part": rows["part"], **packs})
-
-
-def _row_bounds(rows: pa.RecordBatch) -> np.ndarray:
-    return bounds_of(pc.binary_length(rows["heads"]).to_numpy() // 8)
+            yield _predictions(counted + asked)[-1]
+
+
+def _predictions(batches: list[pa.RecordBatch], leave_out: int = 0) -> tuple[Paths, np.ndarray, pa.RecordBatch]:
+    """The rows' distinct paths, their summed counts, and an answer to each row of a bundle. The table's come first."""
+    rows = pa.Table.from_batches(batches)
+    given, their_counts, asked = _paths_of(rows), _counts_of(rows), rows[rows["bundle"].null_count :]
+    paths, ranks = given.distinct()
+    counts = np.bincount(ranks[: len(their_counts)], their_counts, len(paths.heads)).astype(np.int64)
+    predictors = predict_paths(paths, counts, leave_out)
+
+    bounds = bounds_of(asked["size"].to_numpy())
+    own = Paths(*(each[-bounds[-1] :] for each in given))
+    shared = own.shared()
+    shared[bounds[:-1]] = 0
+    sizes = own.sizes() - shared
+    cells, ends = spans(PATH_NIBBLES * ranks[-bounds[-1] :].astype(np.int64) + shared, sizes), bounds_of(sizes)[bounds]
+    logits, confidence = (values.take(cells) for values in predictors)
+    packs = {"logits": _split(logits, ends, _packed_runs), "confidence": _split(confidence, ends)}
+    keys = {name: asked[name].combine_chunks() for name in ("part", "bundle")}
+    return paths, counts, pa.record_batch({**keys, **packs})

@@ -83,6 +83,23 @@ def temporary_steps(spark: SparkSession) -> Iterator[Store]:
         yield lambda frame, purpose: _written(frame, f"{folder}/{purpose}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def stored_in_waves(frame: DataFrame, wave: Column, waves: int) -> Iterator[Iterator[DataFrame]]:
+    """Store rows and hand them out by ``wave``, a number below ``waves``. Taking a wave removes the one before it."""
+    spark, rows = frame.sparkSession, frame.withColumn("wave", wave.cast("int"))
+    with Location(spark, new_workspace(spark, "waves")).staging_by_wave() as (folder, free):
+        with step_settings(spark):
+            rows.write.partitionBy("wave").parquet(str(folder))
+        written = spark.read.schema(rows.schema).parquet(str(folder))
+
+        def in_turn() -> Iterator[DataFrame]:
+            for number in range(waves):
+                yield written.where(F.col("wave") == number).drop("wave")
+                free(number)
+
+        yield in_turn()
+
+
 def shuffle_partitions(frame: DataFrame) -> int:
     """The session's number of shuffle partitions. Naming it keeps Spark from merging small but costly ones."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

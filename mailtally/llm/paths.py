@@ -3,6 +3,7 @@
 Within a word, a context and its nibble make the next context. A *path* therefore stands for up to 15 slots: its
 ``head`` is the hash of the first context, and its ``tail`` has the nibbles from the top down and their number in
 the lowest four bits. Sorted paths that begin alike share those slots, which are numbered path by path.
+A head's lowest bit tells whether its context is of a kind that selects the mixer's weights.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -13,9 +14,7 @@ import numpy as np
 from mailtally.llm.arrays import GOLDEN, bounds_of, mix, ranges, run_starts
 
 PATH_NIBBLES = 15
-_NIBBLE_UNITS = 16 ** np.arange(16, dtype=np.uint64)
 _TOP_NIBBLES = np.array([2**64 - 16 ** (16 - size) for size in range(16)], np.uint64)
-_MAX_SINGLE_STEPS = 64
 
 
 class Slots(NamedTuple):
@@ -27,6 +26,15 @@ class Slots(NamedTuple):
     counts: np.ndarray
 
 
+class Forks(NamedTuple):
+    """Ascending ``slots`` at one depth and their ``counts``, the ``paths`` through them, and ``which`` each takes."""
+
+    slots: np.ndarray
+    counts: np.ndarray
+    paths: np.ndarray
+    which: np.ndarray
+
+
 class Paths(NamedTuple):
     """Some paths. No tail is the beginning of a longer one with the same head."""
 
@@ -40,37 +48,50 @@ class Paths(NamedTuple):
 
     def distinct(self) -> tuple["Paths", np.ndarray]:
         """The distinct paths in ascending order, and the rank of each given one among them."""
-        # Sorting digits that carry their position is several times faster than ``np.lexsort``.
-        order, positions = np.arange(len(self.heads)), np.arange(len(self.heads), dtype=np.uint64)
-        bits = len(order).bit_length()
-        for low in range(4, 128, 64 - bits):
-            digits = self.tails >> low | self.heads << 64 - low if low < 64 else self.heads >> low - 64
-            keys = digits.take(order) << bits | positions
-            keys.sort()
-            order = order.take((keys & (1 << bits) - 1).view(np.int64))
+        runs = np.flatnonzero(run_starts(self.heads))
+        by_head = np.argsort(self.heads.take(runs))
+        order = spans(runs.take(by_head), np.diff(runs, append=len(self.heads)).take(by_head))
         heads, tails = self.heads.take(order), self.tails.take(order)
-        first, ranks = run_starts(heads) | run_starts(tails), np.empty(len(order), np.intp)
-        ranks[order] = np.cumsum(first) - 1
-        return Paths(heads[first], tails[first]), ranks
+        first = run_starts(heads)
+        _sort_groups(tails, order, first)
+        first |= run_starts(tails)
+        ranks, kept = np.empty(len(order), np.int32), np.flatnonzero(first)
+        ranks[order] = np.cumsum(first, dtype=np.int32) - 1
+        return Paths(heads.take(kept), tails.take(kept)), ranks
 
     def sizes(self) -> np.ndarray:
         """How many nibbles each path has."""
-        return (self.tails & 15).astype(np.int8)
+        return self.tails.astype(np.int8) & 15
 
     def shared(self) -> np.ndarray:
         """How many slots each path shares with the one before it."""
-        alike = 16 - np.searchsorted(_NIBBLE_UNITS, self.tails ^ np.roll(self.tails, 1), "right").astype(np.int8)
-        return alike * ~run_starts(self.heads)
+        unlike = self.tails ^ np.roll(self.tails, 1)
+        # Without the bit below each set one, no number is rounded up to the next power of two.
+        bits = np.frexp((unlike & ~(unlike >> 1)).astype(np.float32))[1].astype(np.int8)
+        return (64 - bits >> 2) * ~run_starts(self.heads)
 
     def slot_numbers(self) -> np.ndarray:
-        """For distinct, ascending paths: the slot of nibble ``n`` of path ``p``, at ``PATH_NIBBLES * p + n``."""
-        shared = self.shared()
-        firsts = (bounds_of(self.sizes() - shared)[:-1] - shared).astype(np.int32)
-        numbers = np.empty((PATH_NIBBLES, len(firsts)), np.int32)
-        for depth, row in enumerate(numbers):
-            is_own = shared <= depth
-            np.add(firsts if is_own.all() else firsts[is_own].take(np.cumsum(is_own) - 1), depth, out=row)
-        return numbers.T.ravel()
+        """For distinct, ascending paths: the slot of every nibble, path by path."""
+        shared, sizes = self.shared(), self.sizes()
+        firsts, starts = (bounds_of(sizes - shared)[:-1] - shared).astype(np.int32), bounds_of(sizes)
+        numbers, at = spans(firsts, sizes, np.int32), np.flatnonzero(shared)
+        for depth in range(shared.max(initial=0)):
+            owners = np.maximum.accumulate((at - 1) * (np.diff(at, prepend=-1) > 1))
+            numbers[depth:][starts.take(at)] = firsts.take(owners) + depth
+            at = at.compress(shared.take(at) > depth + 1)
+        return numbers
+
+    def forks(self, counts: np.ndarray) -> Iterator[Forks]:
+        """Depth by depth, the slots of those contexts that several of the distinct, ascending paths go through."""
+        parted, before = self.shared() - run_starts(self.heads), bounds_of(counts)
+        reach, at = np.maximum(parted, np.roll(parted, -1)), np.arange(len(parted))
+        for depth in range(reach.max(initial=-1) + 1):
+            at = at.compress(reach.take(at) >= depth)
+            is_new = parted.take(at) <= depth
+            starts, ends = at.compress(is_new), at.compress(np.roll(is_new, -1)) + 1
+            contexts = np.cumsum(parted.take(starts) < depth, dtype=np.uint64)
+            slots = contexts << 4 | self.tails.take(starts) >> 60 - 4 * depth & 15
+            yield Forks(slots, before.take(ends) - before.take(starts), at, np.cumsum(is_new) - 1)
 
     def slots(self, counts: np.ndarray) -> Slots:
         """The slots of distinct, ascending paths that occur ``counts`` times, those of a context side by side."""
@@ -98,7 +119,29 @@ class Stretches(NamedTuple):
 
     paths: Paths
     starts: np.ndarray
-    which: np.ndarray
+    which: np.ndarray | slice
+
+
+def spans(starts: np.ndarray, sizes: np.ndarray, dtype: type = np.int64) -> np.ndarray:
+    """The same as ``ranges``, by a running sum, which is faster for many short ones."""
+    if not sizes.all():
+        filled = np.flatnonzero(sizes > 0)
+        starts, sizes = starts.take(filled), sizes.take(filled)
+    bounds = bounds_of(sizes)
+    moves = np.ones(bounds[-1], dtype)
+    moves[:1], moves[bounds[1:-1]] = starts[:1], starts[1:] - starts[:-1] - sizes[:-1] + 1
+    return np.cumsum(moves, dtype=dtype, out=moves)
+
+
+def ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct 64-bit keys in ascending order, and the rank of each given one among them."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 64:
+        return np.unique(keys, return_inverse=True)
+    ordered, order = _sorted_with_order(keys, bits)
+    first, ranks = run_starts(ordered), np.empty(len(keys), np.int32)
+    ranks[order] = np.cumsum(first, dtype=np.int32) - 1
+    return ordered.compress(first), ranks
 
 
 def first_nibbles(cells: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -122,33 +165,48 @@ def one_of_each(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.append(chosen, lost.take(more)), which
 
 
-def word_stretches(
-    cells: np.ndarray, heads: np.ndarray, starts: np.ndarray, ends: np.ndarray, busy: Callable[[np.ndarray], np.ndarray]
-) -> Iterator[Stretches]:
-    """Cut words, each in the context ``heads``, into paths. ``cells`` has 16 nibbles from every second position.
+def word_stretches(paths: Paths, starts: np.ndarray, busy: Callable[[np.ndarray], np.ndarray]) -> Iterator[Stretches]:
+    """Cut paths that begin at ``starts`` in a stream of nibbles. The given arrays are used up.
 
     ``busy`` finds the heads that many words have. Their paths have one nibble, so that no head has many paths.
     """
-
-    def tails_at(at: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        return first_nibbles(cells[at >> 1].astype(np.uint64) << (4 * (at & 1)).view(np.uint64), sizes)
-
-    heads, starts, words = heads.copy(), starts.copy(), np.arange(len(heads))
-    for _ in range(_MAX_SINGLE_STEPS):
-        if not len(words := words.take(busy(heads.take(words)))):
-            break
-        own, at = heads.take(words), starts.take(words)
-        tails = tails_at(at, np.ones_like(at))
-        following = mix(own + tails)
-        chosen, which = one_of_each(following)
-        yield Stretches(Paths(own.take(chosen), tails.take(chosen)), at, which)
-        heads[words], starts[words] = following, at + 1
-        words = words[at + 1 < ends.take(words)]
-
-    pieces = -((starts - ends) // PATH_NIBBLES)
-    words, numbers = np.repeat(np.arange(len(heads)), pieces), ranges(0, pieces)
-    at, which = starts.take(words) + PATH_NIBBLES * numbers, np.arange(len(words))
-    tails = tails_at(at, np.minimum(ends.take(words) - at, PATH_NIBBLES))
-    terms = mix(mix(tails) + numbers.view(np.uint64))
-    sums = np.cumsum(terms) - terms
-    yield Stretches(Paths(heads.take(words) + sums - sums.take(which - numbers), tails), at, which)
+    (heads, tails), cut = paths, busy(paths.heads)
+    while len(cut := cut.compress(tails.take(cut) & 15 > 1)):
+        own, whole, at = heads.take(cut), tails.take(cut), starts.take(cut)
+        firsts = whole & _TOP_NIBBLES[1] | 1
+        is_new = run_starts(own) | run_starts(firsts)
+        found, which = Paths(own[is_new], firsts[is_new]), np.cumsum(is_new) - 1
+        yield Stretches(found, at, which)
+        following = (mix(found.heads + found.tails) << 1 | found.heads & 1).take(which)
+        heads[cut], tails[cut], starts[cut] = following, whole >> 4 << 8 | (whole & 15) - 1, at + 1
+        cut = cut.take(busy(following))
+    yield Stretches(paths, starts, slice(None))
+
+
+def _sorted_with_order(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sort keys that have ``bits`` to spare for their position, which is several times faster than ``np.argsort``."""
+    keys = keys << bits
+    keys |= np.arange(len(keys), dtype=np.uint64)
+    keys.sort()
+    order = (keys & (1 << bits) - 1).view(np.int64)
+    keys >>= bits
+    return keys, order
+
+
+def _sort_groups(tails: np.ndarray, order: np.ndarray, first: np.ndarray, alike: int = 0) -> None:
+    """Sort, in place and along with ``order``, each group of tails whose top ``alike`` bits are equal."""
+    falls = np.append(False, tails[1:] < tails[:-1]) & ~first
+    if not falls.any():
+        return
+    starts = np.flatnonzero(first)
+    unsorted = np.flatnonzero(np.logical_or.reduceat(falls, starts))
+    sizes = np.diff(starts, append=len(tails)).take(unsorted)
+    at = spans(starts.take(unsorted), sizes)
+    bits = len(at).bit_length()
+    digit = 64 - bits - len(sizes).bit_length()
+    groups = np.repeat(np.arange(len(sizes), dtype=np.uint64) << digit, sizes)
+    keys, moved = _sorted_with_order(groups | tails.take(at) << alike >> 64 - digit, bits)
+    moved = at.take(moved)
+    their_tails, their_order = tails.take(moved), order.take(moved)
+    _sort_groups(their_tails, their_order, run_starts(keys), alike + digit)
+    tails[at], order[at] = their_tails, their_order

@@ -2,7 +2,7 @@
 
 import copy
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,6 +71,13 @@ class Location:
         finally:
             self._system.delete(folder._path, True)
 
+    @contextmanager
+    def staging_by_wave(self) -> Iterator[tuple["Location", Callable[[int], bool]]]:
+        """A place in a new ``staging`` folder for rows partitioned by ``wave``, and a function that frees one early."""
+        with self.staging() as folder:
+            rows = folder / "rows"
+            yield rows, lambda wave: self._system.delete((rows / f"wave={wave:d}")._path, True)
+
 
 def source_file_name(scan: DataFrame) -> Column:
     """The name of the file that each row of a scan came from."""

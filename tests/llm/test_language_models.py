@@ -166,3 +166,16 @@ def test_training_on_odd_rows_or_none(spark):
     # With no byte more frequent than another, a line feed has one nibble, a space two and an "x" three.
     assert rows_of(untrained.where("doc_id <= 903"), "bits_per_byte") == [(4,), (4,), (4,), (8,)]
     assert unigram_scores(nothing, odd).collect() == []
+
+
+def test_many_bundles_make_a_compact_table_and_find_their_own_counts(spark):
+    texts = [prose(n, 200) for n in range(200)]
+    docs = documents(spark, list(enumerate(texts)))
+    fitted = fit_context_model(docs, ContextSettings(shard_bytes=100_000, block_bytes=2_000, part_slots=100_000))
+    assert fitted.table.paths.toArrow().nbytes < 4 * len(from_binaries(fitted.table.rows.toArrow()["counts"], np.int64))
+
+    column = pa.array(texts, pa.binary())
+    slots, counts = count_slots(column, fitted.code)
+    predictors = SlotCounts(slots, counts).predict(slots)
+    bits, sizes = code_lengths(column, fitted.code, predictors, fitted.weights, fitted.costs)
+    assert rows_of(fitted.score(docs), "doc_id", "bits_per_byte") == list(enumerate(bits / sizes))
