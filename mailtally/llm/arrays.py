@@ -1,6 +1,6 @@
 """Small NumPy and Arrow helpers for the code that runs inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -140,6 +140,30 @@ def unpacked_numbers(data: bytes, dtype: type) -> np.ndarray:
     return np.column_stack(unpacked(data, np.uint8).reshape(np.dtype(dtype).itemsize, -1)).view(dtype).ravel()
 
 
+def release_memory() -> None:
+    """Give what is free in Arrow's present allocator back to the system. A worker would keep it beyond its task."""
+    pa.default_memory_pool().release_unused()
+
+
+def returning_memory(function: Callable) -> Callable:
+    """Have Arrow allocate where NumPy does during each call, and release what is free afterwards.
+
+    Arrow's own allocator holds on to freed memory, which NumPy cannot use.
+    """
+
+    def call(*arguments: object) -> object:
+        release_memory()
+        usual = pa.default_memory_pool()
+        pa.set_memory_pool(pa.system_memory_pool())
+        try:
+            return function(*arguments)
+        finally:
+            release_memory()
+            pa.set_memory_pool(usual)
+
+    return call
+
+
 class HashIndex:
     """Finds well-mixed 64-bit hashes among sorted keys. A table of flags rules out most misses at once."""
 

@@ -7,6 +7,7 @@ point, so a text's score does not depend on its neighbours.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from copy import copy
 from functools import cached_property
 from itertools import pairwise, product
 from typing import NamedTuple
@@ -14,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from mailtally.llm.arrays import HashIndex, bounds_of, group_sums, mix, run_starts
+from mailtally.llm.arrays import HashIndex, bounds_of, group_sums, mix, release_memory, run_starts, slices
 from mailtally.llm.paths import PATH_NIBBLES, Paths, first_nibbles, one_of_each, ranked, spans, word_stretches
 from mailtally.llm.training import sigmoid
 from mailtally.llm.vocabulary import NO_NIBBLE, Tokens, Vocabulary, code_sizes
@@ -58,14 +59,12 @@ Inputs = Iterator[tuple[int, np.ndarray]]
 class Layout(NamedTuple):
     """The nibbles of a block's distinct pieces and pairs of tokens.
 
-    Those of pieces have ``slots`` in all contexts but the last, ``places`` in the word and ``levels`` in the byte.
-    Those of pairs have the last context's slots.
+    Those of ``pieces`` have a row each: their slots in all contexts but the last, and then four times their place in
+    the word plus their level in the byte. Those of ``pairs`` have the last context's slots.
     """
 
-    slots: list[np.ndarray]
-    places: np.ndarray
-    levels: np.ndarray
-    pair_slots: np.ndarray
+    pieces: np.ndarray
+    pairs: np.ndarray
 
 
 class Step(NamedTuple):
@@ -78,8 +77,8 @@ class Step(NamedTuple):
     @property
     def slots(self) -> np.ndarray:
         """The step spelled out: a row of slots per context, with all first nibbles of bytes before the later ones."""
-        rows = [*(each.take(self.in_pieces) for each in self.layout.slots), self.layout.pair_slots.take(self.in_pairs)]
-        return np.stack(rows)[:, np.argsort(self.layout.levels.take(self.in_pieces), kind="stable")]
+        *rows, places = self.layout.pieces.take(self.in_pieces, axis=0).T
+        return np.stack([*rows, self.layout.pairs.take(self.in_pairs)])[:, np.argsort(places & 3, kind="stable")]
 
 
 class Predictors(NamedTuple):
@@ -88,27 +87,34 @@ class Predictors(NamedTuple):
     logits: np.ndarray
     confidence: np.ndarray
 
-    def of_pieces(self, layout: Layout) -> Iterator[tuple[slice, np.ndarray, list[np.ndarray]]]:
-        """The pieces' nibbles, some at a time, with their gates and their logits in all contexts but the last."""
-        for start in range(0, len(layout.places), _WORKED_AT_ONCE):
-            part = slice(start, start + _WORKED_AT_ONCE)
-            gates = layout.places[part]
+    def fill(self, block: "Block") -> "Predicted":
+        """Overwrite the slots in the block's layout with their logits, and the places with gates."""
+        pieces, pairs = block.layout
+        for part in _parts(len(pieces)):
+            *slots, places = pieces[part].T
+            gates = places >> 2
             for context in _GATING_CONTEXTS:
-                gates = 4 * gates + self.confidence.take(layout.slots[context][part])
-            yield part, gates, [self.logits.take(slots[part]) for slots in layout.slots]
+                gates = 4 * gates + self.confidence.take(slots[context])
+            # Third nibbles come last in their gate.
+            places[:] = 2 * gates + (places >> 1 & 1)
+            for each in slots:
+                each[:] = self.logits.take(each)
+        for part in _parts(len(pairs)):
+            pairs[part] = self.logits.take(pairs[part])
+        return Predicted(block)
 
-    def inputs(self, block: "Block", sections: Sequence[int] = ()) -> Iterator[Inputs]:
+
+class Predicted(NamedTuple):
+    """A block whose layout holds logits. A piece's row ends in twice its gate, plus one for a byte's third nibble."""
+
+    block: "Block"
+
+    def inputs(self, sections: Sequence[int] = ()) -> Iterator[Inputs]:
         """For each of the block's ``steps``, and each gate in it: a row of logits per context, a column per bit."""
-        pieces = np.empty((len(block.layout.places), CONTEXTS), np.int32)
-        for part, gates, logits in self.of_pieces(block.layout):
-            # The last column holds a sort key until a step fills it. Third nibbles come last in their gate.
-            keys = 2 * gates.astype(np.int32) + (block.layout.levels[part] >> 1)
-            np.stack([*logits, keys << _STEP_BITS], axis=1, out=pieces[part])
-
-        for step in block.steps(sections):
-            rows = pieces.take(step.in_pieces, axis=0)
-            keys = rows[:, -1] + np.arange(len(rows), dtype=np.int32)
-            rows[:, -1] = self.logits.take(block.layout.pair_slots.take(step.in_pairs))
+        for step in self.block.steps(sections):
+            rows = step.layout.pieces.take(step.in_pieces, axis=0)
+            keys = (rows[:, -1] << _STEP_BITS) + np.arange(len(rows), dtype=np.int32)
+            rows[:, -1] = step.layout.pairs.take(step.in_pairs)
             keys.sort()
             edges = np.searchsorted(keys, 2 * np.arange(GATES + 1, dtype=np.int32) << _STEP_BITS)
             yield _by_gate(rows, (keys & (1 << _STEP_BITS) - 1).astype(np.intp), edges)
@@ -158,15 +164,17 @@ class Block:
     """
 
     def __init__(self, tokens: Tokens, code: np.ndarray, busy: Callable[[np.ndarray], np.ndarray]):
-        self._words, self._ids = Vocabulary(tokens.vocabulary, code), tokens.ids.astype(np.intp)
+        self._words, self._ids = Vocabulary(tokens.vocabulary, code), tokens.ids
         self._gram_of_byte, grams = _gram_paths(self._find_pieces(), code)
-        stretches = list(word_stretches(*self._find_pairs(), busy))
+        found, starts, which = zip(*word_stretches(*self._find_pairs(), busy))
 
-        found = [paths for paths, _ in grams] + [each.paths for each in stretches]
-        self.paths, ranks = Paths.joined(found).distinct()
-        ranks = iter(np.split(ranks, bounds_of([len(each.heads) for each in found])[1:-1]))
-        self._paths_of_gram = [next(ranks)[which] for _, which in grams]
-        self._stretches = [(each.starts, next(ranks)[each.which]) for each in stretches]
+        found = [*(paths for paths, _ in grams), *found]
+        cuts, found = bounds_of([len(each.heads) for each in found])[1:-1], Paths.joined(found)
+        release_memory()
+        self.paths, ranks = found.distinct()
+        ranks = iter(np.split(ranks, cuts))
+        self._paths_of_gram = [next(ranks)[each] for _, each in grams]
+        self._stretches = [(at, next(ranks)[each]) for at, each in zip(starts, which)]
 
     @classmethod
     def of(cls, texts: pa.Array | Tokens, code: np.ndarray, busy: np.ndarray) -> "Block":
@@ -174,19 +182,28 @@ class Block:
         index = HashIndex(busy)
         return cls(tokens_of(texts, code), code, lambda heads: index.find(heads)[0])
 
+    def without_paths(self) -> "Block":
+        """Make the ``layout`` and drop the paths, so that predictions can take their room. It cannot count then."""
+        self.layout = self._lay_out()
+        return self
+
     def counts(self) -> np.ndarray:
         """How often each path occurs. That is never for a byte after a space if its word only ever begins a text."""
         words, openings = np.bincount(self._ids), np.bincount(self._opening_of_token)
         starts, of_bytes = bounds_of(self._piece_lengths), np.repeat(np.append(words, openings), self._piece_lengths)
         longer = np.flatnonzero(self._piece_lengths[len(words) :] > _OPENING_BYTES)
         np.subtract.at(of_bytes, starts.take(self._opened.take(longer)), openings.take(longer))
-        grams, size = np.bincount(self._gram_of_byte, of_bytes), len(self.paths.heads)
+        grams, counts = np.bincount(self._gram_of_byte, of_bytes), np.zeros(len(self.paths.heads), np.int64)
+        for paths in self._paths_of_gram:
+            np.add.at(counts, paths, grams.astype(np.int64))
+        del of_bytes
+        release_memory()
 
         spelled = np.append(words, np.bincount(self._pair_of_token)).astype(np.int32)
         of_nibbles = np.repeat(spelled, np.append(self._words.sizes, np.diff(self._pair_bounds)))
-        paths = [*self._paths_of_gram, *(paths for _, paths in self._stretches)]
-        counts = [*[grams] * len(ORDERS), *(of_nibbles[starts] for starts, _ in self._stretches)]
-        return np.bincount(np.concatenate(paths), np.concatenate(counts), size).astype(np.int64)
+        for starts, paths in self._some_stretches():
+            np.add.at(counts, paths, of_nibbles.take(starts).astype(np.int64))
+        return counts
 
     def text_sizes(self) -> np.ndarray:
         """The number of bytes of each text."""
@@ -194,40 +211,20 @@ class Block:
 
     def text_sums(self, values: Callable[[Step], np.ndarray]) -> np.ndarray:
         """Each text's sum of the four ``values`` of every nibble. Most tokens with equal contexts are valued once."""
-        chosen, which = np.empty(len(self._pair_bounds) - 1, np.intp), self._pair_of_token.astype(np.intp)
-        chosen[which] = np.arange(len(which))
-        others = np.flatnonzero(self._opening_of_token.take(chosen).take(which) != self._opening_of_token)
+        chosen, which = np.empty(len(self._pair_bounds) - 1, np.int32), self._pair_of_token.astype(np.int32)
+        chosen[which] = np.arange(len(which), dtype=np.int32)
+        others = np.flatnonzero(self._opening_of_token[chosen][which] != self._opening_of_token).astype(np.int32)
         which[others], chosen = len(chosen) + np.arange(len(others)), np.append(chosen, others)
-        sums = []
-        for tokens in np.array_split(chosen, len(chosen) // _TOKENS_AT_ONCE + 1):
-            in_pieces, in_pairs, sizes = self._nibbles(tokens)
-            sums.append(group_sums(values(Step(self.layout, in_pieces, in_pairs)), 4 * bounds_of(sizes)))
-        return self._by_text(np.concatenate(sums).take(which))
+        sums = np.empty(len(chosen), np.int64)
+        for part in _parts(len(chosen), _TOKENS_AT_ONCE):
+            in_pieces, in_pairs, sizes = self._nibbles(chosen[part].astype(np.intp))
+            sums[part] = group_sums(values(Step(self.layout, in_pieces, in_pairs)), 4 * bounds_of(sizes))
+        return self._by_text(sums[which])
 
     @cached_property
     def layout(self) -> Layout:
         """The numbers of the slots of all distinct pieces and pairs."""
-        words, numbers, sizes = self._words, self.paths.slot_numbers(), self.paths.sizes()
-        firsts, moves = bounds_of(sizes).astype(np.int32), np.ones(self._pair_bounds[-1] + 1, np.int32)
-        for starts, paths in self._stretches:
-            before, size = firsts.take(paths) - 1, sizes.take(paths)
-            np.add.at(moves, starts, before)
-            np.subtract.at(moves, starts + size, before + size)
-        # The running sum tells where each nibble stands among those of the paths; its slot then takes that place.
-        spelled = np.cumsum(moves, dtype=np.int32, out=moves)[:-1]
-        for some in np.array_split(spelled, len(spelled) // _WORKED_AT_ONCE + 1):
-            some[:] = numbers.take(some)
-
-        widths = words.widths.take(spans(self._piece_starts, self._piece_lengths))
-        gram_sizes = sizes[self._paths_of_gram[0]]
-        in_grams = spans(bounds_of(gram_sizes).astype(np.int32).take(self._gram_of_byte), widths)
-        slots = [numbers.take(spans(firsts[paths], gram_sizes)).take(in_grams) for paths in self._paths_of_gram]
-
-        levels = spans(np.zeros(len(words.widths), np.int8), words.widths, np.int8).view(np.uint8)
-        depths = _DEPTHS.take(spans(np.zeros_like(words.lengths), words.lengths), mode="clip")
-        places = 2 * np.repeat(depths, words.widths) + (levels > 0)
-        in_words = spans(words.offsets.take(self._piece_starts), np.diff(self._piece_bounds))
-        return Layout([*slots, spelled.take(in_words)], places.take(in_words), levels.take(in_words), spelled)
+        return copy(self)._lay_out()
 
     def steps(self, sections: Sequence[int] = ()) -> Iterator[Step]:
         """All nibbles, a step at a time. ``sections`` are numbers of texts that share no step with the other texts."""
@@ -245,12 +242,55 @@ class Block:
                 kept = slice(early, len(in_pairs) - late)
                 yield Step(self.layout, in_pieces[kept], in_pairs[kept])
 
+    def _lay_out(self) -> Layout:
+        """Make the layout, and drop each thing that it is made from as soon as that has been read."""
+        words, (grams, of_grams, spelled) = self._words, self._find_slots()
+        release_memory()
+        levels = spans(np.zeros(len(words.widths), np.int8), words.widths, np.int8).view(np.uint8)
+        depths = _DEPTHS.take(spans(np.zeros_like(words.lengths), words.lengths), mode="clip")
+        places = 4 * (2 * np.repeat(depths, words.widths) + (levels > 0)) + levels
+
+        edges, bounds = bounds_of(self._piece_lengths), self._piece_bounds
+        pieces = np.empty((bounds[-1], CONTEXTS), np.int32)
+        for part in slices(self._piece_lengths, _WORKED_AT_ONCE):
+            starts, nibbles = self._piece_starts[part], slice(bounds[part.start], bounds[part.stop])
+            widths = words.widths.take(spans(starts, self._piece_lengths[part]))
+            in_grams = spans(grams.take(self._gram_of_byte[edges[part.start] : edges[part.stop]]), widths)
+            in_words = spans(words.offsets.take(starts), bounds[1:][part] - bounds[part])
+            columns = [*(each.take(in_grams) for each in of_grams), spelled.take(in_words), places.take(in_words)]
+            np.stack(columns, axis=1, out=pieces[nibbles])
+        del self._gram_of_byte
+        return Layout(pieces, spelled)
+
+    def _find_slots(self) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+        """The bounds of the distinct grams' nibbles, their slots at each order, and those of tokens and pairs."""
+        numbers, sizes = self.paths.slot_numbers(), self.paths.sizes()
+        firsts, gram_sizes = bounds_of(sizes).astype(np.int32), sizes[self._paths_of_gram[0]]
+        of_grams = [numbers.take(spans(firsts[paths], gram_sizes)) for paths in self._paths_of_gram]
+        del self.paths, self._paths_of_gram
+        release_memory()
+        moves = np.ones(self._pair_bounds[-1] + 1, np.int32)
+        for starts, paths in self._some_stretches():
+            before, size = firsts.take(paths) - 1, sizes.take(paths)
+            np.add.at(moves, starts, before)
+            np.subtract.at(moves, starts + size, before + size)
+        # The running sum tells where each nibble stands among those of the paths; its slot then takes that place.
+        spelled = np.cumsum(moves, dtype=np.int32, out=moves)[:-1]
+        for part in _parts(len(spelled)):
+            spelled[part] = numbers.take(spelled[part])
+        del self._stretches
+        return bounds_of(gram_sizes), of_grams, spelled
+
+    def _some_stretches(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The starts and paths of all stretches, some at a time."""
+        return ((starts[part], paths[part]) for starts, paths in self._stretches for part in _parts(len(starts)))
+
     def _by_text(self, of_tokens: np.ndarray) -> np.ndarray:
         return group_sums(of_tokens, np.append(0, np.flatnonzero(self._ids == self._ids[-1]) + 1))
 
     def _nibbles(self, part: slice | np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where the nibbles of some tokens stand among those of the pieces and of the pairs, and how many each has."""
-        ids, openings = self._ids[part], self._opening_of_token[part] + len(self._words)
+        ids, openings = self._ids[part].astype(np.intp), self._opening_of_token[part] + np.intp(len(self._words))
         whole, (starts, sizes) = self._words.sizes.take(ids), np.empty((2, len(ids), 2), np.int32)
         starts[:, 0] = self._piece_bounds.take(openings)
         sizes[:, 0] = self._piece_bounds[1:].take(openings) - starts[:, 0]
@@ -264,7 +304,8 @@ class Block:
         words, around = self._words, self._words.around_starts(self._ids)
         # No space stands before a text's first word, so its opening has one byte more.
         around -= (around & 255) * (around >= 2**32)
-        chosen, self._opening_of_token = one_of_each(around)
+        chosen, which = one_of_each(around)
+        self._opening_of_token = which.astype(np.int32)
         around, self._opened = around.take(chosen), self._ids.take(chosen)
         openings = np.minimum(words.lengths.take(self._opened), _OPENING_BYTES + (around < 2**32))
         rests = np.maximum(words.lengths - _OPENING_BYTES, 0)
@@ -279,7 +320,8 @@ class Block:
     def _find_pairs(self) -> tuple[Paths, np.ndarray]:
         """Lay out the tokens alone and then after each token that they follow. Return their paths and starts."""
         words, bits = self._words, len(self._words).bit_length()
-        pairs, self._pair_of_token = ranked((np.roll(self._ids, 1) << bits | self._ids).view(np.uint64))
+        pairs = np.roll(self._ids, 1).astype(np.int64) << bits | self._ids
+        pairs, self._pair_of_token = ranked(pairs.view(np.uint64))
         before, own = pairs.view(np.int64) >> bits, pairs.view(np.int64) & (1 << bits) - 1
         self._pair_bounds = (bounds_of(words.sizes.take(own)) + words.bounds[-1]).astype(np.int32)
         alone, paired = _heads(np.zeros(len(words), np.uint64), CONTEXTS - 2), _heads(words.hashes(), CONTEXTS - 1)
@@ -384,7 +426,12 @@ def code_lengths(
 
     ``predictors`` are those of the slots that ``count_slots`` gives for these texts and ``busy`` heads.
     """
-    block = Block.of(texts, code, busy)
+    return block_lengths(predictors.fill(Block.of(texts, code, busy)), weights, costs)
+
+
+def block_lengths(predicted: Predicted, weights: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """The ``code_lengths`` of a block's texts. Its layout is used up."""
+    block = predicted.block
     # A whole number holds a bit's gate, its level and the fraction of a level. It is summed ahead for each piece.
     level_bits, fraction_bits = LEVELS.bit_length(), _WEIGHT_UNIT.bit_length() - 1
     costs = np.pad(costs, [(0, 0), (0, 2**level_bits - LEVELS)]).astype(np.int32).ravel()
@@ -394,14 +441,15 @@ def code_lengths(
     def weighed(context: int, gates: np.ndarray, logits: np.ndarray) -> np.ndarray:
         return weights[context].take(gates, axis=0) * logits.view(np.int8).astype(np.int32).reshape(-1, 4)
 
-    pieces = np.empty((len(block.layout.places), 4), np.int32)
-    for part, gates, logits in predictors.of_pieces(block.layout):
+    pieces = block.layout.pieces
+    for part in _parts(len(pieces)):
+        logits, gates = pieces[part, :-1].T.copy(), (pieces[part, -1] >> 1).astype(np.intp)
         terms = (weighed(context, gates, each) for context, each in enumerate(logits))
         pieces[part] = sum(terms, (centres << fraction_bits).take(gates, axis=0))
 
     def bit_costs(step: Step) -> np.ndarray:
-        mixed, slots = pieces.take(step.in_pieces, axis=0), step.layout.pair_slots.take(step.in_pairs)
-        mixed += weighed(-1, mixed[:, 0] >> level_bits + fraction_bits, predictors.logits.take(slots))
+        mixed, logits = pieces.take(step.in_pieces, axis=0), step.layout.pairs.take(step.in_pairs)
+        mixed += weighed(-1, mixed[:, 0] >> level_bits + fraction_bits, logits)
         # Halves are rounded to the even level, as in training.
         mixed += (mixed >> fraction_bits & 1) + (_WEIGHT_UNIT // 2 - 1)
         return costs.take(mixed.ravel() >> fraction_bits)
@@ -426,6 +474,10 @@ def byte_stream(texts: pa.Array) -> Texts:
     return Texts(data.tobytes(), np.append(0, np.flatnonzero(data == ord("\n")) + 1))
 
 
+def _parts(length: int, size: int = _WORKED_AT_ONCE) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, length, size))
+
+
 def _heads(keys: np.ndarray, context: int) -> np.ndarray:
     return mix(keys + _CONTEXT_SALTS[context]) << 1 | (context in _GATING_CONTEXTS)
 

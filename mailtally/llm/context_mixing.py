@@ -24,17 +24,18 @@ from mailtally.llm.bit_model import (
     CONTEXTS,
     GATES,
     LEVELS,
-    Block,
     Mixer,
+    Predicted,
+    block_lengths,
     byte_code,
     byte_stream,
-    code_lengths,
     refined_costs,
     slot_total,
 )
 from mailtally.llm.context_table import ContextTable, bundled, map_answered, pieces_needed, predicted_bundles
 from mailtally.llm.frames import (
     distinct_texts,
+    lean_batches,
     shuffle_partitions,
     stored,
     temporary_steps,
@@ -78,16 +79,17 @@ class ContextModel:
         count = max(pieces_needed(blocks, _BUNDLE_BLOCKS), min(blocks, cores))
         texts = distinct_texts(docs).withColumn("bundle", F.pmod(F.xxhash64("digest"), F.lit(count)).cast("int"))
         task = partial(_score_bundles, self.code, self.table.busy, self.weights, self.costs)
-        with temporary_steps(docs.sparkSession) as store:
+        with lean_batches(docs.sparkSession), temporary_steps(docs.sparkSession) as store:
             bundles = store(bundled(texts, count, self.code, "digest"), "bundles")
-            scores = map_answered(bundles, self.table.answers(bundles, store), count, task, _SCORES, store)
+            scores = self.table.map_bundles(bundles, count, task, _SCORES, store)
             return with_text_results(docs, stored(scores, "context-scores"))
 
 
 def fit_context_model(training: DataFrame, settings: ContextSettings = ContextSettings()) -> ContextModel:
     """Learn from all texts, repeated ones as often as they occur. Without any, every bit of a byte's code costs one."""
     texts = training.select("doc_id", text_bytes().alias("text"))
-    frequencies = sum_arrays(texts.mapInArrow(_count_bytes, ARRAY_PIECES), 256, np.float64)
+    with lean_batches(training.sparkSession):
+        frequencies = sum_arrays(texts.mapInArrow(_count_bytes, ARRAY_PIECES), 256, np.float64)
     code = byte_code(frequencies)
     shards = pieces_needed(frequencies.sum(), settings.shard_bytes)
     blocks = shards * pieces_needed(frequencies.sum() / shards, settings.block_bytes)
@@ -98,7 +100,7 @@ def fit_context_model(training: DataFrame, settings: ContextSettings = ContextSe
     turn = F.floor(F.floor(F.col("block") / shards) * per_shard / (blocks // shards))
     dealt = _in_blocks(texts, blocks).withColumn("bundle", (turn * shards + F.col("block") % shards).cast("int"))
 
-    with temporary_steps(training.sparkSession) as store:
+    with lean_batches(training.sparkSession), temporary_steps(training.sparkSession) as store:
         bundles = store(bundled(dealt, shards * per_shard, code, "block", "draw"), "bundles")
         table, answers = ContextTable.count(bundles, code, parts, store)
         pieces = map_answered(bundles, answers, shards, partial(_run_mixers, code, table.busy), ARRAY_PIECES, store)
@@ -125,18 +127,23 @@ def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _score_bundles(
     code: np.ndarray, busy: np.ndarray, weights: np.ndarray, costs: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for digests, tokens, predictors in predicted_bundles(batches):
-        bits, size = code_lengths(tokens, code, predictors, weights, costs, busy)
-        yield pa.record_batch({"digest": digests, "score": -bits * np.log10(2), "bits_per_byte": bits / size})
+    def score(digests: pa.Array, bundle: Predicted) -> pa.RecordBatch:
+        bits, size = block_lengths(bundle, weights, costs)
+        return pa.record_batch({"digest": digests, "score": -bits * np.log10(2), "bits_per_byte": bits / size})
+
+    return predicted_bundles(batches, code, busy, score)
+
+
+def _learn(mixer: Mixer, blocks: pa.Array, bundle: Predicted) -> None:
+    sections = np.unique(blocks.to_numpy(), return_counts=True)[1]
+    for inputs in bundle.inputs(sections):
+        mixer.learn(inputs)
 
 
 def _run_mixers(code: np.ndarray, busy: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each shard's tally, and its weights times the number of bits that each gate has seen."""
     for _, shard in batch_groups(batches, "group"):
         mixer = Mixer()
-        for blocks, tokens, predictors in predicted_bundles(shard):
-            sections = np.unique(blocks.to_numpy(), return_counts=True)[1]
-            for inputs in predictors.inputs(Block.of(tokens, code, busy), sections):
-                mixer.learn(inputs)
+        list(predicted_bundles(shard, code, busy, partial(_learn, mixer)))
         weighted = mixer.weights * mixer.tally.sum(axis=1, keepdims=True)
         yield from array_pieces(np.hstack([weighted, mixer.tally]).ravel(), np.float64)

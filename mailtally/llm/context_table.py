@@ -4,15 +4,16 @@ Texts come in bundles of bounded size, and the table in parts of bounded size, e
 and shuffled as compressed paths. A bundle asks each part once for all its distinct paths there, so a frequent context
 makes no hot key.
 
-Questions and answers each take about as much room as the plain text. Both are therefore shuffled in waves, and the
-questions of a wave are removed as soon as they are answered.
+Questions and answers each take about as much room as the plain text. Both are therefore shuffled in waves. Counting
+removes the questions of a wave as soon as they are answered; scoring keeps only one wave's questions and answers.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import chain, pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -25,22 +26,28 @@ from mailtally.llm.arrays import (
     hash_ranges,
     packed,
     packed_numbers,
+    release_memory,
+    returning_memory,
     run_starts,
+    slices,
     unpacked,
     unpacked_numbers,
 )
-from mailtally.llm.bit_model import Block, Predictors, busy_heads, predict_paths, tokens_of
+from mailtally.llm.bit_model import Block, Predicted, Predictors, busy_heads, predict_paths, tokens_of
 from mailtally.llm.frames import Store, grouped_by, step_settings, stored_in_waves
 from mailtally.llm.paths import PATH_NIBBLES, Paths, spans
 from mailtally.llm.vocabulary import Tokens
 
 Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+Result = TypeVar("Result")
 
 _PATHS = "size int, heads binary, tails binary, counts binary"
 _ANSWERS = "bundle int, logits binary, confidence binary"
 _PATHS_PER_ROW = 2**11
+_PATHS_PER_BATCH = 2**16
 _ANSWERED_AT_ONCE = 2**20
 _MIN_WAVES = 5
+_MAX_TABLE_PASSES = 3
 
 
 @dataclass(frozen=True)
@@ -79,29 +86,43 @@ class ContextTable:
         by_part = grouped_by(self.paths, "part", self.parts, "piece")
         return by_part.mapInArrow(_spell_out, "part int, slots binary, counts binary")
 
-    def answers(self, bundles: DataFrame, store: Store) -> DataFrame:
+    def answers(self, bundles: DataFrame) -> DataFrame:
         """The predictions that each ``bundle`` needs from each ``part``."""
         ask = partial(_ask, self.code, self.busy, self.parts, False)
         asked = bundles.mapInArrow(ask, f"bundle int, part int, {_PATHS}")
-        return _by_part(asked, self.parts, _answer, f"part int, {_ANSWERS}", store, self.paths)
+        rows = self.paths.unionByName(asked, allowMissingColumns=True)
+        by_part = grouped_by(rows, "part", self.parts, F.asc_nulls_last("piece"))
+        return by_part.mapInArrow(_answer, f"part int, {_ANSWERS}")
+
+    def map_bundles(self, bundles: DataFrame, count: int, task: Task, schema: str, store: Store) -> DataFrame:
+        """Run a task that reads ``predicted_bundles``. The ``count`` bundles pass the whole table a wave at a time."""
+        cores, results = bundles.sparkSession.sparkContext.defaultParallelism, []
+        size = cores * pieces_needed(count, cores * _MAX_TABLE_PASSES)
+        for first, end in pairwise([*range(0, count, size), count]):
+            wave = bundles.where(F.col("bundle").between(first, end - 1))
+            rows = wave.unionByName(self.answers(wave), allowMissingColumns=True)
+            results.append(store(grouped_by(rows, "bundle", end - first, "part").mapInArrow(task, schema), "results"))
+        return reduce(DataFrame.unionByName, results)
 
 
 def bundled(texts: DataFrame, bundles: int, code: np.ndarray, label: str, *order: str) -> DataFrame:
     """One row for all texts of a ``bundle``: their tokens and ``labels``, sorted by label and then by ``order``."""
 
+    @returning_memory
+    def as_row(rows: pa.Table) -> pa.RecordBatch:
+        vocabulary, ids = tokens_of(rows["text"].combine_chunks(), code)
+        return pa.record_batch(
+            {
+                "bundle": pa.array([rows["bundle"][0].as_py()], pa.int32()),
+                "tokens": [len(ids)],
+                "vocabulary": [packed(np.frombuffer(vocabulary, np.uint8))],
+                "ids": [packed_numbers(ids, np.int32)],
+                "labels": pa.ListArray.from_arrays([0, len(rows)], rows[label].combine_chunks()),
+            }
+        )
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, group in batch_groups(batches, "bundle"):
-            rows = pa.concat_batches(list(group))
-            vocabulary, ids = tokens_of(rows["text"], code)
-            yield pa.record_batch(
-                {
-                    "bundle": rows["bundle"][:1],
-                    "tokens": [len(ids)],
-                    "vocabulary": [packed(np.frombuffer(vocabulary, np.uint8))],
-                    "ids": [packed_numbers(ids, np.int32)],
-                    "labels": pa.ListArray.from_arrays([0, len(rows)], rows[label]),
-                }
-            )
+        return (as_row(pa.Table.from_batches(group)) for _, group in batch_groups(batches, "bundle"))
 
     labels = f"labels array<{texts.schema[label].dataType.simpleString()}>"
     by_bundle = grouped_by(texts, "bundle", bundles, label, *order)
@@ -120,12 +141,29 @@ def map_answered(
     return reduce(DataFrame.unionByName, results)
 
 
-def predicted_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Tokens, Predictors]]:
-    """Each bundle's labels, tokens and the predictions for its slots, from rows in order of ``bundle`` and ``part``."""
-    for _, group in batch_groups(batches, "bundle"):
-        rows = pa.Table.from_batches(group)
-        logits = _joined(rows["logits"][1:], np.int32, _unpacked_runs)
-        yield rows["labels"][0].values, _tokens(rows), Predictors(logits, _joined(rows["confidence"][1:], np.uint8))
+def predicted_bundles(
+    batches: Iterator[pa.RecordBatch],
+    code: np.ndarray,
+    busy: np.ndarray,
+    work: Callable[[pa.Array, Predicted], Result],
+) -> Iterator[Result]:
+    """What ``work`` makes of each bundle's labels and predicted block, from rows sorted by ``bundle`` and ``part``.
+
+    Unpacked, a bundle takes some twenty times the room of its text, so it is freed before the next one is read.
+    """
+
+    @returning_memory
+    def work_on(rows: Iterator[pa.RecordBatch]) -> Result:
+        first = next(rows)
+        block = Block.of(_tokens(first), code, busy)
+        release_memory()
+        block = block.without_paths()
+        release_memory()
+        predicted = _predictors(pa.Table.from_batches(chain([first[1:]], rows))).fill(block)
+        release_memory()
+        return work(first["labels"][0].values, predicted)
+
+    return (work_on(group) for _, group in batch_groups(batches, "bundle"))
 
 
 def pieces_needed(total: float, size: int) -> int:
@@ -139,18 +177,12 @@ def _waves(rows: DataFrame, groups: int) -> list[tuple[int, int]]:
     return list(pairwise([*range(0, groups, cores * max(groups // (cores * _MIN_WAVES), 1)), groups]))
 
 
-def _by_part(
-    asked: DataFrame, parts: int, task: Task, schema: str, store: Store, known: DataFrame | None = None
-) -> DataFrame:
-    """Run a task on each part's ``known`` rows and then its questions."""
+def _by_part(asked: DataFrame, parts: int, task: Task, schema: str, store: Store) -> DataFrame:
+    """Run a task on each part's questions."""
     waves, results = _waves(asked, parts), []
     with stored_in_waves(asked, F.floor(F.col("part") / waves[0][1]), len(waves)) as questions:
         for (first, end), rows in zip(waves, questions):
-            rows = rows.withColumn("piece", F.lit(None).cast("int"))
-            if known is not None:
-                rows = known.where(F.col("part").between(first, end - 1)).unionByName(rows, allowMissingColumns=True)
-            by_part = grouped_by(rows, "part", end - first, F.asc_nulls_last("piece"))
-            results.append(store(by_part.mapInArrow(task, schema), "answers"))
+            results.append(store(grouped_by(rows, "part", end - first).mapInArrow(task, schema), "answers"))
     return reduce(DataFrame.unionByName, results)
 
 
@@ -159,6 +191,16 @@ def _tokens(rows: pa.Table | pa.RecordBatch) -> Tokens:
     return Tokens(unpacked(vocabulary, np.uint8).tobytes(), unpacked_numbers(ids, np.int32))
 
 
+def _predictors(answers: pa.Table) -> Predictors:
+    confidence = _joined(answers["confidence"], np.uint8)
+    logits, filled = np.empty(len(confidence), np.int32), 0
+    for each in answers["logits"]:
+        some = _unpacked_runs(each.as_py(), np.int32)
+        logits[filled : filled + len(some)] = some
+        filled += len(some)
+    return Predictors(logits, confidence)
+
+
 def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[at : at + 1] for batch in batches for at in range(len(batch)))
 
@@ -171,13 +213,15 @@ def _find_busy(code: np.ndarray, parts: int, batches: Iterator[pa.RecordBatch])
 def _ask(
     code: np.ndarray, busy: np.ndarray, parts: int, with_counts: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    @returning_memory
     def questions(row: pa.RecordBatch) -> pa.RecordBatch:
         block = Block.of(_tokens(row), code, busy)
         numbers, bounds = hash_ranges(block.paths.heads, parts)
         packs = _as_columns(block.paths, block.counts() if with_counts else None, bounds)
         return pa.record_batch({"bundle": np.full_like(numbers, row["bundle"][0].as_py()), "part": numbers, **packs})
 
-    return map(questions, _single_rows(batches))
+    for asked in map(questions, _single_rows(batches)):
+        yield from (asked[part] for part in slices(asked["size"].to_numpy(), _PATHS_PER_BATCH))
 
 
 def _packed_runs(values: np.ndarray) -> bytes:

@@ -16,6 +16,7 @@ Store = Callable[[DataFrame, str], DataFrame]
 # A batch on its way to Python is held several times outside the heap, and Spark's own limit for one is 64 MB.
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 _STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", _BATCH_SETTING: _BATCH_BYTES}
+_LEAN_BATCH_BYTES = "512k"
 _GROUPS_PER_TASK = 4
 
 
@@ -68,6 +69,15 @@ def step_settings(spark: SparkSession) -> AbstractContextManager:
     return session_settings(spark, _STEP_SETTINGS, override=False)
 
 
+def lean_batches(spark: SparkSession) -> AbstractContextManager:
+    """Smaller batches still, unless the session has a limit other than the operators' usual one.
+
+    An executor keeps the memory that its largest batches took, so jobs with large Python tasks use this throughout.
+    """
+    is_ours = spark.conf.get(_BATCH_SETTING, None) == _BATCH_BYTES
+    return session_settings(spark, {_BATCH_SETTING: _LEAN_BATCH_BYTES}, override=is_ours)
+
+
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a step's result to the cluster's shared folder and read it back.
 

@@ -7,6 +7,7 @@ A head's lowest bit tells whether its context is of a kind that selects the mixe
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,7 @@ import numpy as np
 from mailtally.llm.arrays import GOLDEN, bounds_of, mix, ranges, run_starts
 
 PATH_NIBBLES = 15
+_PATHS_AT_ONCE = 2**15
 _TOP_NIBBLES = np.array([2**64 - 16 ** (16 - size) for size in range(16)], np.uint64)
 
 
@@ -48,16 +50,13 @@ class Paths(NamedTuple):
 
     def distinct(self) -> tuple["Paths", np.ndarray]:
         """The distinct paths in ascending order, and the rank of each given one among them."""
-        runs = np.flatnonzero(run_starts(self.heads))
-        by_head = np.argsort(self.heads.take(runs))
-        order = spans(runs.take(by_head), np.diff(runs, append=len(self.heads)).take(by_head))
-        heads, tails = self.heads.take(order), self.tails.take(order)
-        first = run_starts(heads)
+        order = _order_of_runs(self.heads)
+        first, tails = run_starts(self.heads.take(order)), self.tails.take(order)
         _sort_groups(tails, order, first)
         first |= run_starts(tails)
         ranks, kept = np.empty(len(order), np.int32), np.flatnonzero(first)
         ranks[order] = np.cumsum(first, dtype=np.int32) - 1
-        return Paths(heads.take(kept), tails.take(kept)), ranks
+        return Paths(self.heads.take(order.take(kept)), tails.take(kept)), ranks
 
     def sizes(self) -> np.ndarray:
         """How many nibbles each path has."""
@@ -73,12 +72,11 @@ class Paths(NamedTuple):
     def slot_numbers(self) -> np.ndarray:
         """For distinct, ascending paths: the slot of every nibble, path by path."""
         shared, sizes = self.shared(), self.sizes()
-        firsts, starts = (bounds_of(sizes - shared)[:-1] - shared).astype(np.int32), bounds_of(sizes)
-        numbers, at = spans(firsts, sizes, np.int32), np.flatnonzero(shared)
-        for depth in range(shared.max(initial=0)):
-            owners = np.maximum.accumulate((at - 1) * (np.diff(at, prepend=-1) > 1))
-            numbers[depth:][starts.take(at)] = firsts.take(owners) + depth
-            at = at.compress(shared.take(at) > depth + 1)
+        numbers, filled, slots = np.empty(sizes.sum(), np.int32), 0, 0
+        for part in _unrelated_parts(shared):
+            some = _slot_numbers(shared[part], sizes[part])
+            np.add(some, slots, out=numbers[filled : filled + len(some)])
+            filled, slots = filled + len(some), slots + len(some) - int(shared[part].sum())
         return numbers
 
     def forks(self, counts: np.ndarray) -> Iterator[Forks]:
@@ -175,7 +173,7 @@ def word_stretches(paths: Paths, starts: np.ndarray, busy: Callable[[np.ndarray]
         own, whole, at = heads.take(cut), tails.take(cut), starts.take(cut)
         firsts = whole & _TOP_NIBBLES[1] | 1
         is_new = run_starts(own) | run_starts(firsts)
-        found, which = Paths(own[is_new], firsts[is_new]), np.cumsum(is_new) - 1
+        found, which = Paths(own[is_new], firsts[is_new]), np.cumsum(is_new, dtype=np.int32) - 1
         yield Stretches(found, at, which)
         following = (mix(found.heads + found.tails) << 1 | found.heads & 1).take(which)
         heads[cut], tails[cut], starts[cut] = following, whole >> 4 << 8 | (whole & 15) - 1, at + 1
@@ -183,6 +181,30 @@ def word_stretches(paths: Paths, starts: np.ndarray, busy: Callable[[np.ndarray]
     yield Stretches(paths, starts, slice(None))
 
 
+def _unrelated_parts(shared: np.ndarray) -> Iterator[slice]:
+    """Cut ascending paths, some thousands apart, where one shares no slot with the one before it."""
+    free = np.flatnonzero(np.append(shared == 0, True))
+    cuts = free.take(np.searchsorted(free, np.arange(0, len(shared), _PATHS_AT_ONCE)))
+    return (slice(start, end) for start, end in pairwise(np.union1d(cuts, free[-1:]).tolist()))
+
+
+def _slot_numbers(shared: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    firsts, starts = (bounds_of(sizes - shared)[:-1] - shared).astype(np.int32), bounds_of(sizes)
+    numbers, at = spans(firsts, sizes, np.int32), np.flatnonzero(shared)
+    for depth in range(shared.max(initial=0)):
+        owners = np.maximum.accumulate((at - 1) * (np.diff(at, prepend=-1) > 1))
+        numbers[depth:][starts.take(at)] = firsts.take(owners) + depth
+        at = at.compress(shared.take(at) > depth + 1)
+    return numbers
+
+
+def _order_of_runs(values: np.ndarray) -> np.ndarray:
+    """The order that sorts values, found by sorting one of each run of equal ones."""
+    runs = np.flatnonzero(run_starts(values))
+    by_value = np.argsort(values.take(runs))
+    return spans(runs.take(by_value), np.diff(runs, append=len(values)).take(by_value))
+
+
 def _sorted_with_order(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Sort keys that have ``bits`` to spare for their position, which is several times faster than ``np.argsort``."""
     keys = keys << bits
@@ -204,9 +226,11 @@ def _sort_groups(tails: np.ndarray, order: np.ndarray, first: np.ndarray, alike:
     at = spans(starts.take(unsorted), sizes)
     bits = len(at).bit_length()
     digit = 64 - bits - len(sizes).bit_length()
-    groups = np.repeat(np.arange(len(sizes), dtype=np.uint64) << digit, sizes)
-    keys, moved = _sorted_with_order(groups | tails.take(at) << alike >> 64 - digit, bits)
-    moved = at.take(moved)
+    keys = np.repeat(np.arange(len(sizes), dtype=np.uint64) << digit, sizes)
+    keys |= tails.take(at) << alike >> 64 - digit
+    keys, moved = _sorted_with_order(keys, bits)
+    first, moved = run_starts(keys), at.take(moved)
     their_tails, their_order = tails.take(moved), order.take(moved)
-    _sort_groups(their_tails, their_order, run_starts(keys), alike + digit)
+    del keys, moved
+    _sort_groups(their_tails, their_order, first, alike + digit)
     tails[at], order[at] = their_tails, their_order

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailtally.llm.arrays import HashIndex, as_lists, as_structs, group_filter, group_sums
-from mailtally.llm.frames import stored, text_bytes
+from mailtally.llm.frames import lean_batches, stored, text_bytes
 from mailtally.llm.words import Texts, map_texts, sliced
 
 _COUNTED_AT_ONCE = 2**21
@@ -25,7 +25,8 @@ def unigram_scores(docs: DataFrame, training: DataFrame, common_words: int = 2**
     vocabulary is unbounded, while most tokens and all hot keys stay out of the shuffle.
     """
     partial_counts = training.select(text_bytes().alias("text")).mapInArrow(_count_words, "word long, count long")
-    counts = stored(partial_counts.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
+    with lean_batches(training.sparkSession):
+        counts = stored(partial_counts.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
     (words, distinct_words), ends = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first(), training.count()
 
     top = counts.orderBy(F.desc("count"), "word").limit(common_words).toArrow()
@@ -34,7 +35,8 @@ def unigram_scores(docs: DataFrame, training: DataFrame, common_words: int = 2**
     read = map_texts(lambda: _common_lookup(*shared.value), "words long, known long, logs double, rare array<long>")
     others = (F.col(f"`{name.replace('`', '``')}`") for name in docs.drop("text").columns)
     rows = docs.select(F.struct(*others).alias("given"), read.alias("read"))
-    rows = stored(rows.select(F.monotonically_increasing_id().alias("row"), "given", "read.*"), "word-lookups")
+    with lean_batches(docs.sparkSession):
+        rows = stored(rows.select(F.monotonically_increasing_id().alias("row"), "given", "read.*"), "word-lookups")
     shared.destroy()
 
     rare = (

@@ -42,7 +42,7 @@ class Vocabulary:
         self._tokens, self._code = tokens, code
         self.data = np.frombuffer(tokens, np.uint8)
         self.widths = np.frombuffer(tokens.translate(bytes(code_sizes(code).tolist())), np.uint8)
-        self.offsets, self.edges = bounds_of(self.widths), _token_edges(self.data)
+        self.offsets, self.edges = bounds_of(self.widths).astype(np.int32), _token_edges(self.data)
         self.bounds = self.offsets.take(self.edges)
         self.lengths, self.sizes = np.diff(self.edges).astype(np.int32), np.diff(self.bounds).astype(np.int32)
 
